@@ -1,128 +1,118 @@
 """Scoring clean trips for combinations of values that are each possible but implausible together.
 
-Four relations describe a normal trip, such as its fare given its distance. Each is learned as a
-straight line per group of comparable trips, with the spread around it. The lines are fitted twice,
-the second time without the trips that were far off, so that anomalies do not widen their own
-yardstick. A trip's score is its largest deviation from a line, in spreads.
+Four measures describe a trip, such as its fare per mile. What is normal for each is learned from
+comparable trips, as a median and a spread taken from the quartiles, which the anomalies themselves
+hardly move. A trip's score is its largest distance from a median, in spreads.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import whole_seconds
-from meterhouse.operators.audits import unexplained_cents
+from meterhouse.operators.audits import TOTAL_PARTS
+from meterhouse.operators.ranks import MEDIAN, discrete_quantile, with_ranks
 from meterhouse.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP
 from meterhouse.sources.storage import materialize
 
 ANOMALY_SCORE = 6.0
 
-_MIN_GROUP_TRIPS = 20
-_TRIM_SCORE = 3.0
+_MIN_PEERS = 8
+_STEPS_PER_UNIT = 20
+_QUARTILE_RANGE_OF_NORMAL = 1.349
 
 
 @dataclass(frozen=True)
-class _Relation:
-    """``outcome`` follows ``given`` within a group; it may always be off by ``min_spread``."""
+class _Measure:
+    """A ``value`` that is alike among trips with equal ``peers``, give or take ``min_spread``."""
 
-    outcome: str
-    given: str
-    group: tuple[str, str]
+    value: str
+    peers: str
     min_spread: float
 
 
-_LOG_MILES = "ln(trip_distance + 1)"
-_RELATIONS = {
-    "distance_for_route": _Relation(_LOG_MILES, "0D", (ORIGIN, DESTINATION), 0.15),
-    "duration_for_distance": _Relation(
-        "ln(if(_seconds < 0, 0, _seconds) + 60)",
-        _LOG_MILES,
-        (f"hour({PICKUP})", f"weekday(date({PICKUP})) div 5"),
-        0.15,
+_PARTS = " + ".join(f"nanvl(coalesce({part}, 0D), 0D)" for part in TOTAL_PARTS)
+_MEASURES = {
+    "distance_for_route": _Measure("_log_miles", f"{ORIGIN}, {DESTINATION}", 0.15),
+    "duration_for_distance": _Measure(
+        "ln(if(_seconds < 0, 0, _seconds) + 60) - _log_miles", "_distance_band, _hour", 0.15
     ),
-    "fare_for_distance": _Relation(
-        "ln(if(fare_amount < 0, 0, nanvl(fare_amount, NULL)) + 1)",
-        _LOG_MILES,
-        ("try_cast(ratecodeid AS BIGINT)", f"year(date({PICKUP}))"),
+    "fare_for_distance": _Measure(
+        "log1p(if(fare_amount < 0, 0, nanvl(fare_amount, NULL))) - _log_miles",
+        "_distance_band, _year, ratecodeid",
         0.1,
     ),
-    "total_for_charges": _Relation(
-        "_unexplained_cents / 100", "0D", ("vendorid", f"year(date({PICKUP}))"), 1.0
-    ),
+    "total_for_charges": _Measure(f"total_amount - ({_PARTS})", "_year, vendorid", 1.0),
 }
-_LINE = ("intercept", "slope", "spread")
 
 
 def score_trips(cleaned: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the relation behind it as ``main_reason``, and ``is_anomaly``."""
-    measured = cleaned.withColumns(
-        {"_seconds": whole_seconds(PICKUP, DROPOFF), "_unexplained_cents": unexplained_cents()}
-    ).withColumns({name: F.expr(_measure_sql(relation)) for name, relation in _RELATIONS.items()})
-
-    roughly_scored = _with_deviations(measured, _fit_lines(measured))
-    typical = roughly_scored.withColumns(
-        {name: F.when(F.col(f"{name}_score") <= _TRIM_SCORE, F.col(name)) for name in _RELATIONS}
-    )
-    scored = _with_deviations(measured, _fit_lines(typical))
-
-    score = F.greatest(*(f"{name}_score" for name in _RELATIONS))
-    reason = F.coalesce(*(F.when(F.col(f"{name}_score") == score, name) for name in _RELATIONS))
-    return scored.select(
+    """Add ``anomaly_score``, the measure behind it as ``main_reason``, and ``is_anomaly``."""
+    measured = _with_measures(cleaned)
+    scored = _with_scores(measured, materialize(_norms(measured), "normal-trips"))
+    score = F.col("anomaly_score")
+    reason = F.coalesce(*(F.when(F.col(f"{name}_score") == score, name) for name in _MEASURES))
+    return scored.withColumn(
+        "anomaly_score", F.greatest(*(f"{name}_score" for name in _MEASURES))
+    ).select(
         *cleaned.columns,
-        score.alias("anomaly_score"),
+        score,
         reason.alias("main_reason"),
         (score >= ANOMALY_SCORE).alias("is_anomaly"),
     )
 
 
-def _measure_sql(relation: _Relation) -> str:
-    keys = ", ".join(f"coalesce(bigint({key}), -1)" for key in relation.group)
-    return f"struct(xxhash64({keys}) AS peers, {relation.given} AS x, {relation.outcome} AS y)"
-
-
-def _fit_lines(measured: DataFrame) -> DataFrame:
-    """One line per relation and large enough group, and one for all trips under null ``peers``."""
-    cells = ", ".join(
-        f"{index}, {name}.peers, {name}.x, {name}.y" for index, name in enumerate(_RELATIONS)
+def _with_measures(cleaned: DataFrame) -> DataFrame:
+    basics = {
+        "_log_miles": F.log1p("trip_distance"),
+        "_distance_band": F.floor(3 * F.log1p("trip_distance")),
+        "_seconds": whole_seconds(PICKUP, DROPOFF),
+        "_hour": F.hour(PICKUP),
+        "_year": F.year(PICKUP),
+    }
+    values = {name: F.expr(measure.value) for name, measure in _MEASURES.items()}
+    peers = {f"{name}_peers": F.expr(f"xxhash64({m.peers})") for name, m in _MEASURES.items()}
+    return cleaned.withColumns(basics).withColumns(values | peers)
+
+
+def _norms(measured: DataFrame) -> DataFrame:
+    """Median and spread per measure and large enough peer group; null ``peers`` is all trips."""
+    keys = ["measure", "peers"]
+    cells = ", ".join(f"{index}, {name}_peers, {name}" for index, name in enumerate(_MEASURES))
+    histogram = (
+        measured.selectExpr(f"stack({len(_MEASURES)}, {cells}) AS (measure, peers, value)")
+        .withColumn("value", F.rint(F.col("value") * _STEPS_PER_UNIT) / _STEPS_PER_UNIT)
+        .groupBy(*keys, "value")
+        .count()
+        .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
+        .groupBy(*keys, "value")
+        .agg(F.sum("count").alias("copies"))
     )
-    sums = {"n": "1D", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
-    moments = (
-        measured.selectExpr(f"stack({len(_RELATIONS)}, {cells}) AS (relation, peers, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("relation", "peers")
-        .agg(*(F.expr(f"sum({term})").alias(name) for name, term in sums.items()))
-        .groupingSets([["relation", "peers"], ["relation"]], "relation", "peers")
+    lower, upper = (discrete_quantile("value", Fraction(quarters, 4)) for quarters in (1, 3))
+    return (
+        with_ranks(histogram, keys, "value")
+        .where(f"peers IS NULL OR group_size >= {_MIN_PEERS}")
+        .groupBy(*keys)
         .agg(
-            F.sum("n").alias("trips"),
-            *(F.expr(f"sum({name}) / sum(n)").alias(name) for name in sums if name != "n"),
+            discrete_quantile("value", MEDIAN).alias("median"),
+            ((upper - lower) / _QUARTILE_RANGE_OF_NORMAL).alias("spread"),
         )
     )
-    lines = moments.where(f"peers IS NULL OR trips >= {_MIN_GROUP_TRIPS}").selectExpr(
-        "relation",
-        "peers",
-        "if(xx - x * x > 1e-9, (xy - x * y) / (xx - x * x), 0) AS slope",
-        "y - slope * x AS intercept",
-        "sqrt(greatest(yy - y * y - slope * (xy - x * y), 0)) AS spread",
-    )
-    return materialize(lines, "normal-trips")
 
 
-def _with_deviations(measured: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``<relation>_score`` from the line of the trip's group, or else that of all trips."""
-    overall = {line.relation: line for line in lines.where("peers IS NULL").collect()}
-    for index, (name, relation) in enumerate(_RELATIONS.items()):
-        own = lines.where(F.col("relation") == index).select(
-            *(F.col(part).alias(f"_{part}") for part in ("peers", *_LINE))
-        )
-        intercept, slope, spread = (
-            F.coalesce(f"_{part}", F.lit(overall[index][part] if index in overall else None))
-            for part in _LINE
+def _with_scores(measured: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add ``<measure>_score`` against the trip's peers, or against all trips if it has too few."""
+    overall = {norm.measure: norm.asDict() for norm in norms.where("peers IS NULL").collect()}
+    for index, (name, measure) in enumerate(_MEASURES.items()):
+        own = norms.where(F.col("measure") == index).selectExpr(
+            f"peers AS {name}_peers", f"median AS {name}_median", f"spread AS {name}_spread"
         )
-        off = F.abs(F.col(f"{name}.y") - intercept - slope * F.col(f"{name}.x"))
-        measured = (
-            measured.join(own, F.col(f"{name}.peers") == F.col("_peers"), "left")
-            .withColumn(f"{name}_score", off / F.greatest(spread, F.lit(relation.min_spread)))
-            .drop(*own.columns)
+        median, spread = (
+            F.coalesce(f"{name}_{part}", F.lit(overall.get(index, {}).get(part)))
+            for part in ("median", "spread")
         )
+        score = F.abs(F.col(name) - median) / F.greatest(spread, F.lit(measure.min_spread))
+        measured = measured.join(own, f"{name}_peers", "left").withColumn(f"{name}_score", score)
     return measured

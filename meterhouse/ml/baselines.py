@@ -3,8 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +34,27 @@ def ridge_coefficients(training: DataFrame, penalty: float = 0.001) -> DataFrame
     standardized features. Missing values take their feature's mean; a constant feature gets 0.
     """
     rows = model_inputs(training)
-    stats = rows.agg(
-        *(
-            F.struct(
-                F.avg(name).alias("mean"),
-                F.stddev_pop(name).alias("spread"),
-                (F.min(name) < F.max(name)).alias("varies"),
-            ).alias(name)
-            for name in rows.columns
-        )
+    summary = rows.selectExpr(
+        *(f"struct(avg({c}) AS mean, min({c}) < max({c}) AS varies) AS {c}" for c in rows.columns)
     ).first()
-    terms = {**dict.fromkeys(FEATURES, 0.0), "intercept": stats[LABEL].mean}
-    varying = [name for name in FEATURES if stats[name].varies]
-    if varying and stats[LABEL].varies:
-        filled = rows.fillna({name: stats[name].mean for name in varying})
-        # MLlib divides its penalty by the label's standard deviation.
-        model = LinearRegression(
-            labelCol=LABEL, regParam=penalty * stats[LABEL].spread, solver="normal"
-        ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(filled))
-        terms.update(zip(varying, model.coefficients.toArray().tolist()), intercept=model.intercept)
+    terms = {**dict.fromkeys(FEATURES, 0.0), "intercept": summary[LABEL].mean}
+    if varying := [name for name in FEATURES if summary[name].varies]:
+        covariance = _covariance(rows, {name: summary[name].mean for name in (*varying, LABEL)})
+        among_features, with_label = covariance[:-1, :-1], covariance[:-1, -1]
+        penalties = penalty * np.diag(among_features.diagonal())
+        for name, slope in zip(varying, np.linalg.solve(among_features + penalties, with_label)):
+            terms[name] = float(slope)
+            terms["intercept"] -= terms[name] * summary[name].mean
     return small_frame(training.sparkSession, terms.items(), "term string, coefficient double")
+
+
+def _covariance(rows: DataFrame, means: dict[str, float]) -> np.ndarray:
+    """The population covariance matrix of the named columns, with nulls at their column's mean."""
+    centred = rows.select(*((F.col(name) - mean).alias(name) for name, mean in means.items()))
+    products = (
+        centred.fillna(0.0)
+        .select("*", F.posexplode(F.array(*means)).alias("line", "factor"))
+        .groupBy("line")
+        .agg(F.array(*(F.avg(F.col("factor") * F.col(name)) for name in means)))
+    )
+    return np.array([covariances for _, covariances in sorted(products.collect())])

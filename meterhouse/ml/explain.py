@@ -47,8 +47,9 @@ def attribute(model: StoredModel, trips: DataFrame) -> DataFrame:
     to the trip's prediction.
     """
     leaves = _leaves(model)
+    # Explaining a trip costs far more than moving it, and recent trips sit in few input splits.
     return (
-        model.pipeline.transform(trips)
+        model.pipeline.transform(trips.hint("rebalance"))
         .withColumn("base_value", F.lit(sum(leaf.value * leaf.cover for leaf in leaves)))
         .withColumn("contributions", _contributions(trips.sparkSession, leaves))
         .drop(*HELPER_COLUMNS)
@@ -57,11 +58,12 @@ def attribute(model: StoredModel, trips: DataFrame) -> DataFrame:
 
 def global_attributions(model: StoredModel, trips: DataFrame) -> DataFrame:
     """The features ranked by their mean absolute contribution over ``trips``."""
-    per_feature = attribute(model, trips).select(F.posexplode("contributions"))
+    contributions = F.col("contributions")
+    means = (F.avg(F.abs(contributions[index])).alias(name) for index, name in enumerate(FEATURES))
     return (
-        per_feature.groupBy("pos")
-        .agg(F.avg(F.abs("col")).alias("attribution"))
-        .select(F.lit(list(FEATURES))[F.col("pos")].alias("feature"), "attribution")
+        attribute(model, trips)
+        .agg(*means)
+        .unpivot([], list(FEATURES), "feature", "attribution")
         .orderBy(F.desc("attribution"), "feature")
     )
 

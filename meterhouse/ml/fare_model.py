@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from meterhouse.ml.features import FEATURES, LABEL, is_held_out, model_inputs
 from meterhouse.ml.metrics import mae, regression_metrics, rmse
 from meterhouse.operators.zones import with_pickup_borough
+from meterhouse.sources.storage import materialize
 
 PREDICTION = f"predicted_{LABEL}"
 FILLED_FEATURES = tuple(f"_filled_{name}" for name in FEATURES)
 HELPER_COLUMNS = (*FILLED_FEATURES, "_features")
 
-_MIN_ROWS_PER_TASK = 50_000
+_MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -33,20 +34,26 @@ class TreeSettings:
 
 
 def spread_for_training(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread rows evenly for a learner that passes over them a hundred times.
+    """Spread distinct rows evenly for a learner that passes over them a hundred times.
 
-    Recent trips sit in a few input files, which would leave most cores idle in every pass; too many
-    tasks would spend each pass on scheduling.
+    Too few tasks would leave cores idle in every pass; too many would spend it on scheduling.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK))
-    return rows.repartition(max(tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK)))
+    return rows.repartition(max(2, tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK)), *rows.columns)
 
 
 def fit(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit on all of ``trips``. The model fills a missing feature with its mean over these rows."""
-    rows = model_inputs(trips)
-    row_count, *means = rows.agg(F.count("*"), *map(F.avg, FEATURES)).first()
+    """Fit on all of ``trips``. The model fills a missing feature with its mean over these rows.
+
+    Under squared error, trips with equal features act as one row with their mean total, weighted by
+    their number. They are collapsed once, and the trees are grown on what remains.
+    """
+    alike = model_inputs(trips).groupBy(*FEATURES)
+    rows = materialize(alike.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("trips")), "training")
+    row_count, *means = rows.selectExpr(
+        "count(*)", *(f"sum({name} * trips) / sum(nvl2({name}, trips, NULL))" for name in FEATURES)
+    ).first()
     if not row_count:
         raise ValueError("There are no trips to train the fare model on")
     # MLlib's Imputer refuses a feature that is wholly missing, as the airport fee once was.
@@ -60,6 +67,7 @@ def fit(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineMo
         GBTRegressor(
             featuresCol="_features",
             labelCol=LABEL,
+            weightCol="trips",
             predictionCol=PREDICTION,
             maxDepth=settings.max_depth,
             maxIter=settings.tree_count,

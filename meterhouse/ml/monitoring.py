@@ -8,24 +8,29 @@ from pyspark.sql import functions as F
 from meterhouse.ml.features import FEATURES, LABEL, model_inputs
 from meterhouse.operators.ranks import with_ranks
 from meterhouse.sources.datasets import small_frame
+from meterhouse.sources.storage import materialize
 
 
 def correlations(training: DataFrame) -> DataFrame:
     """Pearson correlation of every two of the features and the label, over rows that have both."""
-    pairs = list(enumerate(combinations((*FEATURES, LABEL), 2)))
-    cells = ", ".join(f"{pair}, {first}, {second}" for pair, (first, second) in pairs)
+    columns = (*FEATURES, LABEL)
+    pairs = list(combinations(range(len(columns)), 2))
+    first, second = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     measured = (
         model_inputs(training)
-        .selectExpr(f"stack({len(pairs)}, {cells}) AS (pair, a, b)")
+        .select(F.array(*columns).alias("row"))
+        .hint("rebalance")
+        .select("row", F.explode(F.lit(list(range(len(pairs))))).alias("pair"))
+        .select("pair", F.col("row")[first].alias("a"), F.col("row")[second].alias("b"))
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
         .agg(F.count("*").alias("pair_rows"), F.when(both_vary, pearson).alias("correlation"))
     )
     names = small_frame(
         training.sparkSession,
-        [(pair, *columns) for pair, columns in pairs],
+        [(pair, columns[a], columns[b]) for pair, (a, b) in enumerate(pairs)],
         "pair int, column_a string, column_b string",
     )
     return names.join(measured, "pair", "left").drop("pair").fillna(0, "pair_rows")
@@ -48,7 +53,7 @@ def population_stability(training: DataFrame, recent: DataFrame, bins: int = 10)
     # The k-th cut lies below a value exactly if k tenths of the training values do.
     cuts_below = F.expr(f"least({bins - 1}, below * {bins} div greatest(group_size, 1))")
     binned = (
-        with_ranks(histogram, ["position"], "value")
+        with_ranks(materialize(histogram, "feature-values"), ["position"], "value")
         .groupBy("position", F.when(F.isnotnull("value"), cuts_below))
         .agg(F.sum("copies").alias("old"), F.sum("new_copies").alias("new"))
     )

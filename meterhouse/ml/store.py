@@ -33,7 +33,7 @@ class StoredModel:
             "treeID AS tree",
             "nodeData.id AS node",
             "nodeData.prediction AS value",
-            "nodeData.rawCount AS row_count",
+            "nodeData.impurityStats[0] AS row_count",
             "nodeData.gain AS gain",
             "nodeData.leftChild < 0 AS is_leaf",
             "nodeData.leftChild AS left_child",
@@ -53,6 +53,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root)
+        self._loaded: dict[str, StoredModel] = {}
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "ModelStore":
@@ -72,12 +73,14 @@ class ModelStore:
         log.commit(version, {"folder": folder})
 
     def load(self, name: str = FARE_MODEL) -> StoredModel:
-        """The model in service under the name."""
+        """The model in service under the name. Its files are read once, as they never change."""
         _, manifest = self._log(name).latest()
         if not manifest:
             raise FileNotFoundError(f"No model named {name} in {self.root}")
         path = f"{self.root}/{name}/{manifest['folder']}"
-        return StoredModel(self.spark, path, PipelineModel.load(path))
+        if name not in self._loaded or self._loaded[name].path != path:
+            self._loaded[name] = StoredModel(self.spark, path, PipelineModel.load(path))
+        return self._loaded[name]
 
     def _log(self, name: str) -> ManifestLog:
         return ManifestLog(self.spark, f"{self.root}/{name}/manifests")

@@ -1,8 +1,10 @@
 """Predicting whether a card trip gets a tip, by logistic regression on its place, time and fare."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from meterhouse.functions.money import number
 from meterhouse.functions.predicates import present
 from meterhouse.ml.fare_model import spread_for_training
 from meterhouse.schema import CARD, DESTINATION, ORIGIN, PICKUP
+from meterhouse.sources.storage import materialize
 
 # Each input is a category. They are hashed, so unseen zones and nulls need no special handling.
 _CATEGORIES = {
@@ -24,8 +27,23 @@ _CATEGORIES = {
 }
 _HASHED_FEATURES = 2**14
 
-# Each coefficient is pulled towards zero as if by this many trips, however many there are.
-_PRIOR_STRENGTH = 4.0
+# The penalty on coefficients does not grow with the data, so it restrains rare categories only.
+_PENALTY = 4.0
+
+
+@dataclass(frozen=True)
+class TipModel:
+    """The share of training trips that were tipped, and a regression unless that is none or all."""
+
+    tipped_share: float
+    regression: PipelineModel | None
+
+    def score(self, trips: DataFrame) -> DataFrame:
+        """Add ``tip_probability``. Neither a trip's tip nor its total plays a part."""
+        if self.regression is None:
+            return trips.withColumn("tip_probability", F.lit(self.tipped_share))
+        probability = vector_to_array(F.col("probability"))[1].alias("tip_probability")
+        return self.regression.transform(_categorized(trips)).select(*trips.columns, probability)
 
 
 def card_trips(cleaned: DataFrame) -> DataFrame:
@@ -34,39 +52,27 @@ def card_trips(cleaned: DataFrame) -> DataFrame:
     return labelled.where((F.col("payment_type") == CARD) & present(PICKUP, "tipped"))
 
 
-def fit_tipping(trips: DataFrame) -> PipelineModel:
-    """Fit on rows of :func:`card_trips`. Trips that look alike to the model become one weighted row."""
-    trip_count = trips.count()
-    if not trip_count:
+def fit_tipping(trips: DataFrame) -> TipModel:
+    """Fit on rows of :func:`card_trips`. Trips that look alike become one weighted row."""
+    alike = _categorized(trips).groupBy(*_CATEGORIES, F.expr("double(tipped) AS label"))
+    cells = materialize(alike.count(), "tipping")
+    cell_count, trip_count, tipped_share = cells.selectExpr(
+        "count(*)", "sum(count)", "sum(label * count) / sum(count)"
+    ).first()
+    if not cell_count:
         raise ValueError("There are no card trips to learn tipping from")
-    categories = ", ".join(f"{value} AS {name}" for name, value in _CATEGORIES.items())
-    categorize = SQLTransformer(statement=f"SELECT *, {categories} FROM __THIS__")
-    cells = (
-        categorize.transform(trips)
-        .groupBy(*_CATEGORIES, F.col("tipped").cast("double").alias("label"))
-        .count()
-        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    if tipped_share in (0, 1):
+        return TipModel(tipped_share, None)
+    inputs = list(_CATEGORIES)
+    hasher = FeatureHasher(
+        inputCols=inputs, categoricalCols=inputs, numFeatures=_HASHED_FEATURES, outputCol="features"
     )
-    learner = Pipeline(
-        stages=[
-            FeatureHasher(
-                inputCols=list(_CATEGORIES),
-                categoricalCols=list(_CATEGORIES),
-                numFeatures=_HASHED_FEATURES,
-                outputCol="features",
-            ),
-            LogisticRegression(
-                weightCol="count",
-                regParam=_PRIOR_STRENGTH / trip_count,
-                standardization=False,
-                tol=1e-4,
-            ),
-        ]
+    regression = LogisticRegression(
+        weightCol="count", regParam=_PENALTY / trip_count, standardization=False, maxIter=25
     )
-    return PipelineModel([categorize, *learner.fit(spread_for_training(cells, trip_count)).stages])
+    fitted = Pipeline(stages=[hasher, regression]).fit(spread_for_training(cells, cell_count))
+    return TipModel(tipped_share, fitted)
 
 
-def tip_probability(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Add ``tip_probability``. Neither a trip's tip nor its total plays a part."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(trips).select(*trips.columns, probability.alias("tip_probability"))
+def _categorized(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({name: F.expr(value) for name, value in _CATEGORIES.items()})

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import midnight, month_of
 from meterhouse.ml.fare_model import PREDICTION, TreeSettings, fit, predict
-from meterhouse.ml.features import LABEL, fold
+from meterhouse.ml.features import FEATURES, LABEL, fold
 from meterhouse.ml.metrics import mae, rmse
 from meterhouse.ml.store import TUNED_FARE_MODEL, ModelStore
 from meterhouse.schema import PICKUP
 from meterhouse.sources.datasets import small_frame
+from meterhouse.sources.storage import materialize
 
 CONCURRENT_FITS = 6
 
@@ -48,9 +49,11 @@ def cross_validate(
 
     def summed_errors(depth: int, held: int) -> dict[str, list[float]]:
         model = fit(trips.where(fold(folds) != held), TreeSettings(depth, max(tree_counts)))
+        trees = model.stages[-1]
         unseen = model.transform(trips.where(fold(folds) == held))
+        unseen = unseen.withColumn(trees.getWeightCol(), F.lit(1))
         return {
-            loss: [sizes[held] * mean for mean in model.stages[-1].evaluateEachIteration(unseen, loss)]
+            loss: [sizes[held] * mean for mean in trees.evaluateEachIteration(unseen, loss)]
             for loss in ("absolute", "squared")
         }
 
@@ -83,6 +86,7 @@ def tune(
 
     It has seen the held-out rows too, so it does not take the place of the model that is evaluated.
     """
+    trips = _stored_inputs(trips)
     candidates = cross_validate(trips, depths, tree_counts, folds)
     best = min(candidates, key=lambda c: (c.cv_rmse, c.tree_count, c.max_depth))
     store.save(fit(trips, TreeSettings(best.max_depth, best.tree_count)), TUNED_FARE_MODEL)
@@ -99,6 +103,7 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
 
     ``baseline_mae`` is the error of always predicting the mean total of those earlier months.
     """
+    trips = _stored_inputs(trips, PICKUP)
     months = sorted(trips.select(month_of(PICKUP)).distinct().collect())
 
     def replay(month: date) -> tuple:
@@ -118,6 +123,11 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
     )
 
 
+def _stored_inputs(trips: DataFrame, *also: str) -> DataFrame:
+    """Just the columns that the many fits need, so that their source is scanned only once."""
+    return materialize(trips.select(*also, *FEATURES, LABEL).hint("rebalance"), "model-inputs")
+
+
 def _concurrently(spark: SparkSession, work: Callable, arguments: Iterable[tuple]) -> list:
     task = inheritable_thread_target(spark)(lambda values: work(*values))
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:

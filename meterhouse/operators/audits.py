@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType
 
@@ -27,6 +27,8 @@ TOTAL_PARTS = (
     "airport_fee",
 )
 
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def months_per_file(trips: DataFrame) -> DataFrame:
     """Which pickup months each file really holds, and how many months late they came."""
@@ -43,11 +45,18 @@ def months_per_file(trips: DataFrame) -> DataFrame:
     )
 
 
-def duplicates(trips: DataFrame) -> DataFrame:
+def duplicates(trips: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES) -> DataFrame:
     """Each set of rows that agree in all trip columns, with its size and the files it spans.
 
-    Copies collapse before the shuffle, and a set remembers each file name only once.
+    A first pass shuffles only a hash per row. If few enough hashes repeat to broadcast them, just
+    their rows are compared in full; otherwise all rows are. Either way, copies collapse before the
+    shuffle, and a set remembers each file name once.
     """
+    row_hash = F.xxhash64(*RIDE, "total_amount")
+    repeats = trips.groupBy(row_hash.alias("hash")).count().where("count > 1").select("hash")
+    repeats = materialize(repeats, "repeated-hashes")
+    if repeats.count() <= max_broadcast_hashes:
+        trips = trips.join(F.broadcast(repeats), row_hash == F.col("hash"), "left_semi")
     sets = trips.groupBy(*pickup_first(TRIP_COLUMNS)).agg(
         F.count("*").alias("copies"), F.collect_set("source_file").alias("files")
     )
@@ -121,17 +130,12 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
-def unexplained_cents() -> Column:
-    """A trip's total minus the sum of its parts, in cents. A missing part counts as 0."""
-    parts = reduce(add, (F.coalesce(cents(part), F.lit(0)) for part in TOTAL_PARTS))
-    return cents("total_amount") - parts
-
-
 def reconcile_totals(cleaned: DataFrame) -> DataFrame:
     """Per vendor and month: how often and by how much totals differ from the sum of their parts."""
+    parts = reduce(add, (F.coalesce(cents(part), F.lit(0)) for part in TOTAL_PARTS))
     gap = F.col("gap")
     return (
-        cleaned.withColumn("gap", unexplained_cents())
+        cleaned.withColumn("gap", cents("total_amount") - parts)
         .groupBy("vendorid", month_of(PICKUP).alias("trip_month"))
         .agg(
             F.count("*").alias("total_trips"),

@@ -1,6 +1,7 @@
 """Which monthly files are expected, which have landed in the object store, and which are loaded."""
 
 import re
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,21 @@ def month_in_name(file_name: str) -> Column:
     return F.regexp_extract(file_name, _MONTHLY_NAME, 1).try_cast("date")
 
 
+def from_files(names: Collection[str | None]) -> Column:
+    """Whether a row's ``source_file`` is one of ``names``, with null as a name of its own.
+
+    The condition and its negation both prune the partitions of a table laid out by file.
+    """
+    source = F.col("source_file")
+    named = source.isNotNull() & source.isin([name for name in names if name is not None])
+    return named | source.isNull() if None in names else named
+
+
+def file_names(trips: DataFrame) -> list[str | None]:
+    """The source files that the rows came from: one name per delivered file, however many rows."""
+    return [name for (name,) in trips.select("source_file").distinct().collect()]
+
+
 def expected_files(
     spark: SparkSession, first_year: int = FIRST_YEAR, as_of: date | None = None
 ) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import day_of, exact_seconds, hour_of, hour_start, whole_seconds
 from meterhouse.functions.predicates import present
-from meterhouse.operators.ranks import MEDIAN, interpolated_quantile, ranked_values, with_ranks
+from meterhouse.operators.ranks import MEDIAN, interpolated_quantile, ranked_near, with_ranks
 from meterhouse.operators.zones import with_route_boroughs
 from meterhouse.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP, ROUTE
 
 SHORT_WAIT_SECONDS = 900
+SLOW_QUANTILE = Fraction(9, 10)
 
 
 def _trip_ends(trips: DataFrame) -> DataFrame:
@@ -56,12 +57,12 @@ def travel_times(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
         " AS (is_duration, value)",
     )
     quantiles = (
-        ranked_values(measures, [*keys, "is_duration"], "value")
+        ranked_near(measures, [*keys, "is_duration"], "value", MEDIAN, SLOW_QUANTILE)
         .groupBy(*keys, "is_duration")
         .agg(
             F.max("group_size").alias("trips"),
             interpolated_quantile("value", MEDIAN).alias("median"),
-            interpolated_quantile("value", Fraction(9, 10)).alias("p90"),
+            interpolated_quantile("value", SLOW_QUANTILE).alias("p90"),
         )
     )
     is_duration = F.col("is_duration")

@@ -1,18 +1,21 @@
 """The city as a graph of zones joined by trips.
 
 Trips are read once and reduced to one row per route. The iterations then run as joins on those rows,
-and write their state to the shared folder as they go, so that a lost executor costs one step at most.
+and write their state to the shared folder as they go, so a lost executor costs a few steps at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import whole_seconds
-from meterhouse.functions.predicates import join_with_nulls, present
+from meterhouse.functions.predicates import present
 from meterhouse.operators.ranks import MEDIAN, discrete_quantile, ranked_values
 from meterhouse.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP, ROUTE
 from meterhouse.sources.storage import materialize
 
+MAX_UNSPLIT_ROUTES = 100_000
 _STEPS_PER_WRITE = 10
 
 # A path's cost is seconds * _LEG_RANGE + legs, so that one minimum finds the fastest path and, among
@@ -34,7 +37,22 @@ def _zone_totals(routes: DataFrame) -> DataFrame:
     )
 
 
-def flow_rank(cleaned: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def _layout(routes: DataFrame, max_unsplit_routes: int) -> Callable[[DataFrame], DataFrame]:
+    """How to partition an iteration's state, after counting the graph's routes.
+
+    A graph of a few megabytes would be coalesced into one partition after every shuffle anyway.
+    Saying so beforehand spares it dozens of shuffles. A larger one stays spread over the cluster.
+    """
+    is_small = routes.count() <= max_unsplit_routes
+    return lambda state: state.coalesce(1) if is_small else state
+
+
+def flow_rank(
+    cleaned: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    max_unsplit_routes: int = MAX_UNSPLIT_ROUTES,
+) -> DataFrame:
     """Weighted PageRank of the zones: where cabs end up if they keep following observed trips.
 
     The walk goes on until the scores move by less than ``tolerance`` in all over ten steps.
@@ -44,37 +62,35 @@ def flow_rank(cleaned: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
     routes = materialize(route_counts(cleaned), "routes")
     zones = _zone_totals(routes)
     zone_count = max(zones.count(), 1)
-    moves = materialize(_moves(routes, zones, zone_count, damping), "moves")
+    lay_out = _layout(routes, max_unsplit_routes)
+    moves = lay_out(materialize(_moves(routes, zones, zone_count, damping), "moves"))
 
+    starts_here = F.expr("locationid <=> source")
+    target, inflow = F.expr("target AS locationid"), F.expr("sum(score * chance) AS score")
     scores = zones.select("locationid", F.lit(1 / zone_count).alias("score"))
     change, in_zones = float("inf"), 1.0
     while change >= tolerance:
-        previous = scores.withColumnRenamed("score", "previous")
+        previous = scores = lay_out(scores)
         for _ in range(_STEPS_PER_WRITE):
-            scores = (
-                join_with_nulls(scores, moves, ["locationid"])
-                .groupBy(F.col("target").alias("locationid"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
+            scores = scores.join(moves, starts_here).groupBy(target).agg(inflow)
         scores = materialize(scores, "scores")
         change, in_zones = (
-            join_with_nulls(scores, previous, ["locationid"])
-            .where(present("locationid"))
-            .agg(F.sum(F.abs(F.col("score") - F.col("previous"))), F.sum("score"))
-            .fillna(0.0)
+            lay_out(scores)
+            .join(previous.toDF("locationid", "previous"), "locationid")
+            .selectExpr("coalesce(sum(abs(score - previous)), 0)", "sum(score)")
             .first()
         )
     return zones.join(scores, "locationid").withColumn("score", F.col("score") / in_zones)
 
 
 def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
-    """The walk's transitions from ``locationid`` to ``target``.
+    """The walk's transitions from ``source`` to ``target``, each with its ``chance``.
 
     Random jumps pass through one extra state, the null zone, which takes two rows per zone instead
     of one per pair. The walk lingers there half of the time, so that it cannot oscillate.
     """
     followed = routes.join(zones, F.col(ORIGIN) == F.col("locationid")).select(
-        "locationid",
+        F.col(ORIGIN).alias("source"),
         F.col(DESTINATION).alias("target"),
         (damping * F.col("trips") / F.col("departures")).alias("chance"),
     )
@@ -172,7 +188,12 @@ def _loop_labels(zones: DataFrame) -> DataFrame:
     return walks.join(loops, "end").select("locationid", "loop")
 
 
-def balance_routes(history: DataFrame, recent: DataFrame, iterations: int = 20) -> DataFrame:
+def balance_routes(
+    history: DataFrame,
+    recent: DataFrame,
+    iterations: int = 20,
+    max_unsplit_routes: int = MAX_UNSPLIT_ROUTES,
+) -> DataFrame:
     """Scale the historical route counts to the recent pickups and dropoffs of each zone.
 
     This is iterative proportional fitting: every iteration matches the origins' totals, then the
@@ -181,17 +202,20 @@ def balance_routes(history: DataFrame, recent: DataFrame, iterations: int = 20)
     targets = _zone_totals(route_counts(recent))
     pickups = targets.select(F.col("locationid").alias(ORIGIN), "departures")
     dropoffs = targets.select(F.col("locationid").alias(DESTINATION), "arrivals")
-    routes = (
+    routes = materialize(
         route_counts(history)
         .join(pickups, ORIGIN, "left")
         .join(dropoffs, DESTINATION, "left")
-        .withColumn("projected_trips", F.col("trips").cast("double"))
+        .withColumn("projected_trips", F.col("trips").cast("double")),
+        "routes",
     )
-    sides = [(ORIGIN, "departures"), (DESTINATION, "arrivals")] * iterations
-    for done, (zone, target) in enumerate(sides, start=1):
-        total = F.sum("projected_trips").over(Window.partitionBy(zone))
-        scaled = F.try_divide("projected_trips", total) * F.col(target)
-        routes = routes.withColumn("projected_trips", F.coalesce(scaled, F.lit(0.0)))
-        if done % _STEPS_PER_WRITE == 0:
-            routes = materialize(routes, "balanced-routes")
+    lay_out = _layout(routes, max_unsplit_routes)
+    steps = [(ORIGIN, "departures"), (DESTINATION, "arrivals")] * iterations
+    for first in range(0, len(steps), _STEPS_PER_WRITE):
+        routes = lay_out(routes)
+        for zone, target in steps[first : first + _STEPS_PER_WRITE]:
+            total = F.sum("projected_trips").over(Window.partitionBy(zone))
+            scaled = F.try_divide("projected_trips", total) * F.col(target)
+            routes = routes.withColumn("projected_trips", F.coalesce(scaled, F.lit(0.0)))
+        routes = materialize(routes, "routes")
     return routes.select(*ROUTE, F.col("trips").alias("base_trips"), "projected_trips")

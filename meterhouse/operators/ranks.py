@@ -1,7 +1,7 @@
 """Exact ranks and quantiles of groups that are too large for one task.
 
 Spark's ``percentile`` gathers a whole group in one task's memory, and a ranking window sorts it in
-one task. Here equal values are first counted into one row. Those rows are cut into narrow bands of
+one task. Here equal values are first counted into one row. Those rows are cut into bands of
 values; each band is sorted by itself, and only the bands' sizes are summed across the group.
 """
 
@@ -11,8 +11,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor e, on a logarithmic scale: a band spans less than 2% of its values' magnitude.
-_BAND_RESOLUTION = 64
+from meterhouse.functions.predicates import join_with_nulls
+from meterhouse.sources.storage import materialize
+
+# Bands lie on a logarithmic scale, with this many per factor e. Sorting all bands is cheapest with
+# few of them; picking out single bands, with narrow ones.
+_WIDE_BANDS, _NARROW_BANDS = 4, 32
 
 MEDIAN = Fraction(1, 2)
 
@@ -22,27 +26,45 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return with_ranks(rows.groupBy(*keys, value).agg(F.count("*").alias("copies")), keys, value)
 
 
+def ranked_near(
+    rows: DataFrame, keys: Sequence[str], value: str, *quantiles: Fraction
+) -> DataFrame:
+    """Like :func:`ranked_values` for non-null values, but only the bands that hold ``quantiles``.
+
+    It reads ``rows`` twice and shuffles few of them, which pays when values seldom repeat.
+    """
+    banded = rows.withColumn("_band", _band(value, _NARROW_BANDS))
+    sizes = banded.groupBy(*keys, "_band").agg(F.count("*").alias("_size"))
+    # Under either definition, the values needed lie less than two positions from p * n.
+    wanted = " OR ".join(
+        f"{float(p)}D * group_size BETWEEN _lower - 1 AND _lower + _size + 1" for p in quantiles
+    )
+    bands = materialize(_place_bands(sizes, keys).where(wanted), "quantile-bands")
+    histogram = (
+        join_with_nulls(banded, bands, ["_band", *keys])
+        .groupBy("_band", *keys, "_lower", "group_size", value)
+        .agg(F.count("*").alias("copies"))
+    )
+    in_band = F.sum("copies").over(Window.partitionBy("_band", *keys).orderBy(value))
+    below = F.col("_lower") + in_band - F.col("copies")
+    return histogram.select(*keys, value, "copies", below.alias("below"), "group_size")
+
+
 def with_ranks(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank a histogram, which has one row per group and numeric ``value`` with its ``copies``.
 
     Adds ``below``, the number of the group's values that are smaller, and ``group_size``. The rows
     of null values are kept but count towards neither.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
     weight = F.when(F.isnotnull(value), F.col("copies")).otherwise(0)
-    values = histogram.withColumns({"_band": band, "_weight": weight, "_is_value": F.lit(True)})
-
+    values = histogram.withColumns(
+        {"_band": _band(value, _WIDE_BANDS), "_weight": weight, "_is_value": F.lit(True)}
+    )
     # One extra row opens each band and brings in the weight of all bands below it.
-    group = Window.partitionBy(*keys)
     sizes = values.groupBy(*keys, "_band").agg(F.sum("_weight").alias("_size"))
-    openers = sizes.select(
-        *keys,
-        "_band",
-        (F.sum("_size").over(group.orderBy("_band")) - F.col("_size")).alias("_weight"),
-        F.sum("_size").over(group).alias("group_size"),
-        F.lit(False).alias("_is_value"),
+    openers = _place_bands(sizes, keys).selectExpr(
+        *keys, "_band", "_lower AS _weight", "group_size", "false AS _is_value"
     )
-
     so_far = (
         Window.partitionBy("_band", *keys)
         .orderBy("_is_value", value)
@@ -71,5 +93,16 @@ def interpolated_quantile(value: str, p: Fraction) -> Column:
     return lower + (upper - lower) * F.expr(f"max({steps} % {p.denominator}) / {p.denominator}")
 
 
+def _band(value: str, resolution: int) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+
+
+def _place_bands(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the number of values in ``_lower`` bands, and the ``group_size``."""
+    group = Window.partitionBy(*keys)
+    lower = F.sum("_size").over(group.orderBy("_band")) - F.col("_size")
+    return sizes.withColumns({"_lower": lower, "group_size": F.sum("_size").over(group)})
+
+
 def _value_at(value: str, position: Column) -> Column:
     return F.max(F.when(F.col("below") < position, F.col(value)))

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.money import exact_sum, rounded
 from meterhouse.functions.predicates import join_with_nulls
+from meterhouse.operators.inventory import from_files
 from meterhouse.sources import landing
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.landing import LandedFile
@@ -54,13 +55,6 @@ class LoadReport:
         return small_frame(spark, map(astuple, self.files), OUTCOME_SCHEMA)
 
 
-def from_other_files(names: Collection[str | None]) -> Column:
-    """True for rows whose ``source_file`` is none of ``names``, with null as a name of its own."""
-    source = F.col("source_file")
-    other_name = source.isNotNull() & ~source.isin([name for name in names if name is not None])
-    return other_name if None in names else other_name | source.isNull()
-
-
 def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Set the warehouse up and move in the rows of those source files that it does not hold yet."""
     warehouse.setup()
@@ -68,7 +62,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     if None in loaded:
         # A partitioned table files an empty name under null.
         loaded.add("")
-    absent = history.where(from_other_files(loaded))
+    absent = history.where(~from_files(loaded))
     if not absent.isEmpty():
         warehouse.write_partitions(RAW_TRIPS, absent)
 
@@ -76,7 +70,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> None:
 def load_new_files(warehouse: Warehouse, landing_folder: str) -> LoadReport:
     """Load the landed files whose names the raw table lacks, going on past those that fail."""
     files = landing.list_trip_files(warehouse.spark, landing_folder)
-    return _report(warehouse, load_files(warehouse, files))
+    return report_load(warehouse, load_files(warehouse, files))
 
 
 def reload_files(warehouse: Warehouse, landing_folder: str, names: Collection[str]) -> LoadReport:
@@ -88,7 +82,7 @@ def reload_files(warehouse: Warehouse, landing_folder: str, names: Collection[st
     files = [file for file in landed if file.name in names]
     if absent := set(names) - {file.name for file in files}:
         raise FileNotFoundError(f"Not in {landing_folder}: {', '.join(sorted(absent))}")
-    return _report(warehouse, load_files(warehouse, files, force=True))
+    return report_load(warehouse, load_files(warehouse, files, force=True))
 
 
 def republished_names(warehouse: Warehouse, landing_folder: str) -> set[str]:
@@ -145,6 +139,14 @@ def load_files(
     return outcomes
 
 
+def report_load(warehouse: Warehouse, outcomes: list[FileOutcome]) -> LoadReport:
+    """Count the raw table after a load, and log the result."""
+    report = LoadReport(outcomes, warehouse.read(RAW_TRIPS).count())
+    added = sum(outcome.rows_added for outcome in outcomes)
+    log.info("Loaded %d rows; the raw table now holds %d", added, report.table_rows)
+    return report
+
+
 def _write(warehouse: Warehouse, files: Sequence[LandedFile]) -> dict[str, str]:
     """Write all files in one job, and return the errors of those that fail.
 
@@ -167,10 +169,3 @@ def _write(warehouse: Warehouse, files: Sequence[LandedFile]) -> dict[str, str]:
 def _rows_per_file(warehouse: Warehouse, names: list[str]) -> dict[str, int]:
     rows = warehouse.read(RAW_TRIPS).where(F.col("source_file").isin(names))
     return dict(rows.groupBy("source_file").count().collect()) if names else {}
-
-
-def _report(warehouse: Warehouse, outcomes: list[FileOutcome]) -> LoadReport:
-    report = LoadReport(outcomes, warehouse.read(RAW_TRIPS).count())
-    added = sum(outcome.rows_added for outcome in outcomes)
-    log.info("Loaded %d rows; the raw table now holds %d", added, report.table_rows)
-    return report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from meterhouse.operators.cleaning import staged
+from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import (
     MART_KEYS,
     MART_TOTALS_SCHEMA,
@@ -16,7 +17,6 @@ from meterhouse.operators.mart import (
     mart_facts,
     mart_totals,
 )
-from meterhouse.plans.load import from_other_files
 from meterhouse.schema import struct_of
 from meterhouse.sources.versioned import VersionedTable
 
@@ -70,8 +70,8 @@ class IncrementalMart:
         Given the whole raw table, this reads only the partitions of the new files.
         """
         merged_files = self._table.progress or []
-        fresh = trips.where(from_other_files(merged_files))
-        names = [name for (name,) in fresh.select("source_file").distinct().collect()]
+        fresh = trips.where(~from_files(merged_files))
+        names = file_names(fresh)
         if names:
             version = F.lit(self.version + 1).cast("long")
             totals = mart_totals(mart_facts(staged(fresh), zones))

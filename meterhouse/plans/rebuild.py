@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from meterhouse.operators import cleaning
+from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS, report_sql
 from meterhouse.sources.warehouse import (
@@ -78,6 +79,9 @@ def rebuild_training(warehouse: Warehouse, as_of: date | None = None) -> Retenti
     """Replace the training table from the cleaned table. ``as_of`` defaults to today."""
     cleaned = warehouse.read(CLEANED_TRIPS)
     kept = cleaning.training_slice(cleaned, as_of)
+    # Spark skips no Parquet row groups by a wall-clock time, and any file may hold any month. A scan
+    # of two columns finds the files that have recent trips; only those are then read in full.
+    kept = kept.where(from_files(file_names(kept)))
     return _replace_filtered(warehouse, TRAINING_TRIPS, cleaned, kept)
 
 

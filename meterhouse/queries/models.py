@@ -32,7 +32,7 @@ from meterhouse.queries.snapshot import (
 from meterhouse.schema import PICKUP, RIDE, ROUTE
 from meterhouse.sources.datasets import read_zones
 
-# Models that are judged on the future learn from the trips picked up before these dates.
+# Models that are tested on the future learn from the trips picked up before these dates.
 LAST_MONTH_START = date(2025, 3, 1)
 LAST_YEAR_START = date(2025, 1, 1)
 
@@ -135,7 +135,7 @@ def demand_forecast(
 def tip_propensity(spark: SparkSession, data_dir: str, cutoff: date = LAST_YEAR_START) -> DataFrame:
     """The probability of a tip for each card trip from ``cutoff`` on."""
     past, future = _split_at(tipping.card_trips(clean_trips(spark, data_dir)), cutoff)
-    scored = tipping.tip_probability(tipping.fit_tipping(past), future)
+    scored = tipping.fit_tipping(past).score(future)
     return scored.select("vendorid", PICKUP, *ROUTE, "tipped", "tip_probability")
 
 

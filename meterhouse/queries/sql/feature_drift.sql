@@ -33,7 +33,9 @@ shares AS (
     FROM binned
     WINDOW own AS (PARTITION BY feature)
 )
-SELECT feature, sum(old_rows)::BIGINT AS slice_rows, sum(recent_rows)::BIGINT AS new_rows,
-       count(*) AS bins, sum((q - p) * ln(q / p)) AS psi
-FROM shares
+SELECT feature,
+       coalesce(sum(old_rows), 0)::BIGINT AS slice_rows, coalesce(sum(recent_rows), 0)::BIGINT AS new_rows,
+       count(bin) AS bins, coalesce(sum((q - p) * ln(q / p)), 0) AS psi
+FROM (SELECT column_name AS feature FROM (DESCRIBE SELECT * EXCLUDE (is_new) FROM sides))
+LEFT JOIN shares USING (feature)
 GROUP BY feature

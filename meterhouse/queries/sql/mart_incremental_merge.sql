@@ -4,8 +4,8 @@ WITH old_and_new AS (
            try_cast(trip_distance AS DECIMAL(24, 6)) AS miles,
            try_cast(tip_amount AS DECIMAL(24, 6)) AS tip
     FROM (SELECT *, false AS is_new FROM trips UNION ALL SELECT *, true FROM unloaded)
-    WHERE passenger_count > 0 AND trip_distance > 0 AND total_amount > 0 AND payment_type <> 6
-      AND NOT (isnan(passenger_count) OR isnan(trip_distance) OR isnan(total_amount))
+    WHERE try_cast(COLUMNS(['passenger_count', 'trip_distance', 'total_amount']) AS DECIMAL(24, 6)) > 0
+      AND payment_type <> 6
 )
 SELECT pickup::DATE AS trip_date, year(pickup) AS year, month(pickup) AS month,
        hour(pickup) AS pickup_hour,

@@ -2,7 +2,7 @@ WITH sides AS (
     SELECT *, date_trunc('month', tpep_pickup_datetime)::DATE AS trip_month,
            row_number() OVER (PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
                                            pulocationid, dolocationid, total_amount) AS copy
-    FROM judged
+    FROM checked
     WHERE is_clean OR total_amount < 0
 )
 SELECT own.trip_month,

@@ -4,5 +4,5 @@ SELECT * EXCLUDE (bad_passenger_count, bad_trip_distance, bad_payment_type, bad_
                  if(bad_trip_distance, 'bad_trip_distance', NULL),
                  if(bad_payment_type, 'bad_payment_type', NULL),
                  if(bad_total_amount, 'bad_total_amount', NULL)) AS reasons
-FROM judged
+FROM checked
 WHERE NOT is_clean

@@ -1,5 +1,5 @@
 -- DuckDB binds only those of these relations that a query uses.
-WITH judged AS (
+WITH checked AS (
     SELECT *,
            NOT coalesce(passenger_count > 0 AND NOT isnan(passenger_count), false) AS bad_passenger_count,
            NOT coalesce(trip_distance > 0 AND NOT isnan(trip_distance), false) AS bad_trip_distance,
@@ -10,7 +10,7 @@ WITH judged AS (
 ),
 clean AS (
     SELECT * EXCLUDE (bad_passenger_count, bad_trip_distance, bad_payment_type, bad_total_amount, is_clean)
-    FROM judged
+    FROM checked
     WHERE is_clean
 ),
 -- Clean trips with short names and exact amounts, in which NaN is null.
@@ -56,6 +56,6 @@ unloaded AS (
 ),
 newest_clean AS (
     FROM landed_new
-    WHERE passenger_count > 0 AND trip_distance > 0 AND total_amount > 0 AND payment_type <> 6
-      AND NOT (isnan(passenger_count) OR isnan(trip_distance) OR isnan(total_amount))
+    WHERE try_cast(COLUMNS(['passenger_count', 'trip_distance', 'total_amount']) AS DECIMAL(24, 6)) > 0
+      AND payment_type <> 6
 )

@@ -5,5 +5,5 @@ SELECT source_file,
        count(*) FILTER (bad_trip_distance) AS bad_trip_distance,
        count(*) FILTER (bad_payment_type) AS bad_payment_type,
        count(*) FILTER (bad_total_amount) AS bad_total_amount
-FROM judged
+FROM checked
 GROUP BY source_file

@@ -50,6 +50,11 @@ def stream_parquet(
     return reader.schema(schema).parquet(path)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A job's own summary rows as a DataFrame, without starting Python workers to read them."""
     struct = StructType.fromDDL(schema)

@@ -7,7 +7,7 @@ schema. Only names and schemas are handled here; trip rows stay on the executors
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.operators.conform import column_drift, conform
 from meterhouse.schema import FILE_SUFFIX, RAW_SCHEMA, TRIP_COLUMNS
+from meterhouse.sources.datasets import empty_frame, small_frame
 from meterhouse.sources.storage import Entry, exists, list_folder, literal_path
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,8 @@ def inspect_files(spark: SparkSession, files: Iterable[Entry]) -> list[LandedFil
 
 def scan_files(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:
     """All rows of the given loadable files in the raw schema, stamped with their file's name."""
-    scans = [conform(rows, "source_file") for rows in _scans_by_layout(spark, files)]
-    return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], RAW_SCHEMA)
+    scans = [conform(_scan(spark, alike), "source_file") for alike in _by_layout(files)]
+    return reduce(DataFrame.union, scans) if scans else empty_frame(spark, RAW_SCHEMA)
 
 
 def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, list[LandedFile]]:
@@ -77,9 +78,13 @@ def scan_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, list[Lande
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """One row per readable file and column that is missing, extra or retyped."""
     files = inspect_files(spark, list_trip_files(spark, folder))
-    readable = [file for file in files if file.schema is not None]
-    scans = list(_scans_by_layout(spark, readable)) or [scan_files(spark, [])]
-    return reduce(DataFrame.union, [column_drift(rows, "source_file") for rows in scans])
+    drift = column_drift(empty_frame(spark, RAW_SCHEMA), "source_file")
+    for alike in _by_layout([file for file in files if file.schema is not None]):
+        # A row of nulls stands in for each file, so that those without rows are described too.
+        names = small_frame(spark, [(file.name,) for file in alike], "source_file string")
+        rows = _scan(spark, alike).unionByName(names, allowMissingColumns=True)
+        drift = drift.union(column_drift(rows, "source_file"))
+    return drift
 
 
 def _inspect(spark: SparkSession, file: Entry) -> LandedFile:
@@ -95,15 +100,18 @@ def _inspect(spark: SparkSession, file: Entry) -> LandedFile:
     return LandedFile(file.name, file.path, schema, problem)
 
 
-def _scans_by_layout(spark: SparkSession, files: Sequence[LandedFile]) -> Iterator[DataFrame]:
+def _by_layout(files: Sequence[LandedFile]) -> Iterable[list[LandedFile]]:
     layouts: dict[str, list[LandedFile]] = defaultdict(list)
     for file in files:
         layouts[file.schema.json()].append(file)
-    for alike in layouts.values():
-        # Whatever the session allows, a damaged file must fail rather than yield part of its rows.
-        reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        rows = reader.schema(alike[0].schema).parquet(*(literal_path(file.path) for file in alike))
-        yield rows.withColumn("source_file", _file_name())
+    return layouts.values()
+
+
+def _scan(spark: SparkSession, alike: Sequence[LandedFile]) -> DataFrame:
+    # Whatever the session allows, a damaged file must fail rather than yield part of its rows.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    rows = reader.schema(alike[0].schema).parquet(*(literal_path(file.path) for file in alike))
+    return rows.withColumn("source_file", _file_name())
 
 
 def _file_name() -> Column:

@@ -27,10 +27,16 @@ class Entry:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM file system that serves ``path``, and the path as that file system takes it."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    file_system, target = hadoop_path(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, target = hadoop_path(spark, path)
@@ -73,6 +79,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where absent."""
+    file_system, target = hadoop_path(spark, path)
+    file_system.mkdirs(target)
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     file_system, target = hadoop_path(spark, path)

@@ -8,6 +8,7 @@ updates only, and a restarted job can tell from the progress whether its last on
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from typing import Any
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.functions.clock import month_number
 from meterhouse.sources import storage
+from meterhouse.sources.datasets import empty_frame
 
 _NO_MONTH = 0
 
@@ -74,7 +76,7 @@ class VersionedTable:
             if months is None or month in months
         ]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def months_touched(self, rows: DataFrame) -> set[int]:
@@ -101,6 +103,12 @@ class VersionedTable:
         self._log.commit(self.version + 1, {"progress": progress, "parts": parts})
         self.version, self.progress, self._parts = self.version + 1, progress, parts
 
+    def compact(self) -> None:
+        """Rewrite each month that many appends have left in several folders."""
+        folders = Counter(month for month, _ in self._parts)
+        if scattered := {month for month, count in folders.items() if count > 1}:
+            self.commit(self.read(scattered), self.progress, replacing=scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which a retention job may remove."""
         live = {folder for _, folder in self._parts}

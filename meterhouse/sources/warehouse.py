@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA, struct_of
 from meterhouse.sources import storage
+from meterhouse.sources.datasets import empty_frame
 
 NAMESPACES = ("raw", "transformed", "dashboard", "staging", "marts", "ml")
 
@@ -59,10 +60,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "taxi"):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", prefix):
             raise ValueError(f"A namespace prefix must be a lower-case identifier, not {prefix!r}")
-        file_system, folder = storage.hadoop_path(spark, str(root))
         self.spark = spark
-        self.root = file_system.makeQualified(folder).toString()
+        self.root = storage.qualified(spark, str(root))
         self.prefix = prefix
+        self._known_namespaces: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -85,16 +86,17 @@ class Warehouse:
 
     def attach(self, table: Table) -> str:
         """Make sure that the catalog knows the table and its files, and return its name."""
+        self._create_namespace(table.namespace)
         name = self.name(table)
         if not self.spark.catalog.tableExists(name):
-            file_system, folder = storage.hadoop_path(self.spark, self.location(table))
-            file_system.mkdirs(folder)
+            storage.create_folder(self.spark, self.location(table))
             self._create_table(table, self.location(table), table.partition_by)
-            self._register_partitions(table)
+            self._register_partitions(table, self._file_per_partition(table, only=None))
         return name
 
     def mount(self, table: Table, path: str) -> None:
         """Serve a table from Parquet files that lie elsewhere, for reading and without a copy."""
+        self._create_namespace(table.namespace)
         self._create_table(table, path, partition_by=None)
 
     def read(self, relation: Table | View) -> DataFrame:
@@ -131,7 +133,7 @@ class Warehouse:
         for value, file in previous.items():
             # A file that survived the write lies in a partition that got no new rows.
             if storage.exists(self.spark, file):
-                self._clear_partition(table, value)
+                self._drop_partition(table, value, folder=file.rpartition("/")[0])
 
     def write_partitions(
         self, table: Table, rows: DataFrame, only: Collection[str | None] | None = None
@@ -141,56 +143,51 @@ class Warehouse:
         # Only a write by path honours this option; insertInto would clear the other partitions.
         writer = rows.to(table.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy(table.partition_by).parquet(self.location(table))
-        self._register_partitions(table, only)
+        self._register_partitions(table, self._file_per_partition(table, only))
         self.spark.catalog.refreshTable(name)
 
     def _create_namespace(self, namespace: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{namespace} LOCATION ?",
-            args=[f"{self.root}/{namespace}"],
-        )
+        if namespace in self._known_namespaces:
+            return
+        name, folder = f"{self.prefix}_{namespace}", f"{self.root}/{namespace}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION ?", args=[folder])
+        found = unquote(self.spark.catalog.getDatabase(name).locationUri)
+        if storage.qualified(self.spark, found) != folder:
+            raise ValueError(f"Namespace {name} belongs to {found}; choose another prefix")
+        self._known_namespaces.add(namespace)
 
     def _create_table(self, table: Table, path: str, partition_by: str | None) -> None:
-        self._create_namespace(table.namespace)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION ?",
-            args=[path],
+            args=[storage.qualified(self.spark, path)],
         )
 
-    def _partition_folders(
-        self, table: Table, only: Collection[str | None] | None
-    ) -> dict[str | None, str]:
-        folders = {
-            _partition_value(entry.name): entry.path
-            for entry in storage.list_folder(self.spark, self.location(table))
-            if entry.name.startswith(f"{table.partition_by}=")
-        }
-        return {value: path for value, path in folders.items() if only is None or value in only}
-
     def _file_per_partition(
         self, table: Table, only: Collection[str | None] | None
     ) -> dict[str | None, str]:
-        firsts = {
-            value: next(storage.list_folder(self.spark, folder), None)
-            for value, folder in self._partition_folders(table, only).items()
-        }
-        return {value: file.path for value, file in firsts.items() if file}
-
-    def _register_partitions(
-        self, table: Table, only: Collection[str | None] | None = None
-    ) -> None:
-        values = list(self._partition_folders(table, only))
+        """The path of one data file in each partition folder that has any."""
+        files = {}
+        for folder in storage.list_folder(self.spark, self.location(table)):
+            value = _partition_value(folder.name)
+            if folder.name.startswith(f"{table.partition_by}=") and (only is None or value in only):
+                entries = storage.list_folder(self.spark, folder.path)
+                if file := next((e for e in entries if not e.name.startswith(("_", "."))), None):
+                    files[value] = file.path
+        return files
+
+    def _register_partitions(self, table: Table, values: Collection[str | None]) -> None:
         if values:
             specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}", args=values)
-
-    def _clear_partition(self, table: Table, value: str | None) -> None:
-        name, spec = self.name(table), f"PARTITION ({table.partition_by} = ?)"
-        no_rows = f"SELECT {', '.join(['NULL'] * (len(table.schema) - 1))} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} {no_rows}", args=[value])
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}", args=[value])
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}", list(values))
+
+    def _drop_partition(self, table: Table, value: str | None, folder: str) -> None:
+        """The partition is overwritten with no rows too, or a new catalog would find it again."""
+        writer = empty_frame(self.spark, table.schema).write.partitionBy(table.partition_by)
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
+        partition = f"PARTITION ({table.partition_by} = ?)"
+        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}", args=[value])
 
 
 def _partition_value(spec: str) -> str | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.money import number
-from meterhouse.plans.load import FileOutcome, load_files
+from meterhouse.plans.load import FileOutcome, LoadReport, load_files, report_load
 from meterhouse.schema import FILE_SUFFIX, PICKUP
 from meterhouse.sources.landing import list_trip_files
 from meterhouse.sources.storage import Entry
@@ -15,7 +15,7 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 def load_arrivals(
     warehouse: Warehouse, landing_folder: str, checkpoint: str, files_per_batch: int = 100
-) -> list[FileOutcome]:
+) -> LoadReport:
     """Load the files that landed since the last run, and return what happened to each.
 
     The stream carries only file names, because each file must be read with its own schema. It offers
@@ -43,7 +43,8 @@ def load_arrivals(
     writer.trigger(availableNow=True).start().awaitTermination()
 
     handled = warehouse.partitions(RAW_TRIPS) | {outcome.source_file for outcome in outcomes}
-    return outcomes + load_files(warehouse, [file for file in landed if file.name not in handled])
+    outcomes += load_files(warehouse, [file for file in landed if file.name not in handled])
+    return report_load(warehouse, outcomes)
 
 
 def file_summary(trips: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterhouse.sources import storage
+from meterhouse.sources.datasets import empty_frame
 from meterhouse.sources.versioned import VersionedTable
 
 
@@ -52,7 +53,7 @@ class StreamJob(ABC):
     def _appended(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{name}"
         if not storage.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
-from meterhouse.functions.clock import hour_of, hour_start
+from meterhouse.functions.clock import day_of, hour_of, hour_start
 from meterhouse.functions.predicates import present
 from meterhouse.operators.cleaning import clean
 from meterhouse.operators.demand import with_weekly_baseline
@@ -24,11 +24,12 @@ _BASELINE_MONTHS = 2
 
 
 class SurgeAlerts(TableJob):
-    """Raise one alert per zone and hour, in the first batch that takes its pickups far above usual.
+    """Raise one alert per zone and hour, in the first batch that takes it far above the usual.
 
-    Usual is the same hour and weekday of the eight weeks before, as far as those trips have arrived.
-    ``surge_score`` is the excess over that mean, in units of the baseline's spread. The spread is at
-    least what chance gives counts of that size, so a quiet zone needs more than a stray pickup.
+    Usual is the same hour and weekday of the eight weeks before, as far as those trips have
+    arrived; if the day a week earlier has none at all, nothing is known and nothing is raised.
+    A surge has at least twice the usual pickups and a ``surge_score`` of ``min_score``: the excess
+    in units of the baseline's spread, taken as no less than what chance gives counts of that size.
     An alert keeps the figures known when it was raised, and is never withdrawn.
     """
 
@@ -59,8 +60,12 @@ class SurgeAlerts(TableJob):
         usual = with_weekly_baseline(counts, [ORIGIN, hour_of("hour_start")], "hour_start")
         trips, mean = F.col("total_trips"), F.col("baseline_mean")
         score = (trips - mean) / F.greatest("baseline_stddev", F.sqrt(mean + 1))
-        return usual.withColumn("surge_score", score).where(
-            (F.col("surge_score") >= self.min_score) & (trips >= 2 * mean)
+        day = day_of("hour_start")
+        with_history = counts.select(F.date_add(day, 7).alias("day")).distinct()
+        return (
+            usual.withColumn("surge_score", score)
+            .where((F.col("surge_score") >= self.min_score) & (trips >= 2 * mean))
+            .join(with_history, day == F.col("day"), "left_semi")
         )
 
     def _alerts(self) -> VersionedTable:

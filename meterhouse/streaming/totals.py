@@ -17,6 +17,7 @@ from meterhouse.operators.mart import (
 from meterhouse.operators.reports import report
 from meterhouse.plans.merge import add_totals
 from meterhouse.schema import ORIGIN, PICKUP, RAW_SCHEMA, struct_of
+from meterhouse.sources.datasets import empty_frame
 from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
@@ -65,7 +66,7 @@ class DailyRevenue(TableJob):
         return self._report().read()
 
     def _report(self) -> VersionedTable:
-        return self._open("report", self.prepare(self.spark.createDataFrame([], RAW_SCHEMA)).schema)
+        return self._open("report", self.prepare(empty_frame(self.spark, RAW_SCHEMA)).schema)
 
 
 class ZoneDemandWindows(TableJob):
