@@ -1,8 +1,10 @@
 """Builders for small made-up trips, and comparisons of results."""
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterhouse.queries.sql import with_shared_relations
 from meterhouse.schema import RAW_SCHEMA
+from meterhouse.sources.warehouse import Warehouse
 
 NAN = float("nan")
 RAW_ARROW = to_arrow_schema(RAW_SCHEMA)
@@ -92,11 +96,39 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], toleran
         assert all(_close(a, b, tolerance) for a, b in zip(got, wanted)), f"{got} != {wanted}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a new application with an empty catalog would see it."""
+    return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}")
+
+
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the shared relations."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_shared_relations(sql)).fetchall()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the data folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
