@@ -41,6 +41,7 @@ _ARGUMENTS = {
     "--history": {"help": "Parquet trips in the raw schema, to start the raw table with"},
     "--checkpoint": {"help": "follow the folder as a stream, with its progress kept here"},
     "--zones": {"help": "zone lookup to store first: a CSV file, a Parquet path or a table"},
+    "--incremental": {"action": "store_true", "help": "clean only new and reloaded files"},
     "--trips": {"help": "Parquet rows to score (default: the training table)"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--first-year": {"type": int, "default": FIRST_YEAR, "help": "first year that is expected"},
@@ -57,7 +58,8 @@ def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load new files, and rebuild all tables and views behind the quality gate."""
     zones = read_zone_lookup(warehouse.spark, args.zones) if args.zones else None
-    return refresh(warehouse, args.landing, zones, args.as_of).to_frame(warehouse.spark)
+    report = refresh(warehouse, args.landing, zones, args.as_of, args.incremental)
+    return report.to_frame(warehouse.spark)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -136,7 +138,7 @@ def _predict(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 _JOBS: dict[str, tuple[Job, list[str]]] = {
     "setup": (_setup, ["--history"]),
-    "refresh": (_refresh, ["landing", "--zones", "--as-of"]),
+    "refresh": (_refresh, ["landing", "--zones", "--as-of", "--incremental"]),
     "load": (_load, ["landing", "--checkpoint"]),
     "reload": (_reload, ["landing", "names"]),
     "missing-months": (_missing_months, ["landing", "--first-year", "--as-of"]),

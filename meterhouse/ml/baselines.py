@@ -15,7 +15,7 @@ from meterhouse.sources.datasets import small_frame
 
 
 def component_sum_metrics(training: DataFrame) -> DataFrame:
-    """Metrics for just adding up the fare parts among the features, for card, cash and all trips."""
+    """Metrics for just adding up the fare parts among the features: card, cash and all trips."""
     parts = reduce(add, (F.coalesce(number(part), F.lit(0.0)) for part in FARE_PARTS))
     payment = F.col("payment_type")
     segment = F.when(payment == CARD, "card").when(payment == CASH, "cash").otherwise("all")

@@ -1,21 +1,25 @@
 """Grouping pickup zones by the shape of their day, such as commuter, office and nightlife zones."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.concurrency import side_by_side
 from meterhouse.functions.predicates import present
 from meterhouse.schema import ORIGIN, PICKUP
 from meterhouse.sources.storage import materialize
 
 _ZONES_PER_TASK = 100_000
-_MAX_STARTS = 50
+_STARTS = 5
 
 
 def hourly_profiles(cleaned: DataFrame) -> DataFrame:
     """Per pickup zone, its trips and the 24 fractions of them that start in each hour."""
-    counts = cleaned.where(present(PICKUP, ORIGIN)).groupBy(ORIGIN, F.hour(PICKUP).alias("hour")).count()
+    pickups = cleaned.where(present(PICKUP, ORIGIN))
+    counts = pickups.groupBy(ORIGIN, F.hour(PICKUP).alias("hour")).count()
     shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in range(24))
     return counts.groupBy(ORIGIN).agg(
         F.sum("count").alias("total_trips"), F.expr(f"array({shares})").alias("hourly_shares")
@@ -23,7 +27,7 @@ def hourly_profiles(cleaned: DataFrame) -> DataFrame:
 
 
 def cluster_zones(cleaned: DataFrame, clusters: int = 4) -> DataFrame:
-    """K-means of the hourly profiles, run to convergence, with each zone's distance to its centre."""
+    """Converged k-means of the hourly profiles, with each zone's distance to its centre."""
     profiles = materialize(hourly_profiles(cleaned), "hourly-profiles")
     zones, shapes = profiles.agg(F.count("*"), F.count_distinct("hourly_shares")).first()
     if min(clusters, shapes) < 2:
@@ -35,7 +39,7 @@ def cluster_zones(cleaned: DataFrame, clusters: int = 4) -> DataFrame:
         .sortWithinPartitions(ORIGIN)
         .withColumn("features", array_to_vector(F.col("hourly_shares")))
     )
-    model = _fit_without_empty_clusters(points, min(clusters, shapes))
+    model = _best_of_several_starts(points, min(clusters, shapes), all_differ=shapes == zones)
     centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
     squares = F.zip_with("hourly_shares", centre, lambda own, mean: (own - mean) * (own - mean))
     return model.transform(points).select(
@@ -45,9 +49,19 @@ def cluster_zones(cleaned: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"K-means left a cluster empty in each of {_MAX_STARTS} starts")
+def _best_of_several_starts(points: DataFrame, clusters: int, all_differ: bool) -> KMeansModel:
+    """The tightest clustering without an empty cluster.
+
+    Zones with a handful of trips have extreme profiles, which k-means|| favours as first centres.
+    Random zones start better, but only k-means|| is sure not to pick one profile twice.
+    """
+    mode = "random" if all_differ else "k-means||"
+    learners = (
+        KMeans(k=clusters, initMode=mode, initSteps=clusters, seed=seed, tol=0.0, maxIter=1000)
+        for seed in range(_STARTS)
+    )
+    models = side_by_side(points.sparkSession, [partial(each.fit, points) for each in learners])
+    full = [model for model in models if all(model.summary.clusterSizes)]
+    if not full:
+        raise RuntimeError("K-means left a cluster empty in every start")
+    return min(full, key=lambda model: round(model.summary.trainingCost, 9))

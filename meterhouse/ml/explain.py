@@ -1,11 +1,12 @@
 """Why the fare model predicts what it does: Shapley values per trip, and gain per feature.
 
 The Shapley values are the path-dependent ones of Lundberg, Erion and Lee (2018), "Consistent
-Individualized Feature Attribution for Tree Ensembles". What a leaf contributes depends only on which
-of its few features a trip satisfies, so all cases are tabulated once per leaf. The tables' size is
-fixed by the tree settings; the executors look trips up in them, an Arrow batch at a time.
+Individualized Feature Attribution for Tree Ensembles". What a leaf contributes depends only on
+which of its few features a trip satisfies, so all cases are tabulated once per leaf. The tables'
+size is fixed by the tree settings; the executors look trips up in them, an Arrow batch at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -23,7 +24,7 @@ MAX_TABLE_BYTES = 256 * 2**20
 
 @dataclass(frozen=True)
 class _Condition:
-    """A path asks ``low < value <= high`` of a feature; ``cover`` of the training rows went along."""
+    """A path asks ``low < value <= high`` of a feature; a share ``cover`` of rows went along."""
 
     low: float = -np.inf
     high: float = np.inf
@@ -46,12 +47,13 @@ def attribute(model: StoredModel, trips: DataFrame) -> DataFrame:
     The base value is the mean prediction over the training rows; with the contributions, it adds up
     to the trip's prediction.
     """
-    leaves = _leaves(model)
+    trees = _leaves_per_tree(model)
+    base_value = sum(leaf.value * leaf.cover for leaves in trees for leaf in leaves)
     # Explaining a trip costs far more than moving it, and recent trips sit in few input splits.
     return (
         model.pipeline.transform(trips.hint("rebalance"))
-        .withColumn("base_value", F.lit(sum(leaf.value * leaf.cover for leaf in leaves)))
-        .withColumn("contributions", _contributions(trips.sparkSession, leaves))
+        .withColumn("base_value", F.lit(base_value))
+        .withColumn("contributions", _contributions(trips.sparkSession, trees))
         .drop(*HELPER_COLUMNS)
     )
 
@@ -84,7 +86,7 @@ def gain_shares(model: StoredModel) -> DataFrame:
     )
 
 
-def _leaves(model: StoredModel) -> list[_Leaf]:
+def _leaves_per_tree(model: StoredModel) -> list[list[_Leaf]]:
     nodes = {(node.tree, node.node): node for node in model.nodes().collect()}
 
     def below(node: Row, weight: float, conditions: dict[int, _Condition]) -> Iterator[_Leaf]:
@@ -102,7 +104,7 @@ def _leaves(model: StoredModel) -> list[_Leaf]:
             yield from below(child, weight, {**conditions, node.feature: narrowed})
 
     trees = enumerate(model.tree_weights)
-    return [leaf for tree, weight in trees for leaf in below(nodes[tree, 0], weight, {})]
+    return [list(below(nodes[tree, 0], weight, {})) for tree, weight in trees]
 
 
 def _shapley_table(leaf: _Leaf) -> np.ndarray:
@@ -120,34 +122,47 @@ def _shapley_table(leaf: _Leaf) -> np.ndarray:
     return leaf.value * (met - covers) * np.tensordot(weights / 2, others, axes=1)
 
 
-def _contributions(spark: SparkSession, leaves: list[_Leaf]) -> Column:
-    if sum(8 * len(leaf.conditions) << len(leaf.conditions) for leaf in leaves) > MAX_TABLE_BYTES:
-        raise ValueError("The trees are too deep to tabulate their Shapley values")
-    tables = spark.sparkContext.broadcast(
-        [
-            ([(feature, c.low, c.high) for feature, c in leaf.conditions.items()], _shapley_table(leaf))
-            for leaf in leaves
-            if leaf.conditions
-        ]
+def _tabulate(leaves: list[_Leaf]) -> tuple[dict, list]:
+    """A tree as plain arrays: each feature's thresholds, and each leaf's bounds and table."""
+    thresholds = defaultdict(set)
+    for leaf in leaves:
+        for feature, condition in leaf.conditions.items():
+            thresholds[feature].add(condition.high)
+    bounds = ([(f, c.low, c.high) for f, c in leaf.conditions.items()] for leaf in leaves)
+    return (
+        {feature: np.array(sorted(cuts)) for feature, cuts in thresholds.items()},
+        list(zip(bounds, map(_shapley_table, leaves))),
     )
 
+
+def _contributions(spark: SparkSession, trees: list[list[_Leaf]]) -> Column:
+    widths = (len(leaf.conditions) for leaves in trees for leaf in leaves)
+    if sum(8 * width * 2**width for width in widths) > MAX_TABLE_BYTES:
+        raise ValueError("The trees are too deep to tabulate their Shapley values")
+    tabulated = spark.sparkContext.broadcast([_tabulate(tree) for tree in trees if len(tree) > 1])
+
     # Self-contained, so that executors need NumPy and Arrow but not this package.
     @F.arrow_udf("array<double>")
     def look_up(*columns: pa.Array) -> pa.Array:
-        values = [column.to_numpy() for column in columns]
-        totals = np.zeros((len(values), len(values[0])))
-        met = {}
-        for conditions, table in tables.value:
-            mask = np.zeros(len(values[0]), np.uint16)
-            for bit, condition in enumerate(conditions):
-                if condition not in met:
-                    feature, low, high = condition
-                    met[condition] = (values[feature] > low) & (values[feature] <= high)
-                mask |= met[condition] * np.uint16(1 << bit)
-            index = mask.astype(np.intp)
-            for (feature, _, _), amounts in zip(conditions, table):
-                totals[feature] += amounts[index]
-        offsets = np.arange(0, totals.size + 1, len(values), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, totals.T.ravel())
+        trips = np.stack([column.to_numpy() for column in columns])
+        totals = np.zeros(trips.shape[::-1])
+        for thresholds, leaves in tabulated.value:
+            # Trips on the same side of all of a tree's thresholds are looked up once.
+            cells = np.ravel_multi_index(
+                [np.searchsorted(cuts, trips[feature]) for feature, cuts in thresholds.items()],
+                [len(cuts) + 1 for cuts in thresholds.values()],
+            )
+            _, examples, cell_of_trip = np.unique(cells, return_index=True, return_inverse=True)
+            values = trips.take(examples, axis=1)
+            amounts = np.zeros_like(values)
+            for bounds, table in leaves:
+                mask = sum(
+                    ((values[feature] > low) & (values[feature] <= high)) << bit
+                    for bit, (feature, low, high) in enumerate(bounds)
+                )
+                amounts[[feature for feature, _, _ in bounds]] += table.take(mask, axis=1)
+            totals += amounts.T[cell_of_trip]
+        offsets = np.arange(0, totals.size + 1, len(trips), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, totals.ravel())
 
     return look_up(*FILLED_FEATURES)

@@ -50,10 +50,8 @@ def fit(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineMo
     their number. They are collapsed once, and the trees are grown on what remains.
     """
     alike = model_inputs(trips).groupBy(*FEATURES)
-    rows = materialize(alike.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("trips")), "training")
-    row_count, *means = rows.selectExpr(
-        "count(*)", *(f"sum({name} * trips) / sum(nvl2({name}, trips, NULL))" for name in FEATURES)
-    ).first()
+    rows = materialize(alike.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias("trips")), "alike")
+    row_count, *means = rows.selectExpr("count(*)", *map(_mean_sql, FEATURES)).first()
     if not row_count:
         raise ValueError("There are no trips to train the fare model on")
     # MLlib's Imputer refuses a feature that is wholly missing, as the airport fee once was.
@@ -91,12 +89,9 @@ def predict(model: PipelineModel, trips: DataFrame) -> DataFrame:
 
 def evaluate(model: PipelineModel, training: DataFrame) -> DataFrame:
     """One row of regression metrics over the held-out rows of the training table."""
-    held_out = predict(model, training.where(is_held_out())).select(LABEL, PREDICTION)
-    # Every row is counted through a stand-in of nulls, which the metrics skip.
-    rows = held_out.unionByName(training.select(F.lit(1).alias("row")), allowMissingColumns=True)
-    return rows.agg(
-        F.count("row").alias("slice_rows"),
-        F.count(PREDICTION).alias("holdout_rows"),
+    return predict(model, training.where(is_held_out())).agg(
+        F.lit(training.count()).cast("long").alias("slice_rows"),
+        F.count("*").alias("holdout_rows"),
         *regression_metrics(LABEL, PREDICTION),
     )
 
@@ -129,3 +124,9 @@ def errors_by_borough(model: PipelineModel, trips: DataFrame, zones: DataFrame)
             rmse(LABEL, PREDICTION).alias("rmse"),
         )
     )
+
+
+def _mean_sql(feature: str) -> str:
+    """The mean over trips. It is clamped, so that rounding cannot make a constant feature vary."""
+    mean = f"sum({feature} * trips) / sum(nvl2({feature}, trips, NULL))"
+    return f"least(greatest({mean}, min({feature})), max({feature}))"

@@ -48,12 +48,12 @@ def forecast_against_actuals(cleaned: DataFrame, start: date, days: int = 28) ->
     last_week = daily.where(F.datediff(F.lit(start), "trip_date").between(1, 7)).select(
         ORIGIN, weekday_of("trip_date").alias("weekday"), F.col("total_trips").alias("naive_trips")
     )
-    actual = daily.where(F.col("trip_date") >= start).withColumnRenamed("total_trips", "actual_trips")
+    actual = daily.withColumnRenamed("total_trips", "actual_trips")
     return (
         forecast_demand(daily, start, days)
         .withColumn("weekday", weekday_of("trip_date"))
         .join(last_week, [ORIGIN, "weekday"], "left")
-        .join(actual, [ORIGIN, "trip_date"], "left")
+        .join(actual.where(F.col("trip_date") >= start), [ORIGIN, "trip_date"], "left")
         .select(ORIGIN, "trip_date", "forecast_trips", "actual_trips", "naive_trips")
         .fillna(0, ["actual_trips", "naive_trips"])
     )
@@ -73,7 +73,9 @@ def _weekday_shares(history: DataFrame, start: date) -> DataFrame:
         )
         for day in range(1, 8)
     )
-    zones = history.groupBy(ORIGIN).agg(F.sum(weighted).alias("weekly"), F.array(*week).alias("week"))
+    zones = history.groupBy(ORIGIN).agg(
+        F.sum(weighted).alias("weekly"), F.array(*week).alias("week")
+    )
 
     city = Window.partitionBy("weekday")
     overall = F.try_divide("weekly", F.sum("weekly").over(city))

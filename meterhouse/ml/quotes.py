@@ -26,8 +26,8 @@ _KNOWN_AT_PICKUP = {
     "_hour": f"hour({PICKUP})",
 }
 
-# The groups in the order of fitting, each with the number of trips at which it gets half its effect.
-# A route costs about the same in both directions, so the two share one effect.
+# The groups in the order of fitting, each with the number of trips at which it gets half its
+# effect. A route costs about the same in both directions, so the two share one effect.
 _EFFECTS = {
     ("_rate", "_within_zone"): 1.0,
     ("_origin",): 4.0,

@@ -4,16 +4,16 @@ Growing trees takes many short jobs that leave a cluster partly idle, so several
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from functools import partial
 from itertools import product
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.concurrency import side_by_side
 from meterhouse.functions.clock import midnight, month_of
 from meterhouse.ml.fare_model import PREDICTION, TreeSettings, fit, predict
 from meterhouse.ml.features import FEATURES, LABEL, fold
@@ -23,8 +23,6 @@ from meterhouse.schema import PICKUP
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.storage import materialize
 
-CONCURRENT_FITS = 6
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -57,8 +55,8 @@ def cross_validate(
             for loss in ("absolute", "squared")
         }
 
-    fits = list(product(depths, sizes))
-    errors = dict(zip(fits, _concurrently(trips.sparkSession, summed_errors, fits)))
+    fits = {setting: partial(summed_errors, *setting) for setting in product(depths, sizes)}
+    errors = dict(zip(fits, side_by_side(trips.sparkSession, fits.values())))
 
     def mean_loss(depth: int, trees: int, loss: str) -> float:
         return sum(errors[depth, held][loss][trees - 1] for held in sizes) / total
@@ -104,20 +102,23 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
     ``baseline_mae`` is the error of always predicting the mean total of those earlier months.
     """
     trips = _stored_inputs(trips, PICKUP)
-    months = sorted(trips.select(month_of(PICKUP)).distinct().collect())
+    months = sorted(month for (month,) in trips.select(month_of(PICKUP)).distinct().collect())
 
     def replay(month: date) -> tuple:
         earlier = trips.where(F.col(PICKUP) < midnight(month))
         train_rows, mean_total = earlier.agg(F.count("*"), F.avg(LABEL)).first()
         scored = predict(fit(earlier, settings), trips.where(month_of(PICKUP) == month))
         errors = scored.agg(
-            F.count("*"), mae(LABEL, F.lit(mean_total)), mae(LABEL, PREDICTION), rmse(LABEL, PREDICTION)
+            F.count("*"),
+            mae(LABEL, F.lit(mean_total)),
+            mae(LABEL, PREDICTION),
+            rmse(LABEL, PREDICTION),
         )
         return (month, train_rows, *errors.first())
 
     return small_frame(
         trips.sparkSession,
-        _concurrently(trips.sparkSession, replay, months[1:]),
+        side_by_side(trips.sparkSession, (partial(replay, month) for month in months[1:])),
         "test_month date, train_rows bigint, test_rows bigint,"
         " baseline_mae double, mae double, rmse double",
     )
@@ -126,9 +127,3 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
 def _stored_inputs(trips: DataFrame, *also: str) -> DataFrame:
     """Just the columns that the many fits need, so that their source is scanned only once."""
     return materialize(trips.select(*also, *FEATURES, LABEL).hint("rebalance"), "model-inputs")
-
-
-def _concurrently(spark: SparkSession, work: Callable, arguments: Iterable[tuple]) -> list:
-    task = inheritable_thread_target(spark)(lambda values: work(*values))
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        return list(pool.map(task, arguments))

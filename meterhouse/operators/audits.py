@@ -94,7 +94,7 @@ def republished_changes(trips: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def charges_and_refunds(trips: DataFrame) -> DataFrame:
-    """Clean trips and rows with a negative total, as a ride, a positive amount and ``is_refund``."""
+    """Clean trips and negative totals, each as a ride, a positive amount and ``is_refund``."""
     is_refund = F.col("total_amount") < 0
     return trips.where(is_clean() | is_refund).select(
         *RIDE, F.abs("total_amount").alias("total_amount"), is_refund.alias("is_refund")

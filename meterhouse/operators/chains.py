@@ -1,9 +1,9 @@
 """Runs of back-to-back rides that one cab could have driven. The records name no vehicle.
 
-A ride chooses the first ride of its vendor that starts in its dropoff zone within ``max_gap`` of its
-dropoff, and a chosen ride accepts the chooser that arrived last. So two rides are linked exactly if,
-among the events of a vendor and zone in time order, the dropoff of one is directly followed by the
-pickup of the other. No pairs of rides are formed.
+A ride chooses the first ride of its vendor that starts in its dropoff zone within ``max_gap`` of
+its dropoff, and a chosen ride accepts the chooser that arrived last. So two rides are linked
+exactly if, among the events of a vendor and zone in time order, the dropoff of one is directly
+followed by the pickup of the other. No pairs of rides are formed.
 """
 
 from collections.abc import Iterator
@@ -44,15 +44,17 @@ def _links(rides: DataFrame, max_gap: timedelta) -> DataFrame:
     # Of the rides that start or end at the same place and time, only the first can be linked there.
     events = ends.groupBy("at", "zone", "vendorid", "is_pickup").agg(F.min("ride").alias("ride"))
 
-    # Days are sorted separately, so pickups soon after midnight also appear in the day before.
-    reach = F.when(F.col("is_pickup"), F.col("at") - F.lit(max_gap)).otherwise(F.col("at"))
-    days = F.sequence(F.unix_date(day_of(reach)), F.unix_date(day_of("at")))
+    # Days are sorted separately. Events soon after midnight also appear at the end of the day
+    # before, to show what follows its last dropoffs; each dropoff is linked in its own day only.
+    own_day = F.unix_date(day_of("at"))
+    days = F.sequence(F.unix_date(day_of(F.col("at") - F.lit(max_gap))), own_day)
     in_order = Window.partitionBy("day", "zone", "vendorid").orderBy("at", "is_pickup")
     next_ride = F.lead(F.when(F.col("is_pickup"), F.col("ride"))).over(in_order)
     return (
         events.withColumn("day", F.explode(days))
         .withColumn("next_ride", next_ride)
-        .where(~F.col("is_pickup") & (F.col(f"next_ride.{PICKUP}") <= F.col("at") + F.lit(max_gap)))
+        .where(~F.col("is_pickup") & (F.col("day") == own_day))
+        .where(F.col(f"next_ride.{PICKUP}") <= F.col("at") + F.lit(max_gap))
         .select("vendorid", "ride", "next_ride")
     )
 
@@ -86,7 +88,7 @@ def _single_rides(rides: DataFrame, max_gap: timedelta) -> DataFrame:
 
 
 def _whole_chains(segments: DataFrame) -> Iterator[DataFrame]:
-    """Yield chains as they become whole. Segments double in length, so n rides take log n passes."""
+    """Yield chains as they become whole. Segments double, so n rides take log n passes."""
     while True:
         segments = materialize(segments, "chain-segments")
         yield segments.where(F.col("is_head") & F.isnull("next_at"))

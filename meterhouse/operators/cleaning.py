@@ -1,4 +1,4 @@
-"""The quality rules and the row sets that follow from them: clean, rejected, staged and training."""
+"""The quality rules and the rows that follow from them: clean, rejected, staged and training."""
 
 from datetime import date
 
@@ -60,9 +60,9 @@ def cleaning_sql(trips: str) -> str:
 
 
 def staging_sql(trips: str) -> str:
-    """The staging query over the named raw relation: clean trips, renamed, with whole passengers."""
+    """The staging query over the named relation: clean trips, renamed, with whole passengers."""
     values = {"passenger_count": "try_cast(round(passenger_count) AS BIGINT)"}
-    columns = (f"{values.get(name, name)} AS {STAGED_NAMES.get(name, name)}" for name in RAW_COLUMNS)
+    columns = (f"{values.get(raw, raw)} AS {STAGED_NAMES.get(raw, raw)}" for raw in RAW_COLUMNS)
     return f"SELECT {', '.join(columns)} FROM {trips} WHERE {_IS_CLEAN}"
 
 
@@ -72,7 +72,7 @@ def staged(trips: DataFrame) -> DataFrame:
 
 
 def is_for_training(as_of: date | None = None) -> Column:
-    """Card or cash trips from ``TRAINING_START`` to the end of the as-of year (default: this one)."""
+    """Card or cash trips from ``TRAINING_START`` through the year of ``as_of``, or of today."""
     next_year = date((as_of or date.today()).year + 1, 1, 1)
     recent = (F.col(PICKUP) >= midnight(TRAINING_START)) & (F.col(PICKUP) < midnight(next_year))
     return recent & F.col("payment_type").isin(CARD, CASH)

@@ -1,7 +1,7 @@
 """Where and when trips start.
 
-Trips are counted per day or slot first, so each window runs over rows bounded by the calendar or the
-number of zones, however many trips a zone has.
+Trips are counted per day or slot first, so each window runs over rows bounded by the calendar or
+the number of zones, however many trips a zone has.
 """
 
 from datetime import date
@@ -52,7 +52,8 @@ def moving_averages(cleaned: DataFrame, zones: DataFrame, start: date, end: date
     dated = cleaned.withColumn("day", day_of(PICKUP)).where(F.col("day").between(start, end))
     daily = with_pickup_borough(dated, zones).groupBy("pickup_borough", "day").count()
 
-    # Each day with trips also stands in for the empty days after it, and the first for those before.
+    # Each day with trips also stands in for the empty days after it, and the first for those
+    # before.
     borough = Window.partitionBy("pickup_borough")
     by_day = borough.orderBy("day")
     first = F.when(F.row_number().over(by_day) == 1, F.lit(start)).otherwise(F.col("day"))
@@ -79,7 +80,7 @@ def moving_averages(cleaned: DataFrame, zones: DataFrame, start: date, end: date
 def with_weekly_baseline(
     counts: DataFrame, series: list[Column | str], time: str, weeks: int = BASELINE_WEEKS
 ) -> DataFrame:
-    """Add the mean and population deviation of ``total_trips`` on the same weekday of earlier weeks.
+    """Add the mean and population deviation of ``total_trips`` on this weekday in earlier weeks.
 
     ``counts`` has at most one row per series and date. Weeks without a row count as 0.
     """

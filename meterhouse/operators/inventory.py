@@ -71,7 +71,7 @@ def loaded_files(trips: DataFrame) -> DataFrame:
 
 
 def file_states(objects: DataFrame, trips: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
-    """Each file name as ``pending`` (landed only), ``loaded`` (both) or ``removed`` (loaded only)."""
+    """Each file as ``pending`` (landed only), ``loaded`` (both) or ``removed`` (loaded only)."""
     path = F.col("object_path")
     landed = (
         objects.where(path.startswith(prefix) & path.endswith(FILE_SUFFIX))

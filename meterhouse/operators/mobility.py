@@ -1,8 +1,8 @@
 """How cabs move through the day: balances, travel times, fleet size and waits.
 
 Questions about the order of events count equal times into one row and then sort each day by itself.
-What carries over from one day to the next is worked out on one summary row per day. So no task sorts
-more than a day's distinct times, however busy a zone is.
+What carries over from one day to the next is worked out on one summary row per day. So no task
+sorts more than a day's distinct times, however busy a zone is.
 """
 
 from fractions import Fraction
@@ -38,7 +38,8 @@ def _count_ends(ends: DataFrame, *keys: str) -> DataFrame:
 def net_flow(cleaned: DataFrame) -> DataFrame:
     """Arrivals minus departures per zone and hour, and their running balance since midnight."""
     ends = _trip_ends(cleaned).where(present("locationid", "at"))
-    hourly = _count_ends(ends.withColumn("hour_start", hour_start("at")), "locationid", "hour_start")
+    ends = ends.withColumn("hour_start", hour_start("at"))
+    hourly = _count_ends(ends, "locationid", "hour_start")
     today = Window.partitionBy(day_of("hour_start"), "locationid").orderBy("hour_start")
     return hourly.withColumn("net_inflow", F.col("arrivals") - F.col("departures")).withColumn(
         "day_balance", F.sum("net_inflow").over(today)
@@ -135,11 +136,12 @@ def _dropoffs_with_next_pickup(cleaned: DataFrame) -> DataFrame:
     days = ends.groupBy("locationid", day_of("at").alias("day")).agg(
         F.min(F.when(F.col("is_pickup"), F.col("at"))).alias("first_pickup")
     )
-    later_days = Window.partitionBy("locationid").orderBy(F.desc("day"))
+    backwards = Window.partitionBy("locationid").orderBy(F.desc("day"))
+    later_days = backwards.rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(
         "locationid",
         "day",
-        F.min("first_pickup").over(later_days.rowsBetween(Window.unboundedPreceding, -1)).alias("at"),
+        F.min("first_pickup").over(later_days).alias("at"),
         F.lit(1).alias("departures"),
         F.lit(0).alias("arrivals"),
     )

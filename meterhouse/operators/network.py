@@ -1,7 +1,8 @@
 """The city as a graph of zones joined by trips.
 
-Trips are read once and reduced to one row per route. The iterations then run as joins on those rows,
-and write their state to the shared folder as they go, so a lost executor costs a few steps at most.
+Trips are read once and reduced to one row per route. The iterations then run as joins on those
+rows, and write their state to the shared folder as they go, so a lost executor costs a few steps at
+most.
 """
 
 from collections.abc import Callable
@@ -18,8 +19,8 @@ from meterhouse.sources.storage import materialize
 MAX_UNSPLIT_ROUTES = 100_000
 _STEPS_PER_WRITE = 10
 
-# A path's cost is seconds * _LEG_RANGE + legs, so that one minimum finds the fastest path and, among
-# equally fast ones, that with the fewest legs.
+# A path's cost is seconds * _LEG_RANGE + legs, so that one minimum finds the fastest path and,
+# among equally fast ones, that with the fewest legs.
 _LEG_RANGE = 2**20
 
 
@@ -101,10 +102,10 @@ def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float)
 
 
 def travel_time_matrix(cleaned: DataFrame) -> DataFrame:
-    """The shortest time between any two connected zones, over links that cost their median duration.
+    """The shortest time between any two connected zones; a link costs its median duration.
 
-    Each pass extends the best paths of exactly ``reach`` legs by all best paths known, which settles
-    those of up to twice as many legs.
+    Each pass extends the best paths of exactly ``reach`` legs by all best paths known, which
+    settles those of up to twice as many legs.
     """
     links = materialize(_median_links(cleaned), "links")
     paths = links.select(*ROUTE, (F.col("direct_seconds") * _LEG_RANGE + 1).alias("cost"))

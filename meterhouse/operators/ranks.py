@@ -86,7 +86,7 @@ def discrete_quantile(value: str, p: Fraction) -> Column:
 
 
 def interpolated_quantile(value: str, p: Fraction) -> Column:
-    """Aggregate over ranked values: the value at position 1 + p * (n - 1), interpolated linearly."""
+    """Aggregate over ranked values: the value at 1 + p * (n - 1), interpolated linearly."""
     steps = f"(group_size - 1) * {p.numerator}"
     lower = _value_at(value, F.expr(f"{steps} div {p.denominator} + 1"))
     upper = _value_at(value, F.expr(f"({steps} + {p.denominator - 1}) div {p.denominator} + 1"))

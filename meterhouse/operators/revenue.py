@@ -153,12 +153,13 @@ def payment_and_tipping(cleaned: DataFrame) -> DataFrame:
 def concentration(cleaned: DataFrame, buckets: int = 100) -> DataFrame:
     """Revenue of equally large buckets of trips, from the cheapest to the dearest.
 
-    The trips with one total occupy a run of positions, which is shared out among the buckets that it
-    overlaps. No trip is ever numbered.
+    The trips with one total occupy a run of positions, which is shared out among the buckets that
+    it overlaps. No trip is ever numbered.
     """
     runs = ranked_values(cleaned, [], "total_amount")
-    overlapped = F.expr(
-        f"sequence(below * {buckets} div group_size, (below + copies - 1) * {buckets} div group_size)"
+    overlapped = F.sequence(
+        F.expr(f"below * {buckets} div group_size"),
+        F.expr(f"(below + copies - 1) * {buckets} div group_size"),
     )
 
     def first_position(index: str) -> Column:

@@ -29,7 +29,7 @@ def fare_quantiles(cleaned: DataFrame, zones: DataFrame, accuracy: int = 10_000)
 
 
 def monthly_route_sketches(cleaned: DataFrame) -> DataFrame:
-    """Per month, the trip count and a HyperLogLog sketch of the routes served, ready to be stored."""
+    """Per month, the trip count and a HyperLogLog sketch of the routes served."""
     return (
         cleaned.where(present(PICKUP, *ROUTE))
         .groupBy(month_of(PICKUP).alias("trip_month"))
@@ -63,14 +63,13 @@ def heavy_routes(cleaned: DataFrame, min_share: float = 0.002) -> DataFrame:
     sketch of k counters is off by at most 3.5 / k of its trips: under a quarter of ``min_share``.
     """
     counters = round(16 / min_share)
+    route = f"concat_ws(' ', {ORIGIN}, {DESTINATION})"
     shards = (
         cleaned.where(present(*ROUTE))
         .groupBy(F.pmod(F.xxhash64(*ROUTE), F.lit(_HEAVY_ROUTE_SHARDS)))
         .agg(
             F.count("*").alias("trips"),
-            F.expr(
-                f"approx_top_k(concat_ws(' ', {ORIGIN}, {DESTINATION}), {counters // 8}, {counters})"
-            ).alias("frequent"),
+            F.expr(f"approx_top_k({route}, {counters // 8}, {counters})").alias("frequent"),
         )
     )
     ends = F.split("item", " ").cast("array<bigint>")
@@ -101,9 +100,9 @@ def repeatable_sample(rows: DataFrame, one_in: int, seed: int = 0) -> DataFrame:
 
 def hourly_preview(cleaned: DataFrame, one_in: int = 10) -> DataFrame:
     """Trips and revenue for each of the 24 hours, estimated from a repeatable sample."""
-    trips = cleaned.where(present(PICKUP)).select(hour_of(PICKUP).alias("pickup_hour"), "total_amount")
+    trips = cleaned.where(present(PICKUP)).withColumn("pickup_hour", hour_of(PICKUP))
     sampled = (
-        repeatable_sample(trips, one_in)
+        repeatable_sample(trips.select("pickup_hour", "total_amount"), one_in)
         .groupBy("pickup_hour")
         .agg(
             F.sum("copies").alias("sample_trips"),

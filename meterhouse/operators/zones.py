@@ -1,7 +1,8 @@
 """The zone lookup: reading its delivery, revising it, and giving trips their boroughs.
 
 The joins carry no broadcast hint. Spark broadcasts the lookup after checking its size against
-``spark.sql.autoBroadcastJoinThreshold``; a larger one is shuffled, with hot zones split at run time.
+``spark.sql.autoBroadcastJoinThreshold``; a larger one is shuffled, with hot zones split at run
+time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -48,11 +49,12 @@ def parse_lookup_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(F.trim("line_text") != "").withColumn(
         "record", F.from_csv("line_text", _CSV_FIELDS, _CSV_OPTIONS)
     )
-    zone_id = F.trim(F.coalesce("record.id", F.lit("")))
+    first_field = F.coalesce("record.id", F.lit(""))
+    zone_id = F.trim(first_field)
     reason = F.when(F.col("record.malformed").isNotNull(), "field_count").when(
         ~zone_id.rlike(r"\A[0-9]{1,18}\z"), "bad_id"
     )
-    return records.where(F.lower(zone_id) != "locationid").select(
+    return records.where(F.lower(first_field) != "locationid").select(
         *lines.columns,
         F.when(reason.isNull(), zone_id.try_cast("long")).alias("locationid"),
         F.when(reason.isNull(), F.nullif("record.borough", F.lit(""))).alias("borough"),
@@ -117,7 +119,7 @@ def restate_boroughs(cleaned: DataFrame, zones: DataFrame, revisions: DataFrame)
 
 
 def unmatched_zones(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
-    """The zone ids behind the reports' null borough, per trip end, with why and what is at stake."""
+    """The zone ids behind the reports' null borough, per trip end, with the reason and stakes."""
     ends = cleaned.unpivot(
         [PICKUP, "total_amount"],
         [F.col(ORIGIN).alias("pickup"), F.col(DESTINATION).alias("dropoff")],

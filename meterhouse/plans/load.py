@@ -1,7 +1,8 @@
 """Loading the raw table: the trip history, newly landed files, and forced reloads.
 
-Each file is one partition of the raw table, and a partition is swapped in only once it is completely
-written. So a file is loaded wholly or not at all, and any load can be repeated after a stop.
+Each file is one partition of the raw table, and a partition is swapped in only once it is
+completely written. So a file is loaded wholly or not at all, and any load can be repeated after a
+stop.
 """
 
 import logging

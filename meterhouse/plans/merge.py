@@ -33,7 +33,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def add_totals(
     table: VersionedTable, totals: DataFrame, keys: Sequence[str], progress: Any, **combine: Column
 ) -> None:
-    """Upsert ``totals`` by ``keys``. Measures are summed unless ``combine`` gives their aggregate."""
+    """Upsert ``totals`` by ``keys``. Measures are summed unless ``combine`` says otherwise."""
     if not table.months:
         table.commit(totals, progress)
         return

@@ -1,4 +1,4 @@
-"""Rebuilding what is derived from the raw table. Every step replaces its output and can be rerun."""
+"""Rebuilding what is derived from the raw table. Every step can be run again."""
 
 import logging
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from meterhouse.operators import cleaning
 from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS, report_sql
+from meterhouse.sources.versioned import ManifestLog
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
     MART,
@@ -59,13 +60,35 @@ class Retention:
 
 
 def rebuild_cleaned(warehouse: Warehouse) -> Retention:
-    """Replace the cleaned table. It keeps the raw table's layout by file, so nothing is shuffled."""
+    """Replace the cleaned table. It keeps the raw layout by file, so nothing is shuffled."""
     raw = warehouse.read(RAW_TRIPS)
     return _replace_filtered(warehouse, CLEANED_TRIPS, raw, cleaning.clean(raw))
 
 
+def update_cleaned(warehouse: Warehouse) -> set[str | None]:
+    """Reach the result of :func:`rebuild_cleaned` by rewriting only the files that changed.
+
+    Each update notes which edition of every raw file it saw, and under which rules. Returns the
+    names of the files that were loaded, reloaded or removed since.
+    """
+    notes = ManifestLog(warehouse.spark, f"{warehouse.root}/lineage/{CLEANED_TRIPS.name}")
+    version, noted = notes.latest()
+    seen, editions = dict(noted.get("editions", [])), warehouse.editions(RAW_TRIPS)
+    if noted.get("rules") != cleaning.QUALITY_RULES:
+        seen = {}
+    changed = {name for name, edition in editions.items() if seen.get(name) != edition}
+    changed |= warehouse.partitions(CLEANED_TRIPS) - editions.keys()
+    if changed:
+        raw = warehouse.read(RAW_TRIPS).where(from_files(changed))
+        warehouse.replace(CLEANED_TRIPS, cleaning.clean(raw), only=changed)
+        note = {"rules": cleaning.QUALITY_RULES, "editions": list(editions.items())}
+        notes.commit(version + 1, note)
+    log.info("%s: brought %d files up to date", CLEANED_TRIPS.name, len(changed))
+    return changed
+
+
 def publish_cleaned_view(warehouse: Warehouse) -> None:
-    """Serve the cleaned table as a view of the raw one, where it is read too rarely to be stored."""
+    """Serve the cleaned table as a view, for when it is read too rarely to be worth storing."""
     view = View(CLEANED_TRIPS.namespace, CLEANED_TRIPS.name)
     warehouse.publish(view, cleaning.cleaning_sql(warehouse.attach(RAW_TRIPS)))
 
@@ -79,8 +102,8 @@ def rebuild_training(warehouse: Warehouse, as_of: date | None = None) -> Retenti
     """Replace the training table from the cleaned table. ``as_of`` defaults to today."""
     cleaned = warehouse.read(CLEANED_TRIPS)
     kept = cleaning.training_slice(cleaned, as_of)
-    # Spark skips no Parquet row groups by a wall-clock time, and any file may hold any month. A scan
-    # of two columns finds the files that have recent trips; only those are then read in full.
+    # Spark skips no Parquet row groups by a wall-clock time, and any file may hold any month. A
+    # scan of two columns finds the files that have recent trips; only those are then read in full.
     kept = kept.where(from_files(file_names(kept)))
     return _replace_filtered(warehouse, TRAINING_TRIPS, cleaned, kept)
 

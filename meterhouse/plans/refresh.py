@@ -5,17 +5,16 @@ is to run the refresh again.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.concurrency import side_by_side
 from meterhouse.operators.quality import row_counts
 from meterhouse.plans import rebuild
 from meterhouse.plans.gate import GateResult, check_warehouse
 from meterhouse.plans.load import LoadReport, load_new_files
-from meterhouse.plans.zone_lookup import store_lookup
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
@@ -23,6 +22,7 @@ from meterhouse.sources.warehouse import (
     RAW_TRIPS,
     STAGED_TRIPS,
     TRAINING_TRIPS,
+    ZONES,
     Table,
     View,
     Warehouse,
@@ -61,53 +61,49 @@ def refresh(
     landing_folder: str,
     zones: DataFrame | None = None,
     as_of: date | None = None,
+    incremental: bool = False,
 ) -> RefreshReport:
     """Load new files, rebuild all tables and views, and replace the training table if checks pass.
 
-    ``zones`` replaces the stored lookup, which is otherwise kept. ``as_of`` defaults to today.
+    ``zones`` replaces the stored lookup, which is otherwise kept. ``as_of`` defaults to today. An
+    ``incremental`` run gives the same tables, but cleans only files that are new or were reloaded.
+
     Files that fail are reported without stopping the run; failed checks and any other error raise
     :class:`RefreshFailed`.
     """
     report = RefreshReport()
     refreshed: list[Table | View] = []
+
+    def refresh_dashboard() -> None:
+        clean = rebuild.update_cleaned if incremental else rebuild.rebuild_cleaned
+        clean(warehouse)
+        rebuild.publish_reports(warehouse)
+        refreshed.extend([CLEANED_TRIPS, *rebuild.REPORT_VIEWS])
+
+    def refresh_and_check_mart() -> None:
+        rebuild.publish_staging(warehouse)
+        rebuild.rebuild_mart(warehouse)
+        refreshed.extend([STAGED_TRIPS, MART])
+        report.gate = check_warehouse(warehouse)
+
     try:
-        for relation in _refresh_relations(warehouse, landing_folder, zones, as_of, report):
-            log.info("Refreshed %s", warehouse.name(relation))
-            refreshed.append(relation)
+        warehouse.setup()
+        report.load = load_new_files(warehouse, landing_folder)
+        refreshed.append(RAW_TRIPS)
+        if zones is not None:
+            warehouse.replace(ZONES, zones)
+        side_by_side(warehouse.spark, [refresh_dashboard, refresh_and_check_mart])
+        report.gate.enforce()
+        rebuild.rebuild_training(warehouse, as_of)
+        refreshed.append(TRAINING_TRIPS)
     except Exception as error:
         raise RefreshFailed(f"The refresh stopped: {error}", report) from error
     finally:
         report.row_counts.update(_count(warehouse, refreshed))
+        log.info("Row counts after the refresh: %s", report.row_counts)
     return report
 
 
-def _refresh_relations(
-    warehouse: Warehouse,
-    landing_folder: str,
-    zones: DataFrame | None,
-    as_of: date | None,
-    report: RefreshReport,
-) -> Iterator[Table | View]:
-    """Run the steps in order, yielding each relation once it is up to date."""
-    warehouse.setup()
-    report.load = load_new_files(warehouse, landing_folder)
-    yield RAW_TRIPS
-    if zones is not None:
-        store_lookup(warehouse, zones)
-    rebuild.rebuild_cleaned(warehouse)
-    yield CLEANED_TRIPS
-    rebuild.publish_staging(warehouse)
-    yield STAGED_TRIPS
-    rebuild.rebuild_mart(warehouse)
-    yield MART
-    rebuild.publish_reports(warehouse)
-    yield from rebuild.REPORT_VIEWS
-    report.gate = check_warehouse(warehouse)
-    report.gate.enforce()
-    rebuild.rebuild_training(warehouse, as_of)
-    yield TRAINING_TRIPS
-
-
 def _count(warehouse: Warehouse, relations: list[Table | View]) -> dict[str, int]:
     """Row counts for the report. Failing to count must not hide why a run stopped."""
     if not relations:

@@ -1,4 +1,4 @@
-"""Keeping the warehouse's zone lookup: replacing it, loading a CSV delivery, applying revisions."""
+"""Keeping the warehouse's zone lookup: loading a CSV delivery, and applying revisions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,6 @@ from meterhouse.sources.storage import materialize
 from meterhouse.sources.warehouse import ZONE_REJECTS, ZONES, Warehouse
 
 
-def store_lookup(warehouse: Warehouse, zones: DataFrame) -> None:
-    """Replace the lookup. It is copied first, since ``zones`` may be read from the lookup itself."""
-    warehouse.replace(ZONES, materialize(zones.to(ZONES.schema), "zones"))
-
-
 def load_delivery(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Replace the lookup with the sound lines of a CSV delivery, and keep the others aside.
 

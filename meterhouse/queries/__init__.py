@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder: every public function takes ``(spark, data_dir)``.
 
-A data folder is a snapshot of the inputs (see ``meterhouse.sources.datasets``). Queries never change
-it. Those that store tables, models or checkpoints do so in scratch space, and return what they read
-back. ``sql/`` states what each query computes, wherever SQL can.
+A data folder is a snapshot of the inputs (see ``meterhouse.sources.datasets``). Queries never
+change it. Those that store tables, models or checkpoints do so in scratch space, and return what
+they read back. ``sql/`` states what each query computes, wherever SQL can.
 """

@@ -15,7 +15,8 @@ def missing_months(
     spark: SparkSession, data_dir: str, first_year: int = inventory.FIRST_YEAR, as_of: date = AS_OF
 ) -> DataFrame:
     """The monthly files that have not landed: what the next download should fetch."""
-    return inventory.missing_files(read_table(spark, data_dir, "landing_objects"), first_year, as_of)
+    objects = read_table(spark, data_dir, "landing_objects")
+    return inventory.missing_files(objects, first_year, as_of)
 
 
 def loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ verdicts AS (
     SELECT *, CASE WHEN len(fields) <> 4 THEN 'field_count'
                    WHEN NOT regexp_full_match(fields[1], ' *[0-9]{1,18} *') THEN 'bad_id' END AS reject_reason
     FROM split
-    WHERE lower(trim(fields[1], ' ')) <> 'locationid'
+    WHERE lower(fields[1]) <> 'locationid'
 )
 SELECT line_no,
        if(reject_reason IS NULL, try_cast(fields[1] AS BIGINT), NULL) AS locationid,

@@ -22,6 +22,7 @@ from meterhouse.sources.warehouse import (
     RAW_TRIPS,
     STAGED_TRIPS,
     TRAINING_TRIPS,
+    ZONES,
     Warehouse,
 )
 
@@ -95,7 +96,7 @@ def zone_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_lookup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply borough corrections and new zones to a stored copy of the zone lookup."""
     warehouse = Warehouse.scratch(spark)
-    zone_lookup.store_lookup(warehouse, read_zones(spark, data_dir))
+    warehouse.replace(ZONES, read_zones(spark, data_dir))
     return zone_lookup.upsert_revisions(warehouse, read_table(spark, data_dir, "zone_revisions"))
 
 

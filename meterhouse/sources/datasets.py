@@ -11,6 +11,9 @@ from meterhouse.sources import storage
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# By default a file stream ignores files dated over a week before the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -46,8 +49,8 @@ def stream_parquet(
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{storage.literal_path(name)}}}"
-    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.options(**limits).schema(schema).parquet(path)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

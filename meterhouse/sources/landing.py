@@ -8,9 +8,8 @@ schema. Only names and schemas are handled here; trip rows stay on the executors
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterhouse.concurrency import side_by_side
 from meterhouse.operators.conform import column_drift, conform
 from meterhouse.schema import FILE_SUFFIX, RAW_SCHEMA, TRIP_COLUMNS
 from meterhouse.sources.datasets import empty_frame, small_frame
@@ -26,7 +26,6 @@ from meterhouse.sources.storage import Entry, exists, list_folder, literal_path
 log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
-_CONCURRENT_FOOTER_READS = 16
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,7 @@ def list_trip_files(spark: SparkSession, folder: str) -> list[Entry]:
 
 def inspect_files(spark: SparkSession, files: Iterable[Entry]) -> list[LandedFile]:
     """Read the footers, several at a time, and check each for the trip columns."""
-    with ThreadPoolExecutor(_CONCURRENT_FOOTER_READS) as pool:
-        return list(pool.map(lambda file: _inspect(spark, file), files))
+    return side_by_side(spark, (partial(_inspect, spark, file) for file in files), width=16)
 
 
 def scan_files(spark: SparkSession, files: Sequence[LandedFile]) -> DataFrame:

@@ -119,7 +119,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    """An unused path in the shared folder, whose content lasts until the application ends."""
     with _scratch_lock:
         shared = shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)

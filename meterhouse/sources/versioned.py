@@ -86,7 +86,7 @@ class VersionedTable:
         return self.months & {month for (month,) in rows.select(self._month()).distinct().collect()}
 
     def commit(self, rows: DataFrame, progress: Any, replacing: Collection[int] = ()) -> None:
-        """In one step: add ``rows``, drop the earlier rows of some months, and record ``progress``."""
+        """In one step: add ``rows``, drop some months' earlier rows, and record ``progress``."""
         folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         (
             rows.to(self.schema)

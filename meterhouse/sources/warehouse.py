@@ -5,12 +5,14 @@ whose catalog does not know a table yet attaches it on first use. One writer at
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA, struct_of
@@ -19,8 +21,14 @@ from meterhouse.sources.datasets import empty_frame
 
 NAMESPACES = ("raw", "transformed", "dashboard", "staging", "marts", "ml")
 
+Partitions = Collection[str | None]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A plain overwrite deletes before it writes. So even an unpartitioned table is written as the one
+# partition of a folder above it, which Spark stages first and swaps in afterwards.
+_SOLE_PART = "part"
+
 
 @dataclass(frozen=True)
 class View:
@@ -55,7 +63,7 @@ TRAINING_TRIPS = Table("ml", "trips_ml_data", RAW_SCHEMA, "source_file")
 
 
 class Warehouse:
-    """Tables under ``root``, in catalog namespaces named ``<prefix>_raw``, ``<prefix>_ml`` and so on."""
+    """Tables under ``root``, in the catalog namespaces ``<prefix>_raw`` to ``<prefix>_ml``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "taxi"):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", prefix):
@@ -64,11 +72,13 @@ class Warehouse:
         self.root = storage.qualified(spark, str(root))
         self.prefix = prefix
         self._known_namespaces: set[str] = set()
+        self._catalog_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse of its own in scratch space, for a trial run."""
-        return cls(spark, storage.scratch_path(spark, "warehouse"), f"trial_{uuid.uuid4().hex[:12]}")
+        prefix = f"trial_{uuid.uuid4().hex[:12]}"
+        return cls(spark, storage.scratch_path(spark, "warehouse"), prefix)
 
     def setup(self) -> None:
         """Create the namespaces and the raw table where absent; whatever exists is left alone."""
@@ -80,18 +90,16 @@ class Warehouse:
         """The name under which SQL finds the relation."""
         return f"{self.prefix}_{relation.namespace}.{relation.name}"
 
-    def location(self, table: Table) -> str:
-        """The folder that holds the table's files."""
-        return f"{self.root}/{table.namespace}/{table.name}"
-
     def attach(self, table: Table) -> str:
         """Make sure that the catalog knows the table and its files, and return its name."""
-        self._create_namespace(table.namespace)
-        name = self.name(table)
-        if not self.spark.catalog.tableExists(name):
-            storage.create_folder(self.spark, self.location(table))
-            self._create_table(table, self.location(table), table.partition_by)
-            self._register_partitions(table, self._file_per_partition(table, only=None))
+        name, folder = self.name(table), self._folder(table)
+        with self._catalog_lock:
+            self._create_namespace(table.namespace)
+            if not self.spark.catalog.tableExists(name):
+                location = folder if table.partition_by else f"{folder}/{_SOLE_PART}=1"
+                storage.create_folder(self.spark, location)
+                self._create_table(table, location, table.partition_by)
+                self._register_partitions(table, self._file_per_partition(table))
         return name
 
     def mount(self, table: Table, path: str) -> None:
@@ -115,19 +123,16 @@ class Warehouse:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.attach(table)}").collect()
         return {_partition_value(row.partition) for row in listed}
 
-    def replace(
-        self, table: Table, rows: DataFrame, only: Collection[str | None] | None = None
-    ) -> None:
+    def editions(self, table: Table) -> dict[str | None, str]:
+        """For each partition, a token that changes whenever the partition is written."""
+        return self._file_per_partition(table, only=self.partitions(table))
+
+    def replace(self, table: Table, rows: DataFrame, only: Partitions | None = None) -> None:
         """Replace the table's content with ``rows``, or ``only`` the given partitions of it.
 
-        A partitioned table keeps its previous rows until the new ones are completely written, and
-        then swaps them one whole partition at a time. A write that fails changes nothing.
+        The table keeps its previous rows until the new ones are completely written, and then swaps
+        them one whole partition at a time. A write that fails changes nothing.
         """
-        name = self.attach(table)
-        if table.partition_by is None:
-            rows.to(table.schema).write.mode("overwrite").parquet(self.location(table))
-            self.spark.catalog.refreshTable(name)
-            return
         previous = self._file_per_partition(table, only)
         self.write_partitions(table, rows, only)
         for value, file in previous.items():
@@ -136,16 +141,21 @@ class Warehouse:
                 self._drop_partition(table, value, folder=file.rpartition("/")[0])
 
     def write_partitions(
-        self, table: Table, rows: DataFrame, only: Collection[str | None] | None = None
+        self, table: Table, rows: DataFrame, only: Partitions | None = None
     ) -> None:
         """Add or swap the partitions that ``rows`` fall into, and leave all others as they are."""
-        name = self.attach(table)
+        name, rows = self.attach(table), rows.to(table.schema)
+        if table.partition_by is None:
+            rows = rows.withColumn(_SOLE_PART, F.lit(1))
         # Only a write by path honours this option; insertInto would clear the other partitions.
-        writer = rows.to(table.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(table.partition_by).parquet(self.location(table))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+        writer.partitionBy(table.partition_by or _SOLE_PART).parquet(self._folder(table))
         self._register_partitions(table, self._file_per_partition(table, only))
         self.spark.catalog.refreshTable(name)
 
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.namespace}/{table.name}"
+
     def _create_namespace(self, namespace: str) -> None:
         if namespace in self._known_namespaces:
             return
@@ -165,29 +175,32 @@ class Warehouse:
         )
 
     def _file_per_partition(
-        self, table: Table, only: Collection[str | None] | None
+        self, table: Table, only: Partitions | None = None
     ) -> dict[str | None, str]:
         """The path of one data file in each partition folder that has any."""
-        files = {}
-        for folder in storage.list_folder(self.spark, self.location(table)):
+        files, prefix = {}, f"{table.partition_by or _SOLE_PART}="
+        for folder in storage.list_folder(self.spark, self._folder(table)):
             value = _partition_value(folder.name)
-            if folder.name.startswith(f"{table.partition_by}=") and (only is None or value in only):
+            if folder.name.startswith(prefix) and (only is None or value in only):
                 entries = storage.list_folder(self.spark, folder.path)
                 if file := next((e for e in entries if not e.name.startswith(("_", "."))), None):
                     files[value] = file.path
         return files
 
-    def _register_partitions(self, table: Table, values: Collection[str | None]) -> None:
-        if values:
-            specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {specs}", list(values))
+    def _register_partitions(self, table: Table, values: Partitions) -> None:
+        self._alter_partitions(table, "ADD IF NOT EXISTS", values)
 
     def _drop_partition(self, table: Table, value: str | None, folder: str) -> None:
         """The partition is overwritten with no rows too, or a new catalog would find it again."""
-        writer = empty_frame(self.spark, table.schema).write.partitionBy(table.partition_by)
+        self._alter_partitions(table, "DROP IF EXISTS", [value])
+        writer = empty_frame(self.spark, table.schema).write.partitionBy(table.schema.names[0])
         writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-        partition = f"PARTITION ({table.partition_by} = ?)"
-        self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}", args=[value])
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _alter_partitions(self, table: Table, action: str, values: Partitions) -> None:
+        if table.partition_by and values:
+            specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {specs}", args=list(values))
 
 
 def _partition_value(spec: str) -> str | None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.money import number
 from meterhouse.plans.load import FileOutcome, LoadReport, load_files, report_load
 from meterhouse.schema import FILE_SUFFIX, PICKUP
+from meterhouse.sources.datasets import ANY_FILE_AGE
 from meterhouse.sources.landing import list_trip_files
 from meterhouse.sources.storage import Entry
 from meterhouse.sources.warehouse import RAW_TRIPS, Warehouse
@@ -18,9 +19,9 @@ def load_arrivals(
 ) -> LoadReport:
     """Load the files that landed since the last run, and return what happened to each.
 
-    The stream carries only file names, because each file must be read with its own schema. It offers
-    a file once and leaves out zero-byte files. So the run ends by trying whatever else is still
-    pending: a failed file is reported on every run, and loaded once it has been repaired.
+    The stream carries only file names, because each file must be read with its own schema. It
+    offers a file once and leaves out zero-byte files. So the run ends by trying whatever else is
+    still pending: a failed file is reported on every run, and loaded once it has been repaired.
     """
     spark = warehouse.spark
     warehouse.setup()
@@ -34,7 +35,9 @@ def load_arrivals(
         spark.readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
         .options(
-            pathGlobFilter=f"*{FILE_SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+            pathGlobFilter=f"*{FILE_SUFFIX}",
+            maxFilesPerTrigger=files_per_batch,
+            maxFileAge=ANY_FILE_AGE,
         )
         .load(landing_folder)
         .select(F.substring_index("path", "/", -1).alias("name"), "path", "length")

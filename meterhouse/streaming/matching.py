@@ -1,7 +1,8 @@
 """Streams that compare each trip with all earlier ones: repeats and refunds.
 
 Rows that match have the same pickup, so a batch is compared only with the stored rows of its own
-pickup months. Both sides are grouped rather than joined, so many copies collapse before the shuffle.
+pickup months. Both sides are grouped rather than joined, so many copies collapse before the
+shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,19 @@ from meterhouse.schema import PICKUP, RIDE, TRIP_COLUMNS, TRIP_SCHEMA, pickup_fi
 from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def _beside_stored(batch: DataFrame, table: VersionedTable) -> DataFrame:
-    """The batch and the stored rows of its months, told apart by ``is_stored``."""
-    stored = table.read(table.months_touched(batch)).select(*batch.columns)
+    """The batch and the stored rows that may match it, told apart by ``is_stored``.
+
+    A small batch broadcasts hashes of its rides, so that the rest of its months is not shuffled.
+    """
+    months = table.months_touched(batch)
+    stored = table.read(months).select(*batch.columns)
+    if months and batch.count() <= MAX_BROADCAST_ROWS:
+        rides = F.broadcast(batch.select(F.xxhash64(*RIDE).alias("ride")))
+        stored = stored.join(rides, F.xxhash64(*RIDE) == F.col("ride"), "left_semi")
     return batch.withColumn("is_stored", F.lit(False)).union(
         stored.withColumn("is_stored", F.lit(True))
     )
@@ -47,13 +57,15 @@ class DistinctTrips(TableJob):
 class RefundAlerts(TableJob):
     """Announce each charge that a refund reverses, once, whichever of the two arrives first.
 
-    A ledger gets a row whenever a ride and amount shows a side that it had not shown before. The row
-    that has both sides is the alert, so alerts and unmatched rows are committed together.
+    A ledger gets a row whenever a ride and amount shows a side that it had not shown before. The
+    row that has both sides is the alert, so alerts and unmatched rows are committed together.
     """
 
     _KEYS = (*RIDE, "total_amount")
     _SCHEMA = struct_of(
-        StructType([TRIP_SCHEMA[key] for key in _KEYS]), charged=BooleanType(), refunded=BooleanType()
+        StructType([TRIP_SCHEMA[key] for key in _KEYS]),
+        charged=BooleanType(),
+        refunded=BooleanType(),
     )
 
     def prepare(self, trips: DataFrame) -> DataFrame:

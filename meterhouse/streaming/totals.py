@@ -89,7 +89,7 @@ class ZoneDemandWindows(TableJob):
         if lacks(windows, batch_id):
             totals = (
                 batch.withColumn("window", F.window(PICKUP, "60 minutes", "15 minutes"))
-                .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+                .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
                 .groupBy(*self._KEYS)
                 .agg(
                     F.count("*").alias("total_trips"),

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from meterhouse.schema import TRIP_COLUMNS
 from tests.support import NAN, arrow_trips, at, trip
 
 FILES = [f"yellow_tripdata_{month}.parquet" for month in ("2024-10", "2024-12", "2025-02")]
@@ -82,7 +83,7 @@ OBJECTS = [
 
 
 def awkward_trips(count: int, files: list[str | None], seed: int) -> list[dict]:
-    """About twice ``count`` trips in random order, with repeats, refunds and one very common row."""
+    """About twice ``count`` shuffled trips, with repeats, refunds and one very common row."""
     rng = random.Random(seed)
     trips = [_random_trip(rng, files) for _ in range(count)]
     for original in rng.choices(trips, k=count // 5):
@@ -126,7 +127,8 @@ def write_awkward_folder(folder: Path, with_rows: bool = True, seed: int = 1) ->
 
 
 def _random_trip(rng: random.Random, files: list[str | None]) -> dict:
-    offset = timedelta(minutes=5 * rng.randrange(30), microseconds=rng.choice([0] * 9 + [1, 500_000]))
+    jitter = rng.choice([0] * 9 + [1, 500_000])
+    offset = timedelta(minutes=5 * rng.randrange(30), microseconds=jitter)
     zones = [1, 1, 1, 1, 1, 2, 2, 2, 3, 4, 5, 6, 99]
     fare = rng.choice([0.0, 5.1, 5.2, 5.2, 5.3, 5.3, 5.6, 5.61, 70.0])
     tip = rng.choice([0.0, 0.0, 1.01, 2.0, NAN])
@@ -148,8 +150,7 @@ def _random_trip(rng: random.Random, files: list[str | None]) -> dict:
         store_and_fwd_flag=rng.choice(["N", "N", "n", "N ", ""]),
         file=rng.choice(files),
     )
-    return {name: None if rng.random() < 0.015 and name != "source_file" else value
-            for name, value in row.items()}
+    return row | {name: None for name in TRIP_COLUMNS if rng.random() < 0.015}
 
 
 def _landed(trips: list[dict]) -> pa.Table:

@@ -9,12 +9,13 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from meterhouse.queries.sql import with_shared_relations
+from meterhouse.queries.sql import duckdb_sql
 from meterhouse.schema import RAW_SCHEMA
 from meterhouse.sources.warehouse import Warehouse
 
@@ -39,7 +40,9 @@ def at(time: str | datetime | None) -> datetime | None:
     return datetime.fromisoformat(time) if isinstance(time, str) else time
 
 
-def trip(pickup: str | datetime | None = "2025-01-06 08:00", minutes: float = 10, **changes) -> dict:
+def trip(
+    pickup: str | datetime | None = "2025-01-06 08:00", minutes: float = 10, **changes
+) -> dict:
     """A clean card trip, with ``changes`` given by column name or by a short name."""
     start = at(pickup)
     row = dict.fromkeys(RAW_SCHEMA.names, 0.0) | {
@@ -117,10 +120,15 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}")
 
 
-def fetch(sql: str, data_dir: str) -> list[tuple]:
-    """The rows of a DuckDB query that may use the shared relations."""
+def stated_rows(query: str, data_dir: str) -> pd.DataFrame:
+    """A query's rows as DuckDB computes them, as the starting point for a check by brute force."""
     with duckdb_over(data_dir) as connection:
-        return connection.sql(with_shared_relations(sql)).fetchall()
+        return connection.sql(duckdb_sql(query)).df()
+
+
+def clean_rows(data_dir: str, *filled: str) -> pd.DataFrame:
+    """The clean trips that have values in the ``filled`` columns."""
+    return stated_rows("cleaned_trips_rebuild", data_dir).dropna(subset=list(filled))
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

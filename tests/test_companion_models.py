@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from meterhouse.ml import anomalies, clusters, forecast, quotes, tipping
 from meterhouse.queries import models
 from meterhouse.queries.snapshot import clean_trips
-from tests.support import NAN, at, bag, fetch, frame, rows, trip
+from meterhouse.schema import PICKUP
+from tests.support import NAN, at, bag, clean_rows, frame, rows, stated_rows, trip
 
 
 def test_quotes_beat_the_mean_on_later_trips(spark, medium_dir):
-    sql = "SELECT avg(total_amount) FROM training WHERE tpep_pickup_datetime < '2025-03-01'"
-    [(mean,)] = fetch(sql, medium_dir)
+    training = stated_rows("ml_dataset_rebuild", medium_dir)
+    mean = training.total_amount[training[PICKUP] < "2025-03-01"].mean()
     quoted = rows(models.pre_trip_fare_quote(spark, medium_dir), "total_amount", "quoted_total")
     actual, quote = np.array(quoted, float).T
     assert np.abs(actual - quote).mean() < 0.6 * np.abs(actual - mean).mean()
@@ -26,7 +27,8 @@ def test_quotes_beat_the_mean_on_later_trips(spark, medium_dir):
 def test_quotes_use_only_what_is_known_at_the_pickup(spark):
     model = quotes.fit_quotes(frame(spark, [trip(total=10), trip(destination=3, total=50)] * 50))
     unknown = trip(None, origin=None, destination=77, ratecodeid=NAN)
-    asked = [trip(miles=1, fare=1), trip(miles=90, fare=200, minutes=99), trip(destination=3), unknown]
+    short, long = trip(miles=1, fare=1), trip(miles=90, fare=200, minutes=99)
+    asked = [short, long, trip(destination=3), unknown]
     trips = frame(spark, [row | {"total_amount": order} for order, row in enumerate(asked)])
     quoted = rows(model.quote(trips).orderBy("total_amount"), "quoted_total")
     assert quoted[0] == quoted[1]
@@ -63,7 +65,8 @@ def test_tip_probabilities_rank_and_are_calibrated(spark, medium_dir):
 @pytest.mark.parametrize("tip", [0, 2])
 def test_tipping_copes_with_one_outcome_and_missing_inputs(spark, tip):
     model = tipping.fit_tipping(tipping.card_trips(frame(spark, [trip(tip=tip)] * 3)))
-    odd = [trip(origin=None, fare=NAN, ratecodeid=NAN, vendorid=None), trip(tip=NAN), trip(payment=2)]
+    blank = trip(origin=None, fare=NAN, ratecodeid=NAN, vendorid=None)
+    odd = [blank, trip(tip=NAN), trip(payment=2)]
     scored = model.score(tipping.card_trips(frame(spark, odd)))
     assert rows(scored, "tip_probability") == [(pytest.approx(tip / 2),)]
 
@@ -95,8 +98,8 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark):
 
     def ride(zone, miles, pace=5.0, rate=3.0, unexplained=0.0, **changes):
         fare = 3 + rate * miles
-        total = fare + 2 + unexplained
-        return trip(minutes=pace * miles, destination=zone, miles=miles, fare=fare, total=total, **changes)
+        charges = {"fare": fare, "total": fare + 2 + unexplained}
+        return trip(minutes=pace * miles, destination=zone, miles=miles, **charges, **changes)
 
     normal = [
         ride(zone, zone * rng.uniform(0.8, 1.2), pace=rng.uniform(4, 6))
@@ -118,7 +121,7 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark):
 def test_every_clean_trip_gets_a_score(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scores = rows(models.trip_anomaly_scores(spark, data_dir), "anomaly_score", "is_anomaly")
-    assert [(len(scores),)] == fetch("SELECT count(*) FROM clean", data_dir)
+    assert len(scores) == len(clean_rows(data_dir))
     assert all(math.isfinite(score) and score >= 0 for score, _ in scores)
     if folder == "medium_dir":
         assert 0 < np.mean([flagged for _, flagged in scores]) < 0.05

@@ -1,6 +1,7 @@
 """The fare model: accuracy on unseen trips, storage, explanations and validation."""
 
 import math
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +17,7 @@ from meterhouse.operators.cleaning import clean, training_slice
 from meterhouse.queries import models, streams
 from meterhouse.queries.snapshot import AS_OF, landed_trips, stored_model, training_trips
 from meterhouse.schema import PICKUP
-from tests.support import NAN, assert_same_rows, bag, fetch, frame, rows, trip
+from tests.support import NAN, bag, frame, rows, stated_rows, trip
 
 SMALL = TreeSettings(max_depth=3, tree_count=3)
 
@@ -50,13 +51,22 @@ def small_model(spark, awkward, tmp_path_factory):
 
 def test_training_describes_every_feature(description, medium_dir):
     assert sum(row.gain_share for row in description) == pytest.approx(1)
-    assert max(description, key=lambda row: row.gain_share).feature in ("fare_amount", "trip_distance")
-    profile = " UNION ALL ".join(
-        f"SELECT '{name}', count(*), count(*) - count(x), min(x), max(x)"
-        f" FROM (SELECT nullif({name}::DOUBLE, 'NaN') AS x FROM training)"
-        for name in FEATURES
-    )
-    assert_same_rows([row[:5] for row in description], fetch(profile, medium_dir))
+    leader = max(description, key=lambda row: row.gain_share)
+    assert leader.feature in ("fare_amount", "trip_distance")
+    features = stated_rows("ml_dataset_rebuild", medium_dir)[list(FEATURES)]
+    assert {row[:5] for row in description} == {
+        (name, len(x), x.isna().sum(), x.min(), x.max()) for name, x in features.items()
+    }
+
+
+def test_the_feature_table_holds_every_training_trip_and_keeps_equal_ones_together(
+    spark, awkward_dir
+):
+    table = models.ml_features(spark, awkward_dir)
+    expected = stated_rows("ml_dataset_rebuild", awkward_dir)[[*FEATURES, LABEL]].astype(float)
+    as_nulls = (tuple(None if math.isnan(x) else x for x in row) for row in expected.values)
+    assert bag(table, *FEATURES, LABEL) == Counter(as_nulls)
+    assert len(bag(table)) == len(bag(table, *FEATURES, LABEL))
 
 
 def test_metrics_on_held_out_trips_equal_mllib(spark, medium_dir, model, training):
@@ -71,10 +81,11 @@ def test_metrics_on_held_out_trips_equal_mllib(spark, medium_dir, model, trainin
 
 
 def test_held_out_trips_play_no_part_in_training(model, training):
-    assert model.nodes().where("node = 0").first().row_count == training.where(~is_held_out()).count()
+    seen = training.where(~is_held_out())
+    assert model.nodes().where("node = 0").first().row_count == seen.count()
     unknown = training.limit(1).withColumn("fare_amount", F.lit(NAN))
     filled = model.pipeline.transform(unknown).first()["_filled_fare_amount"]
-    assert filled == pytest.approx(training.where(~is_held_out()).agg(F.avg("fare_amount")).first()[0])
+    assert filled == pytest.approx(seen.agg(F.avg("fare_amount")).first()[0])
 
 
 def test_predictions_keep_the_trips_and_need_no_label(spark, medium_dir, model, training):
@@ -96,15 +107,16 @@ def test_errors_by_borough(spark, medium_dir, model, training):
     groups = models.fare_model_error_by_borough(spark, medium_dir).collect()
     assert sum(group.total_trips for group in groups) == training.count()
     for group in groups:
-        assert abs(group.mean_actual - group.mean_predicted) - 1e-9 <= group.mae <= group.rmse + 1e-9
+        bias = abs(group.mean_actual - group.mean_predicted)
+        assert bias - 1e-9 <= group.mae <= group.rmse + 1e-9
         assert group.total_trips < 500 or group.mae < group.mean_actual / 5
 
 
 def test_streamed_predictions_equal_batch_ones(spark, medium_dir, model):
     arrivals = training_slice(clean(landed_trips(spark, medium_dir, "landed_new")), AS_OF)
-    batch = fare_model.predict(model.pipeline, arrivals).withColumnRenamed("source_file", "file_name")
+    batch = fare_model.predict(model.pipeline, arrivals)
     streamed = streams.stream_fare_scoring(spark, medium_dir)
-    assert bag(streamed) == bag(batch, *streamed.columns)
+    assert bag(streamed) == bag(batch, "source_file", *streamed.columns[1:])
 
 
 def test_contributions_add_up_to_each_prediction(spark, medium_dir, model, training):
@@ -164,10 +176,11 @@ def test_a_stored_model_replaces_its_predecessor_and_predicts_as_trained(spark,
     store = ModelStore(spark, tmp_path)
     assert not store.exists()
     without_fees = awkward.withColumn("airport_fee", F.lit(None).cast("double"))
-    for trained in (fare_model.fit(without_fees, TreeSettings(1, 1)), fare_model.fit(awkward, SMALL)):
+    for trips, settings in [(without_fees, TreeSettings(1, 1)), (awkward, SMALL)]:
+        trained = fare_model.fit(trips, settings)
         store.save(trained)
-        reloaded = store.load().pipeline
-        assert bag(fare_model.predict(reloaded, awkward)) == bag(fare_model.predict(trained, awkward))
+        reloaded = fare_model.predict(store.load().pipeline, awkward)
+        assert bag(reloaded) == bag(fare_model.predict(trained, awkward))
 
 
 def test_training_on_nothing_is_refused(spark):

@@ -25,7 +25,8 @@ def test_sums_and_means_are_decimal_exact(spark, cents):
     amounts = small_frame(spark, [(c / 100,) for c in cents] + [(None,), (NAN,)], "x double")
     total = Decimal(sum(cents)) / 100
     mean = (total / len(cents)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-    result = amounts.repartition(3).selectExpr(money.rounded_sum_sql("x"), money.rounded_mean_sql("x"))
+    spread = amounts.repartition(3)
+    result = spread.selectExpr(money.rounded_sum_sql("x"), money.rounded_mean_sql("x"))
     assert tuple(result.first()) == (float(total), float(mean))
 
 
@@ -68,7 +69,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, p, only_near):
     rng = np.random.default_rng(7)
     groups = {size: np.round(rng.normal(0, 50, size)).tolist() for size in range(1, 40)}
     groups[None] = [3.5] * 500 + rng.lognormal(1, 3, 1000).tolist()
-    values = small_frame(spark, [(k, v) for k, vs in groups.items() for v in vs], "k long, v double")
+    pairs = [(k, v) for k, vs in groups.items() for v in vs]
+    values = small_frame(spark, pairs, "k long, v double")
     if only_near:
         ranked = ranks.ranked_near(values, ["k"], "v", p)
     else:

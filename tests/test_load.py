@@ -64,7 +64,8 @@ MIXED_OUTCOME = {
 
 def test_layouts_are_read_as_one_relation_without_changing_values(spark, landing):
     row = trip("2025-03-09 02:30:00.000001", tip=NAN, airport_fee=None)
-    write_trip_file(landing / "a.parquet", [row], passenger_count=pa.int64(), airport_fee=pa.int32())
+    whole_numbers = {"passenger_count": pa.int64(), "airport_fee": pa.int32()}
+    write_trip_file(landing / "a.parquet", [row], **whole_numbers)
     write_trip_file(landing / "b.parquet", [row], tpep_pickup_datetime=pa.timestamp("us", "UTC"))
     write_trip_file(landing / "c +%41[1].parquet", [row], vendorid=pa.float64())
     plain = arrow_trips([row]).drop_columns(["source_file", "airport_fee"])

@@ -10,7 +10,8 @@ import pytest
 
 from meterhouse.operators import chains, network
 from meterhouse.queries.snapshot import clean_trips
-from tests.support import assert_same_rows, at, fetch, frame, rows, settings, trip
+from meterhouse.schema import DROPOFF, PICKUP, ROUTE
+from tests.support import assert_same_rows, at, clean_rows, frame, rows, settings, trip
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,8 +41,7 @@ def exact_travel_times(timed_routes: list[tuple[int, int, int]]) -> list[tuple]:
 
 
 def test_flow_rank_reaches_the_fixed_point(spark, awkward_dir):
-    routes = fetch("SELECT pulocationid, dolocationid FROM clean", awkward_dir)
-    expected = exact_flow_rank([route for route in routes if None not in route])
+    expected = exact_flow_rank(clean_rows(awkward_dir, *ROUTE)[list(ROUTE)].values.tolist())
     assert_same_rows(rows(network.flow_rank(clean_trips(spark, awkward_dir))), expected)
 
 
@@ -54,9 +54,12 @@ def test_flow_rank_of_mostly_dead_ends_when_spread_over_tasks(spark):
 
 
 def test_travel_times_on_awkward_trips(spark, awkward_dir):
-    links = "SELECT pulocationid a, dolocationid b, seconds FROM priced WHERE a <> b AND seconds > 0"
+    columns = [*ROUTE, PICKUP, DROPOFF]
+    trips = clean_rows(awkward_dir, *columns)[columns].values
+    timed = [(a, b, (end - start) // timedelta(seconds=1)) for a, b, start, end in trips]
+    links = [(a, b, seconds) for a, b, seconds in timed if a != b and seconds >= 1]
     matrix = network.travel_time_matrix(clean_trips(spark, awkward_dir))
-    assert_same_rows(rows(matrix), exact_travel_times(fetch(links, awkward_dir)))
+    assert_same_rows(rows(matrix), exact_travel_times(links))
 
 
 def test_travel_times_over_long_paths_prefer_fewer_legs(spark):
@@ -90,6 +93,12 @@ def test_a_chain_may_run_for_days(spark):
     assert rows(summary) == [(1, start.date(), 150, 1, (149 * 25 + 10) * 60.0)]
 
 
+def test_a_pickup_after_midnight_accepts_only_the_latest_dropoff(spark):
+    rides = [trip("2025-01-06 23:45"), trip("2025-01-06 23:52"), trip("2025-01-07 00:05", origin=2)]
+    summary = chains.chain_summary(frame(spark, rides))
+    assert sorted(rows(summary, "chain_length", "total_seconds")) == [(1, 600), (2, 1380)]
+
+
 @pytest.mark.parametrize("algorithm", [network.flow_rank, network.travel_time_matrix])
 def test_no_trips_give_no_rows(spark, algorithm):
     assert algorithm(frame(spark, [trip(origin=None)])).count() == 0

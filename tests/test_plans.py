@@ -26,7 +26,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_is_one_pruned_scan_and_one_pre_aggregated_shuffle(spark, small_dir, plan_of, name):
+def test_a_report_is_one_pruned_scan_and_one_small_shuffle(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
     (scan,) = re.findall(r"FileScan.*trips\.parquet.*", plan)
     assert "GreaterThan(total_amount,0.0)" in scan and "Not(EqualTo(payment_type,6))" in scan

@@ -52,7 +52,7 @@ def test_failed_checks_keep_the_last_good_training_table(spark, warehouse, landi
     assert (report.row_counts["trips"], report.row_counts["trips_ml_data"]) == (5, None)
     assert warehouse.read(TRAINING_TRIPS).count() == 2
 
-    counts = refresh(warehouse, landing, zones, AS_OF).row_counts
+    counts = refresh(warehouse, landing, zones, AS_OF, incremental=True).row_counts
     assert (counts["trips"], counts["trips_ml_data"]) == (5, 3)
     dashboard = spark.newSession().table(f"{warehouse.prefix}_dashboard.avg_fare_by_borough")
     assert rows(dashboard, "pickup_borough", "total_trips") == [(None, 1), ("North", 3)]
@@ -70,7 +70,8 @@ def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
         patch.setattr(rebuild, "rebuild_mart", lose_cluster)
         refresh(warehouse, landing, zones, AS_OF)
     counts = stop.value.report.row_counts
-    assert (counts["trips"], counts["mart_trips_summary"], stop.value.report.gate) == (4, None, None)
+    assert (counts["trips"], counts["mart_trips_summary"]) == (4, None)
+    assert stop.value.report.gate is None
 
     report = refresh(reopened(warehouse), landing, as_of=AS_OF)
     assert [file.status for file in report.load.files] == ["skipped"]

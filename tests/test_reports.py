@@ -50,7 +50,8 @@ def cleaned(raw):
 
 @pytest.fixture(scope="module")
 def zones(spark):
-    return small_frame(spark, [(1, "North"), (2, "East"), (3, None)], "locationid long, borough string")
+    listed = [(1, "North"), (2, "East"), (3, None)]
+    return small_frame(spark, listed, "locationid long, borough string")
 
 
 def test_clean_and_rejected_trips_make_up_the_raw_ones(raw, cleaned):

@@ -1,13 +1,16 @@
 """Approximate queries stay within their stated errors of the exact answers."""
 
 import math
+from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from meterhouse.operators import sketches
 from meterhouse.queries import analytics
 from meterhouse.queries.snapshot import clean_trips
-from tests.support import fetch, rows
+from meterhouse.schema import PICKUP, ROUTE
+from tests.support import clean_rows, rows, stated_rows
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
@@ -16,10 +19,11 @@ def data_dir(request):
 
 
 def test_quantiles_are_within_a_thousandth_of_the_ranks(spark, data_dir):
-    sql = "SELECT trip_month, pickup_borough, list_sort(list(total_amount)) FROM located GROUP BY ALL"
-    exact = {(month, borough): totals for month, borough, totals in fetch(sql, data_dir)}
+    trips, exact = stated_rows("pickup_enrichment", data_dir), defaultdict(list)
+    for pickup, borough, total in trips[[PICKUP, "pickup_borough", "total_amount"]].values:
+        exact[None if pd.isna(pickup) else pickup.date().replace(day=1), borough].append(total)
     for month, borough, count, *estimates in rows(analytics.approx_fare_quantiles(spark, data_dir)):
-        totals = exact.pop((month, borough))
+        totals = sorted(exact.pop((month, borough)))
         assert count == len(totals)
         for p, estimate in zip((0.5, 0.9, 0.99), estimates):
             first, last = math.floor((p - 0.001) * count), math.ceil((p + 0.001) * count)
@@ -28,28 +32,23 @@ def test_quantiles_are_within_a_thousandth_of_the_ranks(spark, data_dir):
 
 
 def test_distinct_routes_are_within_five_percent(spark, data_dir):
-    periods = {"month": "trip_month", "year": "date_trunc('year', pickup)::DATE", "all": "NULL"}
-    exact = {
-        (grain, start): (trips, routes)
-        for grain, period in periods.items()
-        for start, trips, routes in fetch(
-            f"SELECT {period} AS period, count(*), count(DISTINCT (pulocationid, dolocationid))"
-            " FROM priced WHERE pulocationid + dolocationid + year(pickup) IS NOT NULL GROUP BY period",
-            data_dir,
-        )
-    }
+    exact = defaultdict(list)
+    for pickup, *route in clean_rows(data_dir, PICKUP, *ROUTE)[[PICKUP, *ROUTE]].values:
+        month = pickup.date().replace(day=1)
+        for period in (("month", month), ("year", month.replace(month=1)), ("all", None)):
+            exact[period].append(tuple(route))
     for grain, start, trips, routes in rows(analytics.approx_distinct_routes(spark, data_dir)):
-        true_trips, true_routes = exact.pop((grain, start))
-        assert (trips, routes) == (true_trips, pytest.approx(true_routes, rel=0.05, abs=2))
+        served = exact.pop((grain, start))
+        assert (trips, routes) == (len(served), pytest.approx(len(set(served)), rel=0.05, abs=2))
     assert not exact
 
 
 def test_heavy_routes_are_all_found(spark, data_dir):
-    sql = "SELECT pulocationid a, dolocationid b, count(*) FROM clean WHERE a + b IS NOT NULL GROUP BY ALL"
-    exact = {(a, b): trips for a, b, trips in fetch(sql, data_dir)}
+    exact = clean_rows(data_dir).value_counts(list(ROUTE)).to_dict()
     total = sum(exact.values())
     found = rows(analytics.approx_heavy_routes(spark, data_dir))
-    assert {route for route, trips in exact.items() if trips >= 0.002 * total} <= {r[:2] for r in found}
+    heavy = {route for route, trips in exact.items() if trips >= 0.002 * total}
+    assert heavy <= {row[:2] for row in found}
     for a, b, estimate, all_trips in found:
         assert all_trips == total
         assert abs(estimate - exact[a, b]) <= 0.001 * total <= exact[a, b]
@@ -63,13 +62,12 @@ def test_heavy_routes_stand_out_among_more_routes_than_counters(spark):
 
 
 def test_the_preview_is_close_and_repeatable(spark, data_dir):
-    sql = "SELECT hour(pickup), count(*), sum(total_amount), sum(total_amount ** 2) FROM priced GROUP BY 1"
-    exact = {hour: figures for hour, *figures in fetch(sql, data_dir)}
+    exact = clean_rows(data_dir, PICKUP)
     preview = rows(analytics.approx_hourly_preview(spark, data_dir))
     assert [hour for hour, *_ in preview] == list(range(24))
     for hour, sampled, trips, revenue in preview:
-        count, total, squares = exact.get(hour, (0, 0, 0))
+        totals = exact.total_amount[exact[PICKUP].dt.hour == hour]
         assert trips == 10 * sampled
-        assert abs(trips - count) <= 18 * math.sqrt(count)
-        assert abs(revenue - total) <= 18 * math.sqrt(squares)
+        assert abs(trips - len(totals)) <= 18 * math.sqrt(len(totals))
+        assert abs(revenue - totals.sum()) <= 18 * math.sqrt((totals**2).sum())
     assert rows(sketches.hourly_preview(clean_trips(spark, data_dir).repartition(5))) == preview

@@ -35,7 +35,7 @@ class Feed:
         return self.job().catch_up(stream_parquet(self.spark, str(self.inbox)))
 
     def deliver_and_crash(self, trips, monkeypatch, after_commit: bool) -> None:
-        """Stop the job just before or just after it commits a table, before Spark notes the batch."""
+        """Stop the job just before or after it commits a table, with the batch unfinished."""
         commit = ManifestLog.commit
 
         def crash(*arguments):
@@ -62,7 +62,8 @@ class Feed:
 )
 def test_crashes_lose_and_double_nothing(spark, tmp_path, awkward_dir, monkeypatch, job, stated_as):
     settings = {"zones": read_zones(spark, awkward_dir)} if job is MartUpsert else {}
-    feed, trips = Feed(spark, tmp_path, job, **settings), pq.read_table(f"{awkward_dir}/trips.parquet")
+    feed = Feed(spark, tmp_path, job, **settings)
+    trips = pq.read_table(f"{awkward_dir}/trips.parquet")
     assert feed.job().read().count() == 0
     feed.deliver(trips[:300])
     feed.deliver_and_crash(trips[300:900], monkeypatch, after_commit=True)
@@ -72,11 +73,13 @@ def test_crashes_lose_and_double_nothing(spark, tmp_path, awkward_dir, monkeypat
 
 
 def test_trips_are_routed_once_across_restarts(spark, tmp_path, awkward_dir):
-    feed, trips = Feed(spark, tmp_path, CleanAndQuarantine), pq.read_table(f"{awkward_dir}/trips.parquet")
+    feed = Feed(spark, tmp_path, CleanAndQuarantine)
+    trips = pq.read_table(f"{awkward_dir}/trips.parquet")
     feed.deliver(trips[:700])
     feed.deliver(trips[700:])
     assert_matches_sql(feed.resume(), duckdb_sql("stream_clean_and_quarantine"), awkward_dir)
-    assert_matches_sql(feed.job().quarantined(), duckdb_sql("rejected_trips_quarantine"), awkward_dir)
+    quarantined = feed.job().quarantined()
+    assert_matches_sql(quarantined, duckdb_sql("rejected_trips_quarantine"), awkward_dir)
 
 
 def test_a_late_trip_joins_spells_that_began_months_apart(spark, tmp_path):

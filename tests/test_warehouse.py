@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators.cleaning import staged
+from meterhouse.operators.cleaning import clean, staged
 from meterhouse.operators.mart import trips_summary
 from meterhouse.plans import rebuild, zone_lookup
 from meterhouse.plans.load import import_history
@@ -20,6 +20,7 @@ from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
     MART,
     NAMESPACES,
+    QUARANTINE,
     RAW_TRIPS,
     ZONE_REJECTS,
     ZONES,
@@ -64,12 +65,29 @@ def test_the_mart_loses_years_that_no_trip_has_any_more(spark, warehouse):
     assert rows(reopened(warehouse).read(MART), "year") == [(2025,)]
 
 
-def test_a_failed_replacement_keeps_the_table(spark, warehouse):
+@pytest.mark.parametrize("table", [CLEANED_TRIPS, QUARANTINE], ids=lambda table: table.name)
+def test_a_failed_replacement_keeps_the_table(spark, warehouse, table):
     trips = frame(spark, [trip()])
-    warehouse.replace(CLEANED_TRIPS, trips)
+    warehouse.replace(table, trips)
     with pytest.raises(SPARK_ERRORS):
-        warehouse.replace(CLEANED_TRIPS, failing(warehouse.read(CLEANED_TRIPS)))
-    assert bag(warehouse.read(CLEANED_TRIPS)) == bag(trips)
+        warehouse.replace(table, failing(warehouse.read(table)))
+    assert bag(reopened(warehouse).read(table), *trips.columns) == bag(trips)
+
+
+def test_updating_the_cleaned_table_rewrites_only_what_changed(spark, warehouse):
+    names = {"same", "gone", "spoilt", None}
+    import_history(warehouse, frame(spark, [trip(file=name) for name in names]))
+    assert rebuild.update_cleaned(warehouse) == names
+    assert rebuild.update_cleaned(warehouse) == set()
+    files = set(warehouse.read(CLEANED_TRIPS).inputFiles())
+
+    changed = {"gone", "spoilt", "new", None}
+    delivery = [trip(file="spoilt", total=0), trip(file="new"), trip(file=None, total=7)]
+    warehouse.replace(RAW_TRIPS, frame(spark, delivery), only=changed)
+    restarted = reopened(warehouse)
+    assert rebuild.update_cleaned(restarted) == changed
+    assert bag(restarted.read(CLEANED_TRIPS)) == bag(clean(restarted.read(RAW_TRIPS)))
+    assert len(files & set(restarted.read(CLEANED_TRIPS).inputFiles())) == 1
 
 
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
@@ -91,24 +109,25 @@ def test_rebuilds_report_what_they_kept(spark, warehouse):
 
 def test_a_zone_delivery_is_stored_with_its_rejects(spark, warehouse, awkward_dir):
     verdicts = zone_lookup.load_delivery(warehouse, read_table(spark, awkward_dir, "zone_csv"))
-    accepted, rejected = verdicts.where("reject_reason IS NULL"), verdicts.dropna(subset="reject_reason")
+    accepted = verdicts.where("reject_reason IS NULL")
+    rejected = verdicts.where("reject_reason IS NOT NULL")
     assert bag(warehouse.read(ZONES)) == bag(accepted, "locationid", "borough")
     assert bag(warehouse.read(ZONE_REJECTS), "line_no") == bag(rejected, "line_no")
 
 
 def test_revisions_can_be_applied_twice(spark, warehouse, awkward_dir):
-    zone_lookup.store_lookup(warehouse, read_zones(spark, awkward_dir))
+    warehouse.replace(ZONES, read_zones(spark, awkward_dir))
     revisions = read_table(spark, awkward_dir, "zone_revisions")
     first = zone_lookup.upsert_revisions(warehouse, revisions)
     second = zone_lookup.upsert_revisions(warehouse, revisions)
-    zone_lookup.store_lookup(warehouse, warehouse.read(ZONES))
+    warehouse.replace(ZONES, warehouse.read(ZONES))
     assert set(rows(second, "merge_action")) == {("unchanged",)}
     assert bag(warehouse.read(ZONES)) == bag(first, "locationid", "borough")
 
 
 def test_a_lookup_is_read_from_csv_parquet_or_a_table(spark, tmp_path):
-    text = '\N{BYTE ORDER MARK}LocationID,Borough,Zone,service_zone\r\n1,"North",a,b\r\nx,East,a,b\r\n'
-    (tmp_path / "zones.csv").write_bytes(text.encode())
+    text = 'LocationID,Borough,Zone,service_zone\r\n1,"North",a,b\r\nx,East,a,b\r\n'
+    (tmp_path / "zones.csv").write_bytes(text.encode("utf-8-sig"))
     delivered = spark.sql("SELECT 'North' AS Borough, 1 AS LocationID, 'a' AS Zone")
     delivered.write.parquet(str(tmp_path / "zones"))
     delivered.createOrReplaceTempView("delivered_zones")
