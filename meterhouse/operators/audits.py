@@ -11,7 +11,7 @@ from meterhouse.functions.clock import day_of, month_number, month_of
 from meterhouse.functions.money import cents, weighted_sum
 from meterhouse.functions.predicates import present
 from meterhouse.operators.cleaning import is_clean
-from meterhouse.operators.inventory import month_in_name
+from meterhouse.operators.inventory import file_names, from_files, month_in_name
 from meterhouse.schema import PICKUP, RAW_COLUMNS, RIDE, TRIP_COLUMNS, TRIP_SCHEMA, pickup_first
 from meterhouse.sources.storage import materialize
 
@@ -72,16 +72,12 @@ def duplicates(trips: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHE
 def republished_changes(trips: DataFrame, landed: DataFrame) -> DataFrame:
     """For files that are both loaded and landed: the rows whose number of copies differs.
 
-    Both inputs are in the raw schema. A corrected trip shows as two rows, one gone and one new.
+    Both inputs are in the raw schema, and the rest of the raw table is pruned rather than read. A
+    corrected trip shows as two rows, one gone and one new.
     """
-    names = materialize(
-        landed.select("source_file")
-        .distinct()
-        .join(trips.select("source_file").distinct(), "source_file"),
-        "republished",
-    )
-    before = trips.join(names, "source_file", "left_semi").withColumn("loaded", F.lit(True))
-    after = landed.join(names, "source_file", "left_semi").withColumn("loaded", F.lit(False))
+    loaded_again = trips.where(from_files(file_names(landed)))
+    before = loaded_again.withColumn("loaded", F.lit(True))
+    after = landed.where(from_files(file_names(loaded_again))).withColumn("loaded", F.lit(False))
     return (
         before.unionByName(after)
         .groupBy(*RAW_COLUMNS)

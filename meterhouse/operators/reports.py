@@ -11,6 +11,16 @@ from meterhouse.functions.money import rounded_sql
 from meterhouse.functions.money import rounded_sum_sql as total
 from meterhouse.schema import PAYMENT_LABELS, PICKUP
 
+# The sums of the daily revenue report, and the amount that each adds up.
+REVENUE_SUMS = {
+    "total_fare": "fare_amount",
+    "total_tips": "tip_amount",
+    "total_tolls": "tolls_amount",
+    "total_congestion": "congestion_surcharge",
+    "total_airport_fee": "airport_fee",
+    "total_revenue": "total_amount",
+}
+
 _TRIPS = "{trips}"
 _TRIPS_WITH_ZONE = "{trips} AS t LEFT JOIN {zones} AS z ON t.pulocationid = z.locationid"
 
@@ -61,12 +71,7 @@ REPORTS = {
         _TRIPS,
         keys={"trip_date": _DATE},
         measures={
-            "total_fare": total("fare_amount"),
-            "total_tips": total("tip_amount"),
-            "total_tolls": total("tolls_amount"),
-            "total_congestion": total("congestion_surcharge"),
-            "total_airport_fee": total("airport_fee"),
-            "total_revenue": total("total_amount"),
+            **{name: total(amount) for name, amount in REVENUE_SUMS.items()},
             "total_trips": _COUNT,
         },
         order="trip_date",

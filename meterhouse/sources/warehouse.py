@@ -17,17 +17,17 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA, struct_of
 from meterhouse.sources import storage
-from meterhouse.sources.datasets import empty_frame
 
 NAMESPACES = ("raw", "transformed", "dashboard", "staging", "marts", "ml")
 
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_RETIRED = "_RETIRED"
 
-# A plain overwrite deletes before it writes. So even an unpartitioned table is written as the one
-# partition of a folder above it, which Spark stages first and swaps in afterwards.
-_SOLE_PART = "part"
+# A plain overwrite deletes before it writes. So a table without a partition column of its own gets
+# this constant one, whose only partition Spark stages first and swaps in afterwards.
+_SOLE_PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,12 @@ class Table:
     namespace: str
     name: str
     schema: StructType
-    partition_by: str | None = None
+    partition_by: str = _SOLE_PART
+
+    @property
+    def partition_ddl(self) -> str:
+        """The partition column as ``PARTITIONED BY`` takes it."""
+        return f"{_SOLE_PART} INT" if self.partition_by == _SOLE_PART else self.partition_by
 
 
 RAW_TRIPS = Table("raw", "trips", RAW_SCHEMA, "source_file")
@@ -96,16 +101,15 @@ class Warehouse:
         with self._catalog_lock:
             self._create_namespace(table.namespace)
             if not self.spark.catalog.tableExists(name):
-                location = folder if table.partition_by else f"{folder}/{_SOLE_PART}=1"
-                storage.create_folder(self.spark, location)
-                self._create_table(table, location, table.partition_by)
+                storage.create_folder(self.spark, folder)
+                self._create_table(table, folder, f"PARTITIONED BY ({table.partition_ddl})")
                 self._register_partitions(table, self._file_per_partition(table))
         return name
 
     def mount(self, table: Table, path: str) -> None:
         """Serve a table from Parquet files that lie elsewhere, for reading and without a copy."""
         self._create_namespace(table.namespace)
-        self._create_table(table, path, partition_by=None)
+        self._create_table(table, path)
 
     def read(self, relation: Table | View) -> DataFrame:
         """The relation by its catalog name. A table that was never written is empty."""
@@ -138,18 +142,18 @@ class Warehouse:
         for value, file in previous.items():
             # A file that survived the write lies in a partition that got no new rows.
             if storage.exists(self.spark, file):
-                self._drop_partition(table, value, folder=file.rpartition("/")[0])
+                self._retire_partition(table, value, folder=file.rpartition("/")[0])
 
     def write_partitions(
         self, table: Table, rows: DataFrame, only: Partitions | None = None
     ) -> None:
         """Add or swap the partitions that ``rows`` fall into, and leave all others as they are."""
         name, rows = self.attach(table), rows.to(table.schema)
-        if table.partition_by is None:
+        if table.partition_by == _SOLE_PART:
             rows = rows.withColumn(_SOLE_PART, F.lit(1))
         # Only a write by path honours this option; insertInto would clear the other partitions.
         writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(table.partition_by or _SOLE_PART).parquet(self._folder(table))
+        writer.partitionBy(table.partition_by).parquet(self._folder(table))
         self._register_partitions(table, self._file_per_partition(table, only))
         self.spark.catalog.refreshTable(name)
 
@@ -166,8 +170,7 @@ class Warehouse:
             raise ValueError(f"Namespace {name} belongs to {found}; choose another prefix")
         self._known_namespaces.add(namespace)
 
-    def _create_table(self, table: Table, path: str, partition_by: str | None) -> None:
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+    def _create_table(self, table: Table, path: str, partitioning: str = "") -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema.toDDL()}) "
             f"USING parquet {partitioning} LOCATION ?",
@@ -177,28 +180,26 @@ class Warehouse:
     def _file_per_partition(
         self, table: Table, only: Partitions | None = None
     ) -> dict[str | None, str]:
-        """The path of one data file in each partition folder that has any."""
-        files, prefix = {}, f"{table.partition_by or _SOLE_PART}="
+        """The path of one data file in each partition folder that is in use."""
+        files, prefix = {}, f"{table.partition_by}="
         for folder in storage.list_folder(self.spark, self._folder(table)):
             value = _partition_value(folder.name)
-            if folder.name.startswith(prefix) and (only is None or value in only):
-                entries = storage.list_folder(self.spark, folder.path)
-                if file := next((e for e in entries if not e.name.startswith(("_", "."))), None):
+            wanted = folder.name.startswith(prefix) and (only is None or value in only)
+            if wanted and not storage.exists(self.spark, f"{folder.path}/{_RETIRED}"):
+                if file := next(storage.list_folder(self.spark, folder.path), None):
                     files[value] = file.path
         return files
 
     def _register_partitions(self, table: Table, values: Partitions) -> None:
         self._alter_partitions(table, "ADD IF NOT EXISTS", values)
 
-    def _drop_partition(self, table: Table, value: str | None, folder: str) -> None:
-        """The partition is overwritten with no rows too, or a new catalog would find it again."""
+    def _retire_partition(self, table: Table, value: str | None, folder: str) -> None:
+        """Take a partition out of the table. Its files stay, marked so no catalog adds them."""
         self._alter_partitions(table, "DROP IF EXISTS", [value])
-        writer = empty_frame(self.spark, table.schema).write.partitionBy(table.schema.names[0])
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(folder)
-        self.spark.catalog.refreshTable(self.name(table))
+        storage.create_file(self.spark, f"{folder}/{_RETIRED}", b"")
 
     def _alter_partitions(self, table: Table, action: str, values: Partitions) -> None:
-        if table.partition_by and values:
+        if values:
             specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
             self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {specs}", args=list(values))
 

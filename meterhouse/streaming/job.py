@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and ways to run."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +29,11 @@ class StreamJob(ABC):
 
     def start(self, trips: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
+        found = {entry.name for entry in storage.list_folder(self.spark, self.folder)}
+        if found and "checkpoints" not in found:
+            # Batches would be numbered from 0 again, and be passed over as repeats.
+            raise FileNotFoundError(f"{self.folder} is not empty, but has no checkpoints")
+        storage.create_folder(self.spark, f"{self.folder}/checkpoints")
         return [
             writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
             .trigger(**trigger)
@@ -64,6 +70,8 @@ class TableJob(StreamJob):
     batch that it took in, and passes over a repeat.
     """
 
+    # Each table's schema, and the time column by whose month it is divided.
+    tables: ClassVar[dict[str, tuple[StructType, str | None]]]
     output_mode = "append"
 
     @abstractmethod
@@ -78,12 +86,11 @@ class TableJob(StreamJob):
         writer = self.prepare(trips).writeStream.outputMode(self.output_mode)
         return {"batches": writer.foreachBatch(self.apply_batch)}
 
-    def _open(self, name: str, schema: StructType, time: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, time)
+    def table(self, name: str) -> VersionedTable:
+        """One of the job's tables, as of its latest commit."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", *self.tables[name])
 
 
 def lacks(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table has yet to take in this batch."""
-    if table.progress is not None and table.progress > batch_id:
-        raise RuntimeError(f"{table.path} is ahead of the checkpoint; they must be kept together")
-    return table.progress != batch_id
+    return table.progress is None or table.progress < batch_id

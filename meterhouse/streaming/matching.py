@@ -16,8 +16,14 @@ from meterhouse.schema import PICKUP, RIDE, TRIP_COLUMNS, TRIP_SCHEMA, pickup_fi
 from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
+
 MAX_BROADCAST_ROWS = 2_000_000
 
+_CHARGE = (*RIDE, "total_amount")
+_LEDGER = struct_of(
+    StructType([TRIP_SCHEMA[key] for key in _CHARGE]), charged=BooleanType(), refunded=BooleanType()
+)
+
 
 def _beside_stored(batch: DataFrame, table: VersionedTable) -> DataFrame:
     """The batch and the stored rows that may match it, told apart by ``is_stored``.
@@ -37,21 +43,20 @@ def _beside_stored(batch: DataFrame, table: VersionedTable) -> DataFrame:
 class DistinctTrips(TableJob):
     """Append each clean trip when it is first seen, however much later it is sent again."""
 
+    tables = {"trips": (TRIP_SCHEMA, PICKUP)}
+
     def prepare(self, trips: DataFrame) -> DataFrame:
         return clean(trips).select(*TRIP_COLUMNS)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._trips()
+        table = self.table("trips")
         if lacks(table, batch_id):
             seen = _beside_stored(batch, table).groupBy(*pickup_first(TRIP_COLUMNS))
             table.commit(seen.agg(F.max("is_stored").alias("known")).where("NOT known"), batch_id)
 
     def read(self) -> DataFrame:
         """One row per distinct clean trip."""
-        return self._trips().read()
-
-    def _trips(self) -> VersionedTable:
-        return self._open("trips", TRIP_SCHEMA, time=PICKUP)
+        return self.table("trips").read()
 
 
 class RefundAlerts(TableJob):
@@ -61,24 +66,19 @@ class RefundAlerts(TableJob):
     row that has both sides is the alert, so alerts and unmatched rows are committed together.
     """
 
-    _KEYS = (*RIDE, "total_amount")
-    _SCHEMA = struct_of(
-        StructType([TRIP_SCHEMA[key] for key in _KEYS]),
-        charged=BooleanType(),
-        refunded=BooleanType(),
-    )
+    tables = {"ledger": (_LEDGER, PICKUP)}
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         sides = charges_and_refunds(trips.where(present(*RIDE)))
-        return sides.selectExpr(*self._KEYS, "NOT is_refund AS charged", "is_refund AS refunded")
+        return sides.selectExpr(*_CHARGE, "NOT is_refund AS charged", "is_refund AS refunded")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self._ledger()
+        ledger = self.table("ledger")
         if not lacks(ledger, batch_id):
             return
         sides = (
             _beside_stored(batch, ledger)
-            .groupBy(*pickup_first(self._KEYS))
+            .groupBy(*pickup_first(_CHARGE))
             .agg(
                 F.max("charged").alias("charged"),
                 F.max("refunded").alias("refunded"),
@@ -90,7 +90,4 @@ class RefundAlerts(TableJob):
 
     def read(self) -> DataFrame:
         """One alert per reversed charge."""
-        return self._ledger().read().where("charged AND refunded").select(*self._KEYS)
-
-    def _ledger(self) -> VersionedTable:
-        return self._open("ledger", self._SCHEMA, time=PICKUP)
+        return self.table("ledger").read().where("charged AND refunded").select(*_CHARGE)

@@ -12,7 +12,6 @@ from meterhouse.functions.predicates import present
 from meterhouse.operators.cleaning import clean
 from meterhouse.plans.merge import cached
 from meterhouse.schema import ORIGIN, PICKUP, struct_of
-from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
 MAX_GAP = timedelta(minutes=15)
@@ -32,11 +31,13 @@ class BusySpells(TableJob):
     A late trip may extend a stored spell or join two, which are then replaced.
     """
 
+    tables = {"spells": (_SCHEMA, "spell_start")}
+
     def prepare(self, trips: DataFrame) -> DataFrame:
         return clean(trips).where(present(PICKUP, ORIGIN)).select(ORIGIN, PICKUP, "total_amount")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spells = self._spells()
+        spells = self.table("spells")
         if not lacks(spells, batch_id):
             return
         if not spells.months:
@@ -50,10 +51,7 @@ class BusySpells(TableJob):
     def read(self) -> DataFrame:
         """All spells, each zone's latest included."""
         revenue = F.col("total_revenue").cast("double")
-        return self._spells().read().withColumn("total_revenue", revenue)
-
-    def _spells(self) -> VersionedTable:
-        return self._open("spells", _SCHEMA, time="spell_start")
+        return self.table("spells").read().withColumn("total_revenue", revenue)
 
 
 def _short_spells(pickups: DataFrame) -> DataFrame:

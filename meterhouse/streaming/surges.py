@@ -10,7 +10,6 @@ from meterhouse.operators.cleaning import clean
 from meterhouse.operators.demand import with_weekly_baseline
 from meterhouse.plans.merge import add_totals, cached
 from meterhouse.schema import ORIGIN, PICKUP, struct_of
-from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
 _KEYS = [ORIGIN, "hour_start"]
@@ -33,6 +32,8 @@ class SurgeAlerts(TableJob):
     An alert keeps the figures known when it was raised, and is never withdrawn.
     """
 
+    tables = {"counts": (_COUNTS, "hour_start"), "alerts": (_ALERTS, "hour_start")}
+
     def __init__(self, spark: SparkSession, folder: str, min_score: float = 4.0):
         super().__init__(spark, folder)
         self.min_score = min_score
@@ -42,7 +43,7 @@ class SurgeAlerts(TableJob):
         return located.select(ORIGIN, hour_start(PICKUP).alias("hour_start"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counts, alerts = self._open("counts", _COUNTS, time="hour_start"), self._alerts()
+        counts, alerts = self.table("counts"), self.table("alerts")
         with cached(batch.groupBy(*_KEYS).agg(F.count("*").alias("total_trips"))) as arrived:
             if lacks(counts, batch_id):
                 add_totals(counts, arrived, _KEYS, batch_id)
@@ -54,7 +55,7 @@ class SurgeAlerts(TableJob):
 
     def read(self) -> DataFrame:
         """The alerts raised so far."""
-        return self._alerts().read()
+        return self.table("alerts").read()
 
     def _surging(self, counts: DataFrame) -> DataFrame:
         usual = with_weekly_baseline(counts, [ORIGIN, hour_of("hour_start")], "hour_start")
@@ -67,6 +68,3 @@ class SurgeAlerts(TableJob):
             .where((F.col("surge_score") >= self.min_score) & (trips >= 2 * mean))
             .join(with_history, day == F.col("day"), "left_semi")
         )
-
-    def _alerts(self) -> VersionedTable:
-        return self._open("alerts", _ALERTS, time="hour_start")

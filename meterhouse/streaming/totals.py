@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, DoubleType, LongType, TimestampNTZType
 
 from meterhouse.functions.money import AMOUNT, exact_sum
 from meterhouse.functions.predicates import present
@@ -14,17 +15,31 @@ from meterhouse.operators.mart import (
     mart_facts,
     mart_totals,
 )
-from meterhouse.operators.reports import report
+from meterhouse.operators.reports import REVENUE_SUMS, report
 from meterhouse.plans.merge import add_totals
-from meterhouse.schema import ORIGIN, PICKUP, RAW_SCHEMA, struct_of
-from meterhouse.sources.datasets import empty_frame
-from meterhouse.sources.versioned import VersionedTable
+from meterhouse.schema import ORIGIN, PICKUP, struct_of
 from meterhouse.streaming.job import TableJob, lacks
 
+_REVENUE = struct_of(
+    trip_date=DateType(), **dict.fromkeys(REVENUE_SUMS, DoubleType()), total_trips=LongType()
+)
+_REVENUE_STATE_PARTITIONS = 4
+
+_WINDOW_KEYS = (ORIGIN, "window_start", "window_end")
+_WINDOWS = struct_of(
+    pulocationid=LongType(),
+    window_start=TimestampNTZType(),
+    window_end=TimestampNTZType(),
+    total_trips=LongType(),
+    total_revenue=AMOUNT,
+)
+
 
 class MartUpsert(TableJob):
     """Upsert each batch's totals into the stored mart."""
 
+    tables = {"mart": (MART_TOTALS_SCHEMA, "trip_date")}
+
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
         self.zones = zones
@@ -33,16 +48,13 @@ class MartUpsert(TableJob):
         return mart_facts(staged(trips), self.zones)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        mart = self._mart()
+        mart = self.table("mart")
         if lacks(mart, batch_id):
             add_totals(mart, mart_totals(batch), MART_KEYS, batch_id)
 
     def read(self) -> DataFrame:
         """The mart."""
-        return finish_mart(self._mart().read())
-
-    def _mart(self) -> VersionedTable:
-        return self._open("mart", MART_TOTALS_SCHEMA, time="trip_date")
+        return finish_mart(self.table("mart").read())
 
 
 class DailyRevenue(TableJob):
@@ -51,57 +63,56 @@ class DailyRevenue(TableJob):
     Its state is one row per date, which Spark's state store can keep for good.
     """
 
+    tables = {"report": (_REVENUE, None)}
     output_mode = "complete"
 
+    def start(self, trips: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        # A query keeps one state store per shuffle partition, as set at its start. A cluster's
+        # thousands would each write files for every batch, to hold a date or two.
+        settings, key = trips.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, _REVENUE_STATE_PARTITIONS)
+        try:
+            return super().start(trips, **trigger)
+        finally:
+            settings.set(key, usual)
+
     def prepare(self, trips: DataFrame) -> DataFrame:
         return report("revenue_over_time", clean(trips))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch is stored again: it is the whole report, and Spark needs it consumed.
-        stored = self._report()
+        stored = self.table("report")
         stored.commit(batch, batch_id, replacing=stored.months)
 
     def read(self) -> DataFrame:
         """Daily revenue by component."""
-        return self._report().read()
-
-    def _report(self) -> VersionedTable:
-        return self._open("report", self.prepare(empty_frame(self.spark, RAW_SCHEMA)).schema)
+        return self.table("report").read()
 
 
 class ZoneDemandWindows(TableJob):
     """Keep trips and revenue per pickup zone in one-hour windows that start every quarter hour."""
 
-    _KEYS = (ORIGIN, "window_start", "window_end")
-    _SCHEMA = struct_of(
-        pulocationid=LongType(),
-        window_start=TimestampNTZType(),
-        window_end=TimestampNTZType(),
-        total_trips=LongType(),
-        total_revenue=AMOUNT,
-    )
+    tables = {"windows": (_WINDOWS, "window_start")}
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         return clean(trips).where(present(PICKUP, ORIGIN)).select(ORIGIN, PICKUP, "total_amount")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        windows = self._windows()
+        windows = self.table("windows")
         if lacks(windows, batch_id):
             totals = (
                 batch.withColumn("window", F.window(PICKUP, "60 minutes", "15 minutes"))
                 .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-                .groupBy(*self._KEYS)
+                .groupBy(*_WINDOW_KEYS)
                 .agg(
                     F.count("*").alias("total_trips"),
                     exact_sum("total_amount").alias("total_revenue"),
                 )
             )
-            add_totals(windows, totals, self._KEYS, batch_id)
+            add_totals(windows, totals, _WINDOW_KEYS, batch_id)
 
     def read(self) -> DataFrame:
         """Every window with a pickup, the latest ones included."""
         revenue = F.col("total_revenue").cast("double")
-        return self._windows().read().withColumn("total_revenue", revenue)
-
-    def _windows(self) -> VersionedTable:
-        return self._open("windows", self._SCHEMA, time="window_start")
+        return self.table("windows").read().withColumn("total_revenue", revenue)

@@ -15,7 +15,7 @@ from meterhouse.streaming.routing import CleanAndQuarantine
 from meterhouse.streaming.spells import BusySpells
 from meterhouse.streaming.surges import SurgeAlerts
 from meterhouse.streaming.totals import DailyRevenue, MartUpsert, ZoneDemandWindows
-from tests.support import arrow_trips, assert_matches_sql, at, rows, trip
+from tests.support import arrow_trips, assert_matches_sql, at, frame, rows, trip
 
 
 class Feed:
@@ -26,9 +26,13 @@ class Feed:
         self.job = lambda: job(spark, folder / "job", **settings)
         self.inbox.mkdir()
 
+    def land(self, trips) -> None:
+        draft = self.inbox / ".draft"
+        pq.write_table(arrow_trips(trips) if isinstance(trips, list) else trips, draft)
+        draft.rename(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+
     def deliver(self, trips):
-        table = arrow_trips(trips) if isinstance(trips, list) else trips
-        pq.write_table(table, self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+        self.land(trips)
         return self.resume()
 
     def resume(self):
@@ -115,3 +119,35 @@ def test_a_zone_that_is_always_busy_raises_no_alert(spark, tmp_path):
     hours = [at("2025-01-06 08:00") + timedelta(weeks=week) for week in range(12)]
     alerts = Feed(spark, tmp_path, SurgeAlerts).deliver([trip(hour) for hour in hours] * 100)
     assert alerts.count() == 0
+
+
+def test_large_batches_are_matched_without_a_broadcast(spark, tmp_path, awkward_dir, monkeypatch):
+    monkeypatch.setattr("meterhouse.streaming.matching.MAX_BROADCAST_ROWS", 0)
+    feed = Feed(spark, tmp_path, DistinctTrips)
+    trips = pq.read_table(f"{awkward_dir}/trips.parquet")
+    feed.deliver(trips[:700])
+    feed.deliver(trips[500:])
+    feed.job().table("trips").compact()
+    assert_matches_sql(feed.deliver(trips), duckdb_sql("stream_distinct_trips"), awkward_dir)
+
+
+def test_a_running_job_restates_past_days_after_each_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DailyRevenue)
+    feed.deliver([trip("2031-08-09")])
+    job = feed.job()
+    (query,) = job.start(stream_parquet(spark, str(feed.inbox)), processingTime="0 seconds")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        for count in (1, 2):
+            feed.land([trip("2020-01-01")])
+            query.processAllAvailable()
+            assert rows(job.read().orderBy("trip_date"), "total_trips") == [(count,), (1,)]
+    finally:
+        query.stop()
+
+
+def test_tables_without_their_checkpoints_are_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, DistinctTrips)
+    feed.job().apply_batch(frame(spark, [trip()]).drop("source_file"), 0)
+    with pytest.raises(FileNotFoundError, match="no checkpoints"):
+        feed.deliver([trip()])

@@ -56,6 +56,10 @@ def test_replacing_a_table_leaves_no_earlier_partition_behind(spark, warehouse):
         assert bag(view.read(CLEANED_TRIPS)) == bag(remaining)
         assert view.partitions(CLEANED_TRIPS) == {FILES[0]}
 
+    returned = frame(spark, [trip(total=6, file=name) for name in ODD_FILES])
+    warehouse.replace(CLEANED_TRIPS, returned)
+    assert bag(warehouse.read(CLEANED_TRIPS)) == bag(returned)
+
 
 def test_the_mart_loses_years_that_no_trip_has_any_more(spark, warehouse):
     rebuild.publish_staging(warehouse)
