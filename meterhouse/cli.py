@@ -13,14 +13,20 @@ from meterhouse.ml.store import ModelStore
 from meterhouse.operators.inventory import FIRST_YEAR, missing_files
 from meterhouse.plans import load, rebuild, zone_lookup
 from meterhouse.plans.gate import GateFailed, check_warehouse
+from meterhouse.plans.merge import IncrementalMart
 from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
 from meterhouse.plans.training import train_and_store
 from meterhouse.queries import analytics, audits, dashboard, models, streams, tables
 from meterhouse.sources import landing
-from meterhouse.sources.datasets import small_frame
-from meterhouse.sources.warehouse import TRAINING_TRIPS, Warehouse
+from meterhouse.sources.datasets import small_frame, stream_parquet
+from meterhouse.sources.warehouse import QUARANTINE, TRAINING_TRIPS, ZONES, Warehouse
 from meterhouse.sources.zone_files import read_lines, read_zone_lookup
 from meterhouse.streaming.file_load import load_arrivals
+from meterhouse.streaming.matching import DistinctTrips, RefundAlerts
+from meterhouse.streaming.routing import CleanAndQuarantine, FareScoring
+from meterhouse.streaming.spells import BusySpells
+from meterhouse.streaming.surges import SurgeAlerts
+from meterhouse.streaming.totals import DailyRevenue, MartUpsert, ZoneDemandWindows
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +39,20 @@ QUERIES = {
 
 Job = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
 
+_STREAMS = {
+    "clean": CleanAndQuarantine,
+    "distinct": DistinctTrips,
+    "mart": MartUpsert,
+    "refunds": RefundAlerts,
+    "revenue": DailyRevenue,
+    "scoring": FareScoring,
+    "spells": BusySpells,
+    "surges": SurgeAlerts,
+    "windows": ZoneDemandWindows,
+}
+
 _ARGUMENTS = {
+    "job": {"choices": list(_STREAMS)},
     "landing": {"help": "folder of monthly trip files"},
     "names": {"nargs": "+", "help": "base names of files in the landing folder"},
     "path": {"help": "file or folder to read"},
@@ -112,6 +131,31 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return warehouse.read(next(r for r in RELATIONS if r.name == args.relation))
 
 
+def _quarantine(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Rebuild the table of rejected trips, and count them by the rules that they break."""
+    rebuild.rebuild_quarantine(warehouse)
+    return warehouse.read(QUARANTINE).groupBy("reasons").count()
+
+
+def _merge_mart(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Merge newly loaded files into the incremental mart, and show the rows that changed."""
+    mart = IncrementalMart(warehouse.spark, f"{warehouse.root}/marts/incremental")
+    before = mart.version
+    mart.sync(warehouse)
+    return mart.changes_since(before).where("merge_action != 'unchanged'")
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on a folder of raw trips, from where it left off."""
+    spark, settings = warehouse.spark, {}
+    if _STREAMS[args.job] is MartUpsert:
+        settings["zones"] = warehouse.read(ZONES)
+    if _STREAMS[args.job] is FareScoring:
+        settings["model"] = ModelStore.of(warehouse).load().pipeline
+    job = _STREAMS[args.job](spark, f"{warehouse.root}/streams/{args.job}", **settings)
+    return job.catch_up(stream_parquet(spark, args.path))
+
+
 def _train(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     """Train the fare model on the training table, and put it in service."""
     return train_and_store(warehouse.read(TRAINING_TRIPS), ModelStore.of(warehouse))
@@ -147,6 +191,9 @@ _JOBS: dict[str, tuple[Job, list[str]]] = {
     "revise-zones": (_revise_zones, ["path"]),
     "check": (_check, []),
     "show": (_show, ["relation"]),
+    "quarantine": (_quarantine, []),
+    "merge-mart": (_merge_mart, []),
+    "stream": (_stream, ["job", "path"]),
     "train": (_train, []),
     "evaluate": (_evaluate, []),
     "explain": (_explain, []),

@@ -57,7 +57,7 @@ def _best_of_several_starts(points: DataFrame, clusters: int, all_differ: bool)
     """
     mode = "random" if all_differ else "k-means||"
     learners = (
-        KMeans(k=clusters, initMode=mode, initSteps=clusters, seed=seed, tol=0.0, maxIter=1000)
+        KMeans(k=clusters, initMode=mode, initSteps=clusters, seed=seed, tol=1e-12, maxIter=1000)
         for seed in range(_STARTS)
     )
     models = side_by_side(points.sparkSession, [partial(each.fit, points) for each in learners])

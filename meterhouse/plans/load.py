@@ -59,11 +59,7 @@ class LoadReport:
 def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Set the warehouse up and move in the rows of those source files that it does not hold yet."""
     warehouse.setup()
-    loaded = warehouse.partitions(RAW_TRIPS)
-    if None in loaded:
-        # A partitioned table files an empty name under null.
-        loaded.add("")
-    absent = history.where(~from_files(loaded))
+    absent = history.where(~from_files(warehouse.partitions(RAW_TRIPS)))
     if not absent.isEmpty():
         warehouse.write_partitions(RAW_TRIPS, absent)
 

@@ -1,6 +1,6 @@
 """Merging new trips into stored totals, at the cost of the months that they touch."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -19,6 +19,7 @@ from meterhouse.operators.mart import (
 )
 from meterhouse.schema import struct_of
 from meterhouse.sources.versioned import VersionedTable
+from meterhouse.sources.warehouse import RAW_TRIPS, ZONES, Warehouse
 
 
 @contextmanager
@@ -51,8 +52,7 @@ def add_totals(
 class IncrementalMart:
     """A stored mart that takes in whole files one load at a time and equals a full rebuild.
 
-    It remembers which files it holds. After a file is reloaded or the zone lookup changes, start a
-    new one from the whole raw table.
+    With every merge it records which files it holds, and which zone lookup gave their boroughs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -65,26 +65,30 @@ class IncrementalMart:
         return self._table.version
 
     def merge(self, trips: DataFrame, zones: DataFrame) -> list[str | None]:
-        """Add the raw ``trips`` of all files not merged before, and return those files' names.
-
-        Given the whole raw table, this reads only the partitions of the new files.
-        """
-        merged_files = self._table.progress or []
-        fresh = trips.where(~from_files(merged_files))
-        names = file_names(fresh)
+        """Add the raw ``trips`` of all files not merged before, and return those files' names."""
+        lookup = _digest(zones)
+        held = self._files_under(lookup)
+        if held is None:
+            raise ValueError("The mart was built with another zone lookup; sync it instead")
+        names = file_names(trips.where(~from_files(held)))
         if names:
-            version = F.lit(self.version + 1).cast("long")
-            totals = mart_totals(mart_facts(staged(fresh), zones))
-            add_totals(
-                self._table,
-                totals.withColumns({"inserted_in": version, "updated_in": version}),
-                MART_KEYS,
-                progress=merged_files + names,
-                inserted_in=F.min("inserted_in"),
-                updated_in=F.max("updated_in"),
-            )
+            totals = self._totals(trips.where(from_files(names)), zones)
+            self._add(totals, _progress(held | dict.fromkeys(names), lookup))
         return names
 
+    def sync(self, warehouse: Warehouse) -> None:
+        """Catch up with the raw table, reading only its new files.
+
+        If a merged file was reloaded or the lookup has changed, the mart is built anew.
+        """
+        trips, zones = warehouse.read(RAW_TRIPS), warehouse.read(ZONES)
+        editions, lookup = warehouse.editions(RAW_TRIPS), _digest(zones)
+        held, progress = self._files_under(lookup), _progress(editions, lookup)
+        if held is None or not held.items() <= editions.items():
+            self._table.commit(self._totals(trips, zones), progress, replacing=self._table.months)
+        elif held != editions:
+            self._add(self._totals(trips.where(~from_files(held)), zones), progress)
+
     def read(self) -> DataFrame:
         """The mart."""
         return finish_mart(self._table.read())
@@ -97,3 +101,27 @@ class IncrementalMart:
             .otherwise("unchanged")
         )
         return finish_mart(self._table.read().withColumn("merge_action", action), "merge_action")
+
+    def _files_under(self, lookup: str) -> dict[str | None, str | None] | None:
+        """The merged files with their editions; ``None`` if the mart has another lookup."""
+        progress = self._table.progress or _progress({}, lookup)
+        return dict(progress["files"]) if progress["lookup"] == lookup else None
+
+    def _totals(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
+        version = F.lit(self.version + 1).cast("long")
+        totals = mart_totals(mart_facts(staged(trips), zones))
+        return totals.withColumns({"inserted_in": version, "updated_in": version})
+
+    def _add(self, totals: DataFrame, progress: dict[str, Any]) -> None:
+        stamps = {"inserted_in": F.min("inserted_in"), "updated_in": F.max("updated_in")}
+        add_totals(self._table, totals, MART_KEYS, progress, **stamps)
+
+
+def _progress(editions: Mapping[str | None, str | None], lookup: str) -> dict[str, Any]:
+    return {"files": list(editions.items()), "lookup": lookup}
+
+
+def _digest(zones: DataFrame) -> str:
+    """Identifies a lookup by its rows, in any order."""
+    row_hash = F.xxhash64("locationid", "borough").cast("decimal(20, 0)")
+    return str(zones.agg(F.sum(row_hash)).first()[0])

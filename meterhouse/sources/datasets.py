@@ -47,7 +47,7 @@ def stream_parquet(
     """
     if storage.is_file(spark, path):
         # The file source takes folders and patterns only, so name the file by a pattern.
-        folder, _, name = path.rpartition("/")
+        folder, _, name = storage.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{storage.literal_path(name)}}}"
     limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.options(**limits).schema(schema).parquet(path)

@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ Partitions = Collection[str | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RETIRED = "_RETIRED"
 
+# Spark files an empty partition value under null. This stands in for it: no file has this name.
+_EMPTY_NAME = "/"
+
 # A plain overwrite deletes before it writes. So a table without a partition column of its own gets
 # this constant one, whose only partition Spark stages first and swaps in afterwards.
 _SOLE_PART = "_part"
@@ -115,7 +118,11 @@ class Warehouse:
         """The relation by its catalog name. A table that was never written is empty."""
         if isinstance(relation, View):
             return self.spark.table(self.name(relation))
-        return self.spark.table(self.attach(relation)).selectExpr(*relation.schema.names)
+        rows = self.spark.table(self.attach(relation)).selectExpr(*relation.schema.names)
+        unnamed = f"{self._folder(relation)}/source_file={quote(_EMPTY_NAME, safe='')}"
+        if storage.exists(self.spark, unnamed):
+            return rows.replace(_EMPTY_NAME, "", "source_file")
+        return rows
 
     def publish(self, view: View, query: str) -> None:
         """Create the view, or replace an earlier one."""
@@ -149,6 +156,8 @@ class Warehouse:
     ) -> None:
         """Add or swap the partitions that ``rows`` fall into, and leave all others as they are."""
         name, rows = self.attach(table), rows.to(table.schema)
+        if table.partition_by == "source_file":
+            rows = rows.replace("", _EMPTY_NAME, "source_file")
         if table.partition_by == _SOLE_PART:
             rows = rows.withColumn(_SOLE_PART, F.lit(1))
         # Only a write by path honours this option; insertInto would clear the other partitions.
@@ -201,10 +210,11 @@ class Warehouse:
     def _alter_partitions(self, table: Table, action: str, values: Partitions) -> None:
         if values:
             specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
-            self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {specs}", args=list(values))
+            stored = [_EMPTY_NAME if value == "" else value for value in values]
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {specs}", args=stored)
 
 
 def _partition_value(spec: str) -> str | None:
     """The value in a ``column=value`` folder name or partition listing."""
-    value = spec.partition("=")[2]
-    return None if value == _NULL_PARTITION else unquote(value)
+    value = unquote(spec.partition("=")[2])
+    return {_NULL_PARTITION: None, _EMPTY_NAME: ""}.get(value, value)

@@ -16,7 +16,7 @@ from meterhouse.schema import TRIP_COLUMNS
 from tests.support import NAN, arrow_trips, at, trip
 
 FILES = [f"yellow_tripdata_{month}.parquet" for month in ("2024-10", "2024-12", "2025-02")]
-ODD_FILES = ["yellow_tripdata_2024-13.parquet", "it's 100% a+b=c.parquet", None]
+ODD_FILES = ["yellow_tripdata_2024-13.parquet", "it's 100% a+b=c.parquet", "", None]
 
 _BUSY_SPELLS = [
     "2009-01-01 00:00",

@@ -109,6 +109,12 @@ def test_command_line_from_setup_to_predictions(spark, warehouse, landing, tmp_p
     scored = spark.read.parquet(str(tmp_path / "scored"))
     assert rows(scored, "predicted_total_amount") == [(12.0,)] * 3
 
+    assert "bad_trip_distance" in run("quarantine")
+    assert "inserted" in run("merge-mart")
+    assert "inserted" not in run("merge-mart")
+    assert "North" in run("stream", "mart", tmp_path / "history.parquet")
+    assert "history.parquet" in run("stream", "scoring", tmp_path / "history.parquet")
+
     assert "bad_id" in run("load-zones", tmp_path / "faulty.csv")
     run("check", status=1)
 

@@ -188,6 +188,27 @@ def test_merging_file_by_file_equals_a_rebuild(spark, tmp_path, awkward_dir):
     assert rows(changed, "merge_action") == [("updated",)]
 
 
+def test_a_synced_mart_follows_loads_reloads_and_new_lookups(spark, warehouse, tmp_path):
+    def synced_version() -> int:
+        mart = IncrementalMart(spark, tmp_path / "mart")
+        mart.sync(warehouse)
+        rebuilt = trips_summary(staged(warehouse.read(RAW_TRIPS)), warehouse.read(ZONES))
+        assert bag(mart.read()) == bag(rebuilt)
+        return mart.version
+
+    deliveries = [trip(file="a"), trip(file="b"), trip(file="a", total=3)]
+    for version, delivery in enumerate(deliveries, start=1):
+        warehouse.write_partitions(RAW_TRIPS, frame(spark, [delivery]))
+        assert synced_version() == version
+
+    zones = spark.sql("SELECT 1L AS locationid, 'North' AS borough")
+    with pytest.raises(ValueError, match="another zone lookup"):
+        IncrementalMart(spark, tmp_path / "mart").merge(frame(spark, [trip(file="c")]), zones)
+    for _ in range(2):
+        warehouse.replace(ZONES, zones)
+        assert synced_version() == 4
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, tmp_path):
     shared = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, shared), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
