@@ -60,7 +60,7 @@ _ARGUMENTS = {
     "--history": {"help": "Parquet trips in the raw schema, to start the raw table with"},
     "--checkpoint": {"help": "follow the folder as a stream, with its progress kept here"},
     "--zones": {"help": "zone lookup to store first: a CSV file, a Parquet path or a table"},
-    "--incremental": {"action": "store_true", "help": "clean only new and reloaded files"},
+    "--incremental": {"action": "store_true", "help": "rewrite only new and reloaded files"},
     "--trips": {"help": "Parquet rows to score (default: the training table)"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--first-year": {"type": int, "default": FIRST_YEAR, "help": "first year that is expected"},

@@ -28,6 +28,10 @@ STAGED_NAMES = {
     "pulocationid": "pickup_location_id",
     "dolocationid": "dropoff_location_id",
 }
+_STAGED_VALUES = {"passenger_count": "try_cast(round(passenger_count) AS BIGINT)"}
+_STAGED_COLUMNS = [
+    f"{_STAGED_VALUES.get(name, name)} AS {STAGED_NAMES.get(name, name)}" for name in RAW_COLUMNS
+]
 
 # The first pickup date that the fare model learns from.
 TRAINING_START = date(2024, 11, 1)
@@ -61,14 +65,12 @@ def cleaning_sql(trips: str) -> str:
 
 def staging_sql(trips: str) -> str:
     """The staging query over the named relation: clean trips, renamed, with whole passengers."""
-    values = {"passenger_count": "try_cast(round(passenger_count) AS BIGINT)"}
-    columns = (f"{values.get(raw, raw)} AS {STAGED_NAMES.get(raw, raw)}" for raw in RAW_COLUMNS)
-    return f"SELECT {', '.join(columns)} FROM {trips} WHERE {_IS_CLEAN}"
+    return f"SELECT {', '.join(_STAGED_COLUMNS)} FROM {trips} WHERE {_IS_CLEAN}"
 
 
 def staged(trips: DataFrame) -> DataFrame:
     """The rows of the staging view for any DataFrame of raw trips."""
-    return trips.sparkSession.sql(staging_sql("{trips}"), trips=trips)
+    return clean(trips).selectExpr(*_STAGED_COLUMNS)
 
 
 def is_for_training(as_of: date | None = None) -> Column:

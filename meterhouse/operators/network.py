@@ -18,10 +18,7 @@ from meterhouse.sources.storage import materialize
 
 MAX_UNSPLIT_ROUTES = 100_000
 _STEPS_PER_WRITE = 10
-
-# A path's cost is seconds * _LEG_RANGE + legs, so that one minimum finds the fastest path and,
-# among equally fast ones, that with the fewest legs.
-_LEG_RANGE = 2**20
+_MAX_LEGS = 2**20
 
 
 def route_counts(cleaned: DataFrame) -> DataFrame:
@@ -108,29 +105,33 @@ def travel_time_matrix(cleaned: DataFrame) -> DataFrame:
     settles those of up to twice as many legs.
     """
     links = materialize(_median_links(cleaned), "links")
-    paths = links.select(*ROUTE, (F.col("direct_seconds") * _LEG_RANGE + 1).alias("cost"))
+    paths = links.selectExpr(*ROUTE, "direct_seconds AS seconds", "1L AS legs")
     tasks = cleaned.sparkSession.sparkContext.defaultParallelism
     reach = 1
-    while not (longest := paths.where(F.col("cost") % _LEG_RANGE == reach)).isEmpty():
+    while not (longest := paths.where(F.col("legs") == reach)).isEmpty():
         # The join multiplies rows, so its small input is spread over all cores first.
-        first = longest.repartition(tasks, ORIGIN).toDF(ORIGIN, "via", "cost_to_via")
+        first = longest.repartition(tasks, ORIGIN).toDF(ORIGIN, "via", "seconds_to", "legs_to")
         extended = (
             first.join(paths.withColumnRenamed(ORIGIN, "via"), "via")
             .where(F.col(ORIGIN) != F.col(DESTINATION))
-            .select(*ROUTE, F.col("cost_to_via") + F.col("cost"))
+            .selectExpr(*ROUTE, "seconds_to + seconds", "legs_to + legs")
         )
-        best = paths.union(extended).groupBy(*ROUTE).agg(F.min("cost").alias("cost"))
-        paths = materialize(best, "paths")
+        paths = materialize(_best_paths(paths.union(extended)), "paths")
         reach *= 2
-    return paths.join(links, list(ROUTE), "left").select(
-        F.col(ORIGIN).alias("from_locationid"),
-        F.col(DESTINATION).alias("to_locationid"),
-        F.expr(f"cost div {_LEG_RANGE}").alias("shortest_seconds"),
-        (F.col("cost") % _LEG_RANGE).alias("legs"),
-        "direct_seconds",
+    return paths.join(links, list(ROUTE), "left").withColumnsRenamed(
+        {ORIGIN: "from_locationid", DESTINATION: "to_locationid", "seconds": "shortest_seconds"}
     )
 
 
+def _best_paths(paths: DataFrame) -> DataFrame:
+    """Per route the fastest path and, among equally fast ones, that with the fewest legs.
+
+    Both go into one number, because the minimum of a struct would need a sort of all candidates.
+    """
+    best = paths.groupBy(*ROUTE).agg(F.expr(f"min(seconds * {_MAX_LEGS} + legs) AS cost"))
+    return best.selectExpr(*ROUTE, f"cost div {_MAX_LEGS} seconds", f"cost % {_MAX_LEGS} legs")
+
+
 def _median_links(cleaned: DataFrame) -> DataFrame:
     timed = cleaned.select(*ROUTE, whole_seconds(PICKUP, DROPOFF).alias("seconds")).where(
         (F.col("seconds") >= 1) & (F.col(ORIGIN) != F.col(DESTINATION))

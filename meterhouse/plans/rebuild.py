@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meterhouse.operators import cleaning
 from meterhouse.operators.inventory import file_names, from_files
@@ -66,25 +66,8 @@ def rebuild_cleaned(warehouse: Warehouse) -> Retention:
 
 
 def update_cleaned(warehouse: Warehouse) -> set[str | None]:
-    """Reach the result of :func:`rebuild_cleaned` by rewriting only the files that changed.
-
-    Each update notes which edition of every raw file it saw, and under which rules. Returns the
-    names of the files that were loaded, reloaded or removed since.
-    """
-    notes = ManifestLog(warehouse.spark, f"{warehouse.root}/lineage/{CLEANED_TRIPS.name}")
-    version, noted = notes.latest()
-    seen, editions = dict(noted.get("editions", [])), warehouse.editions(RAW_TRIPS)
-    if noted.get("rules") != cleaning.QUALITY_RULES:
-        seen = {}
-    changed = {name for name, edition in editions.items() if seen.get(name) != edition}
-    changed |= warehouse.partitions(CLEANED_TRIPS) - editions.keys()
-    if changed:
-        raw = warehouse.read(RAW_TRIPS).where(from_files(changed))
-        warehouse.replace(CLEANED_TRIPS, cleaning.clean(raw), only=changed)
-        note = {"rules": cleaning.QUALITY_RULES, "editions": list(editions.items())}
-        notes.commit(version + 1, note)
-    log.info("%s: brought %d files up to date", CLEANED_TRIPS.name, len(changed))
-    return changed
+    """Like :func:`rebuild_cleaned`, but rewrites only the files that changed, and returns them."""
+    return _update_filtered(warehouse, CLEANED_TRIPS, RAW_TRIPS, cleaning.is_clean())
 
 
 def publish_cleaned_view(warehouse: Warehouse) -> None:
@@ -108,6 +91,12 @@ def rebuild_training(warehouse: Warehouse, as_of: date | None = None) -> Retenti
     return _replace_filtered(warehouse, TRAINING_TRIPS, cleaned, kept)
 
 
+def update_training(warehouse: Warehouse, as_of: date | None = None) -> set[str | None]:
+    """Like :func:`rebuild_training`, but rewrites only the files that changed, and returns them."""
+    keep = cleaning.is_for_training(as_of)
+    return _update_filtered(warehouse, TRAINING_TRIPS, CLEANED_TRIPS, keep)
+
+
 def publish_staging(warehouse: Warehouse) -> None:
     """Publish the staging view over the raw table."""
     warehouse.publish(STAGED_TRIPS, cleaning.staging_sql(warehouse.attach(RAW_TRIPS)))
@@ -134,3 +123,24 @@ def _replace_filtered(
     retention = Retention(source.count(), warehouse.read(table).count())
     log.info("%s: %s", table.name, retention)
     return retention
+
+
+def _update_filtered(
+    warehouse: Warehouse, table: Table, source: Table, keep: Column
+) -> set[str | None]:
+    """Rewrite the files whose partition in either table, or whose filter, is not as last noted."""
+
+    def state() -> dict[str | None, list[str | None]]:
+        rule, inputs, outputs = str(keep), warehouse.editions(source), warehouse.editions(table)
+        return {name: [rule, inputs.get(name), outputs.get(name)] for name in inputs | outputs}
+
+    notes = ManifestLog(warehouse.spark, f"{warehouse.root}/lineage/{table.name}")
+    version, note = notes.latest()
+    noted = dict(note.get("files", []))
+    changed = {name for name, current in state().items() if noted.get(name) != current}
+    if changed:
+        rows = warehouse.read(source).where(from_files(changed) & keep)
+        warehouse.replace(table, rows, only=changed)
+        notes.commit(version + 1, {"files": list(state().items())})
+    log.info("%s: brought %d files up to date", table.name, len(changed))
+    return changed

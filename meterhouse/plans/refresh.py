@@ -66,17 +66,18 @@ def refresh(
     """Load new files, rebuild all tables and views, and replace the training table if checks pass.
 
     ``zones`` replaces the stored lookup, which is otherwise kept. ``as_of`` defaults to today. An
-    ``incremental`` run gives the same tables, but cleans only files that are new or were reloaded.
+    ``incremental`` run gives the same tables, but rewrites only the trips of new or reloaded files.
 
     Files that fail are reported without stopping the run; failed checks and any other error raise
     :class:`RefreshFailed`.
     """
     report = RefreshReport()
     refreshed: list[Table | View] = []
+    refresh_cleaned = rebuild.update_cleaned if incremental else rebuild.rebuild_cleaned
+    refresh_training = rebuild.update_training if incremental else rebuild.rebuild_training
 
     def refresh_dashboard() -> None:
-        clean = rebuild.update_cleaned if incremental else rebuild.rebuild_cleaned
-        clean(warehouse)
+        refresh_cleaned(warehouse)
         rebuild.publish_reports(warehouse)
         refreshed.extend([CLEANED_TRIPS, *rebuild.REPORT_VIEWS])
 
@@ -94,7 +95,7 @@ def refresh(
             warehouse.replace(ZONES, zones)
         side_by_side(warehouse.spark, [refresh_dashboard, refresh_and_check_mart])
         report.gate.enforce()
-        rebuild.rebuild_training(warehouse, as_of)
+        refresh_training(warehouse, as_of)
         refreshed.append(TRAINING_TRIPS)
     except Exception as error:
         raise RefreshFailed(f"The refresh stopped: {error}", report) from error

@@ -5,10 +5,10 @@ In a warehouse, ``meterhouse.plans.rebuild.publish_reports`` stores the same SQL
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.reports import report_sql
+from meterhouse.operators.reports import report
 from meterhouse.queries.snapshot import clean_trips
 from meterhouse.sources.datasets import read_zones
-from meterhouse.sources.warehouse import CLEANED_TRIPS, ZONES
+from meterhouse.sources.warehouse import CLEANED_TRIPS
 
 
 def demand_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,6 @@ def avg_fare_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     clean_trips(spark, data_dir).createOrReplaceTempView(CLEANED_TRIPS.name)
-    read_zones(spark, data_dir).createOrReplaceTempView(ZONES.name)
-    spark.sql(report_sql(name, CLEANED_TRIPS.name, ZONES.name)).createOrReplaceTempView(name)
+    cleaned = spark.table(CLEANED_TRIPS.name)
+    report(name, cleaned, read_zones(spark, data_dir)).createOrReplaceTempView(name)
     return spark.table(name)

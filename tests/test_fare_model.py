@@ -1,7 +1,7 @@
 """The fare model: accuracy on unseen trips, storage, explanations and validation."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -16,8 +16,12 @@ from meterhouse.ml.store import TUNED_FARE_MODEL, ModelStore
 from meterhouse.operators.cleaning import clean, training_slice
 from meterhouse.queries import models, streams
 from meterhouse.queries.snapshot import AS_OF, landed_trips, stored_model, training_trips
-from meterhouse.schema import PICKUP
-from tests.support import NAN, bag, frame, rows, stated_rows, trip
+from meterhouse.schema import ORIGIN, PICKUP
+from meterhouse.sources.datasets import read_zones
+from meterhouse.streaming.routing import FareScoring
+from tests.awkward import ZONES
+from tests.feed import Feed
+from tests.support import NAN, assert_same_rows, bag, frame, rows, stated_rows, trip
 
 SMALL = TreeSettings(max_depth=3, tree_count=3)
 
@@ -112,6 +116,35 @@ def test_errors_by_borough(spark, medium_dir, model, training):
         assert group.total_trips < 500 or group.mae < group.mean_actual / 5
 
 
+def test_errors_by_borough_count_a_trip_once_per_listing(spark, awkward_dir, small_model, awkward):
+    scored, misses = fare_model.predict(small_model.pipeline, awkward), defaultdict(list)
+    for zone, payment, actual, predicted in rows(scored, ORIGIN, "payment_type", LABEL, PREDICTION):
+        boroughs = [borough for listed, borough in ZONES if zone is not None and listed == zone]
+        for borough in boroughs or [None]:
+            misses[borough, payment].append(abs(actual - predicted))
+    zones = read_zones(spark, awkward_dir)
+    found = fare_model.errors_by_borough(small_model.pipeline, awkward, zones)
+    assert_same_rows(
+        rows(found, "pickup_borough", "payment_type", "total_trips", "mae"),
+        [(*group, len(errors), sum(errors) / len(errors)) for group, errors in misses.items()],
+    )
+
+
+def test_a_constant_total_has_no_share_of_variance(spark, small_model):
+    trips = frame(spark, [trip(miles=miles, total=0.3) for miles in range(1, 60)])
+    metrics = fare_model.evaluate(small_model.pipeline, trips).first()
+    assert metrics.holdout_rows > 1 and metrics.mae > 0
+    assert (metrics.r2, metrics.explained_variance) == (None, None)
+
+
+def test_streamed_trips_are_scored_once_across_restarts(spark, tmp_path, small_model):
+    feed = Feed(spark, tmp_path, FareScoring, model=small_model.pipeline, as_of=AS_OF)
+    wanted = [trip(), trip(), trip(fare=NAN, origin=None)]
+    feed.deliver([wanted[0], trip(payment=3), trip(None)])
+    feed.deliver(wanted[1:])
+    assert bag(feed.resume()) == bag(fare_model.predict(small_model.pipeline, frame(spark, wanted)))
+
+
 def test_streamed_predictions_equal_batch_ones(spark, medium_dir, model):
     arrivals = training_slice(clean(landed_trips(spark, medium_dir, "landed_new")), AS_OF)
     batch = fare_model.predict(model.pipeline, arrivals)

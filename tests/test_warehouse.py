@@ -1,5 +1,6 @@
 """Catalog tables, versioned tables and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -22,6 +23,7 @@ from meterhouse.sources.warehouse import (
     NAMESPACES,
     QUARANTINE,
     RAW_TRIPS,
+    TRAINING_TRIPS,
     ZONE_REJECTS,
     ZONES,
     Warehouse,
@@ -94,6 +96,21 @@ def test_updating_the_cleaned_table_rewrites_only_what_changed(spark, warehouse)
     assert len(files & set(restarted.read(CLEANED_TRIPS).inputFiles())) == 1
 
 
+def test_updating_the_training_table_notices_another_year_and_other_writers(spark, warehouse):
+    trips = [trip("2025-01-01", file="this year"), trip("2026-01-01", file="next year")]
+    warehouse.replace(CLEANED_TRIPS, frame(spark, trips))
+
+    def files_after_update(year: int) -> set[str]:
+        rebuild.update_training(warehouse, date(year, 6, 1))
+        return {name for (name,) in rows(warehouse.read(TRAINING_TRIPS), "source_file")}
+
+    assert files_after_update(2026) == {"this year", "next year"}
+    assert files_after_update(2025) == {"this year"}
+    assert rebuild.update_training(warehouse, date(2025, 7, 1)) == set()
+    rebuild.rebuild_training(warehouse, date(2026, 6, 1))
+    assert files_after_update(2025) == {"this year"}
+
+
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
     warehouse.setup()
     Warehouse(spark, warehouse.root, warehouse.prefix).setup()
