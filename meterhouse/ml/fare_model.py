@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.ml.features import FEATURES, LABEL, is_held_out, model_inputs
@@ -20,6 +20,7 @@ HELPER_COLUMNS = (*FILLED_FEATURES, "_features")
 
 _MIN_ROWS_PER_TASK = 15_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_MAX_FITS_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,12 @@ def spread_for_training(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.repartition(max(2, tasks, math.ceil(row_count / _MAX_ROWS_PER_TASK)), *rows.columns)
 
 
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits on this many rows may run side by side. Each caches its own copy of them."""
+    room = spark.sparkContext.defaultParallelism * _MAX_ROWS_PER_TASK
+    return max(1, min(_MAX_FITS_AT_ONCE, room // max(row_count, 1)))
+
+
 def fit(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> PipelineModel:
     """Fit on all of ``trips``. The model fills a missing feature with its mean over these rows.
 

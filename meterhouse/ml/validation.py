@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.concurrency import side_by_side
 from meterhouse.functions.clock import midnight, month_of
-from meterhouse.ml.fare_model import PREDICTION, TreeSettings, fit, predict
+from meterhouse.ml.fare_model import PREDICTION, TreeSettings, fit, fits_at_once, predict
 from meterhouse.ml.features import FEATURES, LABEL, fold
 from meterhouse.ml.metrics import mae, rmse
 from meterhouse.ml.store import TUNED_FARE_MODEL, ModelStore
@@ -43,7 +43,7 @@ def cross_validate(
     Boosting adds trees one by one, so the smaller ensembles are read off the largest.
     """
     sizes = dict(trips.groupBy(fold(folds)).count().collect())
-    total = sum(sizes.values())
+    spark, total = trips.sparkSession, sum(sizes.values())
 
     def summed_errors(depth: int, held: int) -> dict[str, list[float]]:
         model = fit(trips.where(fold(folds) != held), TreeSettings(depth, max(tree_counts)))
@@ -56,7 +56,7 @@ def cross_validate(
         }
 
     fits = {setting: partial(summed_errors, *setting) for setting in product(depths, sizes)}
-    errors = dict(zip(fits, side_by_side(trips.sparkSession, fits.values())))
+    errors = dict(zip(fits, side_by_side(spark, fits.values(), fits_at_once(spark, total))))
 
     def mean_loss(depth: int, trees: int, loss: str) -> float:
         return sum(errors[depth, held][loss][trees - 1] for held in sizes) / total
@@ -102,7 +102,7 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
     ``baseline_mae`` is the error of always predicting the mean total of those earlier months.
     """
     trips = _stored_inputs(trips, PICKUP)
-    months = sorted(month for (month,) in trips.select(month_of(PICKUP)).distinct().collect())
+    spark, sizes = trips.sparkSession, dict(trips.groupBy(month_of(PICKUP)).count().collect())
 
     def replay(month: date) -> tuple:
         earlier = trips.where(F.col(PICKUP) < midnight(month))
@@ -116,9 +116,10 @@ def backtest(trips: DataFrame, settings: TreeSettings = TreeSettings()) -> DataF
         )
         return (month, train_rows, *errors.first())
 
+    replays = [partial(replay, month) for month in sorted(sizes)[1:]]
     return small_frame(
-        trips.sparkSession,
-        side_by_side(trips.sparkSession, (partial(replay, month) for month in months[1:])),
+        spark,
+        side_by_side(spark, replays, fits_at_once(spark, sum(sizes.values()))),
         "test_month date, train_rows bigint, test_rows bigint,"
         " baseline_mae double, mae double, rmse double",
     )

@@ -13,7 +13,7 @@ from meterhouse.streaming.spells import BusySpells
 from meterhouse.streaming.surges import SurgeAlerts
 from meterhouse.streaming.totals import DailyRevenue, MartUpsert, ZoneDemandWindows
 from tests.feed import Feed
-from tests.support import arrow_trips, assert_matches_sql, at, frame, rows, trip
+from tests.support import assert_matches_sql, at, frame, rows, trip
 
 
 @pytest.mark.parametrize(
