@@ -13,7 +13,6 @@ from meterhouse.ml.store import ModelStore
 from meterhouse.operators.inventory import FIRST_YEAR, missing_files
 from meterhouse.plans import load, rebuild, zone_lookup
 from meterhouse.plans.gate import GateFailed, check_warehouse
-from meterhouse.plans.merge import IncrementalMart
 from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
 from meterhouse.plans.training import train_and_store
 from meterhouse.queries import analytics, audits, dashboard, models, streams, tables
@@ -60,7 +59,7 @@ _ARGUMENTS = {
     "--history": {"help": "Parquet trips in the raw schema, to start the raw table with"},
     "--checkpoint": {"help": "follow the folder as a stream, with its progress kept here"},
     "--zones": {"help": "zone lookup to store first: a CSV file, a Parquet path or a table"},
-    "--incremental": {"action": "store_true", "help": "rewrite only new and reloaded files"},
+    "--incremental": {"action": "store_true", "help": "work only on the files that changed"},
     "--trips": {"help": "Parquet rows to score (default: the training table)"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--first-year": {"type": int, "default": FIRST_YEAR, "help": "first year that is expected"},
@@ -137,14 +136,6 @@ def _quarantine(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return warehouse.read(QUARANTINE).groupBy("reasons").count()
 
 
-def _merge_mart(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
-    """Merge newly loaded files into the incremental mart, and show the rows that changed."""
-    mart = IncrementalMart(warehouse.spark, f"{warehouse.root}/marts/incremental")
-    before = mart.version
-    mart.sync(warehouse)
-    return mart.changes_since(before).where("merge_action != 'unchanged'")
-
-
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on a folder of raw trips, from where it left off."""
     spark, settings = warehouse.spark, {}
@@ -192,7 +183,6 @@ _JOBS: dict[str, tuple[Job, list[str]]] = {
     "check": (_check, []),
     "show": (_show, ["relation"]),
     "quarantine": (_quarantine, []),
-    "merge-mart": (_merge_mart, []),
     "stream": (_stream, ["job", "path"]),
     "train": (_train, []),
     "evaluate": (_evaluate, []),

@@ -4,6 +4,8 @@ Each is a SQL template over ``{trips}`` (clean trips) and ``{zones}``, so that o
 both as a catalog view and as a DataFrame. Each plans as one scan and one pre-aggregated shuffle.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.money import rounded_mean_sql as mean
@@ -34,14 +36,28 @@ _PAYMENT_LABEL = "CASE payment_type {} END".format(
 _PERCENT_OF_TRIPS = rounded_sql("100 * CAST(count(*) AS DECIMAL(16, 0)) / sum(count(*)) OVER ()")
 
 
-def _summary(source: str, keys: dict[str, str], measures: dict[str, str], order: str) -> str:
-    columns = ", ".join(f"{value} AS {name}" for name, value in {**keys, **measures}.items())
-    return f"SELECT {columns} FROM {source} GROUP BY {', '.join(keys.values())} ORDER BY {order}"
+@dataclass(frozen=True)
+class Report:
+    """One row per combination of ``keys``. Keys and measures map column names to SQL."""
+
+    source: str
+    keys: dict[str, str]
+    measures: dict[str, str]
+    order: str
+
+    @property
+    def template(self) -> str:
+        """The query, with ``{trips}`` and ``{zones}`` left to fill in."""
+        columns = (f"{value} AS {name}" for name, value in (self.keys | self.measures).items())
+        return (
+            f"SELECT {', '.join(columns)} FROM {self.source}"
+            f" GROUP BY {', '.join(self.keys.values())} ORDER BY {self.order}"
+        )
 
 
 # In the three demand reports, avg_fare is the mean total; in the borough ranking, the metered fare.
 REPORTS = {
-    "demand_over_time": _summary(
+    "demand_over_time": Report(
         _TRIPS,
         keys={"trip_date": _DATE},
         measures={
@@ -51,13 +67,13 @@ REPORTS = {
         },
         order="trip_date",
     ),
-    "trips_by_borough": _summary(
+    "trips_by_borough": Report(
         _TRIPS_WITH_ZONE,
         keys={"pickup_borough": "z.borough", "trip_date": _DATE},
         measures={"total_trips": _COUNT, "avg_fare": mean("total_amount")},
         order="trip_date, pickup_borough",
     ),
-    "trips_by_hour": _summary(
+    "trips_by_hour": Report(
         _TRIPS,
         keys={"pickup_hour": _HOUR},
         measures={
@@ -67,7 +83,7 @@ REPORTS = {
         },
         order="pickup_hour",
     ),
-    "revenue_over_time": _summary(
+    "revenue_over_time": Report(
         _TRIPS,
         keys={"trip_date": _DATE},
         measures={
@@ -76,7 +92,7 @@ REPORTS = {
         },
         order="trip_date",
     ),
-    "payment_type_breakdown": _summary(
+    "payment_type_breakdown": Report(
         _TRIPS,
         keys={"payment_type": "payment_type"},
         measures={
@@ -88,7 +104,7 @@ REPORTS = {
         },
         order="total_trips DESC, payment_type",
     ),
-    "avg_fare_by_borough": _summary(
+    "avg_fare_by_borough": Report(
         _TRIPS_WITH_ZONE,
         keys={"pickup_borough": "z.borough"},
         measures={
@@ -106,9 +122,9 @@ REPORTS = {
 
 def report_sql(name: str, cleaned: str, zones: str) -> str:
     """The named report as a query over the given catalog relations."""
-    return REPORTS[name].format(trips=cleaned, zones=zones)
+    return REPORTS[name].template.format(trips=cleaned, zones=zones)
 
 
 def report(name: str, cleaned: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """The named report over a DataFrame of clean trips. The two borough reports need ``zones``."""
-    return cleaned.sparkSession.sql(REPORTS[name], trips=cleaned, zones=zones)
+    return cleaned.sparkSession.sql(REPORTS[name].template, trips=cleaned, zones=zones)

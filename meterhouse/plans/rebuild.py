@@ -11,6 +11,7 @@ from meterhouse.operators import cleaning
 from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS, report_sql
+from meterhouse.plans.merge import IncrementalMart
 from meterhouse.sources.versioned import ManifestLog
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
@@ -104,9 +105,14 @@ def publish_staging(warehouse: Warehouse) -> None:
 
 def rebuild_mart(warehouse: Warehouse) -> None:
     """Replace the mart from the published staging view and the stored zone lookup."""
-    mart = trips_summary(warehouse.read(STAGED_TRIPS), warehouse.read(ZONES))
-    # Without this, every task of the aggregation would write a small file into every year.
-    warehouse.replace(MART, mart.hint("rebalance", MART.partition_by))
+    _replace_mart(warehouse, trips_summary(warehouse.read(STAGED_TRIPS), warehouse.read(ZONES)))
+
+
+def update_mart(warehouse: Warehouse) -> None:
+    """Like :func:`rebuild_mart`, but from stored totals into which only new files are merged."""
+    totals = IncrementalMart(warehouse.spark, f"{warehouse.root}/{MART.namespace}/totals")
+    totals.sync(warehouse)
+    _replace_mart(warehouse, totals.read())
 
 
 def publish_reports(warehouse: Warehouse) -> None:
@@ -116,6 +122,11 @@ def publish_reports(warehouse: Warehouse) -> None:
         warehouse.publish(view, report_sql(view.name, cleaned, zones))
 
 
+def _replace_mart(warehouse: Warehouse, mart: DataFrame) -> None:
+    # Without the hint, every task of the aggregation would write a small file into every year.
+    warehouse.replace(MART, mart.hint("rebalance", MART.partition_by))
+
+
 def _replace_filtered(
     warehouse: Warehouse, table: Table, source: DataFrame, kept: DataFrame
 ) -> Retention:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.concurrency import side_by_side
 from meterhouse.operators.quality import row_counts
+from meterhouse.operators.reports import REPORTS
 from meterhouse.plans import rebuild
 from meterhouse.plans.gate import GateResult, check_warehouse
 from meterhouse.plans.load import LoadReport, load_new_files
@@ -66,7 +67,7 @@ def refresh(
     """Load new files, rebuild all tables and views, and replace the training table if checks pass.
 
     ``zones`` replaces the stored lookup, which is otherwise kept. ``as_of`` defaults to today. An
-    ``incremental`` run gives the same tables, but rewrites only the trips of new or reloaded files.
+    ``incremental`` run gives the same tables, but works only on the files that changed.
 
     Files that fail are reported without stopping the run; failed checks and any other error raise
     :class:`RefreshFailed`.
@@ -74,6 +75,7 @@ def refresh(
     report = RefreshReport()
     refreshed: list[Table | View] = []
     refresh_cleaned = rebuild.update_cleaned if incremental else rebuild.rebuild_cleaned
+    refresh_mart = rebuild.update_mart if incremental else rebuild.rebuild_mart
     refresh_training = rebuild.update_training if incremental else rebuild.rebuild_training
 
     def refresh_dashboard() -> None:
@@ -83,7 +85,7 @@ def refresh(
 
     def refresh_and_check_mart() -> None:
         rebuild.publish_staging(warehouse)
-        rebuild.rebuild_mart(warehouse)
+        refresh_mart(warehouse)
         refreshed.extend([STAGED_TRIPS, MART])
         report.gate = check_warehouse(warehouse)
 
@@ -110,7 +112,14 @@ def _count(warehouse: Warehouse, relations: list[Table | View]) -> dict[str, int
     if not relations:
         return {}
     try:
-        frames = {relation.name: warehouse.read(relation) for relation in relations}
+        frames = {}
+        for relation in relations:
+            if relation in rebuild.REPORT_VIEWS and MART in relations:
+                # The mart has the keys of every report, which saves six scans of the trips.
+                keys = REPORTS[relation.name].keys
+                frames[relation.name] = warehouse.read(MART).select(*keys).distinct()
+            else:
+                frames[relation.name] = warehouse.read(relation)
         return dict(row_counts(frames).collect())
     except Exception:
         log.exception("Could not count the refreshed relations")

@@ -8,10 +8,12 @@ import pytest
 from meterhouse.cli import main
 from meterhouse.plans import rebuild
 from meterhouse.plans.gate import GateFailed
-from meterhouse.plans.refresh import RefreshFailed, refresh
-from meterhouse.sources.datasets import small_frame
+from meterhouse.plans.load import import_history
+from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
+from meterhouse.sources.datasets import read_trips, small_frame
 from meterhouse.sources.warehouse import TRAINING_TRIPS
-from tests.support import arrow_trips, reopened, rows, trip, write_trip_file
+from tests.awkward import awkward_trips
+from tests.support import arrow_trips, bag, reopened, rows, trip, write_trip_file
 
 AS_OF = date(2025, 6, 15)
 JANUARY = [trip(), trip("2025-01-07 09:00", payment=2, origin=99), trip(payment=3), trip(miles=0)]
@@ -78,6 +80,23 @@ def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     assert (report.row_counts["trips"], report.row_counts["avg_fare_by_borough"]) == (4, 2)
 
 
+def test_incremental_runs_equal_a_full_one_and_count_what_the_views_hold(
+    spark, warehouse, landing, zones, awkward_dir
+):
+    def content() -> dict:
+        return {relation.name: bag(warehouse.read(relation)) for relation in RELATIONS}
+
+    import_history(warehouse, read_trips(spark, awkward_dir))
+    refresh(warehouse, landing, zones, AS_OF, incremental=True)
+    write_trip_file(landing / "late.parquet", awkward_trips(100, [None], seed=9))
+    report = refresh(warehouse, landing, zones, AS_OF, incremental=True)
+
+    updated = content()
+    assert report.row_counts == {name: stored.total() for name, stored in updated.items()}
+    refresh(warehouse, landing, zones, AS_OF)
+    assert content() == updated
+
+
 def test_an_empty_warehouse_can_be_refreshed(warehouse, landing):
     assert set(refresh(warehouse, landing).row_counts.values()) == {0}
 
@@ -110,8 +129,6 @@ def test_command_line_from_setup_to_predictions(spark, warehouse, landing, tmp_p
     assert rows(scored, "predicted_total_amount") == [(12.0,)] * 3
 
     assert "bad_trip_distance" in run("quarantine")
-    assert "inserted" in run("merge-mart")
-    assert "inserted" not in run("merge-mart")
     assert "North" in run("stream", "mart", tmp_path / "history.parquet")
     assert "history.parquet" in run("stream", "scoring", tmp_path / "history.parquet")
 
