@@ -16,7 +16,6 @@ from meterhouse.schema import PICKUP, RIDE, TRIP_COLUMNS, TRIP_SCHEMA, pickup_fi
 from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
-
 MAX_BROADCAST_ROWS = 2_000_000
 
 _CHARGE = (*RIDE, "total_amount")
