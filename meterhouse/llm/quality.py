@@ -30,7 +30,7 @@ _LEVELS = 1000
 class Rule:
     """Rejects a text in which ``part / whole``, a share from 0 to 1, exceeds the rule's cutoff.
 
-    Both are SQL expressions over the fields of :func:`text_counts`.
+    Both are SQL expressions over the columns of :func:`text_counts`.
     """
 
     name: str
@@ -120,12 +120,10 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     """
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    return documents.select(
-        "doc_id",
-        F.col(stratum).alias("stratum"),
-        F.xxhash64("text").alias("text_hash"),
-        F.inline(F.array(text_counts(F.col("text")))),
-    ).withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
+    rows = documents.select(
+        "doc_id", F.col(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash"), "text"
+    )
+    return text_counts(rows).withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)
 
 
 def calibrate(

@@ -1,18 +1,19 @@
-"""Counts of a text's words, symbols and repetition, as SQL expressions that need no shuffle."""
+"""Counts of a text's words, symbols and repetition, in SQL expressions that need no shuffle."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.frames import let
 
-_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = r"#*$%&|<>"
 _WINDOW_WORDS = 3
 _POSITION_BITS = 30
 
 
-def text_counts(text: Column) -> Column:
-    """A struct of longs that describes a text. A null text has zeros throughout.
+def text_counts(rows: DataFrame) -> DataFrame:
+    """Replace the column ``text`` by these counts, which are all 0 for a null text.
 
     - ``n_words``: runs of characters other than ASCII white space
     - ``word_chars``: code points in those words
@@ -20,38 +21,51 @@ def text_counts(text: Column) -> Column:
     - ``n_lines``: lines that hold a word; ``n_dup_lines``: those that equal an earlier one
     - ``n_repeat_words``: words inside any three-word window that occurs twice or more
     """
-    text = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]++"), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-
-    def outside(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[{characters}]++", ""))
+    others = [name for name in rows.columns if name != "text"]
+    text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
 
-    def inside(characters: str) -> Column:
+    def among(characters: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{characters}]++", ""))
 
-    def counts(words: Column, lines: Column) -> Column:
-        fields = {
-            "n_words": F.size(words),
-            "word_chars": outside(_SPACE),
-            "n_symbols": inside(_SYMBOLS),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _words_in_repeated_windows(words),
-            "n_lines": F.size(lines),
-            "n_capitals": inside("A-Z"),
-            "n_digits": inside("0-9"),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
-
-    return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
+    rows = _evaluated(
+        rows,
+        pieces=F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+    )
+    rows = _evaluated(rows, words=F.array_remove("pieces", ""), n_spaces=F.size("pieces") - 1)
+    rows = _evaluated(rows, windows=F.sort_array(_hashed_windows(words)))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(text) - F.col("n_spaces"),
+        "n_symbols": among(_SYMBOLS),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _words_in_repeated_windows(words, F.col("windows")),
+        "n_lines": F.size(lines),
+        "n_capitals": among("A-Z"),
+        "n_digits": among("0-9"),
+    }
+    rows = _evaluated(rows, **{name: count.cast("long") for name, count in counts.items()})
+    return rows.select(*others, *counts)
+
+
+def _evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, so that the optimizer cannot copy them into their uses."""
+    fields = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def _hashed_windows(words: Column) -> Column:
+    """A long per window: a hash of its words in the high bits, and its position in the low ones."""
+
+    def packed(last: Column, position: Column) -> Column:
+        window = F.xxhash64(F.get(words, position), F.get(words, position + 1), last)
+        return F.shiftleft(window, _POSITION_BITS).bitwiseOR(position)
 
+    return F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), packed)
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting brings equal windows together: all by their hash, then the suspects by their text."""
 
-    def hashed(_: Column, position: Column) -> Column:
-        window = F.xxhash64(*(F.get(words, position + i) for i in range(_WINDOW_WORDS)))
-        return F.shiftleft(window, _POSITION_BITS).bitwiseOR(position)
+def _words_in_repeated_windows(words: Column, sorted_windows: Column) -> Column:
+    """Windows whose hash recurs are suspects. Sorting those by their text settles it exactly."""
 
     def spelled(packed: Column) -> Column:
         position = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
@@ -64,19 +78,17 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
 
-    packed = F.transform(F.slice(words, _WINDOW_WORDS, F.size(words)), hashed)
-    suspects = _recurring(packed, lambda value: F.shiftright(value, _POSITION_BITS))
-    repeated = _recurring(F.transform(suspects, spelled), lambda value: value["window"])
+    suspects = _like_a_neighbour(
+        sorted_windows, lambda a, b: F.shiftrightunsigned(a.bitwiseXOR(b), _POSITION_BITS) == 0
+    )
+    repeated = let(
+        F.sort_array(F.transform(suspects, spelled)),
+        lambda ordered: _like_a_neighbour(ordered, lambda a, b: a["window"] == b["window"]),
+    )
     return let(F.sort_array(repeated["position"]), covered)
 
 
-def _recurring(values: Column, key) -> Column:
-    """The values whose key, which must lead their sort order, is also the key of another."""
-    return let(
-        F.sort_array(values),
-        lambda ordered: F.filter(
-            ordered,
-            lambda value, i: (key(value) == key(F.get(ordered, i - 1)))
-            | (key(value) == key(F.get(ordered, i + 1))),
-        ),
+def _like_a_neighbour(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    return F.filter(
+        values, lambda one, i: alike(one, F.get(values, i - 1)) | alike(one, F.get(values, i + 1))
     )
