@@ -54,18 +54,24 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataF
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
-def one_row_per_id(frame: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Let the greatest of the rows that share an id stand for them all. Rows without an id stay.
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, keep one with the greatest text. Rows without an id stay.
 
     Only the ids are shuffled, and the rows of those that repeat.
     """
-    counts = frame.where(F.col(key).isNotNull()).groupBy(key).count()
-    repeated = storage.materialize(counts.where("count > 1").select(key), "repeated-ids")
+    counts = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = storage.materialize(counts.where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
-        return frame
-    greatest = frame.join(repeated, key, "semi").groupBy(key).agg(F.max(F.struct("*")).alias("row"))
-    single = frame.join(repeated, key, "anti")
-    return single.unionByName(greatest.select("row.*")).to(frame.schema)
+        return documents
+    same_id = documents["doc_id"] == repeated["doc_id"]
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.to_json(F.struct("*"))))
+    chosen = documents.join(repeated, same_id, "semi").groupBy("doc_id").agg(greatest.alias("row"))
+    return documents.join(repeated, same_id, "anti").union(chosen.select("row.*"))
+
+
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows that have an id."""
+    return documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
