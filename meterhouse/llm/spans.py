@@ -1,5 +1,7 @@
 """Arrays of half-open spans, ``struct<start, end>``, within one text."""
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ def span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
 
 
+def or_none(spans: Column) -> Column:
+    """The spans, with null as no spans."""
+    return F.coalesce(spans, F.array().cast(SPANS))
+
+
+def row_bytes(spans: Column) -> Column:
+    """About how much memory a row with an id and these spans takes."""
+    return 64 + 32 * F.size(spans)
+
+
 def merged(spans: Column) -> Column:
     """The same positions as ordered spans that neither overlap nor touch."""
 
@@ -32,6 +44,24 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, one: total + one["end"] - one["start"])
 
 
+def whole_characters(data: Column, spans: Column) -> Column:
+    """Widen byte spans of the UTF-8 ``data`` so that none starts or ends inside a character."""
+
+    def boundary(data: Column, position: Column, step: int) -> Column:
+        tries = F.array(*(position + step * distance for distance in range(4)))
+        byte_at = partial(F.substring, data, len=1)
+        return F.filter(
+            tries, lambda at: ~byte_at((at + 1).cast("int")).between(b"\x80", b"\xbf")
+        )[0]
+
+    def widened(data: Column) -> Column:
+        return F.transform(
+            spans, lambda one: span(boundary(data, one["start"], -1), boundary(data, one["end"], 1))
+        )
+
+    return let(let(data, widened), merged)
+
+
 def pieces_outside(data: Column, spans: Column) -> Column:
     """The pieces of the binary ``data`` that lie before, between and after merged byte spans."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
