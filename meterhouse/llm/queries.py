@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm import decontamination, language, mixing, quality
+from meterhouse.llm import decontamination, jaccard, language, mixing, paragraphs, quality, repeats
+from meterhouse.llm.spans import total_length
 from meterhouse.sources.datasets import read_table
 
 _FOLDS = 5
@@ -32,6 +33,27 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near duplicates, at a Jaccard similarity of 0.75 or more."""
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice or more."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that repeat earlier ones."""
+    return paragraphs.remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document quotes ten words of, and where."""
     documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
