@@ -82,15 +82,13 @@ def remove_repeats(
     removals = broadcast_if_small(removals, spans.row_bytes(F.col("removed")))
     joined = documents.drop("removed").join(removals, "doc_id", "left")
     data = F.coalesce("text", F.lit("")).cast("binary")
-    removed = spans.or_none(F.col("removed"))
+    removed = F.col("removed")
     text = spans.joined(spans.pieces_outside(data, spans.whole_characters(data, removed)))
-    return joined.withColumns(
-        {
-            "text": F.when(F.size(removed) > 0, text).otherwise(F.col("text")),
-            "n_bytes": F.octet_length(data).cast("long"),
-            "removed": removed,
-            "kept_bytes": spans.joined(spans.pieces_outside(data, removed)).cast("binary"),
-        }
+    return (
+        joined.withColumn("removed", spans.or_none(removed))
+        .withColumn("n_bytes", F.octet_length(data).cast("long"))
+        .withColumn("kept_bytes", spans.joined(spans.pieces_outside(data, removed)).cast("binary"))
+        .withColumn("text", F.when(F.size(removed) > 0, text).otherwise(F.col("text")))
     )
 
 
