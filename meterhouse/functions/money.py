@@ -2,9 +2,11 @@
 
 Adding doubles gives results that depend on how the rows are partitioned, which shows whenever a
 mean lands on half a cent. Casting each row to a decimal is exact but several times slower than the
-scan itself. So an amount is read as a whole number of millionths, its units and its fraction are
-summed as two longs (one long would overflow at nine trillion dollars), and only the two totals
-become a decimal.
+scan itself. So an amount is split into whole multiples of 2^32, the units that remain, and
+millionths. Each part is a whole number and is summed as one, and only the totals become a decimal.
+
+A decimal has 38 digits. Infinity, and anything from 10^30 up, therefore counts as missing, just as
+NaN does, and a total of 10^32 or more is null. No result depends on the ANSI setting.
 
 The ``*_sql`` functions return SQL text, because catalog views must be defined in SQL.
 """
@@ -13,19 +15,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-AMOUNT = DecimalType(24, 6)
+AMOUNT = DecimalType(38, 6)
+
+_BLOCK = 2**32
+
+
+def _amount_sql(column: str) -> str:
+    return f"if(abs({column}) < 1e30, {column}, NULL)"
+
+
+def _blocks_sql(column: str) -> str:
+    return f"rint({_amount_sql(column)} / {_BLOCK})"
 
 
 def _millionths_sql(column: str) -> str:
-    return f"CAST(rint(nanvl({column}, NULL) * 1e6) AS BIGINT)"
+    """What the amount has beyond its blocks, which for any real fare is all of it."""
+    return f"CAST(rint(({column} - {_blocks_sql(column)} * {_BLOCK}) * 1e6) AS BIGINT)"
 
 
 def sum_sql(column: str) -> str:
-    """Decimal sum that skips null and NaN, and is null when nothing remains."""
+    """Decimal sum that skips missing values, and is null when nothing remains."""
     millionths = _millionths_sql(column)
+    blocks = f"try_cast(sum({_blocks_sql(column)}) AS DECIMAL(26, 0)) * {_BLOCK}BD"
     units = f"CAST(sum({millionths} div 1000000) AS DECIMAL(19, 0))"
     fraction = f"CAST(sum({millionths} % 1000000) AS DECIMAL(19, 0)) * 0.000001"
-    return f"CAST({units} + {fraction} AS {AMOUNT.simpleString()})"
+    return f"try_add(try_cast({blocks} + {units} AS {AMOUNT.simpleString()}), {fraction})"
 
 
 def rounded_sql(decimal: str) -> str:
@@ -39,20 +53,40 @@ def rounded_sum_sql(column: str) -> str:
 
 
 def rounded_mean_sql(column: str) -> str:
-    """Exact mean of the values that are neither null nor NaN, rounded to two places."""
-    return rounded_sql(f"{sum_sql(column)} / nullif(count(nanvl({column}, NULL)), 0)")
+    """Exact mean of the values that are not missing, rounded to two places."""
+    return _rounded_ratio_sql(sum_sql(column), f"count({_amount_sql(column)})")
+
+
+def _rounded_ratio_sql(total: str, count: str) -> str:
+    # Division keeps six places, and rounding those again could cross a half cent. So the total first
+    # loses what would not divide into whole thousandths.
+    count = f"CAST(nullif({count}, 0) AS DECIMAL(19, 0))"
+    return rounded_sql(f"({total} - {total} % ({count} * 0.001)) / {count}")
 
 
 def exact_sum(column: str) -> Column:
-    """Aggregate: the decimal sum of a double column, skipping null and NaN."""
+    """Aggregate: the decimal sum of a double column, skipping missing values."""
     return F.expr(sum_sql(column))
 
 
+def summed_count(column: str) -> Column:
+    """Aggregate: how many values :func:`exact_sum` adds up."""
+    return F.expr(f"count({_amount_sql(column)})")
+
+
+def rounded_mean(total: str, count: str) -> Column:
+    """A stored :func:`exact_sum` over its :func:`summed_count`, rounded to two places."""
+    return F.expr(_rounded_ratio_sql(total, count))
+
+
+def as_decimal(column: str) -> Column:
+    """One amount as a decimal; null if it is missing."""
+    return F.expr(_amount_sql(column)).cast(AMOUNT)
+
+
 def weighted_sum(column: str, copies: str) -> Column:
     """Aggregate: :func:`exact_sum` for rows that each stand for ``copies`` equal amounts."""
-    return F.expr(
-        f"sum(CAST({column} AS DECIMAL(18, 6)) * CAST({copies} AS DECIMAL(18, 0)))"
-    ).cast(AMOUNT)
+    return F.try_sum(F.try_multiply(as_decimal(column), F.col(copies).cast("decimal(19, 0)")))
 
 
 def rounded(decimal: Column | str) -> Column:
@@ -66,9 +100,10 @@ def number(column: str) -> Column:
 
 
 def cents(column: str) -> Column:
-    """The amount in whole cents, halves away from zero; null for null and NaN."""
-    millionths = _millionths_sql(column)
-    return F.expr(f"({millionths} + if({column} < 0, -5000, 5000)) div 10000")
+    """The amount in whole cents, halves away from zero; null if missing or too large for a long."""
+    rest = f"({_millionths_sql(column)} + if({column} < 0, 4999, 5000))"
+    blocks = f"try_multiply(try_cast({_blocks_sql(column)} AS BIGINT), {100 * _BLOCK})"
+    return F.expr(f"try_add({blocks}, ({rest} - pmod({rest}, 10000)) div 10000)")
 
 
 def percentage(part: Column, whole: Column) -> Column:

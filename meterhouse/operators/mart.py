@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from meterhouse.functions.clock import day_of, hour_of, year_of
-from meterhouse.functions.money import AMOUNT, exact_sum, number, rounded
+from meterhouse.functions.money import AMOUNT, exact_sum, rounded, rounded_mean, summed_count
 from meterhouse.operators.zones import with_route_boroughs
 from meterhouse.schema import MART_SCHEMA, struct_of
 
@@ -21,6 +21,8 @@ MART_TOTALS_SCHEMA = struct_of(
     revenue=AMOUNT,
     distance=AMOUNT,
     tips=AMOUNT,
+    trips_with_total=LongType(),
+    trips_with_distance=LongType(),
     trips_with_tip_value=LongType(),
 )
 
@@ -34,13 +36,15 @@ def mart_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def mart_totals(facts: DataFrame) -> DataFrame:
-    """Additive totals per mart group. Clean trips always have a total and a distance, not a tip."""
+    """Additive totals per mart group, each with the number of trips that it covers."""
     return facts.groupBy(*MART_KEYS).agg(
         F.count("*").alias("total_trips"),
         exact_sum("total_amount").alias("revenue"),
         exact_sum("trip_distance").alias("distance"),
         exact_sum("tip_amount").alias("tips"),
-        F.count(number("tip_amount")).alias("trips_with_tip_value"),
+        summed_count("total_amount").alias("trips_with_total"),
+        summed_count("trip_distance").alias("trips_with_distance"),
+        summed_count("tip_amount").alias("trips_with_tip_value"),
     )
 
 
@@ -50,9 +54,9 @@ def finish_mart(totals: DataFrame, *carried: str) -> DataFrame:
         {
             "year": year_of("trip_date"),
             "month": F.month("trip_date").cast("long"),
-            "avg_total_amount": rounded(F.try_divide("revenue", "total_trips")),
-            "avg_trip_distance": rounded(F.try_divide("distance", "total_trips")),
-            "avg_tip_amount": rounded(F.try_divide("tips", "trips_with_tip_value")),
+            "avg_total_amount": rounded_mean("revenue", "trips_with_total"),
+            "avg_trip_distance": rounded_mean("distance", "trips_with_distance"),
+            "avg_tip_amount": rounded_mean("tips", "trips_with_tip_value"),
             "total_revenue": rounded("revenue"),
         }
     ).select(*MART_SCHEMA.names, *carried)

@@ -18,6 +18,9 @@ from meterhouse.sources.storage import materialize
 # few of them; picking out single bands, with narrow ones.
 _WIDE_BANDS, _NARROW_BANDS = 4, 32
 
+# The scale stays logarithmic down to this size, so rates below 1 spread as well as amounts do.
+_FINEST = 1e-6
+
 MEDIAN = Fraction(1, 2)
 
 
@@ -94,7 +97,7 @@ def interpolated_quantile(value: str, p: Fraction) -> Column:
 
 
 def _band(value: str, resolution: int) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) / _FINEST) * resolution)
 
 
 def _place_bands(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import month_number, month_of, year_of
-from meterhouse.functions.money import AMOUNT, exact_sum, number, share, weighted_sum
+from meterhouse.functions.money import as_decimal, exact_sum, number, share, weighted_sum
 from meterhouse.functions.predicates import join_with_nulls, present
 from meterhouse.operators.ranks import (
     MEDIAN,
     discrete_quantile,
     interpolated_quantile,
+    ranked_near,
     ranked_values,
 )
 from meterhouse.operators.zones import with_pickup_borough, with_route_boroughs
@@ -143,7 +144,7 @@ def payment_and_tipping(cleaned: DataFrame) -> DataFrame:
     )
     rates = cleaned.where(measured).select(ORIGIN, (tip / fare).alias("rate"))
     medians = (
-        ranked_values(rates, [ORIGIN], "rate")
+        ranked_near(rates, [ORIGIN], "rate", MEDIAN)
         .groupBy(ORIGIN)
         .agg(interpolated_quantile("rate", MEDIAN).alias("median_tip_rate"))
     )
@@ -208,7 +209,7 @@ def fare_outliers(cleaned: DataFrame) -> DataFrame:
             F.max("fare_amount").alias("top_fare"),
         )
     )
-    q1, q3 = F.col("q1_fare").cast(AMOUNT), F.col("q3_fare").cast(AMOUNT)
+    q1, q3 = as_decimal("q1_fare"), as_decimal("q3_fare")
     fenced = quartiles.withColumn("fence", (q3 + (q3 - q1) * F.expr("1.5")).cast("double"))
     fences = materialize(fenced.where(F.col("top_fare") > F.col("fence")), "fences")
     return (

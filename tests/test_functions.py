@@ -14,6 +14,7 @@ from meterhouse.functions import clock, money
 from meterhouse.operators import ranks
 from meterhouse.schema import DROPOFF, PICKUP
 from meterhouse.sources.datasets import small_frame
+from tests import support
 from tests.support import NAN, at, frame, rows, trip
 
 
@@ -41,9 +42,29 @@ def test_sums_go_beyond_what_a_long_of_millionths_holds(spark):
     assert amounts.agg(money.exact_sum("x")).first()[0] == Decimal("400000000025000")
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(
+    ("values", "total", "mean"),
+    [
+        ([2.0, 1e13], Decimal(10**13 + 2), 5_000_000_000_001.0),
+        ([0.01, 2.0**80, 0.02, -(2.0**80)], Decimal("0.03"), 0.01),
+        ([2.0, math.inf, -math.inf, 1e300], Decimal(2), 2.0),
+        ([0.014999, 0.0, 0.0], Decimal("0.014999"), 0.0),
+        ([9e29] * 200, None, None),
+    ],
+)
+def test_huge_amounts_are_exact_and_infinite_ones_are_missing(spark, ansi, values, total, mean):
+    with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        amounts = small_frame(spark, zip(values), "x double").withColumn("copies", F.lit(1))
+        sums = (money.exact_sum("x"), money.weighted_sum("x", "copies"))
+        assert amounts.agg(*sums, F.expr(money.rounded_mean_sql("x"))).first() == (total, total, mean)
+
+
 def test_cents_round_halves_away_from_zero(spark):
     amounts = small_frame(spark, [(1.005,), (-1.005,), (0.004,), (NAN,)], "x double")
     assert rows(amounts.select(money.cents("x").alias("c"))) == [(101,), (-101,), (0,), (None,)]
+    huge = small_frame(spark, [(2.0**42 - 0.375,), (math.inf,)], "x double")
+    assert rows(huge.select(money.cents("x").alias("c"))) == [(2**42 * 100 - 37,), (None,)]
 
 
 def test_percentages_round_halves_to_even(spark):
