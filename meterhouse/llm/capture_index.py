@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from meterhouse.llm import urls, warc
 from meterhouse.llm.batches import ranges, run_bounds
 from meterhouse.llm.frames import Workspace, broadcast_if_small, shuffle_partitions
+from meterhouse.llm.shipping import ship_package
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.storage import materialize
 
@@ -40,6 +41,7 @@ def capture_histories(captures: DataFrame, captures_per_task: int = 100_000) ->
     history of that key). Equal times are ordered by record id, and repeated records get consecutive
     numbers. Captures without a URL share the key ``-``. No captures give an empty index.
     """
+    ship_package(captures.sparkSession)
     with Workspace(captures.sparkSession) as work:
         runs = work.store(
             captures.drop("payload")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import as_bytes, slices
 from meterhouse.llm.frames import broadcast_if_small
+from meterhouse.llm.shipping import ship_package
 from meterhouse.llm.spans import merged, total_length
 from meterhouse.sources.storage import materialize
 
@@ -55,6 +56,7 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
+    ship_package(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     texts = documents.select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")

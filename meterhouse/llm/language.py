@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import ODD_STEP, SLICE_BYTES, as_bytes, bounds_of, mix, slices
+from meterhouse.llm.shipping import ship_package
 from meterhouse.sources.datasets import small_frame
 
 UNDETERMINED = "und"
@@ -62,6 +63,7 @@ def train_filters(labelled: DataFrame, texts_per_language: int = 5000) -> Langua
     A language with more than ``texts_per_language`` rows is sampled down to about that many, by a
     hash of the text. Copies of a text count once.
     """
+    ship_package(labelled.sparkSession)
     labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     sizes = sizes.limit(MAX_LANGUAGES + 1).collect()
@@ -95,6 +97,7 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     learned. A tie goes to the language with more training rows. The two columns replace any of the
     same names; rows, repeated or not, and all other columns stay as they are.
     """
+    ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(
         (filters, filters.false_positive_rates())
     )

@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 from meterhouse.llm import batches, spans
 from meterhouse.llm.frames import Workspace, broadcast_if_small, identified_texts, one_row_per_id
 from meterhouse.llm.shingles import minimizers
+from meterhouse.llm.shipping import ship_package
 from meterhouse.llm.suffix_array import maximal_repeats
 from meterhouse.sources.storage import materialize
 
@@ -98,6 +99,7 @@ def _find(
     """Where the suspect segments lie, and the ``repeats`` within each distinct one."""
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    ship_package(texts.sparkSession)
     anchor_bytes = max(min_bytes // 4, 1)
     texts = texts.select("doc_id", F.col("text").cast("binary"), F.lit(1).alias("copies"))
     places, distinct = _suspects(work, texts, anchor_bytes, min_bytes)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm.batches import as_bytes, binary_column, mix, ranges, run_bounds, slices
 from meterhouse.llm.frames import Workspace, shuffle_partitions
 from meterhouse.llm.shingles import Passages, Words
+from meterhouse.llm.shipping import ship_package
 
 # Gives passages of the texts, all their keys, and how many of the keys each passage has.
 KeyMaker = Callable[[Words], tuple[Passages, np.ndarray, np.ndarray]]
@@ -56,6 +57,7 @@ def find_shared_keys(
 
     ``keys_per_byte`` is a rough figure that only serves to size the buckets.
     """
+    ship_package(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = shuffle_partitions(texts)
     buckets = partitions * (1 + int(text_bytes * keys_per_byte) // (_KEYS_PER_BUCKET * partitions))

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.llm.batches import slices
 from meterhouse.llm.frames import Workspace, broadcast_if_small
+from meterhouse.llm.shipping import ship_package
 from meterhouse.sources import storage
 
 _SUFFIX = ".warc.gz"
@@ -66,6 +67,7 @@ def write_archives(
     always a response, and repeated rows give repeated records. Other columns are ignored.
     """
     spark = pages.sparkSession
+    ship_package(spark)
     time = F.coalesce(F.col("fetched_at").cast("timestamp_ntz"), F.expr("timestamp_ntz'1970-01-01'"))
     captures = pages.select(
         F.col("page_id").cast("long"),
@@ -99,6 +101,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     A revisit has the size and digest of the full payload, but a null payload. A record that is cut
     off or does not match its digest raises an error.
     """
+    ship_package(spark)
     schema = _RECORDS if with_payload else _RECORDS.remove(_RECORDS.get_field_index("payload"))
     files = spark.read.format("binaryFile").load(
         storage.literal_path(str(folder)), recursiveFileLookup=True, pathGlobFilter=f"*{_SUFFIX}"
