@@ -1,8 +1,8 @@
 """Loading the raw table: the trip history, newly landed files, and forced reloads.
 
-Each file is one partition of the raw table, and a partition is swapped in only once it is
-completely written. So a file is loaded wholly or not at all, and any load can be repeated after a
-stop.
+Each file is one partition of the raw table, and counts as loaded only once the table's manifest
+records its write as complete. So a file is loaded wholly or not at all, and any load can be
+repeated after a stop.
 """
 
 import logging
@@ -145,10 +145,10 @@ def report_load(warehouse: Warehouse, outcomes: list[FileOutcome]) -> LoadReport
 
 
 def _write(warehouse: Warehouse, files: Sequence[LandedFile]) -> dict[str, str]:
-    """Write all files in one job, and return the errors of those that fail.
+    """Write all files in one job, and return the errors of those that cannot be read or converted.
 
     Damage behind a sound footer only shows while reading. The batch is then halved until the bad
-    files stand alone.
+    files stand alone. Any other failure, such as a full disk, is no file's fault and is raised.
     """
     if not files:
         return {}
@@ -156,6 +156,8 @@ def _write(warehouse: Warehouse, files: Sequence[LandedFile]) -> dict[str, str]:
         rows = landing.scan_files(warehouse.spark, files)
         warehouse.replace(RAW_TRIPS, rows, only={file.name for file in files})
     except landing.SPARK_ERRORS as error:
+        if not landing.is_fault_of_input(error):
+            raise
         if len(files) == 1:
             return {files[0].name: landing.describe_error(error)}
         half = len(files) // 2

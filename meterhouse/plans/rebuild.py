@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators import cleaning
 from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import trips_summary
-from meterhouse.operators.reports import REPORTS, report_sql
 from meterhouse.plans.merge import IncrementalMart
 from meterhouse.sources.versioned import ManifestLog
 from meterhouse.sources.warehouse import (
@@ -18,9 +19,11 @@ from meterhouse.sources.warehouse import (
     MART,
     QUARANTINE,
     RAW_TRIPS,
+    REPORT_VIEWS,
     STAGED_TRIPS,
     TRAINING_TRIPS,
     ZONES,
+    Partitions,
     Table,
     View,
     Warehouse,
@@ -28,8 +31,6 @@ from meterhouse.sources.warehouse import (
 
 log = logging.getLogger(__name__)
 
-REPORT_VIEWS = tuple(View("dashboard", name) for name in REPORTS)
-
 
 @dataclass(frozen=True)
 class Retention:
@@ -71,10 +72,21 @@ def update_cleaned(warehouse: Warehouse) -> set[str | None]:
     return _update_filtered(warehouse, CLEANED_TRIPS, RAW_TRIPS, cleaning.is_clean())
 
 
+def update_cleaned_with_actions(warehouse: Warehouse, known_files: Partitions) -> DataFrame:
+    """Update the cleaned table, log what it keeps, and return it with each row's ``file_action``.
+
+    Rewritten files are ``replaced`` if among ``known_files``, else ``added``; the rest are ``kept``.
+    """
+    changed = update_cleaned(warehouse)
+    _report_retention(warehouse, CLEANED_TRIPS, warehouse.read(RAW_TRIPS))
+    action = F.when(~from_files(changed), "kept").when(from_files(known_files), "replaced")
+    return warehouse.read(CLEANED_TRIPS).withColumn("file_action", action.otherwise("added"))
+
+
 def publish_cleaned_view(warehouse: Warehouse) -> None:
     """Serve the cleaned table as a view, for when it is read too rarely to be worth storing."""
-    view = View(CLEANED_TRIPS.namespace, CLEANED_TRIPS.name)
-    warehouse.publish(view, cleaning.cleaning_sql(warehouse.attach(RAW_TRIPS)))
+    view = View(CLEANED_TRIPS.namespace, CLEANED_TRIPS.name, cleaning.cleaning_sql, (RAW_TRIPS,))
+    warehouse.publish(view)
 
 
 def rebuild_quarantine(warehouse: Warehouse) -> None:
@@ -100,7 +112,7 @@ def update_training(warehouse: Warehouse, as_of: date | None = None) -> set[str
 
 def publish_staging(warehouse: Warehouse) -> None:
     """Publish the staging view over the raw table."""
-    warehouse.publish(STAGED_TRIPS, cleaning.staging_sql(warehouse.attach(RAW_TRIPS)))
+    warehouse.publish(STAGED_TRIPS)
 
 
 def rebuild_mart(warehouse: Warehouse) -> None:
@@ -117,9 +129,22 @@ def update_mart(warehouse: Warehouse) -> None:
 
 def publish_reports(warehouse: Warehouse) -> None:
     """Publish the dashboard views over the cleaned table."""
-    cleaned, zones = warehouse.attach(CLEANED_TRIPS), warehouse.attach(ZONES)
     for view in REPORT_VIEWS:
-        warehouse.publish(view, report_sql(view.name, cleaned, zones))
+        warehouse.publish(view)
+
+
+def view_totals(warehouse: Warehouse) -> DataFrame:
+    """For the staging view and each report, read by name: its rows, and the trips that it covers."""
+    trips = {STAGED_TRIPS: F.count("*")} | dict.fromkeys(REPORT_VIEWS, F.sum("total_trips"))
+    totals = (
+        warehouse.read(view).agg(
+            F.lit(view.name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            F.coalesce(covered, F.lit(0)).alias("total_trips"),
+        )
+        for view, covered in trips.items()
+    )
+    return reduce(DataFrame.union, totals)
 
 
 def _replace_mart(warehouse: Warehouse, mart: DataFrame) -> None:
@@ -131,6 +156,10 @@ def _replace_filtered(
     warehouse: Warehouse, table: Table, source: DataFrame, kept: DataFrame
 ) -> Retention:
     warehouse.replace(table, kept)
+    return _report_retention(warehouse, table, source)
+
+
+def _report_retention(warehouse: Warehouse, table: Table, source: DataFrame) -> Retention:
     retention = Retention(source.count(), warehouse.read(table).count())
     log.info("%s: %s", table.name, retention)
     return retention

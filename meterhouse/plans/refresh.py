@@ -6,21 +6,22 @@ is to run the refresh again.
 
 import logging
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.concurrency import side_by_side
 from meterhouse.operators.quality import row_counts
-from meterhouse.operators.reports import REPORTS
 from meterhouse.plans import rebuild
 from meterhouse.plans.gate import GateResult, check_warehouse
+from meterhouse.plans.history import record_run
 from meterhouse.plans.load import LoadReport, load_new_files
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
     MART,
     RAW_TRIPS,
+    REPORT_VIEWS,
     STAGED_TRIPS,
     TRAINING_TRIPS,
     ZONES,
@@ -31,7 +32,7 @@ from meterhouse.sources.warehouse import (
 
 log = logging.getLogger(__name__)
 
-RELATIONS = (RAW_TRIPS, CLEANED_TRIPS, STAGED_TRIPS, MART, *rebuild.REPORT_VIEWS, TRAINING_TRIPS)
+RELATIONS = (RAW_TRIPS, CLEANED_TRIPS, STAGED_TRIPS, MART, *REPORT_VIEWS, TRAINING_TRIPS)
 
 
 @dataclass
@@ -70,9 +71,10 @@ def refresh(
     ``incremental`` run gives the same tables, but works only on the files that changed.
 
     Files that fail are reported without stopping the run; failed checks and any other error raise
-    :class:`RefreshFailed`.
+    :class:`RefreshFailed`. Either way, the run is appended to the warehouse's run history.
     """
-    report = RefreshReport()
+    report, started_at = RefreshReport(), datetime.now(UTC)
+    errors: list[Exception] = []
     refreshed: list[Table | View] = []
     refresh_cleaned = rebuild.update_cleaned if incremental else rebuild.rebuild_cleaned
     refresh_mart = rebuild.update_mart if incremental else rebuild.rebuild_mart
@@ -81,7 +83,7 @@ def refresh(
     def refresh_dashboard() -> None:
         refresh_cleaned(warehouse)
         rebuild.publish_reports(warehouse)
-        refreshed.extend([CLEANED_TRIPS, *rebuild.REPORT_VIEWS])
+        refreshed.extend([CLEANED_TRIPS, *REPORT_VIEWS])
 
     def refresh_and_check_mart() -> None:
         rebuild.publish_staging(warehouse)
@@ -89,38 +91,34 @@ def refresh(
         refreshed.extend([STAGED_TRIPS, MART])
         report.gate = check_warehouse(warehouse)
 
-    try:
+    def refresh_tables() -> None:
         warehouse.setup()
         report.load = load_new_files(warehouse, landing_folder)
-        refreshed.append(RAW_TRIPS)
+        report.row_counts[RAW_TRIPS.name] = report.load.table_rows
         if zones is not None:
             warehouse.replace(ZONES, zones)
         side_by_side(warehouse.spark, [refresh_dashboard, refresh_and_check_mart])
         report.gate.enforce()
         refresh_training(warehouse, as_of)
         refreshed.append(TRAINING_TRIPS)
-    except Exception as error:
-        raise RefreshFailed(f"The refresh stopped: {error}", report) from error
-    finally:
-        report.row_counts.update(_count(warehouse, refreshed))
-        log.info("Row counts after the refresh: %s", report.row_counts)
-    return report
 
+    def count() -> None:
+        if refreshed:
+            relations = {relation.name: warehouse.read(relation) for relation in refreshed}
+            report.row_counts.update(row_counts(relations).collect())
+        log.info("Row counts after the refresh: %s", report.row_counts)
 
-def _count(warehouse: Warehouse, relations: list[Table | View]) -> dict[str, int]:
-    """Row counts for the report. Failing to count must not hide why a run stopped."""
-    if not relations:
-        return {}
-    try:
-        frames = {}
-        for relation in relations:
-            if relation in rebuild.REPORT_VIEWS and MART in relations:
-                # The mart has the keys of every report, which saves six scans of the trips.
-                keys = REPORTS[relation.name].keys
-                frames[relation.name] = warehouse.read(MART).select(*keys).distinct()
-            else:
-                frames[relation.name] = warehouse.read(relation)
-        return dict(row_counts(frames).collect())
-    except Exception:
-        log.exception("Could not count the refreshed relations")
-        return {}
+    def record() -> None:
+        cause = errors[0] if errors else None
+        record_run(warehouse, started_at, report.load, report.gate, report.row_counts, cause)
+
+    # A run that stopped is still counted and recorded, and its first error remains the cause.
+    for step in (refresh_tables, count, record):
+        try:
+            step()
+        except Exception as error:
+            log.error("The step %s failed: %s", step.__name__, error)
+            errors.append(error)
+    if errors:
+        raise RefreshFailed(f"The refresh stopped: {errors[0]}", report) from errors[0]
+    return report

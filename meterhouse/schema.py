@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -71,6 +72,17 @@ MART_SCHEMA = struct_of(
     total_revenue=DoubleType(),
 )
 
+RUN_HISTORY_SCHEMA = struct_of(
+    run_no=LongType(),
+    started_at=TimestampType(),
+    run_status=StringType(),
+    kind=StringType(),
+    item=StringType(),
+    outcome=StringType(),
+    amount=LongType(),
+    message=StringType(),
+)
+
 # Payment codes of the trip records, and the labels that the dashboard shows for them.
 CARD, CASH, VOIDED = 1, 2, 6
 PAYMENT_LABELS = {1: "Credit card", 2: "Cash", 3: "No charge", 4: "Dispute", 5: "Unknown"}

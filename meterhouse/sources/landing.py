@@ -6,6 +6,7 @@ schema. Only names and schemas are handled here; trip rows stay on the executors
 """
 
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -21,12 +22,21 @@ from meterhouse.concurrency import side_by_side
 from meterhouse.operators.conform import column_drift, conform
 from meterhouse.schema import FILE_SUFFIX, RAW_SCHEMA, TRIP_COLUMNS
 from meterhouse.sources.datasets import empty_frame, small_frame
-from meterhouse.sources.storage import Entry, exists, list_folder, literal_path
+from meterhouse.sources.storage import Entry, exists, list_folder, literal_path, scratch_copy
 
 log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Spark's error conditions for bytes that it cannot read and for values that it cannot convert.
+_INPUT_FAULT = re.compile(
+    r"\[(FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PARQUET_TYPE_|COLUMN_ALREADY_EXISTS"
+    r"|DATATYPE_MISMATCH|CAST_|USER_RAISED_EXCEPTION)"
+)
+
+# Spark's readers pass over files whose names start like this, even when given their path.
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class LandedFile:
@@ -45,6 +55,11 @@ def describe_error(error: Exception) -> str:
     return causes[-1] if causes else lines[0]
 
 
+def is_fault_of_input(error: Exception) -> bool:
+    """Whether a Spark error comes from a file's content, not from the cluster or the sink."""
+    return bool(_INPUT_FAULT.search(str(error)))
+
+
 def list_trip_files(spark: SparkSession, folder: str) -> list[Entry]:
     """The files directly in ``folder`` whose names end in ``.parquet``, zero-byte ones included."""
     if not exists(spark, folder):
@@ -88,20 +103,23 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def _inspect(spark: SparkSession, file: Entry) -> LandedFile:
     if file.size == 0:
         return LandedFile(file.name, file.path, None, "unreadable: the file has no bytes")
+    path = scratch_copy(spark, file.path) if file.name.startswith(_HIDDEN) else file.path
     try:
-        schema = spark.read.parquet(literal_path(file.path)).schema
+        schema = spark.read.options(ignoreCorruptFiles=False).parquet(literal_path(path)).schema
     except SPARK_ERRORS as error:
+        if not is_fault_of_input(error):
+            raise
         return LandedFile(file.name, file.path, None, f"unreadable: {describe_error(error)}")
     found = {name.lower() for name in schema.names}
     missing = [column for column in TRIP_COLUMNS if column not in found]
     problem = f"missing columns: {', '.join(missing)}" if missing else None
-    return LandedFile(file.name, file.path, schema, problem)
+    return LandedFile(file.name, path, schema, problem)
 
 
 def _by_layout(files: Sequence[LandedFile]) -> Iterable[list[LandedFile]]:
     layouts: dict[str, list[LandedFile]] = defaultdict(list)
     for file in files:
-        layouts[file.schema.json()].append(file)
+        layouts[file.name if file.name.startswith(_HIDDEN) else file.schema.json()].append(file)
     return layouts.values()
 
 
@@ -109,7 +127,8 @@ def _scan(spark: SparkSession, alike: Sequence[LandedFile]) -> DataFrame:
     # Whatever the session allows, a damaged file must fail rather than yield part of its rows.
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     rows = reader.schema(alike[0].schema).parquet(*(literal_path(file.path) for file in alike))
-    return rows.withColumn("source_file", _file_name())
+    name = alike[0].name
+    return rows.withColumn("source_file", F.lit(name) if name.startswith(_HIDDEN) else _file_name())
 
 
 def _file_name() -> Column:

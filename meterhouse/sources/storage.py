@@ -131,6 +131,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[key]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_copy(spark: SparkSession, path: str) -> str:
+    """Copy a file to scratch space, and return the copy's path."""
+    copy = scratch_path(spark, "copy")
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    file_util.copy(*hadoop_path(spark, path), *hadoop_path(spark, copy), False, settings)
+    return copy
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to scratch space and read it back.
 

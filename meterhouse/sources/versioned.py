@@ -7,9 +7,10 @@ updates only, and a restarted job can tell from the progress whether its last on
 """
 
 import json
+import math
 import uuid
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +21,13 @@ from meterhouse.functions.clock import month_number
 from meterhouse.sources import storage
 from meterhouse.sources.datasets import empty_frame
 
+FILE_BYTES = 256 * 2**20
+
 _NO_MONTH = 0
 
+# The month folders that this process has written, by table. It deletes no others.
+_written_here: dict[str, set[str]] = defaultdict(set)
+
 
 class ManifestLog:
     """Numbered JSON documents in a folder, of which the highest is in force."""
@@ -42,6 +48,21 @@ class ManifestLog:
         """Put a document in force. Fails if another writer has taken that version."""
         storage.create_file(self.spark, self._path(version), json.dumps(document).encode())
 
+    def has(self, version: int) -> bool:
+        """Whether that version has been committed."""
+        return storage.exists(self.spark, self._path(version))
+
+    def unused_folders(self, version: int, live: Iterable[str]) -> list[str]:
+        """The parts of the updates up to ``version``, in ``data`` beside the log, but ``live`` ones."""
+        live = set(live)
+        return [
+            part.path
+            for update in storage.list_folder(self.spark, f"{self.folder.rpartition('/')[0]}/data")
+            if int(update.name.partition("-")[0]) <= version
+            for part in storage.list_folder(self.spark, update.path)
+            if part.is_folder and f"data/{update.name}/{part.name}" not in live
+        ]
+
     def _path(self, version: int) -> str:
         return f"{self.folder}/{version:010d}.json"
 
@@ -51,16 +72,27 @@ class VersionedTable:
 
     An instance shows the table as it was when opened, plus the instance's own updates. Without a
     ``time`` column, the table is a single part. Months are given as ``month_number`` counts them.
+    Rows that last ``until`` another column's time are filed by their start, and ``reach`` gives for
+    each month the latest month in which one of its rows ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time: str | None = None,
+        until: str | None = None,
+    ):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.time = time
+        self.until = until
         self._log = ManifestLog(spark, f"{self.path}/manifests")
         self.version, manifest = self._log.latest()
         self.progress = manifest.get("progress")
+        self.reach: dict[int, int] = dict(manifest.get("reach", []))
         self._parts: list[tuple[int, str]] = [tuple(part) for part in manifest.get("parts", [])]
 
     @property
@@ -70,57 +102,95 @@ class VersionedTable:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some months without touching the files of the others."""
-        folders = [
-            storage.literal_path(f"{self.path}/{folder}")
-            for month, folder in self._parts
-            if months is None or month in months
-        ]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._scan(f for month, f in self._parts if months is None or month in months)
 
     def months_touched(self, rows: DataFrame) -> set[int]:
         """The stored months that ``rows`` fall into."""
-        if not self._parts:
-            return set()
-        return self.months & {month for (month,) in rows.select(self._month()).distinct().collect()}
+        return set(self.rows_per_stored_month(rows))
+
+    def rows_per_stored_month(self, rows: DataFrame) -> dict[int, int]:
+        """How many of ``rows`` fall into each stored month."""
+        counts = rows.groupBy(self.month()).count().collect() if self._parts else []
+        stored = self.months
+        return {month: count for month, count in counts if month in stored}
 
     def commit(self, rows: DataFrame, progress: Any, replacing: Collection[int] = ()) -> None:
         """In one step: add ``rows``, drop some months' earlier rows, and record ``progress``."""
-        folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.to(self.schema)
-            .withColumn("month_number", self._month())
-            .hint("rebalance", "month_number")
-            .write.partitionBy("month_number")
-            .parquet(f"{self.path}/{folder}")
-        )
-        parts = [part for part in self._parts if part[0] not in replacing] + [
-            (int(entry.name.partition("=")[2]), f"{folder}/{entry.name}")
-            for entry in storage.list_folder(self.spark, f"{self.path}/{folder}")
-            if entry.name.startswith("month_number=")
-        ]
-        self._log.commit(self.version + 1, {"progress": progress, "parts": parts})
-        self.version, self.progress, self._parts = self.version + 1, progress, parts
-
-    def compact(self) -> None:
-        """Rewrite each month that many appends have left in several folders."""
-        folders = Counter(month for month, _ in self._parts)
-        if scattered := {month for month, count in folders.items() if count > 1}:
-            self.commit(self.read(scattered), self.progress, replacing=scattered)
+        rows = rows.to(self.schema).withColumn("month_number", self.month())
+        self._commit(rows.hint("rebalance", "month_number"), progress, replacing)
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> set[int]:
+        """Rewrite the months that would fit into fewer files of ``file_bytes``, and return them.
+
+        Once the new files are committed, superseded ones that this process wrote are deleted, so
+        frames read before must not be used afterwards. :meth:`unused_folders` lists the others.
+        """
+        sizes = defaultdict(list)
+        for month, folder in self._parts:
+            files = storage.list_folder(self.spark, f"{self.path}/{folder}")
+            sizes[month] += [file.size for file in files]
+        wanted = {month: math.ceil(sum(files) / file_bytes) for month, files in sizes.items()}
+        wanted = {month: count for month, count in wanted.items() if count < len(sizes[month])}
+        if wanted:
+            self._commit(self._dealt_into_files(wanted), self.progress, replacing=wanted)
+        for folder in _written_here[self.path] & set(self.unused_folders()):
+            file_system, path = storage.hadoop_path(self.spark, folder)
+            file_system.delete(path, True)
+            _written_here[self.path].remove(folder)
+        return set(wanted)
+
+    def files_per_month(self) -> dict[int, int]:
+        """How many data files each month has in storage, superseded ones included."""
+        files = defaultdict(int)
+        for update in storage.list_folder(self.spark, f"{self.path}/data"):
+            for month, part in self._months_in(update.path):
+                files[month] += len(list(storage.list_folder(self.spark, part.path)))
+        return dict(files)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned updates, which a retention job may remove."""
-        live = {folder for _, folder in self._parts}
-        return [
-            part.path
-            for update in storage.list_folder(self.spark, f"{self.path}/data")
-            if int(update.name.partition("-")[0]) <= self.version
-            for part in storage.list_folder(self.spark, update.path)
-            if part.is_folder and f"data/{update.name}/{part.name}" not in live
-        ]
+        return self._log.unused_folders(self.version, (folder for _, folder in self._parts))
 
-    def _month(self) -> Column:
+    def month(self) -> Column:
+        """The month by which a row of the table is filed; 0 if it has no time."""
         if self.time is None:
             return F.lit(_NO_MONTH)
         return F.coalesce(month_number(self.time), F.lit(_NO_MONTH))
+
+    def _dealt_into_files(self, counts: dict[int, int]) -> DataFrame:
+        """The given months' rows, partitioned so that each month makes at most so many files."""
+        files = F.create_map(*(F.lit(n).cast("long") for entry in counts.items() for n in entry))
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        keys = {"month_number": self.month(), "file_number": F.pmod(place, files[self.month()])}
+        rows = self.read(counts).withColumns(keys)
+        return rows.repartition(sum(counts.values()), *keys).drop("file_number")
+
+    def _commit(self, rows: DataFrame, progress: Any, replacing: Collection[int]) -> None:
+        folder = f"data/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy("month_number").parquet(f"{self.path}/{folder}")
+        written = self._months_in(f"{self.path}/{folder}")
+        _written_here[self.path].update(part.path for _, part in written)
+        added = [(month, f"{folder}/{part.name}") for month, part in written]
+        parts = [part for part in self._parts if part[0] not in replacing] + added
+        reach = {month: end for month, end in self.reach.items() if month not in replacing}
+        if self.until:
+            by_month = self._scan(folder for _, folder in added).groupBy(self.month())
+            for month, end in by_month.agg(F.max(month_number(self.until))).collect():
+                reach[month] = max(end, reach.get(month, end))
+        manifest = {"progress": progress, "parts": parts, "reach": list(reach.items())}
+        self._log.commit(self.version + 1, manifest)
+        self.version += 1
+        self.progress, self._parts, self.reach = progress, parts, reach
+
+    def _months_in(self, folder: str) -> list[tuple[int, storage.Entry]]:
+        return [
+            (int(entry.name.partition("=")[2]), entry)
+            for entry in storage.list_folder(self.spark, folder)
+            if entry.name.startswith("month_number=")
+        ]
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [storage.literal_path(f"{self.path}/{folder}") for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,46 +1,44 @@
 """The warehouse: six catalog namespaces of Parquet tables and views under one root folder.
 
-Tables are external and have declared schemas, so the folder is all that has to survive. A session
-whose catalog does not know a table yet attaches it on first use. One writer at a time is assumed.
+Every write goes to a new folder, and counts only once a manifest names its partitions. So a stop
+at any point, on any file system, leaves each table as it was or wholly changed. The catalog follows
+the manifests: a session that does not know a table or view yet, or knows an older state, catches up
+on first use. One writer at a time is assumed; a second one fails at its commit.
 """
 
 import re
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, ZONE_SCHEMA, struct_of
+from meterhouse.operators.cleaning import staging_sql
+from meterhouse.operators.reports import REPORTS, report_sql
+from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, RUN_HISTORY_SCHEMA, ZONE_SCHEMA, struct_of
 from meterhouse.sources import storage
+from meterhouse.sources.versioned import ManifestLog
 
 NAMESPACES = ("raw", "transformed", "dashboard", "staging", "marts", "ml")
 
 Partitions = Collection[str | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_RETIRED = "_RETIRED"
+_VERSION_PROPERTY = "meterhouse.version"
+_PARTITIONS_PER_STATEMENT = 500
 
 # Spark files an empty partition value under null. This stands in for it: no file has this name.
 _EMPTY_NAME = "/"
 
-# A plain overwrite deletes before it writes. So a table without a partition column of its own gets
-# this constant one, whose only partition Spark stages first and swaps in afterwards.
+# A table without a partition column of its own gets this constant one.
 _SOLE_PART = "_part"
 
 
-@dataclass(frozen=True)
-class View:
-    """A stored query in one of the namespaces."""
-
-    namespace: str
-    name: str
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table in one of the namespaces."""
@@ -56,6 +54,16 @@ class Table:
         return f"{_SOLE_PART} INT" if self.partition_by == _SOLE_PART else self.partition_by
 
 
+@dataclass(frozen=True)
+class View:
+    """A stored query in one of the namespaces. ``query`` takes the catalog names of ``tables``."""
+
+    namespace: str
+    name: str
+    query: Callable[..., str]
+    tables: tuple[Table, ...]
+
+
 RAW_TRIPS = Table("raw", "trips", RAW_SCHEMA, "source_file")
 ZONES = Table("raw", "taxi_zone", ZONE_SCHEMA)
 ZONE_REJECTS = Table(
@@ -63,12 +71,26 @@ ZONE_REJECTS = Table(
     "taxi_zone_rejects",
     struct_of(line_no=LongType(), line_text=StringType(), reject_reason=StringType()),
 )
+RUN_HISTORY = Table("raw", "run_history", RUN_HISTORY_SCHEMA, "run_no")
 CLEANED_TRIPS = Table("transformed", "cleaned_and_filtered", RAW_SCHEMA, "source_file")
 QUARANTINE = Table("transformed", "rejected_trips", struct_of(RAW_SCHEMA, reasons=StringType()))
-STAGED_TRIPS = View("staging", "stg_trips")
 MART = Table("marts", "mart_trips_summary", MART_SCHEMA, "year")
 TRAINING_TRIPS = Table("ml", "trips_ml_data", RAW_SCHEMA, "source_file")
 
+STAGED_TRIPS = View("staging", "stg_trips", staging_sql, (RAW_TRIPS,))
+REPORT_VIEWS = tuple(
+    View("dashboard", name, partial(report_sql, name), (CLEANED_TRIPS, ZONES)) for name in REPORTS
+)
+
+
+@dataclass(frozen=True)
+class _State:
+    """A table as committed: the ``base`` folder of its last full write, and each partition's."""
+
+    version: int
+    base: str
+    partitions: dict[str | None, str]
+
 
 class Warehouse:
     """Tables under ``root``, in the catalog namespaces ``<prefix>_raw`` to ``<prefix>_ml``."""
@@ -80,13 +102,17 @@ class Warehouse:
         self.root = storage.qualified(spark, str(root))
         self.prefix = prefix
         self._known_namespaces: set[str] = set()
+        self._served: dict[str, _State] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse of its own in scratch space, for a trial run."""
-        prefix = f"trial_{uuid.uuid4().hex[:12]}"
-        return cls(spark, storage.scratch_path(spark, "warehouse"), prefix)
+        return cls(spark, storage.scratch_path(spark, "warehouse")).reopened()
+
+    def reopened(self) -> "Warehouse":
+        """The same folder under unused namespaces, as an application with an empty catalog sees it."""
+        return Warehouse(self.spark, self.root, f"trial_{uuid.uuid4().hex[:12]}")
 
     def setup(self) -> None:
         """Create the namespaces and the raw table where absent; whatever exists is left alone."""
@@ -99,75 +125,97 @@ class Warehouse:
         return f"{self.prefix}_{relation.namespace}.{relation.name}"
 
     def attach(self, table: Table) -> str:
-        """Make sure that the catalog knows the table and its files, and return its name."""
-        name, folder = self.name(table), self._folder(table)
+        """Make sure that the catalog shows the table as last committed, and return its name."""
+        name = self.name(table)
         with self._catalog_lock:
             self._create_namespace(table.namespace)
-            if not self.spark.catalog.tableExists(name):
-                storage.create_folder(self.spark, folder)
-                self._create_table(table, folder, f"PARTITIONED BY ({table.partition_ddl})")
-                self._register_partitions(table, self._file_per_partition(table))
+            state, served = self._committed(table), self._served.pop(name, None)
+            if served and served.base == state.base:
+                self._update_entry(table, served, state)
+            elif self._catalog_version(name) != state.version:
+                self._replace_entry(table, state)
+            self._served[name] = state
         return name
 
     def mount(self, table: Table, path: str) -> None:
         """Serve a table from Parquet files that lie elsewhere, for reading and without a copy."""
         self._create_namespace(table.namespace)
-        self._create_table(table, path)
+        self._create_table(self.name(table), table, path)
 
     def read(self, relation: Table | View) -> DataFrame:
-        """The relation by its catalog name. A table that was never written is empty."""
+        """The relation by its catalog name.
+
+        A table that was never written is empty, and a view that the catalog lacks is published.
+        """
         if isinstance(relation, View):
+            for table in relation.tables:
+                self.attach(table)
+            if not self.spark.catalog.tableExists(self.name(relation)):
+                self.publish(relation)
             return self.spark.table(self.name(relation))
         rows = self.spark.table(self.attach(relation)).selectExpr(*relation.schema.names)
-        unnamed = f"{self._folder(relation)}/source_file={quote(_EMPTY_NAME, safe='')}"
-        if storage.exists(self.spark, unnamed):
-            return rows.replace(_EMPTY_NAME, "", "source_file")
+        if "" in self.partitions(relation):
+            return rows.replace(_EMPTY_NAME, "", relation.partition_by)
         return rows
 
-    def publish(self, view: View, query: str) -> None:
+    def publish(self, view: View) -> None:
         """Create the view, or replace an earlier one."""
+        query = view.query(*map(self.attach, view.tables))
         self._create_namespace(view.namespace)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
     def partitions(self, table: Table) -> set[str | None]:
-        """The table's partition values as text, taken from the catalog without reading any data."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.attach(table)}").collect()
-        return {_partition_value(row.partition) for row in listed}
+        """The values, as text, of the table's completely written partitions. No data is read."""
+        return set(self.editions(table))
 
     def editions(self, table: Table) -> dict[str | None, str]:
         """For each partition, a token that changes whenever the partition is written."""
-        return self._file_per_partition(table, only=self.partitions(table))
+        return self._committed(table).partitions
 
     def replace(self, table: Table, rows: DataFrame, only: Partitions | None = None) -> None:
-        """Replace the table's content with ``rows``, or ``only`` the given partitions of it.
-
-        The table keeps its previous rows until the new ones are completely written, and then swaps
-        them one whole partition at a time. A write that fails changes nothing.
-        """
-        previous = self._file_per_partition(table, only)
-        self.write_partitions(table, rows, only)
-        for value, file in previous.items():
-            # A file that survived the write lies in a partition that got no new rows.
-            if storage.exists(self.spark, file):
-                self._retire_partition(table, value, folder=file.rpartition("/")[0])
-
-    def write_partitions(
-        self, table: Table, rows: DataFrame, only: Partitions | None = None
-    ) -> None:
+        """In one step, replace the table's content with ``rows``, or ``only`` the given partitions."""
+        state = self._committed(table)
+        folder = f"data/{state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        kept = {} if only is None else {v: f for v, f in state.partitions.items() if v not in only}
+        partitions = kept | self._write(table, rows, folder)
+        manifest = {"base": state.base if kept else folder, "partitions": list(partitions.items())}
+        self._log(table).commit(state.version + 1, manifest)
+        self.attach(table)
+
+    def write_partitions(self, table: Table, rows: DataFrame) -> None:
         """Add or swap the partitions that ``rows`` fall into, and leave all others as they are."""
-        name, rows = self.attach(table), rows.to(table.schema)
+        self.replace(table, rows, only=())
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """Folders of superseded or abandoned writes, which a retention job may remove."""
+        state = self._committed(table)
+        return self._log(table).unused_folders(state.version, state.partitions.values())
+
+    def _folder(self, table: Table) -> str:
+        return f"{self.root}/{table.namespace}/{table.name}"
+
+    def _log(self, table: Table) -> ManifestLog:
+        return ManifestLog(self.spark, f"{self._folder(table)}/manifests")
+
+    def _committed(self, table: Table) -> _State:
+        log, served = self._log(table), self._served.get(self.name(table))
+        if served and not log.has(served.version + 1):
+            return served
+        version, manifest = log.latest()
+        return _State(version, manifest.get("base", "empty"), dict(manifest.get("partitions", [])))
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> dict[str | None, str]:
+        rows, path = rows.to(table.schema), f"{self._folder(table)}/{folder}"
         if table.partition_by == "source_file":
             rows = rows.replace("", _EMPTY_NAME, "source_file")
         if table.partition_by == _SOLE_PART:
             rows = rows.withColumn(_SOLE_PART, F.lit(1))
-        # Only a write by path honours this option; insertInto would clear the other partitions.
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(table.partition_by).parquet(self._folder(table))
-        self._register_partitions(table, self._file_per_partition(table, only))
-        self.spark.catalog.refreshTable(name)
-
-    def _folder(self, table: Table) -> str:
-        return f"{self.root}/{table.namespace}/{table.name}"
+        rows.write.partitionBy(table.partition_by).parquet(path)
+        return {
+            _partition_value(entry.name): f"{folder}/{entry.name}"
+            for entry in storage.list_folder(self.spark, path)
+            if entry.name.startswith(f"{table.partition_by}=")
+        }
 
     def _create_namespace(self, namespace: str) -> None:
         if namespace in self._known_namespaces:
@@ -179,42 +227,70 @@ class Warehouse:
             raise ValueError(f"Namespace {name} belongs to {found}; choose another prefix")
         self._known_namespaces.add(namespace)
 
-    def _create_table(self, table: Table, path: str, partitioning: str = "") -> None:
+    def _create_table(self, name: str, table: Table, path: str, clauses: str = "") -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION ?",
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) "
+            f"USING parquet {clauses} LOCATION ?",
             args=[storage.qualified(self.spark, path)],
         )
 
-    def _file_per_partition(
-        self, table: Table, only: Partitions | None = None
-    ) -> dict[str | None, str]:
-        """The path of one data file in each partition folder that is in use."""
-        files, prefix = {}, f"{table.partition_by}="
-        for folder in storage.list_folder(self.spark, self._folder(table)):
-            value = _partition_value(folder.name)
-            wanted = folder.name.startswith(prefix) and (only is None or value in only)
-            if wanted and not storage.exists(self.spark, f"{folder.path}/{_RETIRED}"):
-                if file := next(storage.list_folder(self.spark, folder.path), None):
-                    files[value] = file.path
-        return files
-
-    def _register_partitions(self, table: Table, values: Partitions) -> None:
-        self._alter_partitions(table, "ADD IF NOT EXISTS", values)
-
-    def _retire_partition(self, table: Table, value: str | None, folder: str) -> None:
-        """Take a partition out of the table. Its files stay, marked so no catalog adds them."""
-        self._alter_partitions(table, "DROP IF EXISTS", [value])
-        storage.create_file(self.spark, f"{folder}/{_RETIRED}", b"")
-
-    def _alter_partitions(self, table: Table, action: str, values: Partitions) -> None:
-        if values:
-            specs = " ".join([f"PARTITION ({table.partition_by} = ?)"] * len(values))
-            stored = [_EMPTY_NAME if value == "" else value for value in values]
-            self.spark.sql(f"ALTER TABLE {self.name(table)} {action} {specs}", args=stored)
-
-
-def _partition_value(spec: str) -> str | None:
-    """The value in a ``column=value`` folder name or partition listing."""
-    value = unquote(spec.partition("=")[2])
+    def _catalog_version(self, name: str) -> int | None:
+        if not self.spark.catalog.tableExists(name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        return int(properties.get(_VERSION_PROPERTY, 0))
+
+    def _replace_entry(self, table: Table, state: _State) -> None:
+        """Build the catalog entry under another name, so that no query sees it half filled."""
+        name, base = self.name(table), f"{self._folder(table)}/{state.base}"
+        draft = f"{name}_{uuid.uuid4().hex[:8]}"
+        storage.create_folder(self.spark, base)
+        clauses = f"PARTITIONED BY ({table.partition_ddl}) {_version_clause(state)}"
+        self._create_table(draft, table, base, clauses)
+        self._add_partitions(draft, table, state.partitions.items())
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+    def _update_entry(self, table: Table, served: _State, state: _State) -> None:
+        if served == state:
+            return
+        name = self.name(table)
+        for value, _ in served.partitions.items() - state.partitions.items():
+            if value in state.partitions:
+                location = self._location(table, state.partitions[value])
+                self.spark.sql(f"ALTER TABLE {name} {_partition(table, value)} SET {location}")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(table, value)}")
+        added = state.partitions.keys() - served.partitions.keys()
+        self._add_partitions(name, table, ((value, state.partitions[value]) for value in added))
+        self.spark.sql(f"ALTER TABLE {name} SET {_version_clause(state)}")
+        self.spark.catalog.refreshTable(name)
+
+    def _add_partitions(self, name: str, table: Table, partitions: Iterable[tuple]) -> None:
+        specs = [f"{_partition(table, v)} {self._location(table, f)}" for v, f in partitions]
+        for first in range(0, len(specs), _PARTITIONS_PER_STATEMENT):
+            batch = " ".join(specs[first : first + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {batch}")
+
+    def _location(self, table: Table, folder: str) -> str:
+        return f"LOCATION {_literal(f'{self._folder(table)}/{folder}')}"
+
+
+def _version_clause(state: _State) -> str:
+    return f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{state.version}')"
+
+
+def _partition(table: Table, value: str | None) -> str:
+    stored = "NULL" if value is None else _literal(value or _EMPTY_NAME)
+    return f"PARTITION ({table.partition_by} = {stored})"
+
+
+def _literal(text: str) -> str:
+    """A string in SQL. Parameter markers are bound out of order in lists of located partitions."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def _partition_value(folder_name: str) -> str | None:
+    """The value in a ``column=value`` folder name."""
+    value = unquote(folder_name.partition("=")[2])
     return {_NULL_PARTITION: None, _EMPTY_NAME: ""}.get(value, value)

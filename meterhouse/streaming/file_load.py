@@ -8,7 +8,7 @@ from meterhouse.plans.load import FileOutcome, LoadReport, load_files, report_lo
 from meterhouse.schema import FILE_SUFFIX, PICKUP
 from meterhouse.sources.datasets import ANY_FILE_AGE
 from meterhouse.sources.landing import list_trip_files
-from meterhouse.sources.storage import Entry
+from meterhouse.sources.storage import Entry, qualified
 from meterhouse.sources.warehouse import RAW_TRIPS, Warehouse
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -20,22 +20,27 @@ def load_arrivals(
     """Load the files that landed since the last run, and return what happened to each.
 
     The stream carries only file names, because each file must be read with its own schema. It
-    offers a file once and leaves out zero-byte files. So the run ends by trying whatever else is
-    still pending: a failed file is reported on every run, and loaded once it has been repaired.
+    offers a file once and leaves out zero-byte and hidden ones. So the run ends by trying whatever
+    else is still pending: a failed file is reported on every run, and loaded once it has been
+    repaired. As in the batch load, files in subfolders are ignored.
     """
     spark = warehouse.spark
     warehouse.setup()
     landed = list_trip_files(spark, landing_folder)
+    folder = qualified(spark, landing_folder).rstrip("/")
     outcomes: list[FileOutcome] = []
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
-        outcomes.extend(load_files(warehouse, [Entry(*row) for row in batch.collect()]))
+        direct = batch.where(F.col("path") == F.concat(F.lit(f"{folder}/"), "name"))
+        outcomes.extend(load_files(warehouse, [Entry(*row) for row in direct.collect()]))
 
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_LISTING_SCHEMA)
         .options(
             pathGlobFilter=f"*{FILE_SUFFIX}",
+            # Without this, a subfolder named key=value would be taken for a partition.
+            recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=ANY_FILE_AGE,
         )

@@ -1,7 +1,6 @@
 """Builders for small made-up trips, and comparisons of results."""
 
 import math
-import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterhouse.queries.sql import duckdb_sql
 from meterhouse.schema import RAW_SCHEMA
-from meterhouse.sources.warehouse import Warehouse
 
 NAN = float("nan")
 RAW_ARROW = to_arrow_schema(RAW_SCHEMA)
@@ -115,11 +113,6 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def reopened(warehouse: Warehouse) -> Warehouse:
-    """The same folder as a new application with an empty catalog would see it."""
-    return Warehouse(warehouse.spark, warehouse.root, f"test_{uuid.uuid4().hex}")
-
-
 def stated_rows(query: str, data_dir: str) -> pd.DataFrame:
     """A query's rows as DuckDB computes them, as the starting point for a check by brute force."""
     with duckdb_over(data_dir) as connection:

@@ -8,6 +8,7 @@ import pytest
 
 from meterhouse.plans import load
 from meterhouse.sources.landing import scan_folder, schema_drift
+from meterhouse.sources.versioned import ManifestLog
 from meterhouse.sources.warehouse import RAW_TRIPS, Warehouse
 from meterhouse.streaming.file_load import load_arrivals
 from tests.support import (
@@ -15,7 +16,6 @@ from tests.support import (
     arrow_trips,
     bag,
     frame,
-    reopened,
     rows,
     settings,
     trip,
@@ -105,7 +105,7 @@ def test_bad_files_stay_pending_while_the_others_load_once(warehouse, landing):
 
     write_trip_file(landing / "good.parquet", [trip()] * 5)
     write_trip_file(landing / "page.parquet", [trip()] * 4)
-    second = load.load_new_files(reopened(warehouse), landing)
+    second = load.load_new_files(warehouse.reopened(), landing)
     assert statuses(second) == MIXED_OUTCOME | {
         "good.parquet": ("skipped", 0, 2),
         "whole.parquet": ("skipped", 0, 1),
@@ -125,22 +125,52 @@ def test_a_file_that_fails_halfway_adds_no_rows(spark, warehouse, landing):
 
     assert [file.source_file for file in report.failed] == ["damaged.parquet", "half.parquet"]
     assert "pulocationid" in report.failed[1].error
-    assert stored(reopened(warehouse)) == {"good.parquet": 1}
+    assert stored(warehouse.reopened()) == {"good.parquet": 1}
 
 
-def test_a_stop_between_writing_and_registering_doubles_nothing(warehouse, landing, monkeypatch):
-    write_trip_file(landing / "a.parquet", [trip(), trip()])
-    warehouse.setup()
+@pytest.fixture(params=["batch", "stream"])
+def run_load(request, landing, tmp_path):
+    if request.param == "batch":
+        return lambda warehouse: load.load_new_files(warehouse, landing)
+    return lambda warehouse: load_arrivals(warehouse, str(landing), str(tmp_path / "checkpoint"))
+
+
+def stop(*_):
+    raise KeyboardInterrupt
 
-    def stop(*_):
-        raise KeyboardInterrupt
 
+def test_a_half_written_file_does_not_count_as_loaded(warehouse, landing, monkeypatch, run_load):
+    write_trip_file(landing / "a.parquet", [trip()] * 10)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Warehouse, "_register_partitions", stop)
+        patch.setattr(ManifestLog, "commit", stop)
         load.load_new_files(warehouse, landing)
+    (written,) = landing.parent.rglob("source_file=a.parquet/*.parquet")
+    write_trip_file(written, [trip()] * 4)
+
+    restarted = warehouse.reopened()
+    assert stored(restarted) == {}
+    assert statuses(run_load(restarted)) == {"a.parquet": ("loaded", 10, 10)}
+    assert stored(warehouse) == {"a.parquet": 10}
+
+
+def test_a_stop_between_committing_and_registering_loses_nothing(warehouse, landing, monkeypatch):
+    write_trip_file(landing / "a.parquet", [trip(), trip()])
+    warehouse.setup()
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_add_partitions", stop)
+        load.load_new_files(warehouse, landing)
+
+    same_catalog = Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+    assert statuses(load.load_new_files(same_catalog, landing)) == {"a.parquet": ("skipped", 0, 2)}
+
 
-    assert stored(warehouse) == {}
-    assert statuses(load.load_new_files(warehouse, landing)) == {"a.parquet": ("loaded", 2, 2)}
+def test_subfolders_are_ignored_and_hidden_names_are_loaded(warehouse, landing, run_load):
+    for name in ("a.parquet", "_b.parquet", "retry=1/c.parquet", "old/a.parquet"):
+        (landing / name).parent.mkdir(exist_ok=True)
+        write_trip_file(landing / name, [trip()] * len(name))
+    loaded = {"a.parquet": ("loaded", 9, 9), "_b.parquet": ("loaded", 10, 10)}
+    assert statuses(run_load(warehouse)) == loaded
+    assert stored(warehouse) == {"a.parquet": 9, "_b.parquet": 10}
 
 
 def test_a_reload_replaces_only_the_named_readable_files(spark, warehouse, landing):
@@ -161,7 +191,7 @@ def test_a_reload_replaces_only_the_named_readable_files(spark, warehouse, landi
     }
     once = stored(warehouse)
     load.reload_files(warehouse, landing, names[:2])
-    assert stored(reopened(warehouse)) == once
+    assert stored(warehouse.reopened()) == once
     with pytest.raises(FileNotFoundError, match="absent.parquet"):
         load.reload_files(warehouse, landing, ["absent.parquet"])
 
@@ -179,7 +209,7 @@ def test_triggered_runs_load_what_the_batch_load_does(warehouse, landing, tmp_pa
 
     write_trip_file(landing / "page.parquet", [trip()] * 4)
     write_trip_file(landing / "late one.parquet", [trip()] * 3)
-    restarted = reopened(warehouse)
+    restarted = warehouse.reopened()
     report = load_arrivals(restarted, str(landing), checkpoint)
     assert {file.source_file for file in report.failed} == {"short.parquet", "zero.parquet"}
 

@@ -8,12 +8,13 @@ import pytest
 from meterhouse.cli import main
 from meterhouse.plans import rebuild
 from meterhouse.plans.gate import GateFailed
+from meterhouse.plans.history import run_overview
 from meterhouse.plans.load import import_history
 from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
 from meterhouse.sources.datasets import read_trips, small_frame
-from meterhouse.sources.warehouse import TRAINING_TRIPS
+from meterhouse.sources.warehouse import RAW_TRIPS, RUN_HISTORY, TRAINING_TRIPS
 from tests.awkward import awkward_trips
-from tests.support import arrow_trips, bag, reopened, rows, trip, write_trip_file
+from tests.support import arrow_trips, bag, rows, trip, write_trip_file
 
 AS_OF = date(2025, 6, 15)
 JANUARY = [trip(), trip("2025-01-07 09:00", payment=2, origin=99), trip(payment=3), trip(miles=0)]
@@ -59,6 +60,17 @@ def test_failed_checks_keep_the_last_good_training_table(spark, warehouse, landi
     dashboard = spark.newSession().table(f"{warehouse.prefix}_dashboard.avg_fare_by_borough")
     assert rows(dashboard, "pickup_borough", "total_trips") == [(None, 1), ("North", 3)]
 
+    later = warehouse.reopened()
+    assert {relation.name: later.read(relation).count() for relation in RELATIONS} == counts
+    recorded = run_overview(later).where("item IN ('february.parquet', 'training_rows')")
+    assert set(rows(recorded, "run_no", "run_status", "outcome", "amount")) == {
+        (1, "succeeded", None, 2),
+        (2, "failed", "loaded", 1),
+        (2, "failed", None, None),
+        (3, "succeeded", "skipped", 0),
+        (3, "succeeded", None, 3),
+    }
+
 
 def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     warehouse, landing, zones, monkeypatch
@@ -75,11 +87,30 @@ def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     assert (counts["trips"], counts["mart_trips_summary"]) == (4, None)
     assert stop.value.report.gate is None
 
-    report = refresh(reopened(warehouse), landing, as_of=AS_OF)
+    report = refresh(warehouse.reopened(), landing, as_of=AS_OF)
     assert [file.status for file in report.load.files] == ["skipped"]
     assert (report.row_counts["trips"], report.row_counts["avg_fare_by_borough"]) == (4, 2)
 
 
+@pytest.mark.parametrize("broken", ["sink", "count"])
+def test_a_failure_of_the_warehouse_fails_the_run_and_is_recorded(
+    spark, warehouse, landing, monkeypatch, broken
+):
+    write_trip_file(landing / "january.parquet", JANUARY)
+    warehouse.setup()
+    if broken == "sink":
+        (landing.parent / "ware house" / RAW_TRIPS.namespace / RAW_TRIPS.name / "data").touch()
+    else:
+        failing = spark.sql("SELECT 'trips', raise_error('made to fail')")
+        monkeypatch.setattr("meterhouse.plans.refresh.row_counts", lambda _: failing)
+
+    with pytest.raises(RefreshFailed):
+        refresh(warehouse, landing)
+    assert main(["refresh", warehouse.root, str(landing), "--prefix", warehouse.prefix]) == 1
+    runs = warehouse.reopened().read(RUN_HISTORY).where("kind = 'run' AND message IS NOT NULL")
+    assert sorted(rows(runs, "run_no", "run_status")) == [(1, "failed"), (2, "failed")]
+
+
 def test_incremental_runs_equal_a_full_one_and_count_what_the_views_hold(
     spark, warehouse, landing, zones, awkward_dir
 ):
@@ -104,7 +135,7 @@ def test_an_empty_warehouse_can_be_refreshed(warehouse, landing):
 def test_command_line_from_setup_to_predictions(spark, warehouse, landing, tmp_path, capsys):
     def run(command: str, *arguments, status: int = 0) -> str:
         target = [command, warehouse.root, *map(str, arguments)]
-        assert main([*target, "--prefix", reopened(warehouse).prefix]) == status
+        assert main([*target, "--prefix", warehouse.reopened().prefix]) == status
         return capsys.readouterr().out
 
     pq.write_table(arrow_trips([trip(file="history.parquet")]), tmp_path / "history.parquet")
@@ -119,17 +150,19 @@ def test_command_line_from_setup_to_predictions(spark, warehouse, landing, tmp_p
     assert "trips_ml_data" in run("refresh", landing, "--zones", tmp_path / "zones.csv")
     assert "North" in run("show", "avg_fare_by_borough")
     assert "unmatched_pickup_zone" in run("check")
+    assert "succeeded" in run("history")
 
     run("evaluate", status=1)
     assert "gain_share" in run("train")
     assert "holdout_rows" in run("evaluate")
     assert "attribution" in run("explain")
+    run("predict", "--model", "fare_model_tuned", status=1)
     run("predict", "--output", tmp_path / "scored")
     scored = spark.read.parquet(str(tmp_path / "scored"))
     assert rows(scored, "predicted_total_amount") == [(12.0,)] * 3
 
     assert "bad_trip_distance" in run("quarantine")
-    assert "North" in run("stream", "mart", tmp_path / "history.parquet")
+    assert "North" in run("stream", "mart", tmp_path / "history.parquet", "--compact")
     assert "history.parquet" in run("stream", "scoring", tmp_path / "history.parquet")
 
     assert "bad_id" in run("load-zones", tmp_path / "faulty.csv")

@@ -1,8 +1,9 @@
 """Catalog tables, versioned tables and scratch space."""
 
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from meterhouse.schema import PICKUP, RAW_SCHEMA
 from meterhouse.sources import storage
 from meterhouse.sources.datasets import read_table, read_trips, read_zones
 from meterhouse.sources.landing import SPARK_ERRORS
-from meterhouse.sources.versioned import VersionedTable
+from meterhouse.sources.versioned import ManifestLog, VersionedTable
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
     MART,
@@ -30,7 +31,7 @@ from meterhouse.sources.warehouse import (
 )
 from meterhouse.sources.zone_files import read_zone_lookup
 from tests.awkward import FILES, ODD_FILES
-from tests.support import bag, frame, reopened, rows, settings, trip
+from tests.support import bag, frame, rows, settings, trip
 
 
 def failing(trips):
@@ -46,7 +47,7 @@ def test_setup_twice_harms_nothing_and_finishes_a_partial_import(spark, warehous
 
     assert all(spark.catalog.databaseExists(f"{warehouse.prefix}_{name}") for name in NAMESPACES)
     assert set(warehouse.read(RAW_TRIPS).inputFiles()) == files
-    assert bag(reopened(warehouse).read(RAW_TRIPS)) == bag(history)
+    assert bag(warehouse.reopened().read(RAW_TRIPS)) == bag(history)
     assert warehouse.partitions(RAW_TRIPS) == {*FILES, *ODD_FILES}
 
 
@@ -54,7 +55,7 @@ def test_replacing_a_table_leaves_no_earlier_partition_behind(spark, warehouse):
     warehouse.replace(CLEANED_TRIPS, frame(spark, [trip(file=name) for name in FILES + ODD_FILES]))
     remaining = frame(spark, [trip(total=5, file=FILES[0])])
     warehouse.replace(CLEANED_TRIPS, remaining)
-    for view in (warehouse, reopened(warehouse)):
+    for view in (warehouse, warehouse.reopened()):
         assert bag(view.read(CLEANED_TRIPS)) == bag(remaining)
         assert view.partitions(CLEANED_TRIPS) == {FILES[0]}
 
@@ -63,12 +64,30 @@ def test_replacing_a_table_leaves_no_earlier_partition_behind(spark, warehouse):
     assert bag(warehouse.read(CLEANED_TRIPS)) == bag(returned)
 
 
+def test_a_replacement_is_one_step_and_its_folder_holds_only_live_rows(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    old, new = frame(spark, [trip(file="a"), trip(file="b")]), frame(spark, [trip(file="a", total=5)])
+    warehouse.replace(CLEANED_TRIPS, old)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ManifestLog, "commit", stop)
+        warehouse.replace(CLEANED_TRIPS, new)
+    assert bag(warehouse.reopened().read(CLEANED_TRIPS)) == bag(old)
+
+    warehouse.replace(CLEANED_TRIPS, new)
+    details = spark.sql(f"DESCRIBE EXTENDED {warehouse.name(CLEANED_TRIPS)}")
+    location = dict(rows(details, "col_name", "data_type"))["Location"]
+    assert bag(spark.read.parquet(unquote(location))) == bag(new)
+    assert len(warehouse.unused_folders(CLEANED_TRIPS)) == 3
+
+
 def test_the_mart_loses_years_that_no_trip_has_any_more(spark, warehouse):
     rebuild.publish_staging(warehouse)
     for pickups in (["2009-01-01", None, "2025-01-01"], ["2025-01-01"]):
         warehouse.replace(RAW_TRIPS, frame(spark, map(trip, pickups)))
         rebuild.rebuild_mart(warehouse)
-    assert rows(reopened(warehouse).read(MART), "year") == [(2025,)]
+    assert rows(warehouse.reopened().read(MART), "year") == [(2025,)]
 
 
 @pytest.mark.parametrize("table", [CLEANED_TRIPS, QUARANTINE], ids=lambda table: table.name)
@@ -77,7 +96,7 @@ def test_a_failed_replacement_keeps_the_table(spark, warehouse, table):
     warehouse.replace(table, trips)
     with pytest.raises(SPARK_ERRORS):
         warehouse.replace(table, failing(warehouse.read(table)))
-    assert bag(reopened(warehouse).read(table), *trips.columns) == bag(trips)
+    assert bag(warehouse.reopened().read(table), *trips.columns) == bag(trips)
 
 
 def test_updating_the_cleaned_table_rewrites_only_what_changed(spark, warehouse):
@@ -90,7 +109,7 @@ def test_updating_the_cleaned_table_rewrites_only_what_changed(spark, warehouse)
     changed = {"gone", "spoilt", "new", None}
     delivery = [trip(file="spoilt", total=0), trip(file="new"), trip(file=None, total=7)]
     warehouse.replace(RAW_TRIPS, frame(spark, delivery), only=changed)
-    restarted = reopened(warehouse)
+    restarted = warehouse.reopened()
     assert rebuild.update_cleaned(restarted) == changed
     assert bag(restarted.read(CLEANED_TRIPS)) == bag(clean(restarted.read(RAW_TRIPS)))
     assert len(files & set(restarted.read(CLEANED_TRIPS).inputFiles())) == 1
@@ -183,8 +202,20 @@ def test_compaction_keeps_rows_and_progress(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, RAW_SCHEMA, time=PICKUP)
     for batch in range(3):
         table.commit(frame(spark, [trip()]), batch)
-    table.compact()
+    assert table.compact(file_bytes=1) == set()
+    assert table.compact() == table.months
     assert (table.read().count(), len(table.read().inputFiles()), table.progress) == (3, 1, 2)
+    assert list(table.files_per_month().values()) == [1]
+    assert table.compact() == set()
+
+
+def test_compaction_deletes_nothing_that_an_earlier_process_wrote(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, tmp_path, RAW_SCHEMA, time=PICKUP)
+    table.commit(frame(spark, [trip()]), 0)
+    monkeypatch.setattr("meterhouse.sources.versioned._written_here", defaultdict(set))
+    table.commit(frame(spark, [trip()]), 1)
+    table.compact()
+    assert (table.read().count(), len(table.unused_folders())) == (2, 1)
 
 
 def test_merging_file_by_file_equals_a_rebuild(spark, tmp_path, awkward_dir):
