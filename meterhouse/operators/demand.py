@@ -6,7 +6,7 @@ the number of zones, however many trips a zone has.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.clock import day_of, hour_of, weekday_of
@@ -77,27 +77,38 @@ def moving_averages(cleaned: DataFrame, zones: DataFrame, start: date, end: date
     )
 
 
+def earlier_weeks(series: list[Column | str], time: str, weeks: int = BASELINE_WEEKS) -> WindowSpec:
+    """The rows of a series on the same weekday in the weeks before."""
+    same_weekday = Window.partitionBy(*series, weekday_of(time))
+    return same_weekday.orderBy(F.unix_date(day_of(time))).rangeBetween(-7 * weeks, -7)
+
+
 def with_weekly_baseline(
-    counts: DataFrame, series: list[Column | str], time: str, weeks: int = BASELINE_WEEKS
+    counts: DataFrame,
+    series: list[Column | str],
+    time: str,
+    weeks: int = BASELINE_WEEKS,
+    only_days: Column | None = None,
 ) -> DataFrame:
     """Add the mean and population deviation of ``total_trips`` on this weekday in earlier weeks.
 
-    ``counts`` has at most one row per series and date. Weeks without a row count as 0.
+    ``counts`` has at most one row per series and date. Weeks without a row count as 0. With
+    ``only_days``, a non-empty array of those earlier dates, the other weeks do not count at all.
     """
-    earlier = (
-        Window.partitionBy(*series, weekday_of(time))
-        .orderBy(F.unix_date(day_of(time)))
-        .rangeBetween(-7 * weeks, -7)
-    )
-    history = counts.withColumn("_seen", F.collect_list("total_trips").over(earlier))
-    mean = F.col("baseline_mean")
-    empty_weeks = (weeks - F.size("_seen")) * mean * mean
-    squares = F.aggregate("_seen", empty_weeks, lambda total, n: total + (n - mean) * (n - mean))
+    entry = F.struct(day_of(time).alias("day"), "total_trips")
+    seen = F.collect_list(entry).over(earlier_weeks(series, time, weeks))
+    history, counted = counts.withColumn("_seen", seen), F.lit(weeks)
+    if only_days is not None:
+        seen = F.filter("_seen", lambda week: F.array_contains(only_days, week["day"]))
+        history, counted = history.withColumn("_seen", seen), F.size(only_days)
+    trips, mean = F.col("_seen.total_trips"), F.col("baseline_mean")
+    empty_weeks = (counted - F.size(trips)) * mean * mean
+    squares = F.aggregate(trips, empty_weeks, lambda total, n: total + (n - mean) * (n - mean))
     return (
         history.withColumn(
-            "baseline_mean", F.aggregate("_seen", F.lit(0.0), lambda total, n: total + n) / weeks
+            "baseline_mean", F.aggregate(trips, F.lit(0.0), lambda total, n: total + n) / counted
         )
-        .withColumn("baseline_stddev", F.sqrt(squares / weeks))
+        .withColumn("baseline_stddev", F.sqrt(squares / counted))
         .drop("_seen")
     )
 

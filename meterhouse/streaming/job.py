@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.sources import storage
 from meterhouse.sources.datasets import empty_frame
-from meterhouse.sources.versioned import VersionedTable
+from meterhouse.sources.versioned import FILE_BYTES, VersionedTable
 
 
 class StreamJob(ABC):
@@ -70,8 +70,8 @@ class TableJob(StreamJob):
     batch that it took in, and passes over a repeat.
     """
 
-    # Each table's schema, and the time column by whose month it is divided.
-    tables: ClassVar[dict[str, tuple[StructType, str | None]]]
+    # Each table's schema and time columns, as VersionedTable takes them.
+    tables: ClassVar[dict[str, tuple]]
     output_mode = "append"
 
     @abstractmethod
@@ -90,6 +90,11 @@ class TableJob(StreamJob):
         """One of the job's tables, as of its latest commit."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", *self.tables[name])
 
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files of all tables. Call it between runs, which resume unaffected."""
+        for name in self.tables:
+            self.table(name).compact(file_bytes)
+
 
 def lacks(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table has yet to take in this batch."""

@@ -5,6 +5,9 @@ pickup months. Both sides are grouped rather than joined, so many copies collaps
 shuffle.
 """
 
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
@@ -12,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 from meterhouse.functions.predicates import present
 from meterhouse.operators.audits import charges_and_refunds
 from meterhouse.operators.cleaning import clean
+from meterhouse.plans.merge import cached
 from meterhouse.schema import PICKUP, RIDE, TRIP_COLUMNS, TRIP_SCHEMA, pickup_first, struct_of
 from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
@@ -19,21 +23,26 @@ from meterhouse.streaming.job import TableJob, lacks
 MAX_BROADCAST_ROWS = 2_000_000
 
 _CHARGE = (*RIDE, "total_amount")
-_LEDGER = struct_of(
-    StructType([TRIP_SCHEMA[key] for key in _CHARGE]), charged=BooleanType(), refunded=BooleanType()
-)
+_ALERTS = StructType([TRIP_SCHEMA[key] for key in _CHARGE])
+_LEDGER = struct_of(_ALERTS, charged=BooleanType(), refunded=BooleanType())
 
 
 def _beside_stored(batch: DataFrame, table: VersionedTable) -> DataFrame:
     """The batch and the stored rows that may match it, told apart by ``is_stored``.
 
-    A small batch broadcasts hashes of its rides, so that the rest of its months is not shuffled.
+    Months with few new rows are filtered by broadcast hashes of those rides, as many months as the
+    broadcast has room for. So a late trip does not send its whole month through the shuffle.
     """
-    months = table.months_touched(batch)
-    stored = table.read(months).select(*batch.columns)
-    if months and batch.count() <= MAX_BROADCAST_ROWS:
-        rides = F.broadcast(batch.select(F.xxhash64(*RIDE).alias("ride")))
-        stored = stored.join(rides, F.xxhash64(*RIDE) == F.col("ride"), "left_semi")
+    arrivals = table.rows_per_stored_month(batch)
+    months = sorted(arrivals, key=arrivals.get)
+    sparse = months[: bisect_right(list(accumulate(map(arrivals.get, months))), MAX_BROADCAST_ROWS)]
+    rides = batch.where(table.month().isin(sparse)).select(F.xxhash64(*RIDE).alias("ride"))
+    stored = (
+        table.read(sparse)
+        .join(F.broadcast(rides), F.xxhash64(*RIDE) == F.col("ride"), "left_semi")
+        .union(table.read(months[len(sparse) :]))
+        .select(*batch.columns)
+    )
     return batch.withColumn("is_stored", F.lit(False)).union(
         stored.withColumn("is_stored", F.lit(True))
     )
@@ -49,7 +58,9 @@ class DistinctTrips(TableJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("trips")
-        if lacks(table, batch_id):
+        if not lacks(table, batch_id):
+            return
+        with cached(batch):
             seen = _beside_stored(batch, table).groupBy(*pickup_first(TRIP_COLUMNS))
             table.commit(seen.agg(F.max("is_stored").alias("known")).where("NOT known"), batch_id)
 
@@ -62,31 +73,35 @@ class RefundAlerts(TableJob):
     """Announce each charge that a refund reverses, once, whichever of the two arrives first.
 
     A ledger gets a row whenever a ride and amount shows a side that it had not shown before. The
-    row that has both sides is the alert, so alerts and unmatched rows are committed together.
+    row that has both sides is the alert. Alerts are committed first, to a table of their own, so a
+    batch that is repeated still finds the ledger as it was.
     """
 
-    tables = {"ledger": (_LEDGER, PICKUP)}
+    tables = {"ledger": (_LEDGER, PICKUP), "alerts": (_ALERTS, PICKUP)}
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         sides = charges_and_refunds(trips.where(present(*RIDE)))
         return sides.selectExpr(*_CHARGE, "NOT is_refund AS charged", "is_refund AS refunded")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self.table("ledger")
+        ledger, alerts = self.table("ledger"), self.table("alerts")
         if not lacks(ledger, batch_id):
             return
-        sides = (
-            _beside_stored(batch, ledger)
-            .groupBy(*pickup_first(_CHARGE))
-            .agg(
-                F.max("charged").alias("charged"),
-                F.max("refunded").alias("refunded"),
-                F.max(F.col("charged") & F.col("is_stored")).alias("was_charged"),
-                F.max(F.col("refunded") & F.col("is_stored")).alias("was_refunded"),
-            )
-        )
-        ledger.commit(sides.where("charged != was_charged OR refunded != was_refunded"), batch_id)
+        with cached(batch), cached(_new_sides(_beside_stored(batch, ledger))) as news:
+            if lacks(alerts, batch_id):
+                alerts.commit(news.where("charged AND refunded"), batch_id)
+            ledger.commit(news, batch_id)
 
     def read(self) -> DataFrame:
         """One alert per reversed charge."""
-        return self.table("ledger").read().where("charged AND refunded").select(*_CHARGE)
+        return self.table("alerts").read()
+
+
+def _new_sides(rows: DataFrame) -> DataFrame:
+    sides = rows.groupBy(*pickup_first(_CHARGE)).agg(
+        F.max("charged").alias("charged"),
+        F.max("refunded").alias("refunded"),
+        F.max(F.col("charged") & F.col("is_stored")).alias("was_charged"),
+        F.max(F.col("refunded") & F.col("is_stored")).alias("was_refunded"),
+    )
+    return sides.where("charged != was_charged OR refunded != was_refunded")

@@ -12,6 +12,7 @@ from meterhouse.functions.predicates import present
 from meterhouse.operators.cleaning import clean
 from meterhouse.plans.merge import cached
 from meterhouse.schema import ORIGIN, PICKUP, struct_of
+from meterhouse.sources.versioned import VersionedTable
 from meterhouse.streaming.job import TableJob, lacks
 
 MAX_GAP = timedelta(minutes=15)
@@ -31,7 +32,7 @@ class BusySpells(TableJob):
     A late trip may extend a stored spell or join two, which are then replaced.
     """
 
-    tables = {"spells": (_SCHEMA, "spell_start")}
+    tables = {"spells": (_SCHEMA, "spell_start", "spell_end")}
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         return clean(trips).where(present(PICKUP, ORIGIN)).select(ORIGIN, PICKUP, "total_amount")
@@ -44,7 +45,7 @@ class BusySpells(TableJob):
             spells.commit(_join_up(_short_spells(batch)), batch_id)
             return
         with cached(_short_spells(batch)) as arrived:
-            months = spells.months_touched(_within_reach(spells.read(), arrived))
+            months = spells.months_touched(_within_reach(spells, arrived))
             joined = _join_up(arrived.unionByName(spells.read(months)))
             spells.commit(joined, batch_id, replacing=months)
 
@@ -69,15 +70,22 @@ def _short_spells(pickups: DataFrame) -> DataFrame:
     )
 
 
-def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored spells that come close to a month with new pickups, however early they began."""
-    busy_months = arrived.select(month_number("spell_start").alias("month")).distinct().collect()
+def _within_reach(spells: VersionedTable, arrived: DataFrame) -> DataFrame:
+    """The stored spells that come close to a month with new pickups, however early they began.
+
+    The manifest knows how far each month's spells run on, so distant months are not read.
+    """
+    busy = [month for (month,) in arrived.select(spells.month()).distinct().collect()]
+    nearby = {
+        first
+        for first, last in spells.reach.items()
+        if any(first - 1 <= month <= last + 1 for month in busy)
+    }
     reach = F.sequence(
         month_number(F.col("spell_start") - F.lit(MAX_GAP)),
         month_number(F.col("spell_end") + F.lit(MAX_GAP)),
     )
-    months = F.lit([row.month for row in busy_months]).cast("array<bigint>")
-    return stored.where(F.arrays_overlap(reach, months))
+    return spells.read(nearby).where(F.arrays_overlap(reach, F.lit(busy).cast("array<bigint>")))
 
 
 def _join_up(spells: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 from meterhouse.functions.clock import day_of, hour_of, hour_start
 from meterhouse.functions.predicates import present
 from meterhouse.operators.cleaning import clean
-from meterhouse.operators.demand import with_weekly_baseline
+from meterhouse.operators.demand import earlier_weeks, with_weekly_baseline
 from meterhouse.plans.merge import add_totals, cached
 from meterhouse.schema import ORIGIN, PICKUP, struct_of
 from meterhouse.streaming.job import TableJob, lacks
@@ -20,13 +20,19 @@ _ALERTS = struct_of(
 
 # The eight weeks of a baseline reach back into the two calendar months before.
 _BASELINE_MONTHS = 2
+_MIN_BASELINE_WEEKS = 3
+
+# An earlier day has arrived if the city's trips on it reach these shares of those on the busiest of
+# the eight days, and of those so far today. Stray and late rows alone stay far below both.
+_SHARE_OF_BUSIEST = 0.5
+_SHARE_OF_TODAY = 0.1
 
 
 class SurgeAlerts(TableJob):
     """Raise one alert per zone and hour, in the first batch that takes it far above the usual.
 
-    Usual is the same hour and weekday of the eight weeks before, as far as those trips have
-    arrived; if the day a week earlier has none at all, nothing is known and nothing is raised.
+    Usual is the same hour and weekday of the eight weeks before, on the days whose city-wide volume
+    shows that they have arrived. With fewer than three such days, nothing is raised.
     A surge has at least twice the usual pickups and a ``surge_score`` of ``min_score``: the excess
     in units of the baseline's spread, taken as no less than what chance gives counts of that size.
     An alert keeps the figures known when it was raised, and is never withdrawn.
@@ -58,13 +64,25 @@ class SurgeAlerts(TableJob):
         return self.table("alerts").read()
 
     def _surging(self, counts: DataFrame) -> DataFrame:
-        usual = with_weekly_baseline(counts, [ORIGIN, hour_of("hour_start")], "hour_start")
+        known = counts.join(_days_with_history(counts), day_of("hour_start") == F.col("day"), "left")
+        series, history = [ORIGIN, hour_of("hour_start")], F.col("history")
+        usual = with_weekly_baseline(known, series, "hour_start", only_days=history)
         trips, mean = F.col("total_trips"), F.col("baseline_mean")
         score = (trips - mean) / F.greatest("baseline_stddev", F.sqrt(mean + 1))
-        day = day_of("hour_start")
-        with_history = counts.select(F.date_add(day, 7).alias("day")).distinct()
-        return (
-            usual.withColumn("surge_score", score)
-            .where((F.col("surge_score") >= self.min_score) & (trips >= 2 * mean))
-            .join(with_history, day == F.col("day"), "left_semi")
+        return usual.withColumn("surge_score", score).where(
+            history.isNotNull() & (F.col("surge_score") >= self.min_score) & (trips >= 2 * mean)
         )
+
+
+def _days_with_history(counts: DataFrame) -> DataFrame:
+    """Each ``day`` that can be judged, with the ``history`` of earlier days that have arrived."""
+    days = counts.groupBy(day_of("hour_start").alias("day")).agg(F.sum("total_trips").alias("trips"))
+    enough = F.greatest(
+        F.array_max("earlier.trips") * _SHARE_OF_BUSIEST, F.col("trips") * _SHARE_OF_TODAY
+    )
+    earlier = F.collect_list(F.struct("day", "trips")).over(earlier_weeks([], "day"))
+    return (
+        days.withColumn("earlier", earlier)
+        .select("day", F.filter("earlier", lambda day: day["trips"] >= enough)["day"].alias("history"))
+        .where(F.size("history") >= _MIN_BASELINE_WEEKS)
+    )

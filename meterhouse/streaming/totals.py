@@ -1,5 +1,7 @@
 """Streams that keep sums up to date: the mart, daily revenue and rolling zone demand."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,13 +71,9 @@ class DailyRevenue(TableJob):
     def start(self, trips: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         # A query keeps one state store per shuffle partition, as set at its start. A cluster's
         # thousands would each write files for every batch, to hold a date or two.
-        settings, key = trips.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, _REVENUE_STATE_PARTITIONS)
-        try:
-            return super().start(trips, **trigger)
-        finally:
-            settings.set(key, usual)
+        trips = _in_own_session(trips)
+        trips.sparkSession.conf.set("spark.sql.shuffle.partitions", _REVENUE_STATE_PARTITIONS)
+        return super().start(trips, **trigger)
 
     def prepare(self, trips: DataFrame) -> DataFrame:
         return report("revenue_over_time", clean(trips))
@@ -101,14 +99,14 @@ class ZoneDemandWindows(TableJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         windows = self.table("windows")
         if lacks(windows, batch_id):
+            quarter = F.window(PICKUP, "15 minutes")["start"].alias("quarter")
             totals = (
-                batch.withColumn("window", F.window(PICKUP, "60 minutes", "15 minutes"))
+                batch.groupBy(ORIGIN, quarter)
+                .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
+                .withColumn("window", F.window("quarter", "60 minutes", "15 minutes"))
                 .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
                 .groupBy(*_WINDOW_KEYS)
-                .agg(
-                    F.count("*").alias("total_trips"),
-                    exact_sum("total_amount").alias("total_revenue"),
-                )
+                .agg(F.sum("trips").alias("total_trips"), F.sum("revenue").alias("total_revenue"))
             )
             add_totals(windows, totals, _WINDOW_KEYS, batch_id)
 
@@ -116,3 +114,17 @@ class ZoneDemandWindows(TableJob):
         """Every window with a pickup, the latest ones included."""
         revenue = F.col("total_revenue").cast("double")
         return self.table("windows").read().withColumn("total_revenue", revenue)
+
+
+def _in_own_session(frame: DataFrame) -> DataFrame:
+    """The frame in a session with the same settings, which can be changed without affecting others."""
+    spark, name = frame.sparkSession, f"handover_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -1,12 +1,17 @@
 """Streams end with the batch result, whatever the order, the batching and the restarts."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.queries.sql import duckdb_sql
 from meterhouse.sources.datasets import read_zones, stream_parquet
+from meterhouse.sources.versioned import ManifestLog
+from meterhouse.streaming import matching
+from meterhouse.streaming.appending import AppendedTrips
 from meterhouse.streaming.matching import DistinctTrips, RefundAlerts
 from meterhouse.streaming.routing import CleanAndQuarantine
 from meterhouse.streaming.spells import BusySpells
@@ -84,6 +89,65 @@ def test_a_zone_that_is_always_busy_raises_no_alert(spark, tmp_path):
     assert alerts.count() == 0
 
 
+def test_weeks_that_never_arrived_do_not_lower_the_usual_level(spark, tmp_path):
+    def week(number: int):
+        return at("2024-01-01 08:00") + timedelta(weeks=number)
+
+    steady = [trip(week(n)) for n in (*range(5), *range(10, 13), *range(25, 30))] * 100
+    strays = [trip(week(n), origin=2) for n in range(-8, 30)]
+    feed = Feed(spark, tmp_path, SurgeAlerts)
+    assert feed.deliver(steady + strays + [trip(week(1))] * 50).count() == 0
+    alerts = feed.deliver([trip(week(13))] * 250)
+    assert rows(alerts, "hour_start", "total_trips", "baseline_mean") == [(week(13), 250, 100.0)]
+
+
+def test_a_batch_is_read_once_and_late_rows_do_not_shuffle_their_month(spark, tmp_path, monkeypatch):
+    def rides(day: str, count: int):
+        trips = [trip(at(day) + timedelta(minutes=step)) for step in range(count)]
+        return frame(spark, trips).drop("source_file")
+
+    monkeypatch.setattr(matching, "MAX_BROADCAST_ROWS", 10)
+    job, seen = DistinctTrips(spark, tmp_path), spark.sparkContext.accumulator(0)
+    job.apply_batch(rides("2025-01-01", 500).union(rides("2025-02-01", 30)), 0)
+    batch = rides("2025-01-01", 2).union(rides("2025-02-01", 50))
+    assert matching._beside_stored(batch, job.table("trips")).where("is_stored").count() == 2 + 30
+
+    def counted(batches):
+        for rows_read in batches:
+            seen.add(rows_read.num_rows)
+            yield rows_read
+
+    job.apply_batch(batch.mapInArrow(counted, batch.schema), 1)
+    assert (seen.value, job.read().count()) == (52, 550)
+
+
+def test_spells_of_distant_months_are_not_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, BusySpells)
+    (distant,) = feed.deliver([trip("2024-06-15")]).inputFiles()
+    # Damaged on purpose, so that any read of it fails.
+    Path(urlparse(distant).path).write_bytes(b"no longer Parquet")
+    feed.deliver([trip("2025-01-06")])
+    assert len(feed.job().table("spells").months) == 2
+
+
+def test_a_stream_resumes_after_compaction_and_after_a_stopped_one(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    feed = Feed(spark, tmp_path, AppendedTrips)
+    feed.deliver([trip(), trip(None), trip(total=0)])
+    feed.deliver_and_crash([trip()], monkeypatch, after_commit=True)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(ManifestLog, "commit", stop)
+        feed.job().compact()
+    assert feed.job().read().count() == 3
+    assert set(rows(feed.job().compact_and_describe())) == {
+        (date(2025, 1, 1), 2, 1, 24.0, 3, 1),
+        (None, 1, 1, 12.0, 1, 1),
+    }
+    assert feed.deliver([trip()]).count() == 4
+
+
 def test_large_batches_are_matched_without_a_broadcast(spark, tmp_path, awkward_dir, monkeypatch):
     monkeypatch.setattr("meterhouse.streaming.matching.MAX_BROADCAST_ROWS", 0)
     feed = Feed(spark, tmp_path, DistinctTrips)
