@@ -1 +1 @@
-"""Preparing a text corpus for training language models. The trip warehouse does not depend on it."""
+"""Preparing a text corpus for training language models. Nothing else here depends on it."""

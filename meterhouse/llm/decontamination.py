@@ -90,7 +90,7 @@ def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in at least one block, each of at most ``size`` bytes unless it is a single item."""
+    """The items in one block or more, each a single item or at most ``size`` bytes."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     block, filled = [], 0
     for item_id, text in items.where(F.col("text").isNotNull()).toLocalIterator():

@@ -55,7 +55,7 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataF
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of the rows that share a ``doc_id``, keep one with the greatest text. Rows without an id stay.
+    """Of rows that share a ``doc_id``, keep one with the greatest text. Rows without an id stay.
 
     Only the ids are shuffled, and the rows of those that repeat.
     """

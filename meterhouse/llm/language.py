@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Every language has a Bloom filter of its characteristic n-grams. The filters are stored side by side,
-one bit per language in each slot, so probing an n-gram's slots and AND-ing them yields the mask of
-all languages that contain it. Counting each language's bit over a text, less the hits that its
-filter would give by chance, decides.
+Every language has a Bloom filter of its characteristic n-grams. The filters are stored side by
+side, one bit per language in each slot, so probing an n-gram's slots and AND-ing them yields the
+mask of all languages that contain it. Counting each language's bit over a text, less the hits that
+its filter would give by chance, decides.
 """
 
 import sys
@@ -29,7 +29,8 @@ _PROBES = 3
 _BOUNDARY = ord(" ")
 _TRAINING_SLICE_BYTES = 2**20
 
-# A filter holds the n-grams that its language uses at least a quarter as often as any language does.
+# A filter holds the n-grams that its language uses at least a quarter as often as any language
+# does.
 _CHARACTERISTIC = 0.25
 
 

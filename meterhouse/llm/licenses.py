@@ -36,13 +36,14 @@ def scan_licenses(
     A licence file (LICENSE, COPYING and the like) is compared with the templates as a whole. In any
     other file, each comment block or line that speaks of licensing is, wherever it stands. The best
     match of at least ``min_cosine`` is the file's own licence. A file without one inherits from the
-    nearest folder at or above it that has a licence file. A licence file that matches nothing counts
-    as ``NOASSERTION``, so unknown terms are never hidden by a licence further up.
-
-    Returns per row: ``doc_id``, ``repository``, ``path``, ``license``, its ``cosine``, its ``origin``
-    (``own``, ``inherited`` or ``none``) and the ``license_path`` that it came from. Ties go to the
-    last licence by name. A null text has no licence of its own, a null path inherits none, and null
-    is a repository like any other. Repeated rows get equal results. Other columns are ignored.
+    nearest folder at or above it that has a licence file. A licence file that matches nothing
+    counts as ``NOASSERTION``, so unknown terms are never hidden by a licence further up.
+
+    Returns per row: ``doc_id``, ``repository``, ``path``, ``license``, its ``cosine``, its
+    ``origin`` (``own``, ``inherited`` or ``none``) and the ``license_path`` that it came from. Ties
+    go to the last licence by name. A null text has no licence of its own, a null path inherits
+    none, and null is a repository like any other. Repeated rows get equal results. Other columns
+    are ignored.
     """
     spark = files.sparkSession
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
@@ -64,14 +65,13 @@ def scan_licenses(
         templates = builtin_templates(spark) if templates is None else templates
         own = work.store(_own_licenses(work, scanned, templates, min_cosine))
         inherited = work.store(_folder_licenses(work, scanned, own))
-        origin = F.when(F.col("own").isNotNull(), "own").when(
-            F.col("inherited").isNotNull(), "inherited"
-        )
+        origin = F.when(F.isnotnull("own"), "own").when(F.isnotnull("inherited"), "inherited")
         result = (
             scanned.join(own.select("row", "own"), "row", "left")
             .join(inherited, "folder", "left")
-            .withColumns({"found": F.coalesce("own", "inherited"), "origin": origin.otherwise("none")})
-            .select("doc_id", "repository", "path", "found.license", "found.cosine", "origin", "found.license_path")
+            .withColumn("origin", origin.otherwise("none"))
+            .withColumn("found", F.coalesce("own", "inherited"))
+            .select("doc_id", "repository", "path", "origin", "found.*")
         )
         return materialize(result, "licenses")
 
@@ -125,8 +125,8 @@ def _best_matches(work: Workspace, passages: DataFrame, templates: DataFrame) ->
     scanned. A term that no template has weighs 1, the least, and only lowers the cosine.
     """
     templates = templates.select("license", "text").dropna().distinct()
-    vectors = _term_frequencies(templates.withColumn("template", F.md5("text")), "license", "template")
-    vectors = work.store(vectors)
+    templates = templates.withColumn("template", F.md5("text"))
+    vectors = work.store(_term_frequencies(templates, "license", "template"))
     n_licenses = vectors.select("license").distinct().count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
@@ -137,9 +137,10 @@ def _best_matches(work: Workspace, passages: DataFrame, templates: DataFrame) ->
         .groupBy("term", "idf")
         .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
     )
+    index = broadcast_if_small(index, 128 * F.size("postings") + F.length("term"))
     terms = work.store(
         _term_frequencies(passages, "id")
-        .join(broadcast_if_small(index, 128 * F.size("postings") + F.length("term")), "term", "left")
+        .join(index, "term", "left")
         .select("id", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own"), "postings")
     )
     lengths = terms.groupBy("id").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
@@ -156,7 +157,7 @@ def _best_matches(work: Workspace, passages: DataFrame, templates: DataFrame) ->
 
 
 def _folder_licenses(work: Workspace, scanned: DataFrame, own: DataFrame) -> DataFrame:
-    """Per distinct folder, the licence that it has ``inherited`` from its nearest licensed ancestor."""
+    """Per distinct folder, what it has ``inherited`` from its nearest licensed ancestor."""
     declared = own.where("governs").groupBy(F.col("folder").alias("ancestor"))
     declared = work.store(declared.agg(F.max("own").alias("own")))
     folder = F.col("folder")

@@ -55,7 +55,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     like any other, null ids and texts are mixed as they are, and equal rows draw equal counts.
     """
     tables = materialize(_inversion_tables(rates), "poisson-tables")
-    tables = broadcast_if_small(tables, F.size("cdf") * 8 + F.coalesce(F.length("source"), F.lit(0)))
+    tables = broadcast_if_small(tables, F.expr("8 * size(cdf) + ifnull(octet_length(source), 0)"))
     identity = (F.lit(seed), F.col("row.doc_id"), F.col("row.text"))
     drawn = (
         documents.select(F.struct("*").alias("row"))

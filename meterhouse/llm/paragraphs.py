@@ -67,10 +67,11 @@ def paragraph_clusters(
 
     Colliding passages link if the exact Jaccard similarity of their five-word shingles is at least
     ``similarity``. Paragraphs right at that threshold collide with probability ``recall``, and more
-    similar ones more surely. Excerpts collide if they are equal but for spacing and the case of A-Z.
+    similar ones more surely. Excerpts collide if they are equal but for spacing and the case of
+    A-Z.
 
-    Returns ``doc_id``, ``part``, the byte range ``start`` to ``end``, ``class_size``, and ``first``,
-    the ``doc_id`` and ``part`` of the earliest passage of its component. See
+    Returns ``doc_id``, ``part``, the byte range ``start`` to ``end``, ``class_size``, and
+    ``first``, the ``doc_id`` and ``part`` of the earliest passage of its component. See
     :func:`remove_repeated_paragraphs` for odd rows.
     """
     return _clusters(

@@ -134,8 +134,8 @@ def calibrate(
 ) -> DataFrame:
     """The certified cutoffs: ``stratum``, ``rule``, ``cutoff``, and whether they are ``pooled``.
 
-    ``labels`` gives ``doc_id`` and ``quality`` (1 good, 0 bad) for a random holdout, all of which is
-    used. Null labels are ignored, and a document labelled both ways counts as good. A rule that
+    ``labels`` gives ``doc_id`` and ``quality`` (1 good, 0 bad) for a random holdout, all of which
+    is used. Null labels are ignored, and a document labelled both ways counts as good. A rule that
     cannot be certified, or that does no good on the holdout, has no row.
     """
     histogram = materialize(_histogram(measured, labels, rules), "holdout")

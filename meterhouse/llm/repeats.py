@@ -15,12 +15,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from meterhouse.llm import batches, spans
-from meterhouse.llm.frames import Workspace, broadcast_if_small, identified_texts, one_row_per_id
+from meterhouse.llm.frames import (
+    Workspace,
+    broadcast_if_small,
+    identified_texts,
+    let,
+    one_row_per_id,
+)
 from meterhouse.llm.shingles import minimizers
 from meterhouse.llm.shipping import ship_package
 from meterhouse.llm.suffix_array import maximal_repeats
@@ -36,19 +42,20 @@ _REPEAT_LISTS = "anchor long, digest long, repeats array<struct<start: long, end
 def repeat_groups(
     documents: DataFrame, min_bytes: int = 200, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
 ) -> DataFrame:
-    """All occurrences of the corpus's maximal repeats: ``repeat_id``, ``doc_id``, ``start``, ``end``.
+    """Every occurrence of each maximal repeat: ``repeat_id``, ``doc_id``, ``start`` and ``end``.
 
     Each repeated string of ``min_bytes`` is extended to both sides for as long as all of its
-    occurrences agree, within its segment. A repeat longer than a segment thus appears as several
-    overlapping groups. Offsets count bytes. See :func:`remove_repeats` for odd rows.
+    occurrences agree. Only where a repeat runs through a long passage that has further occurrences
+    does it end early, and that passage is a group of its own. Offsets count bytes. See
+    :func:`remove_repeats` for odd rows.
     """
     texts = identified_texts(one_row_per_id(documents.select("doc_id", "text")))
     with Workspace(documents.sparkSession) as work:
         places, found = _find(work, texts, min_bytes, segments_per_anchor)
         occurrences = places.join(found, _SEGMENT).withColumn("repeat", F.explode("repeats"))
         in_text = [(F.col("start") + F.col("repeat")[c]).alias(c) for c in ("start", "end")]
-        groups = occurrences.select(F.col("repeat.id").alias("repeat_id"), "doc_id", *in_text)
-        return materialize(groups, "repeat-groups")
+        pieces = work.store(occurrences.select("repeat.id", "doc_id", *in_text))
+        return materialize(_chained(work, pieces), "repeat-groups")
 
 
 def remove_repeats(
@@ -93,6 +100,21 @@ def remove_repeats(
     )
 
 
+def _chained(work: Workspace, pieces: DataFrame) -> DataFrame:
+    """Join the repeats of neighbouring segments that have the same occurrences into one."""
+    origins = pieces.groupBy("id").agg(F.min(F.struct("doc_id", "start"))["start"].alias("origin"))
+    pieces = pieces.join(work.store(origins), "id").withColumn("shift", F.expr("start - origin"))
+    pieces = work.store(pieces)
+    layouts = pieces.groupBy("id").agg(F.bit_xor(F.xxhash64("doc_id", "shift")).alias("layout"))
+    chains = spans.merged(F.collect_list(spans.span(F.col("start"), F.col("end"))))
+    return (
+        pieces.join(work.store(layouts), "id")
+        .groupBy("layout", "doc_id", "shift")
+        .agg(F.inline(chains))
+        .selectExpr("xxhash64(layout, start - shift) AS repeat_id", "doc_id", "start", "end")
+    )
+
+
 def _find(
     work: Workspace, texts: DataFrame, min_bytes: int, segments_per_anchor: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -152,12 +174,15 @@ def _with_content(work: Workspace, texts: DataFrame, segments: DataFrame) -> Dat
     requests = segments.groupBy("doc_id").agg(
         F.collect_list(F.struct(*fields, "start", "length")).alias("requests")
     )
-    return (
-        texts.join(broadcast_if_small(wanted), "doc_id", "semi")
-        .join(requests, "doc_id")
-        .select("text", F.inline("requests"))
-        .select(*fields, F.substring("text", F.col("start") + 1, "length").alias("text"))
-    )
+
+    def cut(text: Column, request: Column) -> Column:
+        content = F.substring(text, request["start"] + 1, request["length"])
+        return F.struct(*(request[name].alias(name) for name in fields), content.alias("text"))
+
+    # Cutting before exploding reads a long text once, not once per segment.
+    contents = let(F.col("text"), lambda text: F.transform("requests", lambda r: cut(text, r)))
+    texts = texts.join(broadcast_if_small(wanted), "doc_id", "semi")
+    return texts.join(requests, "doc_id").select(F.inline(contents))
 
 
 def _scan(

@@ -124,7 +124,7 @@ def _send(
 
 
 def _form_crowds(passages: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple:
-    """The distinct keys in order, the index of each one's holder, the holders, and crowd members."""
+    """The distinct keys, the index of each one's holder, the holders, and the crowds' members."""
     order = np.argsort(keys)
     keys, owner = keys[order], np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order]
     bounds = run_bounds(keys)
@@ -146,7 +146,7 @@ def _form_crowds(passages: np.ndarray, counts: np.ndarray, keys: np.ndarray) ->
 def _blocks(
     keys: np.ndarray, holder: np.ndarray, holders: np.ndarray, facts: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
-    """A row per bucket, with its keys in runs of one holder. The facts ride along, evenly spread."""
+    """A row per bucket, with its keys in runs of one holder. The facts are spread over all."""
     place = ((keys >> 32) * buckets >> 32).view(np.int64) << 32 | holder
     order = np.argsort(place)
     place = place[order]

@@ -13,7 +13,7 @@ _IN_WORD = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 
 class Passages(NamedTuple):
-    """Runs of words, from ``first`` up to ``end``. Each is number ``part`` of the text in ``row``."""
+    """Runs of words, ``first`` up to ``end``. Each is number ``part`` of the text in ``row``."""
 
     row: np.ndarray
     part: np.ndarray

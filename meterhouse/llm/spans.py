@@ -28,7 +28,8 @@ def row_bytes(spans: Column) -> Column:
 def merged(spans: Column) -> Column:
     """The same positions as ordered spans that neither overlap nor touch."""
 
-    # With starts and ends sorted apart, there is a gap wherever the i-th end precedes the next start.
+    # With starts and ends sorted apart, there is a gap wherever the i-th end precedes the next
+    # start.
     def pair(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
         closing = F.filter(ends, lambda end, i: F.coalesce(end < F.get(starts, i + 1), F.lit(True)))

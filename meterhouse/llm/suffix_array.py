@@ -28,8 +28,9 @@ def common_prefix(a: bytes, b: bytes) -> int:
 def lcp_intervals(lcp: Sequence[int]) -> Iterator[tuple[int, int, int]]:
     """The nodes of the interval tree, children first, as (depth, first rank, end rank).
 
-    ``lcp[i]`` is the common prefix of the suffixes of ranks ``i`` and ``i + 1``. A node is a longest
-    run of ranks whose suffixes share ``depth`` bytes, and not all one more. The root is left out.
+    ``lcp[i]`` is the common prefix of the suffixes of ranks ``i`` and ``i + 1``. A node is a
+    longest run of ranks whose suffixes share ``depth`` bytes, and not all one more. The root is
+    left out.
     """
     stack = [(0, 0)]
     for rank, depth in enumerate([*lcp, 0]):
@@ -72,5 +73,5 @@ def maximal_repeats(
 
 
 def _until_diverse(contexts: list[bytes]) -> int:
-    """After how many bytes the left extensions of a repeat's occurrences stop being all the same."""
+    """After how many bytes the left extensions of a repeat's occurrences become diverse."""
     return common_prefix(min(contexts), max(contexts))

@@ -70,11 +70,9 @@ def similarity_classes(
     ``end``), ``class_size``, and ``first``: the least ``doc_id`` and ``part`` of its component.
     """
     sets = work.store(_shingle_sets(work, texts, candidates, passages_of, bitmap_bits))
-    distinct = work.store(
-        sets.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "part", "item", "size")).alias("one"), F.count("*").alias("n"))
-        .select("digest", "n", "one.*")
-    )
+    earliest = F.min(F.struct("doc_id", "part", "item", "size")).alias("earliest")
+    copies = sets.groupBy("digest").agg(earliest, F.count("*").alias("n"))
+    distinct = work.store(copies.select("digest", "n", "earliest.*"))
     tiles = work.store(_tiles(candidates.join(distinct, ["doc_id", "part"]), jaccard))
     tiles = work.store(_with_leaders(work, tiles, jaccard))
     pairs = tiles.groupBy("item").agg(F.max("leader")["item"].alias("partner"))
@@ -115,8 +113,8 @@ def _describe(
         words, parts = Words(batch["text"]), batch["parts"]
         rows = np.repeat(np.arange(len(parts)), parts.value_lengths())
         passages = passages_of(words)
-        wanted = np.isin(passages.row << 32 | passages.part, rows << 32 | parts.flatten().to_numpy())
-        passages = passages.take(wanted)
+        wanted = rows << 32 | parts.flatten().to_numpy()
+        passages = passages.take(np.isin(passages.row << 32 | passages.part, wanted))
         shingles, bounds = words.sets_of(passages)
         bit_bounds = np.arange(len(bounds)) * bitmap_bits
         bits = np.repeat(bit_bounds[:-1], np.diff(bounds)) + (shingles % bitmap_bits).view(np.int64)
@@ -136,7 +134,7 @@ def _describe(
 
 
 def _tiles(candidates: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """Bands double in size. A passage enters its own, and those of its smaller possible partners."""
+    """Bands double in size. A passage enters its own, and any lower that can hold a partner."""
     size = F.col("size")
     smallest_partner = F.greatest(F.floor(size * float(jaccard.threshold)), F.lit(1))
     bands = F.sequence(F.floor(F.log2(smallest_partner)), F.floor(F.log2(size)))
@@ -269,8 +267,8 @@ def _offer(
 
 def _verified(work: Workspace, pairs: DataFrame, sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The pairs of ``item`` and ``partner`` whose sets pass the exact test."""
-    needed = work.store(pairs.select(F.explode(F.array("item", "partner")).alias("item")).distinct())
-    sets = sets.join(broadcast_if_small(needed), "item", "semi")
+    needed = pairs.select(F.explode(F.array("item", "partner")).alias("item")).distinct()
+    sets = sets.join(broadcast_if_small(work.store(needed)), "item", "semi")
     sets = sets.select("item", F.struct("size", "bitmap", "shingles"))
     return (
         pairs.join(sets.toDF("item", "a"), "item")

@@ -119,18 +119,16 @@ def _covering(url: Column, max_labels: int, max_segments: int) -> Column:
         lengths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max_labels)))
         return F.transform(lengths, lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
-    def prefixed(segments: Column) -> Column:
+    def domains(host: Column) -> Column:
+        parents = let(F.split(host, r"\."), suffixes)
+        return F.when(urls.is_address(host), F.array(host)).otherwise(parents)
+
+    def patterns(segments: Column) -> Column:
         depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(max_segments)))
+        prefixes = F.transform(depths, lambda n: F.slice(segments, 1, n))
         return F.transform(
-            domains,
-            lambda name: F.transform(depths, lambda n: F.concat_ws("/", name, F.slice(segments, 1, n))),
+            let(urls.host(url), domains),
+            lambda domain: F.transform(prefixes, lambda prefix: F.concat_ws("/", domain, prefix)),
         )
 
-    url = F.coalesce(url, F.lit(""))
-    domains = let(
-        urls.host(url),
-        lambda host: F.when(urls.is_address(host), F.array(host)).otherwise(
-            let(F.split(host, r"\."), suffixes)
-        ),
-    )
-    return F.flatten(let(_segments(url), prefixed))
+    return F.when(url.isNotNull(), F.flatten(let(_segments(url), patterns)))

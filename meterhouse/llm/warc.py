@@ -68,7 +68,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     ship_package(spark)
-    time = F.coalesce(F.col("fetched_at").cast("timestamp_ntz"), F.expr("timestamp_ntz'1970-01-01'"))
+    time = F.expr("ifnull(cast(fetched_at AS timestamp_ntz), timestamp_ntz'1970-01-01')")
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce("url", F.lit("")).alias("url"),

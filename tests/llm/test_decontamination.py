@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,10 +65,11 @@ def test_spans_point_into_the_original_text(spark):
 
 
 def test_repeated_rows_and_null_ids_are_judged_one_by_one(spark):
-    docs = documents(spark, ["leak", "fine"], (0, "fine"), (1, "fine"), (None, "leak"), (None, None))
+    clean = [(0, "fine"), (1, "fine"), (1, "fine"), (None, None)]
+    docs = documents(spark, ["leak"], (None, "leak"), *clean)
     findings = find_contamination(docs, corpus.table(spark, [(1, "leak")], ITEMS))
     assert findings.count() == 6
-    assert bag(drop_contaminated(docs, findings)) == {(0, "fine"): 1, (1, "fine"): 2, (None, None): 1}
+    assert bag(drop_contaminated(docs, findings)) == Counter(clean)
 
 
 def test_empty_tables(spark):
@@ -78,7 +80,7 @@ def test_empty_tables(spark):
 
 def test_query_equals_a_lookup_of_every_window(spark, medium_dir):
     texts = pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
-    items = [tuple(r.values()) for r in pq.read_table(f"{medium_dir}/benchmark.parquet").to_pylist()]
+    items = spark.read.parquet(f"{medium_dir}/benchmark.parquet").collect()
     wanted = [
         (n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for n, hit, ids in by_every_window(texts, items)

@@ -46,7 +46,8 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, folder, rng):
 def test_odd_rows_and_clashing_columns(spark, folder, rng, name):
     long, nameless = (1, prose(rng, 40_000), None, None, None), (None, prose(rng, 60), "en", "s", 7)
     blank = [(2, None, None, None, None), (3, "", "en", "s", 0)]
-    docs = with_clashes(table(spark, [long, long, nameless, *blank], DOCUMENTS), "row removed count")
+    docs = table(spark, [long, long, nameless, *blank], DOCUMENTS)
+    docs = with_clashes(docs, "row removed count")
     kept = {
         "quality_rules": [long, long, nameless],
         "benchmark_decontamination": [long, long, nameless, *blank],

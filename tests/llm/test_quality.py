@@ -28,7 +28,8 @@ def counted_plainly(text):
 
 def test_counts_equal_plain_python(spark, rng):
     texts = ["".join(rng.choices("ab#é😀  \n\r\t\v\x85", k=rng.randint(0, 300))) for _ in range(300)]
-    texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d", prose(rng, 60_000, "ab"), "x " * 9999]
+    texts += [*ODD_TEXTS, "a a a", "a a a a", "ab c d a bc d"]
+    texts += [prose(rng, 60_000, "ab"), "x " * 9999]
     found = by_id(measure(documents(spark, texts).withColumn("lang", F.lit("x"))), *COUNTS)
     assert found == dict(enumerate(map(counted_plainly, texts)))
 
@@ -56,7 +57,7 @@ def test_false_rejections_stay_within_the_limit_in_every_stratum(spark):
 def test_strata_get_cutoffs_only_as_far_as_their_labels_allow(spark, rng, pool_small):
     good = [(lang, 1) for lang, n in (("en", 120), ("fr", 60), (None, 60)) for _ in range(n)]
     kinds = good + [(lang, 0) for lang in ("en", "fr", None, "unlabelled")]
-    rows = [(i, prose(rng, 60, "abcd" if ok else "abc#"), lang) for i, (lang, ok) in enumerate(kinds)]
+    rows = [(i, prose(rng, 60, "abcd" if ok else "abc#"), s) for i, (s, ok) in enumerate(kinds)]
     odd = [rows[0], (None, *rows[1][1:]), (2, None, "en"), (900, "", None)]
     docs = table(spark, rows + odd, "doc_id long, text string, lang string")
     docs = with_clashes(docs, "kept stratum words text_hash")

@@ -82,6 +82,16 @@ def test_a_group_lists_all_occurrences_of_one_string(spark, rng):
         assert len(string) >= 200 and sorted(places) == everywhere
 
 
+def test_a_long_repeat_is_one_group_that_cannot_be_extended(spark, rng):
+    passage = prose(rng, 500)
+    texts = [f"1{passage}2", f"33{passage}4{passage}", prose(rng, 500)]
+    size = len(passage)
+    found = repeat_groups(documents(spark, texts)).collect()
+    assert len({row.repeat_id for row in found}) == 1
+    wanted = [(0, 1, size + 1), (1, 2, size + 2), (1, size + 3, 2 * size + 3)]
+    assert sorted(row[1:] for row in found) == wanted
+
+
 def test_query_equals_a_count_of_every_window(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     wanted = [

@@ -6,7 +6,9 @@ from tests.llm.corpus import table, with_clashes
 from tests.support import bag
 
 CAPTURES = "url string, fetched_at timestamp_ntz"
-CHANGES = "list_name string, action string, pattern string, changed_at timestamp_ntz, listed boolean"
+CHANGES = (
+    "list_name string, action string, pattern string, changed_at timestamp_ntz, listed boolean"
+)
 
 
 def hour(n):
@@ -47,7 +49,7 @@ def test_verdicts_equal_a_replay_of_the_log(spark, rng):
 def test_redundant_and_broken_changes_make_no_interval(spark):
     steps = [(0, False), (1, True), (2, True), (3, False), (4, True), (4, False), (5, True)]
     changes = [("spam", "block", "http://A.test/p/", hour(n), listed) for n, listed in steps]
-    changes += [(None,) * 5, ("spam", "warn", "b", hour(0), True), ("x", "block", "", hour(0), True)]
+    changes += [(None,) * 5, ("x", "warn", "b", hour(0), True), ("x", "block", "", hour(0), True)]
     intervals = validity_intervals(table(spark, changes * 2, CHANGES))
     assert bag(intervals, "pattern", "valid_from", "valid_to") == {
         ("a.test/p", hour(1), hour(3)): 1,
