@@ -1,10 +1,12 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels``
-and ``benchmark`` tables, and works on all that the stage before it kept. All but the last return the
-columns that they were given, whatever their names. No documents in means no documents out.
+and ``benchmark`` tables, and works on all that the stage before it kept. All but the last return
+the columns that they were given, whatever their names. No documents in means no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which each source, null too, weighs the square root of its size."""
+    """Draw a shuffled epoch in which a source, null too, weighs the square root of its size."""
     return mixing.mix_sources(docs, mixing.repetition_rates(docs))
 
 
@@ -64,8 +66,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read back for the next stage. The last is
+    returned as it is, because reading it back would lose its order.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from a shell or a scheduler."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("meterhouse corpus").getOrCreate()
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
