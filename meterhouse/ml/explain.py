@@ -2,8 +2,8 @@
 
 The Shapley values are the path-dependent ones of Lundberg, Erion and Lee (2018), "Consistent
 Individualized Feature Attribution for Tree Ensembles". What a leaf contributes depends only on
-which of its few features a trip satisfies, so all cases are tabulated once per leaf. The tables'
-size is fixed by the tree settings; the executors look trips up in them, an Arrow batch at a time.
+which of its few features a trip satisfies. So the executors work out each case that occurs in an
+Arrow batch once, whatever the depth of the trees.
 """
 
 from collections import defaultdict
@@ -19,8 +19,6 @@ from meterhouse.ml.fare_model import FILLED_FEATURES, HELPER_COLUMNS
 from meterhouse.ml.features import FEATURES
 from meterhouse.ml.store import StoredModel
 
-MAX_TABLE_BYTES = 256 * 2**20
-
 
 @dataclass(frozen=True)
 class _Condition:
@@ -47,11 +45,15 @@ def attribute(model: StoredModel, trips: DataFrame) -> DataFrame:
     The base value is the mean prediction over the training rows; with the contributions, it adds up
     to the trip's prediction.
     """
+    # Explaining a trip costs far more than moving it, and recent trips sit in few input splits.
+    return _with_contributions(model, trips.hint("rebalance"))
+
+
+def _with_contributions(model: StoredModel, trips: DataFrame) -> DataFrame:
     trees = _leaves_per_tree(model)
     base_value = sum(leaf.value * leaf.cover for leaves in trees for leaf in leaves)
-    # Explaining a trip costs far more than moving it, and recent trips sit in few input splits.
     return (
-        model.pipeline.transform(trips.hint("rebalance"))
+        model.pipeline.transform(trips)
         .withColumn("base_value", F.lit(base_value))
         .withColumn("contributions", _contributions(trips.sparkSession, trees))
         .drop(*HELPER_COLUMNS)
@@ -60,10 +62,13 @@ def attribute(model: StoredModel, trips: DataFrame) -> DataFrame:
 
 def global_attributions(model: StoredModel, trips: DataFrame) -> DataFrame:
     """The features ranked by their mean absolute contribution over ``trips``."""
-    contributions = F.col("contributions")
-    means = (F.avg(F.abs(contributions[index])).alias(name) for index, name in enumerate(FEATURES))
+    means = (
+        (F.sum(F.abs(F.col("contributions")[index]) * F.col("count")) / F.sum("count")).alias(name)
+        for index, name in enumerate(FEATURES)
+    )
+    # Trips with equal features are explained once.
     return (
-        attribute(model, trips)
+        _with_contributions(model, trips.groupBy(*FEATURES).count())
         .agg(*means)
         .unpivot([], list(FEATURES), "feature", "attribution")
         .orderBy(F.desc("attribution"), "feature")
@@ -107,62 +112,60 @@ def _leaves_per_tree(model: StoredModel) -> list[list[_Leaf]]:
     return [list(below(nodes[tree, 0], weight, {})) for tree, weight in trees]
 
 
-def _shapley_table(leaf: _Leaf) -> np.ndarray:
-    """The leaf's contribution to each of its features (rows), per bit mask of met conditions.
-
-    A Shapley value is the integral, over t from 0 to 1, of a feature's marginal effect when every
-    other feature is known with probability t. That is a polynomial, so quadrature is exact.
-    """
-    covers = np.array([condition.cover for condition in leaf.conditions.values()])[:, None]
-    count = len(covers)
-    met = np.arange(2**count) >> np.arange(count)[:, None] & 1
-    points, weights = np.polynomial.legendre.leggauss(count // 2 + 1)
-    factors = covers + (met - covers) * ((points + 1) / 2)[:, None, None]
-    others = factors.prod(axis=1, keepdims=True) / factors
-    return leaf.value * (met - covers) * np.tensordot(weights / 2, others, axes=1)
-
-
-def _tabulate(leaves: list[_Leaf]) -> tuple[dict, list]:
-    """A tree as plain arrays: each feature's thresholds, and each leaf's bounds and table."""
-    thresholds = defaultdict(set)
+def _as_arrays(leaves: list[_Leaf]) -> tuple[dict, list]:
+    """A tree as each feature's thresholds, and each leaf's value, features and conditions."""
+    thresholds, paths = defaultdict(set), []
     for leaf in leaves:
         for feature, condition in leaf.conditions.items():
             thresholds[feature].add(condition.high)
-    bounds = ([(f, c.low, c.high) for f, c in leaf.conditions.items()] for leaf in leaves)
-    return (
-        {feature: np.array(sorted(cuts)) for feature, cuts in thresholds.items()},
-        list(zip(bounds, map(_shapley_table, leaves))),
-    )
+        conditions = np.array([(c.low, c.high, c.cover) for c in leaf.conditions.values()])
+        paths.append((leaf.value, list(leaf.conditions), *conditions.T[:, :, None]))
+    return {feature: np.array(sorted(cuts)) for feature, cuts in thresholds.items()}, paths
 
 
 def _contributions(spark: SparkSession, trees: list[list[_Leaf]]) -> Column:
-    widths = (len(leaf.conditions) for leaves in trees for leaf in leaves)
-    if sum(8 * width * 2**width for width in widths) > MAX_TABLE_BYTES:
-        raise ValueError("The trees are too deep to tabulate their Shapley values")
-    tabulated = spark.sparkContext.broadcast([_tabulate(tree) for tree in trees if len(tree) > 1])
+    shared = spark.sparkContext.broadcast([_as_arrays(tree) for tree in trees if len(tree) > 1])
+    quadrature = [np.polynomial.legendre.leggauss(n // 2 + 1) for n in range(len(FEATURES) + 1)]
+
+    # These are self-contained, so that executors need NumPy and Arrow but not this package.
+    def shapley_values(met: np.ndarray, covers: np.ndarray) -> np.ndarray:
+        """What a leaf of value 1 gives each feature (rows) and trip, by the conditions met.
+
+        A Shapley value is the integral, over t from 0 to 1, of a feature's marginal effect when
+        every other feature is known with probability t. That is a polynomial, so quadrature is
+        exact.
+        """
+        bits = np.arange(len(met))
+        masks = (1 << bits) @ met
+        occurs = np.bincount(masks) > 0
+        effects = (np.flatnonzero(occurs) >> bits[:, None] & 1) - covers
+        points, weights = quadrature[len(met)]
+        factors = covers + effects * ((points + 1) / 2)[:, None, None]
+        others = factors.prod(axis=1, keepdims=True) / factors
+        cases = effects * (others * (weights / 2)[:, None, None]).sum(axis=0)
+        return cases.take(np.cumsum(occurs)[masks] - 1, axis=1)
 
-    # Self-contained, so that executors need NumPy and Arrow but not this package.
     @F.arrow_udf("array<double>")
-    def look_up(*columns: pa.Array) -> pa.Array:
+    def explain(*columns: pa.Array) -> pa.Array:
         trips = np.stack([column.to_numpy() for column in columns])
         totals = np.zeros(trips.shape[::-1])
-        for thresholds, leaves in tabulated.value:
-            # Trips on the same side of all of a tree's thresholds are looked up once.
-            cells = np.ravel_multi_index(
-                [np.searchsorted(cuts, trips[feature]) for feature, cuts in thresholds.items()],
-                [len(cuts) + 1 for cuts in thresholds.values()],
-            )
+        for thresholds, leaves in shared.value:
+            # Trips on the same side of all of a tree's thresholds are explained once.
+            cells, cell_count = np.zeros(trips.shape[1], np.int64), 1
+            for feature, cuts in thresholds.items():
+                if cell_count > 2**31:
+                    cells, cell_count = np.unique(cells, return_inverse=True)[1], len(cells)
+                cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, trips[feature])
+                cell_count *= len(cuts) + 1
             _, examples, cell_of_trip = np.unique(cells, return_index=True, return_inverse=True)
             values = trips.take(examples, axis=1)
             amounts = np.zeros_like(values)
-            for bounds, table in leaves:
-                mask = sum(
-                    ((values[feature] > low) & (values[feature] <= high)) << bit
-                    for bit, (feature, low, high) in enumerate(bounds)
-                )
-                amounts[[feature for feature, _, _ in bounds]] += table.take(mask, axis=1)
+            for value, features, lows, highs, covers in leaves:
+                asked = values[features]
+                met = (asked > lows) & (asked <= highs)
+                amounts[features] += value * shapley_values(met, covers)
             totals += amounts.T[cell_of_trip]
         offsets = np.arange(0, totals.size + 1, len(trips), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, totals.ravel())
 
-    return look_up(*FILLED_FEATURES)
+    return explain(*FILLED_FEATURES)

@@ -30,6 +30,11 @@ _HASHED_FEATURES = 2**14
 # The penalty on coefficients does not grow with the data, so it restrains rare categories only.
 _PENALTY = 4.0
 
+# The fit ends when its loss stops falling by this share. MLlib also wants a limit, so it gets none
+# that a fit could reach.
+_TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class TipModel:
@@ -68,7 +73,11 @@ def fit_tipping(trips: DataFrame) -> TipModel:
         inputCols=inputs, categoricalCols=inputs, numFeatures=_HASHED_FEATURES, outputCol="features"
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=_PENALTY / trip_count, standardization=False, maxIter=25
+        weightCol="count",
+        regParam=_PENALTY / trip_count,
+        standardization=False,
+        tol=_TOLERANCE,
+        maxIter=_NO_LIMIT,
     )
     fitted = Pipeline(stages=[hasher, regression]).fit(spread_for_training(cells, cell_count))
     return TipModel(tipped_share, fitted)

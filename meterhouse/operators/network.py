@@ -5,8 +5,6 @@ rows, and write their state to the shared folder as they go, so a lost executor
 most.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from meterhouse.operators.ranks import MEDIAN, discrete_quantile, ranked_values
 from meterhouse.schema import DESTINATION, DROPOFF, ORIGIN, PICKUP, ROUTE
 from meterhouse.sources.storage import materialize
 
-MAX_UNSPLIT_ROUTES = 100_000
 _STEPS_PER_WRITE = 10
 _MAX_LEGS = 2**20
 
@@ -35,22 +32,7 @@ def _zone_totals(routes: DataFrame) -> DataFrame:
     )
 
 
-def _layout(routes: DataFrame, max_unsplit_routes: int) -> Callable[[DataFrame], DataFrame]:
-    """How to partition an iteration's state, after counting the graph's routes.
-
-    A graph of a few megabytes would be coalesced into one partition after every shuffle anyway.
-    Saying so beforehand spares it dozens of shuffles. A larger one stays spread over the cluster.
-    """
-    is_small = routes.count() <= max_unsplit_routes
-    return lambda state: state.coalesce(1) if is_small else state
-
-
-def flow_rank(
-    cleaned: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_unsplit_routes: int = MAX_UNSPLIT_ROUTES,
-) -> DataFrame:
+def flow_rank(cleaned: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank of the zones: where cabs end up if they keep following observed trips.
 
     The walk goes on until the scores move by less than ``tolerance`` in all over ten steps.
@@ -60,21 +42,19 @@ def flow_rank(
     routes = materialize(route_counts(cleaned), "routes")
     zones = _zone_totals(routes)
     zone_count = max(zones.count(), 1)
-    lay_out = _layout(routes, max_unsplit_routes)
-    moves = lay_out(materialize(_moves(routes, zones, zone_count, damping), "moves"))
+    moves = materialize(_moves(routes, zones, zone_count, damping), "moves")
 
     starts_here = F.expr("locationid <=> source")
     target, inflow = F.expr("target AS locationid"), F.expr("sum(score * chance) AS score")
     scores = zones.select("locationid", F.lit(1 / zone_count).alias("score"))
     change, in_zones = float("inf"), 1.0
     while change >= tolerance:
-        previous = scores = lay_out(scores)
+        previous = scores
         for _ in range(_STEPS_PER_WRITE):
             scores = scores.join(moves, starts_here).groupBy(target).agg(inflow)
         scores = materialize(scores, "scores")
         change, in_zones = (
-            lay_out(scores)
-            .join(previous.toDF("locationid", "previous"), "locationid")
+            scores.join(previous.toDF("locationid", "previous"), "locationid")
             .selectExpr("coalesce(sum(abs(score - previous)), 0)", "sum(score)")
             .first()
         )
@@ -190,12 +170,7 @@ def _loop_labels(zones: DataFrame) -> DataFrame:
     return walks.join(loops, "end").select("locationid", "loop")
 
 
-def balance_routes(
-    history: DataFrame,
-    recent: DataFrame,
-    iterations: int = 20,
-    max_unsplit_routes: int = MAX_UNSPLIT_ROUTES,
-) -> DataFrame:
+def balance_routes(history: DataFrame, recent: DataFrame, iterations: int = 20) -> DataFrame:
     """Scale the historical route counts to the recent pickups and dropoffs of each zone.
 
     This is iterative proportional fitting: every iteration matches the origins' totals, then the
@@ -211,10 +186,8 @@ def balance_routes(
         .withColumn("projected_trips", F.col("trips").cast("double")),
         "routes",
     )
-    lay_out = _layout(routes, max_unsplit_routes)
     steps = [(ORIGIN, "departures"), (DESTINATION, "arrivals")] * iterations
     for first in range(0, len(steps), _STEPS_PER_WRITE):
-        routes = lay_out(routes)
         for zone, target in steps[first : first + _STEPS_PER_WRITE]:
             total = F.sum("projected_trips").over(Window.partitionBy(zone))
             scaled = F.try_divide("projected_trips", total) * F.col(target)

@@ -62,6 +62,14 @@ def test_tip_probabilities_rank_and_are_calibrated(spark, medium_dir):
     assert abs(scored.agg(F.expr("avg(label - tip_probability)")).first()[0]) < 0.05
 
 
+def test_the_tip_fit_ends_because_its_loss_has_settled(spark, medium_dir):
+    fitted = tipping.fit_tipping(tipping.card_trips(clean_trips(spark, medium_dir))).regression
+    regression = fitted.stages[-1]
+    losses = regression.summary.objectiveHistory
+    assert len(losses) < regression.getMaxIter()
+    assert losses[-5] - losses[-1] < 1e-5 * losses[0]
+
+
 @pytest.mark.parametrize("tip", [0, 2])
 def test_tipping_copes_with_one_outcome_and_missing_inputs(spark, tip):
     model = tipping.fit_tipping(tipping.card_trips(frame(spark, [trip(tip=tip)] * 3)))

@@ -49,7 +49,7 @@ def test_flow_rank_of_mostly_dead_ends_when_spread_over_tasks(spark):
     routes = [(0, zone) for zone in range(1, 30)] + [(0, 1)] * 20
     trips = frame(spark, [trip(origin=a, destination=b) for a, b in routes])
     with settings(spark, NO_BROADCAST):
-        ranked = rows(network.flow_rank(trips, max_unsplit_routes=0))
+        ranked = rows(network.flow_rank(trips))
     assert_same_rows(ranked, exact_flow_rank(routes))
 
 
@@ -82,7 +82,8 @@ def test_balancing_is_the_same_when_spread_over_tasks(spark, awkward_dir):
     trips = clean_trips(spark, awkward_dir)
     recent = trips.where("payment_type = 2 AND pulocationid != 3")
     together = network.balance_routes(trips, recent, iterations=6)
-    spread = network.balance_routes(trips, recent, iterations=6, max_unsplit_routes=0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = network.balance_routes(trips, recent, iterations=6)
     assert_same_rows(rows(spread), rows(together))
 
 
