@@ -1,6 +1,7 @@
 """Simple predictors of the trip total, which set the bar for the boosted trees."""
 
 from functools import reduce
+from itertools import combinations_with_replacement
 from operator import add
 
 import numpy as np
@@ -51,10 +52,7 @@ def ridge_coefficients(training: DataFrame, penalty: float = 0.001) -> DataFrame
 def _covariance(rows: DataFrame, means: dict[str, float]) -> np.ndarray:
     """The population covariance matrix of the named columns, with nulls at their column's mean."""
     centred = rows.select(*((F.col(name) - mean).alias(name) for name, mean in means.items()))
-    products = (
-        centred.fillna(0.0)
-        .select("*", F.posexplode(F.array(*means)).alias("line", "factor"))
-        .groupBy("line")
-        .agg(F.array(*(F.avg(F.col("factor") * F.col(name)) for name in means)))
-    )
-    return np.array([covariances for _, covariances in sorted(products.collect())])
+    products = (F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(means, 2))
+    upper = np.zeros((len(means), len(means)))
+    upper[np.triu_indices(len(means))] = centred.fillna(0.0).agg(*products).first()
+    return upper + np.triu(upper, 1).T

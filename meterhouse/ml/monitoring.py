@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.ml.features import FEATURES, LABEL, model_inputs
@@ -12,21 +12,36 @@ from meterhouse.sources.storage import materialize
 
 
 def correlations(training: DataFrame) -> DataFrame:
-    """Pearson correlation of every two of the features and the label, over rows that have both."""
+    """Pearson correlation of every two of the features and the label, over rows that have both.
+
+    Trips are reduced to sums of products, apart for each pattern of missing values. A pair then
+    adds up the patterns that have both its columns. Values are centred first, for precision.
+    """
     columns = (*FEATURES, LABEL)
     pairs = list(combinations(range(len(columns)), 2))
-    first, second = (F.lit(list(side))[F.col("pair")] for side in zip(*pairs))
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    rows = model_inputs(training)
+    means = rows.agg(*map(F.avg, columns)).first()
+    centred = rows.select(*((F.col(c) - (mean or 0.0)).alias(c) for c, mean in zip(columns, means)))
+    moments = (f"struct(sum({c}) s, sum({c} * {c}) ss, min({c}) lo, max({c}) hi)" for c in columns)
+    products = (f"struct({a} i, {b} j, sum({columns[a]} * {columns[b]}) ab)" for a, b in pairs)
+    patterns = centred.groupBy(*map(F.isnull, columns)).agg(
+        F.count("*").alias("n"),
+        F.expr(f"array({', '.join(moments)}) AS moments"),
+        F.expr(f"array({', '.join(products)}) AS products"),
+    )
+
+    def scatter(products: str, x: str, y: str) -> Column:
+        return F.sum(products) - F.sum(f"{x}.s") * F.sum(f"{y}.s") / F.sum("n")
+
+    both_vary = (F.min("a.lo") < F.max("a.hi")) & (F.min("b.lo") < F.max("b.hi"))
+    spreads = F.sqrt(scatter("a.ss", "a", "a")) * F.sqrt(scatter("b.ss", "b", "b"))
+    pearson = F.try_divide(scatter("ab", "a", "b"), spreads)
     measured = (
-        model_inputs(training)
-        .select(F.array(*columns).alias("row"))
-        .hint("rebalance")
-        .select("row", F.explode(F.lit(list(range(len(pairs))))).alias("pair"))
-        .select("pair", F.col("row")[first].alias("a"), F.col("row")[second].alias("b"))
-        .where("a IS NOT NULL AND b IS NOT NULL")
+        patterns.select("n", "moments", F.posexplode("products").alias("pair", "of"))
+        .selectExpr("pair", "n", "of.ab", "moments[of.i] AS a", "moments[of.j] AS b")
+        .where("ab IS NOT NULL")
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_rows"), F.when(both_vary, pearson).alias("correlation"))
+        .agg(F.sum("n").alias("pair_rows"), F.when(both_vary, pearson).alias("correlation"))
     )
     names = small_frame(
         training.sparkSession,

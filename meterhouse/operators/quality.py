@@ -32,6 +32,12 @@ def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def subset_counts(rows: DataFrame, subsets: Mapping[str, Column]) -> DataFrame:
+    """As :func:`row_counts` for relations that are filters of ``rows``, from a single scan."""
+    counts = _tally(rows, {name: F.count_if(condition) for name, condition in subsets.items()})
+    return counts.toDF("relation_name", "row_count")
+
+
 def describe_columns(table: DataFrame) -> DataFrame:
     """One row per column with its position, its type, and how many of the table's rows fill it."""
     columns = (

@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.operators import audits, cleaning, inventory, zones
-from meterhouse.operators.quality import row_counts
-from meterhouse.queries.snapshot import AS_OF, clean_trips, landed_trips, training_trips
+from meterhouse.operators.quality import subset_counts
+from meterhouse.queries.snapshot import AS_OF, clean_trips, landed_trips
 from meterhouse.sources.datasets import read_table, read_trips, read_zones
 from meterhouse.sources.warehouse import CLEANED_TRIPS, QUARANTINE, RAW_TRIPS, TRAINING_TRIPS
 
@@ -32,15 +33,14 @@ def pending_and_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many rows the raw, cleaned, quarantine and training tables have."""
-    trips = read_trips(spark, data_dir)
-    return row_counts(
-        {
-            RAW_TRIPS.name: trips,
-            CLEANED_TRIPS.name: cleaning.clean(trips),
-            QUARANTINE.name: cleaning.rejected(trips),
-            TRAINING_TRIPS.name: training_trips(spark, data_dir, as_of),
-        }
-    )
+    kept = F.coalesce(cleaning.is_clean(), F.lit(False))
+    tables = {
+        RAW_TRIPS.name: F.lit(True),
+        CLEANED_TRIPS.name: kept,
+        QUARANTINE.name: ~kept,
+        TRAINING_TRIPS.name: kept & cleaning.is_for_training(as_of),
+    }
+    return subset_counts(read_trips(spark, data_dir), tables)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

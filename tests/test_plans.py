@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from meterhouse.cli import QUERIES
-from meterhouse.operators import audits
+from meterhouse.operators import audits, ranks
 from meterhouse.operators.inventory import from_files
 from meterhouse.operators.reports import REPORTS
 from meterhouse.plans.load import import_history
@@ -56,6 +56,29 @@ def test_matching_and_gap_filling_join_nothing_but_zones(spark, small_dir, plan_
     assert re.findall(r"\w*Join|Cartesian", plan) == ["BroadcastHashJoin"] * lookups
 
 
+def test_the_table_counts_share_one_scan(spark, small_dir, plan_of):
+    assert plan_of(QUERIES["table_row_counts"](spark, small_dir)).count("FileScan") == 1
+
+
+def test_correlations_reduce_the_trips_before_any_shuffle_or_explode(spark, small_dir, plan_of):
+    plan = plan_of(QUERIES["feature_correlations"](spark, small_dir))
+    below_first_sum = plan.rpartition("partial_sum")[2]
+    assert "FileScan" in below_first_sum and not re.search("Generate|Exchange", below_first_sum)
+
+
+def test_the_linear_baseline_explodes_no_trip(spark, small_dir, plan_of, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    QUERIES["fare_linear_baseline"](spark, small_dir)
+    assert len(plans) == 2 and "Generate" not in "".join(plans)
+
+
+def test_only_a_narrow_band_of_tip_rates_is_sorted(spark):
+    rates = spark.range(1000, 3000).selectExpr("id / 10000 AS rate")
+    assert ranks.ranked_near(rates, [], "rate", ranks.MEDIAN).count() < 150
+
+
 def test_duplicates_are_the_same_without_the_broadcast(spark, awkward_dir, plan_of):
     trips = read_trips(spark, awkward_dir)
     unfiltered = audits.duplicates(trips, max_broadcast_hashes=0)
