@@ -7,9 +7,10 @@ from datetime import date
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterhouse.ml import explain, fare_model
-from meterhouse.ml.store import ModelStore
+from meterhouse.ml import explain, fare_model, validation
+from meterhouse.ml.store import FARE_MODEL, TUNED_FARE_MODEL, ModelStore
 from meterhouse.operators.inventory import FIRST_YEAR, missing_files
 from meterhouse.plans import load, rebuild, zone_lookup
 from meterhouse.plans.gate import GateFailed, check_warehouse
@@ -18,9 +19,11 @@ from meterhouse.plans.training import train_and_store
 from meterhouse.queries import analytics, audits, dashboard, models, streams, tables
 from meterhouse.sources import landing
 from meterhouse.sources.datasets import small_frame, stream_parquet
-from meterhouse.sources.warehouse import QUARANTINE, TRAINING_TRIPS, ZONES, Warehouse
+from meterhouse.sources.warehouse import QUARANTINE, RUN_HISTORY, TRAINING_TRIPS, ZONES, Warehouse
 from meterhouse.sources.zone_files import read_lines, read_zone_lookup
+from meterhouse.streaming.appending import AppendedTrips
 from meterhouse.streaming.file_load import load_arrivals
+from meterhouse.streaming.job import TableJob
 from meterhouse.streaming.matching import DistinctTrips, RefundAlerts
 from meterhouse.streaming.routing import CleanAndQuarantine, FareScoring
 from meterhouse.streaming.spells import BusySpells
@@ -39,6 +42,7 @@ QUERIES = {
 Job = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
 
 _STREAMS = {
+    "append": AppendedTrips,
     "clean": CleanAndQuarantine,
     "distinct": DistinctTrips,
     "mart": MartUpsert,
@@ -61,6 +65,8 @@ _ARGUMENTS = {
     "--zones": {"help": "zone lookup to store first: a CSV file, a Parquet path or a table"},
     "--incremental": {"action": "store_true", "help": "work only on the files that changed"},
     "--trips": {"help": "Parquet rows to score (default: the training table)"},
+    "--model": {"choices": [FARE_MODEL, TUNED_FARE_MODEL], "default": FARE_MODEL},
+    "--compact": {"action": "store_true", "help": "merge the small files of the job's tables"},
     "--as-of": {"type": date.fromisoformat, "help": "YYYY-MM-DD (default: today)"},
     "--first-year": {"type": int, "default": FIRST_YEAR, "help": "first year that is expected"},
 }
@@ -125,11 +131,14 @@ def _check(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
 
 def _show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Read a table or a dashboard report."""
-    rebuild.publish_staging(warehouse)
-    rebuild.publish_reports(warehouse)
     return warehouse.read(next(r for r in RELATIONS if r.name == args.relation))
 
 
+def _history(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Show the record of all weekly runs, the latest first."""
+    return warehouse.read(RUN_HISTORY).orderBy(F.desc("run_no"), F.desc("kind"), "item")
+
+
 def _quarantine(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     """Rebuild the table of rejected trips, and count them by the rules that they break."""
     rebuild.rebuild_quarantine(warehouse)
@@ -144,7 +153,10 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     if _STREAMS[args.job] is FareScoring:
         settings["model"] = ModelStore.of(warehouse).load().pipeline
     job = _STREAMS[args.job](spark, f"{warehouse.root}/streams/{args.job}", **settings)
-    return job.catch_up(stream_parquet(spark, args.path))
+    job.catch_up(stream_parquet(spark, args.path))
+    if args.compact and isinstance(job, TableJob):
+        job.compact()
+    return job.read()
 
 
 def _train(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
@@ -152,6 +164,11 @@ def _train(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     return train_and_store(warehouse.read(TRAINING_TRIPS), ModelStore.of(warehouse))
 
 
+def _tune(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
+    """Choose the tree settings by cross-validation, and store the winner as the tuned model."""
+    return validation.tune(warehouse.read(TRAINING_TRIPS), ModelStore.of(warehouse))
+
+
 def _evaluate(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
     """Measure the fare model on the held-out trips."""
     model = ModelStore.of(warehouse).load()
@@ -165,10 +182,10 @@ def _explain(warehouse: Warehouse, _args: argparse.Namespace) -> DataFrame:
 
 
 def _predict(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Score trips with the fare model."""
+    """Score trips with the fare model, or with the tuned one."""
     reader = warehouse.spark.read
     trips = reader.parquet(args.trips) if args.trips else warehouse.read(TRAINING_TRIPS)
-    return fare_model.predict(ModelStore.of(warehouse).load().pipeline, trips)
+    return fare_model.predict(ModelStore.of(warehouse).load(args.model).pipeline, trips)
 
 
 _JOBS: dict[str, tuple[Job, list[str]]] = {
@@ -182,12 +199,14 @@ _JOBS: dict[str, tuple[Job, list[str]]] = {
     "revise-zones": (_revise_zones, ["path"]),
     "check": (_check, []),
     "show": (_show, ["relation"]),
+    "history": (_history, []),
     "quarantine": (_quarantine, []),
-    "stream": (_stream, ["job", "path"]),
+    "stream": (_stream, ["job", "path", "--compact"]),
     "train": (_train, []),
+    "tune": (_tune, []),
     "evaluate": (_evaluate, []),
     "explain": (_explain, []),
-    "predict": (_predict, ["--trips"]),
+    "predict": (_predict, ["--trips", "--model"]),
 }
 
 

@@ -58,8 +58,8 @@ def rounded_mean_sql(column: str) -> str:
 
 
 def _rounded_ratio_sql(total: str, count: str) -> str:
-    # Division keeps six places, and rounding those again could cross a half cent. So the total first
-    # loses what would not divide into whole thousandths.
+    # Division keeps six places, and rounding those again could cross a half cent. So the total
+    # first loses what would not divide into whole thousandths.
     count = f"CAST(nullif({count}, 0) AS DECIMAL(19, 0))"
     return rounded_sql(f"({total} - {total} % ({count} * 0.001)) / {count}")
 

@@ -11,6 +11,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 FARE_MODEL = "fare_model"
 TUNED_FARE_MODEL = "fare_model_tuned"
+CANDIDATE_FARE_MODEL = "fare_model_candidate"
 
 
 @dataclass(frozen=True)
@@ -72,15 +73,24 @@ class ModelStore:
         model.save(f"{self.root}/{name}/{folder}")
         log.commit(version, {"folder": folder})
 
+    def promote(self, source: str, name: str = FARE_MODEL) -> None:
+        """In one step, let the name refer to the model that is stored as ``source``."""
+        log = self._log(name)
+        log.commit(log.latest()[0] + 1, {"saved_as": source} | self._manifest(source))
+
     def load(self, name: str = FARE_MODEL) -> StoredModel:
         """The model in service under the name. Its files are read once, as they never change."""
-        _, manifest = self._log(name).latest()
-        if not manifest:
-            raise FileNotFoundError(f"No model named {name} in {self.root}")
-        path = f"{self.root}/{name}/{manifest['folder']}"
+        manifest = self._manifest(name)
+        path = f"{self.root}/{manifest.get('saved_as', name)}/{manifest['folder']}"
         if name not in self._loaded or self._loaded[name].path != path:
             self._loaded[name] = StoredModel(self.spark, path, PipelineModel.load(path))
         return self._loaded[name]
 
+    def _manifest(self, name: str) -> dict[str, str]:
+        _, manifest = self._log(name).latest()
+        if not manifest:
+            raise FileNotFoundError(f"No model named {name} in {self.root}")
+        return manifest
+
     def _log(self, name: str) -> ManifestLog:
         return ManifestLog(self.spark, f"{self.root}/{name}/manifests")

@@ -75,7 +75,8 @@ def update_cleaned(warehouse: Warehouse) -> set[str | None]:
 def update_cleaned_with_actions(warehouse: Warehouse, known_files: Partitions) -> DataFrame:
     """Update the cleaned table, log what it keeps, and return it with each row's ``file_action``.
 
-    Rewritten files are ``replaced`` if among ``known_files``, else ``added``; the rest are ``kept``.
+    Rewritten files are ``replaced`` if among ``known_files``, else ``added``; the rest are
+    ``kept``.
     """
     changed = update_cleaned(warehouse)
     _report_retention(warehouse, CLEANED_TRIPS, warehouse.read(RAW_TRIPS))
@@ -134,7 +135,7 @@ def publish_reports(warehouse: Warehouse) -> None:
 
 
 def view_totals(warehouse: Warehouse) -> DataFrame:
-    """For the staging view and each report, read by name: its rows, and the trips that it covers."""
+    """For the staging view and each report, read by name: its rows and the trips it covers."""
     trips = {STAGED_TRIPS: F.count("*")} | dict.fromkeys(REPORT_VIEWS, F.sum("total_trips"))
     totals = (
         warehouse.read(view).agg(

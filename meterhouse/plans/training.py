@@ -1,11 +1,14 @@
 """Training the fare model on the warehouse's training table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.ml.explain import gain_shares
-from meterhouse.ml.fare_model import TreeSettings, train
-from meterhouse.ml.features import feature_profile
-from meterhouse.ml.store import ModelStore
+from meterhouse.ml.fare_model import PREDICTION, TreeSettings, fit, predict, train
+from meterhouse.ml.features import LABEL, feature_profile
+from meterhouse.ml.metrics import mae
+from meterhouse.ml.store import CANDIDATE_FARE_MODEL, FARE_MODEL, ModelStore
+from meterhouse.sources.datasets import small_frame
 
 
 def train_and_store(
@@ -14,3 +17,37 @@ def train_and_store(
     """Train the fare model, put it in service, and describe each feature and the use made of it."""
     store.save(train(training, settings))
     return feature_profile(training).join(gain_shares(store.load()), "feature")
+
+
+def challenge(
+    store: ModelStore,
+    learned: DataFrame,
+    added: DataFrame,
+    unseen: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Train a candidate, and put it in service only if it beats the current model on ``unseen``.
+
+    The current model was trained on ``learned``; the candidate also learns from ``added``. The
+    lower mean absolute error wins. On a tie, or without test rows, the current model stays. Returns
+    a row for each, with the error of always predicting its training mean for comparison.
+    """
+    all_rows = learned.unionByName(added)
+    store.save(fit(all_rows, settings), CANDIDATE_FARE_MODEL)
+
+    def measure(name: str, training: DataFrame) -> tuple:
+        train_rows, mean = training.agg(F.count("*"), F.avg(LABEL)).first()
+        scored = predict(store.load(name).pipeline, unseen)
+        errors = scored.agg(F.count("*"), mae(LABEL, F.lit(mean)), mae(LABEL, PREDICTION))
+        return train_rows, *errors.first()
+
+    current, candidate = measure(FARE_MODEL, learned), measure(CANDIDATE_FARE_MODEL, all_rows)
+    is_better = candidate[-1] is not None and candidate[-1] < current[-1]
+    if is_better:
+        store.promote(CANDIDATE_FARE_MODEL)
+    return small_frame(
+        store.spark,
+        [("current", *current, not is_better), ("candidate", *candidate, is_better)],
+        "model_role string, train_rows bigint, test_rows bigint,"
+        " baseline_mae double, mae double, in_service boolean",
+    )

@@ -1,10 +1,11 @@
 """Analyses of the clean trips: demand, revenue, movement, the zone network and approximations."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators import chains, demand, mobility, network, revenue, sketches
+from meterhouse.operators import chains, demand, mobility, network, pricing, revenue, sketches
 from meterhouse.operators.cleaning import clean
 from meterhouse.operators.inventory import FIRST_YEAR
 from meterhouse.queries.snapshot import AS_OF, clean_trips, landed_trips
@@ -63,6 +64,13 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.fare_outliers(clean_trips(spark, data_dir))
 
 
+def dynamic_pricing_simulation(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[pricing.Scenario] = pricing.SCENARIOS
+) -> DataFrame:
+    """Trips and revenue per zone and hour, had fares risen where demand outran arriving cabs."""
+    return pricing.simulate_surges(clean_trips(spark, data_dir), scenarios)
+
+
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly balance of arriving and departing cabs per zone."""
     return mobility.net_flow(clean_trips(spark, data_dir))

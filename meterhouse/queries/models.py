@@ -19,8 +19,9 @@ from meterhouse.ml import (
     validation,
 )
 from meterhouse.ml.features import LABEL, is_held_out, model_inputs
+from meterhouse.ml.store import ModelStore
 from meterhouse.operators.cleaning import clean, training_slice
-from meterhouse.plans.training import train_and_store
+from meterhouse.plans.training import challenge, train_and_store
 from meterhouse.queries.snapshot import (
     AS_OF,
     clean_trips,
@@ -28,11 +29,14 @@ from meterhouse.queries.snapshot import (
     model_store,
     stored_model,
     training_trips,
+    unloaded_trips,
 )
 from meterhouse.schema import PICKUP, RIDE, ROUTE
 from meterhouse.sources.datasets import read_zones
+from meterhouse.sources.storage import scratch_path
 
 # Models that are tested on the future learn from the trips picked up before these dates.
+NEWEST_MONTH_START = date(2025, 5, 1)
 LAST_MONTH_START = date(2025, 3, 1)
 LAST_YEAR_START = date(2025, 1, 1)
 
@@ -95,6 +99,20 @@ def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.backtest(training_trips(spark, data_dir))
 
 
+def fare_model_promotion(
+    spark: SparkSession, data_dir: str, cutoff: date = NEWEST_MONTH_START
+) -> DataFrame:
+    """Let a model that also knows the newly landed trips challenge the one in service.
+
+    The new trips from ``cutoff`` on decide. The trial has a model store of its own.
+    """
+    store = ModelStore(spark, scratch_path(spark, "models"))
+    learned = training_trips(spark, data_dir)
+    store.save(fare_model.fit(learned))
+    landed = training_slice(clean(unloaded_trips(spark, data_dir)), AS_OF)
+    return challenge(store, learned, *_split_at(landed, cutoff))
+
+
 def component_sum_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of simply adding up the fare parts: the bar that the model has to clear."""
     return baselines.component_sum_metrics(training_trips(spark, data_dir))

@@ -4,11 +4,14 @@ from datetime import date
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.ml.fare_model import train
 from meterhouse.ml.store import ModelStore, StoredModel
 from meterhouse.operators.cleaning import clean, training_slice
 from meterhouse.operators.conform import conform
+from meterhouse.operators.inventory import file_names, from_files
+from meterhouse.schema import FILE_SUFFIX
 from meterhouse.sources import storage
 from meterhouse.sources.datasets import read_table, read_trips, table_path
 from meterhouse.sources.warehouse import RAW_TRIPS, ZONES, Warehouse
@@ -32,6 +35,13 @@ def landed_trips(spark: SparkSession, data_dir: str, *layouts: str) -> DataFrame
     return reduce(DataFrame.union, (conform(read_table(spark, data_dir, name)) for name in layouts))
 
 
+def unloaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the newest landed trip files whose names the raw table lacks."""
+    loaded = from_files(file_names(read_trips(spark, data_dir)))
+    landed = landed_trips(spark, data_dir, "landed_new")
+    return landed.where(F.col("source_file").endswith(FILE_SUFFIX) & ~loaded)
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that reads its raw trips and zones from the folder, without a copy."""
     warehouse = Warehouse.scratch(spark)

@@ -11,10 +11,16 @@ from meterhouse.plans import rebuild, zone_lookup
 from meterhouse.plans.gate import check_warehouse
 from meterhouse.plans.load import import_history
 from meterhouse.plans.merge import IncrementalMart
-from meterhouse.queries.snapshot import AS_OF, clean_trips, landed_trips, trial_warehouse
+from meterhouse.queries.snapshot import (
+    AS_OF,
+    clean_trips,
+    landed_trips,
+    trial_warehouse,
+    unloaded_trips,
+)
 from meterhouse.schema import FILE_SUFFIX
 from meterhouse.sources.datasets import read_table, read_trips, read_zones
-from meterhouse.sources.storage import scratch_path
+from meterhouse.sources.storage import materialize, scratch_path
 from meterhouse.sources.warehouse import (
     CLEANED_TRIPS,
     MART,
@@ -56,6 +62,25 @@ def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGED_TRIPS)
 
 
+def dashboard_views_reopened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later applications find in the seven views, before and after new files are loaded."""
+    publisher = Warehouse.scratch(spark)
+    import_history(publisher, read_trips(spark, data_dir))
+    publisher.replace(ZONES, read_zones(spark, data_dir))
+    rebuild.rebuild_cleaned(publisher)
+    rebuild.publish_staging(publisher)
+    rebuild.publish_reports(publisher)
+
+    def reading(number: int) -> DataFrame:
+        totals = rebuild.view_totals(publisher.reopened())
+        return materialize(totals.selectExpr(f"{number}L AS reading_no", "*"), "view-totals")
+
+    first, loader = reading(1), publisher.reopened()
+    import_history(loader, unloaded_trips(spark, data_dir))
+    rebuild.rebuild_cleaned(loader)
+    return first.union(reading(2))
+
+
 def mart_trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart of trips and revenue per hour, borough pair and payment type."""
     return _with_mart(spark, data_dir).read(MART)

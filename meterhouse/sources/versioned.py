@@ -53,7 +53,7 @@ class ManifestLog:
         return storage.exists(self.spark, self._path(version))
 
     def unused_folders(self, version: int, live: Iterable[str]) -> list[str]:
-        """The parts of the updates up to ``version``, in ``data`` beside the log, but ``live`` ones."""
+        """What updates up to ``version`` left in ``data``, beside the log, that is not live."""
         live = set(live)
         return [
             part.path

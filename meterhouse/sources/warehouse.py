@@ -111,7 +111,7 @@ class Warehouse:
         return cls(spark, storage.scratch_path(spark, "warehouse")).reopened()
 
     def reopened(self) -> "Warehouse":
-        """The same folder under unused namespaces, as an application with an empty catalog sees it."""
+        """The same folder under unused namespaces, as a new application would find it."""
         return Warehouse(self.spark, self.root, f"trial_{uuid.uuid4().hex[:12]}")
 
     def setup(self) -> None:
@@ -173,7 +173,7 @@ class Warehouse:
         return self._committed(table).partitions
 
     def replace(self, table: Table, rows: DataFrame, only: Partitions | None = None) -> None:
-        """In one step, replace the table's content with ``rows``, or ``only`` the given partitions."""
+        """In one step, replace the whole table with ``rows``, or ``only`` some partitions."""
         state = self._committed(table)
         folder = f"data/{state.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         kept = {} if only is None else {v: f for v, f in state.partitions.items() if v not in only}

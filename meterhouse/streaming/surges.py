@@ -64,7 +64,8 @@ class SurgeAlerts(TableJob):
         return self.table("alerts").read()
 
     def _surging(self, counts: DataFrame) -> DataFrame:
-        known = counts.join(_days_with_history(counts), day_of("hour_start") == F.col("day"), "left")
+        counts = counts.withColumn("day", day_of("hour_start"))
+        known = counts.join(_days_with_history(counts), "day", "left")
         series, history = [ORIGIN, hour_of("hour_start")], F.col("history")
         usual = with_weekly_baseline(known, series, "hour_start", only_days=history)
         trips, mean = F.col("total_trips"), F.col("baseline_mean")
@@ -76,13 +77,14 @@ class SurgeAlerts(TableJob):
 
 def _days_with_history(counts: DataFrame) -> DataFrame:
     """Each ``day`` that can be judged, with the ``history`` of earlier days that have arrived."""
-    days = counts.groupBy(day_of("hour_start").alias("day")).agg(F.sum("total_trips").alias("trips"))
+    days = counts.groupBy("day").agg(F.sum("total_trips").alias("trips"))
     enough = F.greatest(
         F.array_max("earlier.trips") * _SHARE_OF_BUSIEST, F.col("trips") * _SHARE_OF_TODAY
     )
     earlier = F.collect_list(F.struct("day", "trips")).over(earlier_weeks([], "day"))
+    arrived = F.filter("earlier", lambda day: day["trips"] >= enough)
     return (
         days.withColumn("earlier", earlier)
-        .select("day", F.filter("earlier", lambda day: day["trips"] >= enough)["day"].alias("history"))
+        .select("day", arrived["day"].alias("history"))
         .where(F.size("history") >= _MIN_BASELINE_WEEKS)
     )

@@ -117,7 +117,7 @@ class ZoneDemandWindows(TableJob):
 
 
 def _in_own_session(frame: DataFrame) -> DataFrame:
-    """The frame in a session with the same settings, which can be changed without affecting others."""
+    """The frame in a session of its own, which starts with the same settings as the caller's."""
     spark, name = frame.sparkSession, f"handover_{uuid.uuid4().hex}"
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():

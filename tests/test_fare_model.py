@@ -14,6 +14,7 @@ from meterhouse.ml.fare_model import FILLED_FEATURES, PREDICTION, TreeSettings
 from meterhouse.ml.features import FEATURES, LABEL, fold, is_held_out, model_inputs
 from meterhouse.ml.store import TUNED_FARE_MODEL, ModelStore
 from meterhouse.operators.cleaning import clean, training_slice
+from meterhouse.plans.training import challenge
 from meterhouse.queries import models, streams
 from meterhouse.queries.snapshot import AS_OF, landed_trips, stored_model, training_trips
 from meterhouse.schema import ORIGIN, PICKUP
@@ -238,6 +239,38 @@ def test_tuning_equals_separate_fits_and_stores_the_winner(spark, tmp_path, trai
     assert table[2][:5] == pytest.approx(expected)
 
 
+def test_the_tuning_query_scores_the_whole_grid_within_its_bound(spark, medium_dir, training):
+    count, spread = training.agg(F.count("*"), F.stddev_pop(LABEL)).first()
+    grid = models.fare_model_tuning(spark, medium_dir).collect()
+    assert {row[:3] for row in grid} == {(d, t, count) for d in (3, 6) for t in (10, 20)}
+    (best,) = (row for row in grid if row.is_best)
+    assert best.cv_rmse == min(row.cv_rmse for row in grid) <= 0.4 * spread
+
+
+@pytest.mark.parametrize(
+    ("new_total", "test_rows", "promoted"), [(30, 1, True), (12, 1, False), (30, 0, False)]
+)
+def test_only_a_better_candidate_is_put_in_service(spark, tmp_path, new_total, test_rows, promoted):
+    store, learned = ModelStore(spark, tmp_path), frame(spark, [trip()] * 2)
+    added, stump = frame(spark, [trip(miles=9, total=new_total)]), TreeSettings(1, 1)
+    store.save(fare_model.fit(learned, stump))
+    outcome = challenge(store, learned, added, added.limit(test_rows), stump)
+    assert rows(outcome, "model_role", "train_rows", "test_rows", "in_service") == [
+        ("current", 2, test_rows, not promoted),
+        ("candidate", 3, test_rows, promoted),
+    ]
+    served = fare_model.predict(ModelStore(spark, tmp_path).load().pipeline, added)
+    assert rows(served, PREDICTION) == [(new_total if promoted else 12,)]
+
+
+def test_the_deepest_trees_can_be_explained(spark, tmp_path, training):
+    store = ModelStore(spark, tmp_path)
+    store.save(fare_model.fit(training, TreeSettings(max_depth=30, tree_count=1)))
+    explained = explain.attribute(store.load(), training.limit(200))
+    for predicted, base, parts in rows(explained, PREDICTION, "base_value", "contributions"):
+        assert base + sum(parts) == pytest.approx(predicted)
+
+
 def test_a_backtest_knows_only_earlier_months(spark):
     totals = {"2024-11-30 23:59": [10, 10], "2024-12-01 00:00": [40], "2025-03-09 02:30": [23, 24]}
     trips = [trip(pickup, total=total) for pickup, amounts in totals.items() for total in amounts]
@@ -248,6 +281,14 @@ def test_a_backtest_knows_only_earlier_months(spark):
     assert validation.backtest(frame(spark, [trip()])).count() == 0
 
 
+def test_the_backtest_query_covers_each_later_month_within_its_bound(spark, medium_dir, training):
+    months = sorted(models.fare_model_backtest(spark, medium_dir).collect())
+    assert months[-1].train_rows + months[-1].test_rows == training.count()
+    assert all(a.train_rows + a.test_rows == b.train_rows for a, b in zip(months, months[1:]))
+    large = [month for month in months if min(month.train_rows, month.test_rows) >= 500]
+    assert large and all(month.mae <= 0.35 * month.baseline_mae for month in large)
+
+
 def test_a_backtested_model_beats_the_mean(training):
     (month,) = validation.backtest(training.where(F.year(PICKUP) == 2024)).collect()
     assert month.mae < 0.35 * month.baseline_mae

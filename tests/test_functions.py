@@ -57,7 +57,8 @@ def test_huge_amounts_are_exact_and_infinite_ones_are_missing(spark, ansi, value
     with support.settings(spark, {"spark.sql.ansi.enabled": ansi}):
         amounts = small_frame(spark, zip(values), "x double").withColumn("copies", F.lit(1))
         sums = (money.exact_sum("x"), money.weighted_sum("x", "copies"))
-        assert amounts.agg(*sums, F.expr(money.rounded_mean_sql("x"))).first() == (total, total, mean)
+        found = amounts.agg(*sums, F.expr(money.rounded_mean_sql("x"))).first()
+    assert found == (total, total, mean)
 
 
 def test_cents_round_halves_away_from_zero(spark):

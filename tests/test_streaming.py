@@ -101,7 +101,7 @@ def test_weeks_that_never_arrived_do_not_lower_the_usual_level(spark, tmp_path):
     assert rows(alerts, "hour_start", "total_trips", "baseline_mean") == [(week(13), 250, 100.0)]
 
 
-def test_a_batch_is_read_once_and_late_rows_do_not_shuffle_their_month(spark, tmp_path, monkeypatch):
+def test_a_batch_is_read_once_and_late_rows_shuffle_no_whole_month(spark, tmp_path, monkeypatch):
     def rides(day: str, count: int):
         trips = [trip(at(day) + timedelta(minutes=step)) for step in range(count)]
         return frame(spark, trips).drop("source_file")

@@ -64,11 +64,12 @@ def test_replacing_a_table_leaves_no_earlier_partition_behind(spark, warehouse):
     assert bag(warehouse.read(CLEANED_TRIPS)) == bag(returned)
 
 
-def test_a_replacement_is_one_step_and_its_folder_holds_only_live_rows(spark, warehouse, monkeypatch):
+def test_a_replacement_is_one_step_into_a_folder_of_its_own(spark, warehouse, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
-    old, new = frame(spark, [trip(file="a"), trip(file="b")]), frame(spark, [trip(file="a", total=5)])
+    old = frame(spark, [trip(file="a"), trip(file="b")])
+    new = frame(spark, [trip(file="a", total=5)])
     warehouse.replace(CLEANED_TRIPS, old)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(ManifestLog, "commit", stop)
