@@ -9,7 +9,10 @@ from meterhouse.sources import storage
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Workspace:
@@ -17,7 +20,8 @@ class Workspace:
 
     A stored table survives lost executors, and the planner knows its size. Joining one also leaves
     adaptive execution free to split a hot key, which it cannot do on top of an aggregation. Within
-    the block, Spark frees the shuffle files of each write when the write ends.
+    the block, Spark frees the shuffle files of each write when the write ends, and hands Python
+    workers small batches. Neither setting changes a result.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -26,12 +30,12 @@ class Workspace:
         self._tables = 0
 
     def __enter__(self) -> "Workspace":
-        self._setting = self._spark.conf.get(_FREE_SHUFFLE_FILES)
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        self._usual = {key: self._spark.conf.get(key) for key in _WORKSPACE_SETTINGS}
+        self._apply(_WORKSPACE_SETTINGS)
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_FREE_SHUFFLE_FILES, self._setting)
+        self._apply(self._usual)
         file_system, root = storage.hadoop_path(self._spark, self._root)
         file_system.delete(root, True)
 
@@ -42,6 +46,10 @@ class Workspace:
         frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
+    def _apply(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self._spark.conf.set(key, value)
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """Into how many partitions the frame's session shuffles."""

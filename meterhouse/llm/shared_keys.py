@@ -26,7 +26,7 @@ from meterhouse.llm.shipping import ship_package
 # Gives passages of the texts, all their keys, and how many of the keys each passage has.
 KeyMaker = Callable[[Words], tuple[Passages, np.ndarray, np.ndarray]]
 
-_KEYS_PER_CHUNK = 2**20
+_KEYS_PER_CHUNK = 2**19
 _KEYS_PER_BUCKET = 2**20
 
 _TOTAL, _MEMBER, _HELD_BY_PASSAGE, _HELD_BY_CROWD = range(4)
