@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm import components
@@ -162,62 +162,73 @@ def _with_leaders(work: Workspace, tiles: DataFrame, jaccard: Jaccard) -> DataFr
 def _link_the_rest(
     work: Workspace, tiles: DataFrame, sets: DataFrame, forest: DataFrame, jaccard: Jaccard
 ) -> DataFrame:
-    """Try the most promising pairs first, and raise the quota until a round has held none back."""
+    """Try the most promising pairs first, and raise the quota until a pass has held none back.
+
+    The work of a pass is linear in the quota, and each link that it finds spares the next one work.
+    """
     quota, tried = _FIRST_QUOTA, forest.limit(0).toDF("item", "partner")
     while True:
+        members = work.store(components.with_root(tiles.drop("leader"), forest, "item", "root"))
+        mixed = work.store(_mixed_tiles(members))
         offers = work.store(
-            _cells(work, tiles, sets, forest)
+            members.join(mixed, "tile")
+            .join(sets.select("item", "bitmap"), "item")
+            .select(F.inline(_seats(quota)), "item", "root", "size", "reach", "bitmap")
             .repartition("cell")
             .sortWithinPartitions("cell", "probes", "item")
             .mapInArrow(partial(_offer, jaccard, quota), "item long, partner long, more boolean")
             .groupBy("item", "partner")
             .agg(F.max("more").alias("more"))
         )
-        if offers.isEmpty():
-            return forest
-        pairs = offers.drop("more").join(tried, ["item", "partner"], "anti")
-        forest = components.unite(work, forest, _verified(work, pairs, sets, jaccard))
-        if offers.where("more").isEmpty():
+        if not offers.isEmpty():
+            pairs = offers.drop("more").join(tried, ["item", "partner"], "anti")
+            forest = components.unite(work, forest, _verified(work, pairs, sets, jaccard))
+        if offers.where("more").isEmpty() and mixed.where(f"probe_blocks > {quota}").isEmpty():
             return forest
         quota, tried = quota * _QUOTA_GROWTH, tried.union(offers.drop("more"))
 
 
-def _cells(work: Workspace, tiles: DataFrame, sets: DataFrame, forest: DataFrame) -> DataFrame:
-    """Cut each tile that spans several components into cells of bounded size.
+def _mixed_tiles(members: DataFrame) -> DataFrame:
+    """The tiles that span several components, with the root of the ``largest``.
 
-    A cell sets one block of the passages outside the tile's largest component, which probe, against
-    one block of all its passages. Members of the largest component never meet each other.
+    The passages outside it, which probe, fill ``probe_blocks``. All passages fill ``blocks``.
     """
-    members = tiles.select("tile", "item", "size", "reach")
-    members = work.store(components.with_root(members, forest, "item", "root"))
-    census = (
+    total, largest = F.sum("count"), F.max(F.struct("count", "root"))
+    return (
         members.groupBy("tile", "root")
         .count()
         .groupBy("tile")
-        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "root")).alias("largest"))
-        .where("total > largest.count")
+        .agg(
+            largest["root"].alias("largest"),
+            F.ceil((total - largest["count"]) / _PASSAGES_PER_CELL).alias("probe_blocks"),
+            F.ceil(total / _PASSAGES_PER_CELL).alias("blocks"),
+        )
+        .where("probe_blocks > 0")
     )
-    probe_blocks = F.ceil((F.col("total") - F.col("largest.count")) / _PASSAGES_PER_CELL)
-    all_blocks = F.ceil(F.col("total") / _PASSAGES_PER_CELL)
-    spread = F.xxhash64("item")
 
-    def seat(probe_block, block, probes: bool):
-        cell = F.xxhash64("tile", probe_block, block)
-        return F.struct(cell.alias("cell"), F.lit(probes).alias("probes"))
 
-    as_probe = F.transform(
-        F.sequence(F.lit(0), all_blocks - 1), lambda j: seat(F.pmod(spread, probe_blocks), j, True)
-    )
-    as_target = F.transform(
-        F.sequence(F.lit(0), probe_blocks - 1), lambda i: seat(i, F.pmod(spread, all_blocks), False)
-    )
-    outsider = F.col("root") != F.col("largest.root")
-    seats = F.when(outsider, F.concat(as_probe, as_target)).otherwise(as_target)
-    return (
-        members.join(work.store(census), "tile")
-        .join(sets.select("item", "bitmap"), "item")
-        .select(F.inline(seats), "item", "root", "size", "reach", "bitmap")
-    )
+def _seats(quota: int) -> Column:
+    """The cells that a passage enters. A cell sets one block of probes against one of all passages.
+
+    Members of a tile's largest component therefore never meet each other. While a tile has more
+    blocks of probes than the quota, each block meets only so many others, around a ring.
+    """
+    blocks, spread = F.col("blocks"), F.xxhash64("item")
+    is_ring = F.col("probe_blocks") > quota
+    probe_blocks = F.when(is_ring, blocks).otherwise(F.col("probe_blocks"))
+    as_probe, as_target = F.pmod(spread, probe_blocks), F.pmod(spread, blocks)
+
+    def seats(count: Column, cell: Callable[[Column], tuple], probes: bool) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.when(is_ring, quota).otherwise(count) - 1),
+            lambda step: F.struct(
+                F.xxhash64("tile", *cell(step)).alias("cell"), F.lit(probes).alias("probes")
+            ),
+        )
+
+    probing = seats(blocks, lambda i: (as_probe, F.pmod(as_probe + i, blocks)), True)
+    met = seats(probe_blocks, lambda i: (F.pmod(as_target - i, probe_blocks), as_target), False)
+    return F.when(F.col("root") == F.col("largest"), met).otherwise(F.concat(probing, met))
 
 
 def _bitmaps(column: pa.Array) -> np.ndarray:
