@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from meterhouse.queries import streams
 from meterhouse.queries.sql import duckdb_sql
 from meterhouse.sources.datasets import read_zones, stream_parquet
 from meterhouse.sources.versioned import ManifestLog
@@ -18,7 +19,7 @@ from meterhouse.streaming.spells import BusySpells
 from meterhouse.streaming.surges import SurgeAlerts
 from meterhouse.streaming.totals import DailyRevenue, MartUpsert, ZoneDemandWindows
 from tests.feed import Feed
-from tests.support import assert_matches_sql, at, frame, rows, trip
+from tests.support import arrow_trips, assert_matches_sql, at, frame, rows, trip
 
 
 @pytest.mark.parametrize(
@@ -101,6 +102,14 @@ def test_weeks_that_never_arrived_do_not_lower_the_usual_level(spark, tmp_path):
     assert rows(alerts, "hour_start", "total_trips", "baseline_mean") == [(week(13), 250, 100.0)]
 
 
+def test_the_surge_query_raises_exactly_the_planted_alert(spark, tmp_path):
+    hours = [at("2025-01-06 08:00") + timedelta(weeks=week) for week in range(6)]
+    trips = [trip(hour, origin=zone) for hour in hours for zone in (1, 2)] * 20
+    pq.write_table(arrow_trips(trips + [trip(hours[4])] * 30), tmp_path / "trips.parquet")
+    alerts = streams.stream_live_surge_alerts(spark, str(tmp_path))
+    assert rows(alerts, "pulocationid", "hour_start", "baseline_mean") == [(1, hours[4], 20.0)]
+
+
 def test_a_batch_is_read_once_and_late_rows_shuffle_no_whole_month(spark, tmp_path, monkeypatch):
     def rides(day: str, count: int):
         trips = [trip(at(day) + timedelta(minutes=step)) for step in range(count)]
