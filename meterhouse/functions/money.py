@@ -58,10 +58,12 @@ def rounded_mean_sql(column: str) -> str:
 
 
 def _rounded_ratio_sql(total: str, count: str) -> str:
-    # Division keeps six places, and rounding those again could cross a half cent. So the total
-    # first loses what would not divide into whole thousandths.
+    # Dividing all 38 digits keeps six places, and rounding those again could cross a half cent.
+    # So the total is narrowed or, if too large, loses what would not divide into whole thousandths.
     count = f"CAST(nullif({count}, 0) AS DECIMAL(19, 0))"
-    return rounded_sql(f"({total} - {total} % ({count} * 0.001)) / {count}")
+    narrowed = rounded_sql(f"try_cast({total} AS DECIMAL(24, 6)) / {count}")
+    trimmed = rounded_sql(f"({total} - {total} % ({count} * 0.001)) / {count}")
+    return f"coalesce({narrowed}, {trimmed})"
 
 
 def exact_sum(column: str) -> Column:

@@ -66,9 +66,10 @@ def global_attributions(model: StoredModel, trips: DataFrame) -> DataFrame:
         (F.sum(F.abs(F.col("contributions")[index]) * F.col("count")) / F.sum("count")).alias(name)
         for index, name in enumerate(FEATURES)
     )
-    # Trips with equal features are explained once.
+    # Trips with equal features are explained once. Few bytes remain, but work enough for all cores.
+    cores = trips.sparkSession.sparkContext.defaultParallelism
     return (
-        _with_contributions(model, trips.groupBy(*FEATURES).count())
+        _with_contributions(model, trips.groupBy(*FEATURES).count().repartition(cores))
         .agg(*means)
         .unpivot([], list(FEATURES), "feature", "attribution")
         .orderBy(F.desc("attribution"), "feature")

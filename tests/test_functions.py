@@ -47,6 +47,7 @@ def test_sums_go_beyond_what_a_long_of_millionths_holds(spark):
     ("values", "total", "mean"),
     [
         ([2.0, 1e13], Decimal(10**13 + 2), 5_000_000_000_001.0),
+        ([1e22, 0.0], Decimal(10**22), 5e21),
         ([0.01, 2.0**80, 0.02, -(2.0**80)], Decimal("0.03"), 0.01),
         ([2.0, math.inf, -math.inf, 1e300], Decimal(2), 2.0),
         ([0.014999, 0.0, 0.0], Decimal("0.014999"), 0.0),
