@@ -11,17 +11,54 @@ from meterhouse.schema import CARD, DESTINATION, ORIGIN, VOIDED
 
 # These mean that published numbers are wrong. All other checks describe the source, and only warn.
 ERROR_CHECKS = ("null_zone_id", "duplicate_zone_id", "mart_count_mismatch")
+_LOOKUP_CHECKS = {"unmatched_pickup_zone": ORIGIN, "unmatched_dropoff_zone": DESTINATION}
+WARNING_CHECKS = (*QUALITY_RULES, "unknown_payment_code", *_LOOKUP_CHECKS)
 
+# The mart must hold as many trips as are clean.
+CLEAN_TRIPS, MART_TRIPS = "clean_trips", "mart_trips"
 
-def run_checks(trips: DataFrame, zones: DataFrame, mart: DataFrame) -> DataFrame:
-    """One row per check with its severity and violations, from a single scan of the raw trips."""
-    mart_trips = _tally(mart, {"mart_count_mismatch": F.sum("total_trips")})
-    tallies = _zone_checks(zones).union(_trip_checks(trips, zones)).union(mart_trips)
-    severity = F.when(F.col("check_name").isin(*ERROR_CHECKS), "error").otherwise("warning")
-    return tallies.groupBy("check_name", severity.alias("severity")).agg(
-        F.coalesce(F.sum("violations"), F.lit(0)).alias("violations")
+
+def tallied_conditions() -> dict[str, Column]:
+    """What :func:`trip_tallies` counts, by name."""
+    known_payment = F.col("payment_type").between(CARD, VOIDED)
+    return {rule: breaks(rule) for rule in QUALITY_RULES} | {
+        "unknown_payment_code": is_clean() & ~known_payment,
+        CLEAN_TRIPS: is_clean(),
+    }
+
+
+def trip_tallies(trips: DataFrame, *by: str) -> DataFrame:
+    """All that the checks need of raw trips, from one scan: ``by``, ``tally``, ``zone`` and ``n``.
+
+    The checks against the lookup count every clean trip under its ``zone``; for the others that is
+    null. So tallies add up across files, and stay valid when the lookup changes.
+    """
+    conditions = tallied_conditions()
+    routes = trips.groupBy(*by, ORIGIN, DESTINATION).agg(
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
 
+    def entry(name: str, zone: Column, count: str) -> Column:
+        return F.struct(F.lit(name).alias("tally"), zone.alias("zone"), F.col(count).alias("n"))
+
+    entries = F.array(
+        *(entry(name, F.lit(None).cast("long"), name) for name in conditions),
+        *(entry(name, F.col(end), CLEAN_TRIPS) for name, end in _LOOKUP_CHECKS.items()),
+    )
+    tallies = routes.select(*by, F.inline(entries))
+    return tallies.groupBy(*by, "tally", "zone").agg(F.sum("n").alias("n"))
+
+
+def check_totals(tallies: DataFrame, zones: DataFrame, mart: DataFrame) -> DataFrame:
+    """``tally`` and ``n``: the violations of each check, the clean trips and those in the mart.
+
+    Where there was nothing to count, the row is missing or ``n`` is null.
+    """
+    unlisted = tallies.join(zones, F.col("zone") == F.col("locationid"), "anti")
+    of_trips = unlisted.groupBy("tally").agg(F.sum("n").alias("n"))
+    of_mart = _tally(mart, {MART_TRIPS: F.sum("total_trips")})
+    return of_trips.union(_zone_checks(zones)).union(of_mart)
+
 
 def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named relation with its ``row_count``, all counted in one job."""
@@ -53,9 +90,9 @@ def describe_columns(table: DataFrame) -> DataFrame:
     return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
-def _tally(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    totals = rows.agg(*(violations.alias(name) for name, violations in checks.items()))
-    return totals.unpivot([], list(checks), "check_name", "violations")
+def _tally(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    totals = rows.agg(*(count.alias(name) for name, count in counts.items()))
+    return totals.unpivot([], list(counts), "tally", "n")
 
 
 def _zone_checks(zones: DataFrame) -> DataFrame:
@@ -67,23 +104,3 @@ def _zone_checks(zones: DataFrame) -> DataFrame:
             "duplicate_zone_id": F.count_if(~no_id & (listings > 1)),
         },
     )
-
-
-def _trip_checks(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    listed = zones.select("locationid").distinct()
-    matched = trips
-    for end in (ORIGIN, DESTINATION):
-        known = f"listed_{end}"
-        matched = matched.join(listed.toDF(known), F.col(end) == F.col(known), "left")
-    kept = is_clean()
-    return _tally(
-        matched,
-        {
-            **{rule: F.count_if(breaks(rule)) for rule in QUALITY_RULES},
-            "unknown_payment_code": F.count_if(kept & ~F.col("payment_type").between(CARD, VOIDED)),
-            "unmatched_pickup_zone": F.count_if(kept & F.isnull(f"listed_{ORIGIN}")),
-            "unmatched_dropoff_zone": F.count_if(kept & F.isnull(f"listed_{DESTINATION}")),
-            # Added to the mart's own trip count, this leaves the difference between the two.
-            "mart_count_mismatch": -F.count_if(kept),
-        },
-    )

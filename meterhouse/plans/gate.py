@@ -1,13 +1,15 @@
 """The quality gate: run the data checks on the stored tables and decide whether to go on."""
 
 import logging
+from collections import Counter
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.operators.quality import run_checks
+from meterhouse.operators import quality
+from meterhouse.plans.rebuild import update_tallies
 from meterhouse.sources.datasets import small_frame
-from meterhouse.sources.warehouse import MART, RAW_TRIPS, ZONES, Warehouse
+from meterhouse.sources.warehouse import MART, RAW_TRIPS, TRIP_TALLIES, ZONES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +29,10 @@ class Check:
 
 @dataclass(frozen=True)
 class GateResult:
-    """The results of all checks. Warnings never close the gate."""
+    """The results of all checks, and how many raw trips are clean. Only errors close the gate."""
 
     checks: list[Check]
+    clean_trips: int
 
     @property
     def failures(self) -> list[Check]:
@@ -51,12 +54,23 @@ class GateResult:
         return small_frame(spark, map(astuple, self.checks), schema)
 
 
-def check_warehouse(warehouse: Warehouse) -> GateResult:
-    """Check the raw table, the zone lookup and the mart as they are stored."""
-    found = run_checks(warehouse.read(RAW_TRIPS), warehouse.read(ZONES), warehouse.read(MART))
-    checks = sorted((Check(*row) for row in found.collect()), key=lambda c: (c.severity, c.name))
+def check_warehouse(warehouse: Warehouse, incremental: bool = False) -> GateResult:
+    """Check the raw table, the zone lookup and the mart as they are stored.
+
+    An ``incremental`` check keeps tallies per file, and reads the trips of changed files only.
+    """
+    if incremental:
+        update_tallies(warehouse)
+        tallies = warehouse.read(TRIP_TALLIES)
+    else:
+        tallies = quality.trip_tallies(warehouse.read(RAW_TRIPS))
+    found = quality.check_totals(tallies, warehouse.read(ZONES), warehouse.read(MART))
+    totals = Counter({name: n for name, n in found.collect() if n})
+    totals["mart_count_mismatch"] = totals[quality.MART_TRIPS] - totals[quality.CLEAN_TRIPS]
+    checks = [Check(name, "error", totals[name]) for name in sorted(quality.ERROR_CHECKS)]
+    checks += [Check(name, "warning", totals[name]) for name in sorted(quality.WARNING_CHECKS)]
     for check in checks:
         if check.violations:
             level = logging.ERROR if check.severity == "error" else logging.INFO
             log.log(level, "Check %s found %d violations", check.name, check.violations)
-    return GateResult(checks)
+    return GateResult(checks, totals[quality.CLEAN_TRIPS])

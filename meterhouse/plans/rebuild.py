@@ -1,6 +1,7 @@
 """Rebuilding what is derived from the raw table. Every step can be run again."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
@@ -9,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators import cleaning
+from meterhouse.operators import cleaning, quality
 from meterhouse.operators.inventory import file_names, from_files
 from meterhouse.operators.mart import trips_summary
 from meterhouse.plans.merge import IncrementalMart
@@ -22,6 +23,7 @@ from meterhouse.sources.warehouse import (
     REPORT_VIEWS,
     STAGED_TRIPS,
     TRAINING_TRIPS,
+    TRIP_TALLIES,
     ZONES,
     Partitions,
     Table,
@@ -128,6 +130,16 @@ def update_mart(warehouse: Warehouse) -> None:
     _replace_mart(warehouse, totals.read())
 
 
+def update_tallies(warehouse: Warehouse) -> set[str | None]:
+    """Count anew what the quality gate needs of the files that changed, and return those files."""
+
+    def tally(trips: DataFrame) -> DataFrame:
+        return quality.trip_tallies(trips, "source_file").hint("rebalance", "source_file")
+
+    rule = str(quality.tallied_conditions())
+    return _update_by_file(warehouse, TRIP_TALLIES, RAW_TRIPS, tally, rule)
+
+
 def publish_reports(warehouse: Warehouse) -> None:
     """Publish the dashboard views over the cleaned table."""
     for view in REPORT_VIEWS:
@@ -169,10 +181,20 @@ def _report_retention(warehouse: Warehouse, table: Table, source: DataFrame) ->
 def _update_filtered(
     warehouse: Warehouse, table: Table, source: Table, keep: Column
 ) -> set[str | None]:
-    """Rewrite the files whose partition in either table, or whose filter, is not as last noted."""
+    return _update_by_file(warehouse, table, source, lambda rows: rows.where(keep), str(keep))
+
+
+def _update_by_file(
+    warehouse: Warehouse,
+    table: Table,
+    source: Table,
+    derive: Callable[[DataFrame], DataFrame],
+    rule: str,
+) -> set[str | None]:
+    """Rewrite the files whose partition in either table, or whose rule, is not as last noted."""
 
     def state() -> dict[str | None, list[str | None]]:
-        rule, inputs, outputs = str(keep), warehouse.editions(source), warehouse.editions(table)
+        inputs, outputs = warehouse.editions(source), warehouse.editions(table)
         return {name: [rule, inputs.get(name), outputs.get(name)] for name in inputs | outputs}
 
     notes = ManifestLog(warehouse.spark, f"{warehouse.root}/lineage/{table.name}")
@@ -180,7 +202,7 @@ def _update_filtered(
     noted = dict(note.get("files", []))
     changed = {name for name, current in state().items() if noted.get(name) != current}
     if changed:
-        rows = warehouse.read(source).where(from_files(changed) & keep)
+        rows = derive(warehouse.read(source).where(from_files(changed)))
         warehouse.replace(table, rows, only=changed)
         notes.commit(version + 1, {"files": list(state().items())})
     log.info("%s: brought %d files up to date", table.name, len(changed))

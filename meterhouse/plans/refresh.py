@@ -88,8 +88,9 @@ def refresh(
     def refresh_and_check_mart() -> None:
         rebuild.publish_staging(warehouse)
         refresh_mart(warehouse)
-        refreshed.extend([STAGED_TRIPS, MART])
-        report.gate = check_warehouse(warehouse)
+        refreshed.append(MART)
+        report.gate = check_warehouse(warehouse, incremental)
+        report.row_counts[STAGED_TRIPS.name] = report.gate.clean_trips
 
     def refresh_tables() -> None:
         warehouse.setup()

@@ -74,6 +74,12 @@ ZONE_REJECTS = Table(
 RUN_HISTORY = Table("raw", "run_history", RUN_HISTORY_SCHEMA, "run_no")
 CLEANED_TRIPS = Table("transformed", "cleaned_and_filtered", RAW_SCHEMA, "source_file")
 QUARANTINE = Table("transformed", "rejected_trips", struct_of(RAW_SCHEMA, reasons=StringType()))
+TRIP_TALLIES = Table(
+    "staging",
+    "trip_tallies",
+    struct_of(tally=StringType(), zone=LongType(), n=LongType(), source_file=StringType()),
+    "source_file",
+)
 MART = Table("marts", "mart_trips_summary", MART_SCHEMA, "year")
 TRAINING_TRIPS = Table("ml", "trips_ml_data", RAW_SCHEMA, "source_file")
 

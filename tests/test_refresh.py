@@ -7,14 +7,14 @@ import pytest
 
 from meterhouse.cli import main
 from meterhouse.plans import rebuild
-from meterhouse.plans.gate import GateFailed
+from meterhouse.plans.gate import GateFailed, check_warehouse
 from meterhouse.plans.history import run_overview
 from meterhouse.plans.load import import_history
 from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
 from meterhouse.sources.datasets import read_trips, small_frame
-from meterhouse.sources.warehouse import RAW_TRIPS, RUN_HISTORY, TRAINING_TRIPS
+from meterhouse.sources.warehouse import RAW_TRIPS, RUN_HISTORY, TRAINING_TRIPS, ZONES
 from tests.awkward import awkward_trips
-from tests.support import arrow_trips, bag, rows, trip, write_trip_file
+from tests.support import arrow_trips, bag, frame, rows, trip, write_trip_file
 
 AS_OF = date(2025, 6, 15)
 JANUARY = [trip(), trip("2025-01-07 09:00", payment=2, origin=99), trip(payment=3), trip(miles=0)]
@@ -124,10 +124,38 @@ def test_incremental_runs_equal_a_full_one_and_count_what_the_views_hold(
 
     updated = content()
     assert report.row_counts == {name: stored.total() for name, stored in updated.items()}
-    refresh(warehouse, landing, zones, AS_OF)
+    assert refresh(warehouse, landing, zones, AS_OF).gate == report.gate
     assert content() == updated
 
 
+def test_an_incremental_check_follows_every_change_and_reads_only_changed_files(
+    spark, warehouse, zones, tmp_path
+):
+    settled = [trip(file="old", origin=3), trip(file="old", miles=0), trip(file=None, origin=None)]
+    warehouse.replace(RAW_TRIPS, frame(spark, [*settled, trip(file="again"), trip(file="gone")]))
+    warehouse.replace(ZONES, zones)
+    assert check_warehouse(warehouse, incremental=True).clean_trips == 4
+
+    changed = frame(spark, [trip(file="again", total=0), trip(file="new", payment=9)])
+    warehouse.replace(RAW_TRIPS, changed, only=["again", "gone"])
+    warehouse.replace(ZONES, zones.where("locationid = 1"))
+    wanted = check_warehouse(warehouse)
+    assert {check.name: check.violations for check in wanted.checks if check.violations} == {
+        "mart_count_mismatch": -3,
+        "bad_total_amount": 1,
+        "bad_trip_distance": 1,
+        "unknown_payment_code": 1,
+        "unmatched_dropoff_zone": 3,
+        "unmatched_pickup_zone": 2,
+    }
+
+    # The damage is made up, so that any further read of this file would fail.
+    (old,) = tmp_path.glob("*/raw/trips/data/*/source_file=old/part-00000*.parquet")
+    old.write_bytes(bytes(old.stat().st_size))
+    assert check_warehouse(warehouse, incremental=True) == wanted
+    assert rebuild.update_tallies(warehouse) == set()
+
+
 def test_an_empty_warehouse_can_be_refreshed(warehouse, landing):
     assert set(refresh(warehouse, landing).row_counts.values()) == {0}
 
