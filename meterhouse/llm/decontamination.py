@@ -28,6 +28,7 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FINDINGS = pa.schema(
     {"n_words": pa.int64(), "words": _SPANS, "spans": _SPANS, "item_ids": pa.list_(pa.string())}
 )
+_MATCHES = ("words", "spans", "item_ids")
 _SCANNED = (
     "doc_id long, text_hash long, n_words long, words array<struct<start: long, end: long>>,"
     " spans array<struct<start: long, end: long>>, item_ids array<string>"
@@ -45,7 +46,8 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``; a question and its answer may be two rows of one id.
     Each run of ``window_words`` words of a row is a pattern, as is a whole row of fewer words. An
     automaton takes about 400 times the memory of its items. A benchmark larger than
-    ``bytes_per_automaton`` is therefore cut into blocks, which each scan the corpus once.
+    ``bytes_per_automaton`` is therefore cut into blocks, which each scan the corpus once. With one
+    block, nothing is shuffled.
 
     Returns per input row: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside a match),
     ``spans`` (``start`` and ``end`` of the matches, in code points of the original text),
@@ -61,22 +63,20 @@ def find_contamination(
     texts = documents.select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")
     )
-    scans = [
+    found, *more = [
         texts.mapInArrow(partial(_scan, context.broadcast(items), window_words), _SCANNED)
         for items in _blocks(benchmark, bytes_per_automaton)
     ]
-    found = {name: F.flatten(F.collect_set(name)) for name in ("words", "spans", "item_ids")}
-    return (
-        reduce(DataFrame.union, scans)
-        .groupBy("doc_id", "text_hash", "n_words")
-        .agg(
-            total_length(merged(found["words"])).alias("n_hit"),
-            merged(found["spans"]).alias("spans"),
-            F.sort_array(F.array_distinct(found["item_ids"])).alias("item_ids"),
-            (F.count("*") / len(scans)).cast("int").alias("n_rows"),
-        )
-        .withColumn("contaminated", F.explode(F.array_repeat(F.col("n_hit") > 0, F.col("n_rows"))))
-        .drop("n_rows")
+    if more:
+        found = _with_further_matches(found, reduce(DataFrame.union, more))
+    return found.select(
+        "doc_id",
+        "text_hash",
+        "n_words",
+        total_length(merged(F.col("words"))).alias("n_hit"),
+        merged(F.col("spans")).alias("spans"),
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
+        (F.size("words") > 0).alias("contaminated"),
     )
 
 
@@ -89,6 +89,17 @@ def drop_contaminated(documents: DataFrame, findings: DataFrame) -> DataFrame:
     return documents.join(broadcast_if_small(leaks), same_row, "anti")
 
 
+def _with_further_matches(found: DataFrame, further: DataFrame) -> DataFrame:
+    """Add to each scanned row what other automata found in it. Equal rows collapse into one."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in _MATCHES)
+    row = F.struct("doc_id", "text_hash").alias("row")
+    hits = further.where(F.size("words") > 0).groupBy(row).agg(F.struct(*lists).alias("further"))
+    joined = found.select("*", row).join(materialize(hits, "further-matches"), "row", "left")
+    return joined.withColumns(
+        {name: F.coalesce(F.concat(name, f"further.{name}"), name) for name in _MATCHES}
+    )
+
+
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in one block or more, each a single item or at most ``size`` bytes."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))

@@ -64,6 +64,21 @@ def test_spans_point_into_the_original_text(spark):
     assert [text[a:b] for a, b in spans] == ["What  IS\nthe résumé", "what is the résumé"]
 
 
+@pytest.mark.parametrize("bytes_per_automaton", [2**19, 1])
+def test_copies_without_an_id_each_get_the_matches_of_all_blocks(spark, bytes_per_automaton):
+    docs = documents(spark, [], *[(None, "a b c")] * 500, (None, "c"), (None, None))
+    items = corpus.table(spark, [(1, "a b"), (2, "b"), (3, "c")], ITEMS)
+    found = find_contamination(docs, items, bytes_per_automaton=bytes_per_automaton)
+    counted = bag(found.selectExpr("n_hit", "array_join(item_ids, '')"))
+    assert counted == {(3, "123"): 500, (1, "3"): 1, (0, ""): 1}
+
+
+def test_one_automaton_needs_no_shuffle(spark, capsys):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    find_contamination(docs, corpus.table(spark, [(1, "leak")], ITEMS)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_repeated_rows_and_null_ids_are_judged_one_by_one(spark):
     clean = [(0, "fine"), (1, "fine"), (1, "fine"), (None, None)]
     docs = documents(spark, ["leak"], (None, "leak"), *clean)
