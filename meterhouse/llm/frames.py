@@ -9,6 +9,8 @@ from meterhouse.sources import storage
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_SPREAD_BYTES_PER_CORE = 64 * 2**20
+
 _WORKSPACE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -56,6 +58,19 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Deal a small table over all cores if its few files would leave most of them idle.
+
+    A Parquet row group is read by one task, however much work its texts take. A large table has
+    enough of them and stays as it lies. The rows are the same either way.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    size = documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= cores * _SPREAD_BYTES_PER_CORE and 0 < 2 * len(documents.inputFiles()) < cores:
+        return documents.repartition(cores)
+    return documents
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows. If not, its joins shuffle."""
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import ODD_STEP, SLICE_BYTES, as_bytes, bounds_of, mix, slices
+from meterhouse.llm.frames import spread
 from meterhouse.llm.shipping import ship_package
 from meterhouse.sources.datasets import small_frame
 
@@ -109,7 +110,7 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
         return pa.concat_arrays([_decide(part["text"], *shared.value) for part in slices([batch])])
 
     verdict = predict("text")
-    return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    return spread(documents).withColumns({name: verdict[name] for name in ("lang_pred", "score")})
 
 
 def _filled_slots(counts: DataFrame) -> DataFrame:

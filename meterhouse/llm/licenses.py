@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterhouse.llm.frames import Workspace, broadcast_if_small, let, literal_table
+from meterhouse.llm.frames import Workspace, broadcast_if_small, let, literal_table, spread
 from meterhouse.llm.license_templates import TEMPLATES
 from meterhouse.sources.storage import literal_path, materialize
 
@@ -52,7 +52,7 @@ def scan_licenses(
         F.col("text").rlike(_CUE), F.array_distinct(notices)
     )
     with Workspace(spark) as work:
-        scanned = files.select(
+        scanned = spread(files).select(
             "doc_id",
             "repository",
             "path",

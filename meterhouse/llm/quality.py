@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm.distributions import binomial_table
-from meterhouse.llm.frames import broadcast_if_small
+from meterhouse.llm.frames import broadcast_if_small, spread
 from meterhouse.llm.text_counts import text_counts
 from meterhouse.sources.storage import materialize
 
@@ -120,7 +120,7 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     """
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    rows = documents.select(
+    rows = spread(documents).select(
         "doc_id", F.col(stratum).alias("stratum"), F.xxhash64("text").alias("text_hash"), "text"
     )
     return text_counts(rows).withColumn("base_failed", (n_words < MIN_WORDS) | repetitive)

@@ -26,6 +26,7 @@ from meterhouse.llm.frames import (
     identified_texts,
     let,
     one_row_per_id,
+    spread,
 )
 from meterhouse.llm.shingles import minimizers
 from meterhouse.llm.shipping import ship_package
@@ -157,7 +158,8 @@ def _suspects(
 
     ``copies`` is 1 or, for anything that occurs more often, 2.
     """
-    segments = work.store(texts.mapInArrow(partial(_segment, anchor_bytes, min_bytes), _SEGMENTS))
+    segment = partial(_segment, anchor_bytes, min_bytes)
+    segments = work.store(spread(texts).mapInArrow(segment, _SEGMENTS))
     counts = segments.groupBy("anchor").agg(F.sum("copies").alias("n"))
     recurring = work.store(counts.where("n > 1").select("anchor"))
     places = work.store(segments.join(recurring, "anchor", "semi"))

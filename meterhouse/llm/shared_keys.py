@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.batches import as_bytes, binary_column, mix, ranges, run_bounds, slices
-from meterhouse.llm.frames import Workspace, shuffle_partitions
+from meterhouse.llm.frames import Workspace, shuffle_partitions, spread
 from meterhouse.llm.shingles import Passages, Words
 from meterhouse.llm.shipping import ship_package
 
@@ -64,7 +64,8 @@ def find_shared_keys(
 
     # Sorting fixes the chunks, so that a task which is run again sends the same crowds.
     facts = work.store(
-        texts.sortWithinPartitions("doc_id")
+        spread(texts)
+        .sortWithinPartitions("doc_id")
         .mapInArrow(partial(_send, keys_of, buckets, totals), _BLOCKS)
         .repartitionById(partitions, "bucket")
         .groupBy("bucket")
