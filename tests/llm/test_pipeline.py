@@ -3,9 +3,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from meterhouse.llm import frames
 from meterhouse.sources.storage import materialize
 from tests.llm.corpus import by_id, edited, prose, table, with_clashes
-from tests.support import bag
+from tests.support import bag, settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = "which of these ten made up words ends the question"
@@ -21,7 +22,8 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_stage_takes_effect_and_clean_documents_pass(spark, folder, rng):
+def assert_each_stage_takes_effect(spark, folder, rng):
+    """Run the filtering stages on planted cases, and return the documents before and after."""
     original, first, second = prose(rng, 200), prose(rng, 60), prose(rng, 60)
     texts = [
         *("too short", None, original, original, edited(rng, original, 2)),
@@ -30,8 +32,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, folder, rng):
         *(prose(rng, 80) for _ in range(40)),
     ]
     rows = [(i, text, "en", f"s{i % 2}", len(text or "")) for i, text in enumerate(texts)]
-    docs = table(spark, rows, DOCUMENTS)
-    docs.write.parquet(f"{folder}/documents.parquet")
+    docs = given = table(spark, rows, DOCUMENTS)
     left, dtypes = set(range(len(texts))), docs.dtypes
     for (name, stage), gone in zip(corpus_pipeline.STAGES, [{0, 1}, {3, 4}, {5}, {8}]):
         docs, left = materialize(stage(spark, docs, folder), name), left - gone
@@ -39,7 +40,21 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, folder, rng):
 
     texts[6:8] = texts[6].removeprefix(f"{first} "), texts[7].removesuffix(f" {second}")
     assert by_id(docs, "text", "n_chars") == {i: (texts[i], len(texts[i])) for i in left}
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(STAGES["source_mix"](spark, docs, folder))
+    return given, docs
+
+
+def test_each_stage_takes_effect_and_clean_documents_pass(spark, folder, rng):
+    given, left = assert_each_stage_takes_effect(spark, folder, rng)
+    given.write.parquet(f"{folder}/documents.parquet")
+    assert bag(corpus_pipeline.run(spark, folder)) == bag(STAGES["source_mix"](spark, left, folder))
+
+
+def test_stages_decide_alike_when_nothing_is_small_enough_to_broadcast(
+    spark, folder, rng, monkeypatch
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_each_stage_takes_effect(spark, folder, rng)
 
 
 @pytest.mark.parametrize("name", list(STAGES)[:-1])
