@@ -1,6 +1,7 @@
 """Counts of a text's words, symbols and repetition, in SQL expressions that need no shuffle."""
 
 from collections.abc import Callable
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ def text_counts(rows: DataFrame) -> DataFrame:
     text, words, lines = F.coalesce("text", F.lit("")), F.col("words"), F.col("lines")
 
     def among(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{characters}]++", ""))
+        return F.length(_only(F.col("marks"), characters))
 
     rows = _evaluated(
         rows,
+        marks=_only(text, _SYMBOLS + ascii_uppercase + digits),
         pieces=F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     )
@@ -41,13 +43,18 @@ def text_counts(rows: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words, F.col("windows")),
         "n_lines": F.size(lines),
-        "n_capitals": among("A-Z"),
-        "n_digits": among("0-9"),
+        "n_capitals": among(ascii_uppercase),
+        "n_digits": among(digits),
     }
     rows = _evaluated(rows, **{name: count.cast("long") for name, count in counts.items()})
     return rows.select(*others, *counts)
 
 
+def _only(text: Column, characters: str) -> Column:
+    """The text without all other characters. Listed ones match by one lookup, unlike ranges."""
+    return F.regexp_replace(text, f"[^{characters}]++", "")
+
+
 def _evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a generator, so that the optimizer cannot copy them into their uses."""
     fields = (column.alias(name) for name, column in columns.items())

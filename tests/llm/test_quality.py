@@ -34,6 +34,13 @@ def test_counts_equal_plain_python(spark, rng):
     assert found == dict(enumerate(map(counted_plainly, texts)))
 
 
+def test_each_kind_of_character_is_counted_apart(spark):
+    docs = documents(spark, ["".join(map(chr, range(0x700))), "A1#Z9 É٣", None])
+    measured = measure(docs.withColumn("lang", F.lit("x")))
+    found = by_id(measured, "n_symbols", "n_capitals", "n_digits")
+    assert found == {0: (8, 26, 10), 1: (1, 2, 2), 2: (0, 0, 0)}
+
+
 def test_binomial_table_is_exact(spark):
     trials = table(spark, [(1,), (90,), (900,)], "n long")
     for n, k, cdf in binomial_table(trials, ["n"], F.col("n"), 0.05).collect():
