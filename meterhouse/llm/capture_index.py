@@ -22,6 +22,7 @@ from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.storage import materialize
 
 _ORDER = ("url_key", "fetched_at", "record_id")
+_WORKING_COLUMNS = ("capture_no", "run", "rank", "before", "open_key", "open_count")
 _ROWS_PER_BATCH = 10_000
 
 
@@ -40,11 +41,15 @@ def capture_histories(captures: DataFrame, captures_per_task: int = 100_000) ->
     Adds ``url_key``, ``position`` (from 0, in the whole index) and ``capture_no`` (from 1, in the
     history of that key). Equal times are ordered by record id, and repeated records get consecutive
     numbers. Captures without a URL share the key ``-``. No captures give an empty index.
+
+    The three added columns replace any of the same names, so an earlier index can be merged with
+    new captures. Others are carried along, except ``payload`` and the merge's working names:
+    ``run``, ``rank``, ``before``, ``open_key`` and ``open_count``.
     """
     ship_package(captures.sparkSession)
     with Workspace(captures.sparkSession) as work:
         runs = work.store(
-            captures.drop("payload")
+            captures.drop("payload", *_WORKING_COLUMNS)
             .withColumn("url_key", urls.sort_key(F.col("url")))
             .sortWithinPartitions(*_ORDER)
             .withColumns({"run": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})

@@ -77,6 +77,19 @@ def test_histories_are_ordered_across_ranges_and_archives(spark, tmp_path, rng):
     assert [row.capture_no for row in index] == [i + 1 for n in lengths for i in range(n)]
 
 
+def test_an_earlier_index_is_merged_with_new_captures(spark):
+    schema = "url string, fetched_at timestamp_ntz, record_id string, capture_no int, position int"
+    indexed = [("a.test", NOON, "old a", 1, 0), ("b.test", NOON, "old b", 1, 1)]
+    new = [("a.test", NOON - timedelta(1), "new a", None, None)]
+    captures = with_clashes(table(spark, indexed + new, schema), "run rank before open_key note")
+    index = capture_histories(captures)
+    assert sorted(rows(index, "position", "record_id", "capture_no", "note")) == [
+        (0, "new a", 1, "mine"),
+        (1, "old a", 2, "mine"),
+        (2, "old b", 1, "mine"),
+    ]
+
+
 @pytest.mark.parametrize("fault", ["ends inside", "does not match"])
 def test_a_damaged_archive_is_an_error(spark, tmp_path, fault):
     write_archives(table(spark, [(1, "u", NOON, "payload")], PAGES), str(tmp_path / "crawl"))
