@@ -4,19 +4,22 @@ A paragraph is a line of at least ``min_words`` words. A passage that is pasted
 other text makes no two lines similar, so each text is also cut into overlapping *excerpts* of
 ``min_words`` words, at places that its content chooses. Any verbatim repeat of twice that length,
 less two words, holds a whole excerpt, cut alike wherever it stands. Both kinds go through the same
-join, exact verification and clustering.
+join, exact verification and clustering. A repeated excerpt is then the seed of a cut that grows,
+word by word, to both ends of the repeat.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm import spans
-from meterhouse.llm.batches import ODD_STEP, mix, ranges, run_bounds
+from meterhouse.llm.batches import ODD_STEP, mix, ranges, run_bounds, slices
 from meterhouse.llm.frames import Workspace, broadcast_if_small, identified_texts, one_row_per_id
 from meterhouse.llm.shared_keys import find_shared_keys
 from meterhouse.llm.shingles import SHINGLE_WORDS, Passages, Words, minimizers
@@ -26,6 +29,8 @@ from meterhouse.sources.storage import materialize
 _BITMAP_BITS = 256
 _BYTES_PER_WORD = 6
 
+_EXTENSIONS = "doc_id long, part int, side int, wording long, start long, end long"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -84,6 +89,9 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Keep the earliest passage of each of the :func:`paragraph_clusters`, and cut out the others.
 
+    The cut of an excerpt extends to either side for as long as the words agree with those around
+    any earlier occurrence. A later copy of ``2 * min_words - 2`` words or more thus goes whole.
+
     Returns a row per document: ``doc_id``, the remaining ``text``, ``n_repeated`` (its passages in
     any cluster, kept ones included), the ``removed`` byte spans and ``n_removed_bytes``. Null stays
     null, and a text without repeats is unchanged. Rows that share an id are one document, with the
@@ -91,14 +99,8 @@ def remove_repeated_paragraphs(
     ignored.
     """
     documents = one_row_per_id(documents.select("doc_id", "text"))
-    later = F.struct("doc_id", "part") != F.col("first")
-    cuts = F.collect_list(F.when(later, spans.span(F.col("start"), F.col("end"))))
-    removals = materialize(
-        _clusters(documents, similarity, recall, min_words)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_repeated"), spans.merged(cuts).alias("removed")),
-        "paragraph-removals",
-    )
+    clusters = _clusters(documents, similarity, recall, min_words)
+    removals = _removals(identified_texts(documents), clusters, min_words)
     removed = spans.or_none(F.col("removed"))
     remaining = spans.joined(spans.pieces_outside(F.col("text").cast("binary"), removed))
     removals = broadcast_if_small(removals, spans.row_bytes(F.col("removed")))
@@ -131,6 +133,112 @@ def _clusters(documents: DataFrame, similarity: float, recall: float, min_words:
         return materialize(classes.where("class_size > 1"), "paragraph-clusters")
 
 
+def _removals(texts: DataFrame, clusters: DataFrame, min_words: int) -> DataFrame:
+    """``n_repeated`` and the ``removed`` spans of each document that has a clustered passage.
+
+    An extension of a later excerpt is cut if an earlier excerpt has one of the same wording. That
+    need not be the first of the cluster, which may hold less of the repeat.
+    """
+    place, span = F.struct("doc_id", "part"), spans.span(F.col("start"), F.col("end"))
+    later = place != F.col("first")
+    with Workspace(texts.sparkSession) as work:
+        cuts = clusters.groupBy("doc_id").agg(
+            F.count("*").alias("n_repeated"),
+            spans.merged(F.collect_list(F.when(later, span))).alias("removed"),
+        )
+        cuts = work.store(cuts)
+        seeds = clusters.where(later).withColumn("side", F.explode(F.array(F.lit(-1), F.lit(1))))
+        uncut = work.store(_extensions(work, texts, seeds, cuts, min_words))
+
+        open_sides = (
+            uncut.select("doc_id", "part", "side")
+            .distinct()
+            .join(clusters, ["doc_id", "part"])
+            .groupBy("first", "side")
+            .agg(F.max(place).alias("last"))
+        )
+        sources = clusters.join(work.store(open_sides), "first").where(place < F.col("last"))
+        earliest = (
+            _extensions(work, texts, sources, cuts.limit(0), min_words)
+            .groupBy("wording")
+            .agg(F.min(place).alias("earliest"))
+        )
+        grown = (
+            uncut.join(work.store(earliest), "wording")
+            .where(place > F.col("earliest"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(span).alias("grown"))
+        )
+        removed = spans.merged(F.concat("removed", spans.or_none(F.col("grown"))))
+        removals = cuts.join(grown, "doc_id", "left").withColumn("removed", removed).drop("grown")
+        return materialize(removals, "paragraph-removals")
+
+
+def _extensions(
+    work: Workspace, texts: DataFrame, seeds: DataFrame, cuts: DataFrame, min_words: int
+) -> DataFrame:
+    """Each excerpt among ``seeds`` with one, two and more words before (``side`` -1) or after it.
+
+    Returns the byte range and a hash of the ``wording`` of those that ``cuts`` do not yet cover.
+    """
+    wanted = seeds.groupBy("doc_id").agg(F.collect_list(F.struct("part", "side")).alias("seeds"))
+    removed = spans.or_none(F.col("removed")).alias("removed")
+    wanted = work.store(wanted.join(cuts, "doc_id", "left").select("doc_id", "seeds", removed))
+    wanted = broadcast_if_small(wanted, spans.row_bytes(F.col("removed")) + 32 * F.size("seeds"))
+    return texts.join(wanted, "doc_id").mapInArrow(partial(_extend, min_words), _EXTENSIONS)
+
+
+def _extend(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up to ``min_words - 2`` words. A repeat that goes on further holds another excerpt."""
+    own, added = min_words - SHINGLE_WORDS + 1, np.arange(1, min_words - 1)
+    steps = np.arange(own + len(added))
+    weights = mix(steps) | 1
+    for batch in slices(batches):
+        words = Words(batch["text"])
+        seeds, side = _seeds(min_words, words, batch["seeds"])
+        row, forward = seeds.row[:, None], side[:, None] > 0
+        outwards = seeds.first[:, None] + np.where(forward, steps, own - 1 - steps)
+        terms = words.shingles.take(outwards, mode="clip") * weights
+        wording = np.cumsum(terms, axis=1)[:, own:] + forward
+        first = seeds.first[:, None] - added * ~forward
+        last = seeds.end[:, None] - 1 + added * forward
+        start, end = words.starts.take(first, mode="clip"), words.ends.take(last, mode="clip")
+        wanted = (first >= words.bounds[row]) & (last < words.bounds[row + 1])
+        wanted &= ~_covered(words, batch["removed"], start, end)
+        seed = np.nonzero(wanted)[0]
+        origin = words.text_starts[seeds.row[seed]]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(seeds.row[seed]),
+                "part": seeds.part[seed].astype(np.int32),
+                "side": side[seed],
+                "wording": wording[wanted].view(np.int64),
+                "start": start[wanted] - origin,
+                "end": end[wanted] - origin,
+            }
+        )
+
+
+def _seeds(min_words: int, words: Words, wanted: pa.ListArray) -> tuple[Passages, np.ndarray]:
+    """The excerpts among each text's ``wanted`` parts, and the side to which each is to grow."""
+    lines = _lines(words, min_words)
+    passages = _numbered(words, lines, _excerpts(words, min_words))
+    places = passages.row << 32 | passages.part
+    order = np.argsort(places)
+    row = np.repeat(np.arange(len(wanted)), wanted.value_lengths())
+    part, side = (field.to_numpy() for field in wanted.flatten().flatten())
+    chosen = order[np.searchsorted(places, row << 32 | part, sorter=order)]
+    is_excerpt = chosen >= len(lines[0])
+    return passages.take(chosen[is_excerpt]), side[is_excerpt]
+
+
+def _covered(words: Words, cuts: pa.ListArray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each range of ``words.data`` lies within one of its text's merged ``cuts``."""
+    origin = np.repeat(words.text_starts[:-1], cuts.value_lengths())
+    starts, ends = (np.append(0, origin + field.to_numpy()) for field in cuts.flatten().flatten())
+    return end <= ends[np.searchsorted(starts, start, side="right") - 1]
+
+
 def _lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
     bounds = np.searchsorted(words.starts, breaks)

@@ -42,6 +42,25 @@ def test_later_copies_go_and_clean_text_stays(spark, rng):
     assert found[None] == (paragraph, 0, 0)
 
 
+def test_a_pasted_passage_goes_whole_even_if_parts_of_it_came_earlier(spark, rng):
+    passages = [prose(rng, n, "abcdéfgh").split() for n in (50, 51, 60, 75, 200) * 4]
+    parts = [" ".join([prose(rng, 30), *words[5:-5], prose(rng, 30)]) for words in passages[:10]]
+    wrapped = [
+        "\n".join(" ".join(words[i : i + 9]) for i in range(0, len(words), 9)) for words in passages
+    ]
+    texts, wanted = [*parts, *wrapped], {i: (part, 0) for i, part in enumerate(parts)}
+    wanted |= {len(parts) + i: (wrapped[i], 0) for i in range(10, 20)}
+    for passage in wrapped:
+        for before, after in ("", ""), (f"{prose(rng, 40)} ", f" {prose(rng, 40)}"):
+            wanted[len(texts)] = (before + after, len(passage.encode()))
+            texts.append(before + passage + after)
+    own = prose(rng, 60)
+    wanted[len(texts)] = (f"1 {own} 2  3", len(own))
+    result = remove_repeated_paragraphs(documents(spark, [*texts, f"1 {own} 2 {own.upper()} 3"]))
+    found = by_id(result, "text", "n_removed_bytes")
+    assert {i: found[i] for i in wanted} == wanted
+
+
 def test_query_cuts_every_later_copy_of_a_long_text(spark, small_dir):
     texts = by_id(spark.read.parquet(f"{small_dir}/documents.parquet"), "text")
     found = by_id(queries.paragraph_dedup(spark, small_dir), "text", "n_removed_bytes")
