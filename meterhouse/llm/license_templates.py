@@ -1,5 +1,7 @@
 """Standard wordings of common licences, by SPDX identifier."""
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # The names that a one-line notice may give each licence.
 _NAMES = {
     "MIT": ("the MIT License",),
@@ -104,7 +106,7 @@ TEMPLATES = (
     ("LGPL-3.0", _GNU.format(name="Lesser General", version="3")),
     ("AGPL-3.0", _GNU.format(name="Affero General", version="3")),
     ("Unlicense", _UNLICENSE),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
     *((spdx, f"Licensed under {name}.") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
 )

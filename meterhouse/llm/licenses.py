@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterhouse.llm import spans
 from meterhouse.llm.frames import Workspace, broadcast_if_small, let, literal_table, spread
-from meterhouse.llm.license_templates import TEMPLATES
+from meterhouse.llm.license_templates import RESERVED, TEMPLATES
 from meterhouse.sources.storage import literal_path, materialize
 
 UNKNOWN = "NOASSERTION"
@@ -15,6 +16,10 @@ _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|\bCC[ 0-]|GPL"
 # A run of comment lines, or any other single line.
 _BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\R?)++|^.++"
 
+# What opens or closes a docstring or a comment whose lines need no marks of their own.
+_DELIMITER = r"/\*|\*/|<!--|-->|\"{3}|'{3}|\(\*|\*\)|\{-|-\}|<#|#>|(?m:^=(?:begin|end|pod|cut))"
+_PARAGRAPH_BREAK = rf"\n\s*\n|{_DELIMITER}"
+
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the notices, headers and short texts of common licences."""
@@ -34,10 +39,13 @@ def scan_licenses(
     """Give each of ``files`` (``doc_id``, ``repository``, ``path``, ``text``) its licence.
 
     A licence file (LICENSE, COPYING and the like) is compared with the templates as a whole. In any
-    other file, each comment block or line that speaks of licensing is, wherever it stands. The best
-    match of at least ``min_cosine`` is the file's own licence. A file without one inherits from the
-    nearest folder at or above it that has a licence file. A licence file that matches nothing
-    counts as ``NOASSERTION``, so unknown terms are never hidden by a licence further up.
+    other file, each line, paragraph or comment that speaks of licensing is, wherever it stands,
+    both alone and with its neighbours. The best match of at least ``min_cosine`` is the file's own
+    licence. "All rights reserved" opens many headers, so it counts only if nothing else matches.
+
+    A file without a licence of its own inherits from the nearest folder at or above it that has a
+    licence file. A licence file that matches nothing counts as ``NOASSERTION``, so unknown terms
+    are never hidden by a licence further up.
 
     Returns per row: ``doc_id``, ``repository``, ``path``, ``license``, its ``cosine``, its
     ``origin`` (``own``, ``inherited`` or ``none``) and the ``license_path`` that it came from. Ties
@@ -47,9 +55,8 @@ def scan_licenses(
     """
     spark = files.sparkSession
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    notices = F.filter(F.regexp_extract_all("text", F.lit(_BLOCK), 0), lambda b: b.rlike(_CUE))
     passages = F.when(is_license_file, F.array(F.coalesce("text", F.lit("")))).when(
-        F.col("text").rlike(_CUE), F.array_distinct(notices)
+        F.col("text").rlike(_CUE), _notices(F.col("text"))
     )
     with Workspace(spark) as work:
         scanned = spread(files).select(
@@ -82,6 +89,37 @@ def _folder(repository: Column, path: Column) -> Column:
     return F.concat(F.array(repository), F.filter(names, lambda name: ~name.isin("", ".")))
 
 
+def _notices(text: Column) -> Column:
+    """The distinct passages of a text that may be a licence notice."""
+    lines = F.regexp_extract_all(text, F.lit(_BLOCK), 0)
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda piece: piece.rlike(r"\S"))
+    delimited = F.filter(F.split(text, _DELIMITER), lambda piece: piece.rlike(_CUE))
+    around = (let(pieces, _around_cues) for pieces in (lines, paragraphs))
+    return F.array_distinct(F.concat(*around, delimited))
+
+
+def _around_cues(pieces: Column) -> Column:
+    """Each piece with a cue, each run of such pieces, and all from the first to the last of them.
+
+    A header may begin or end without a cue, so each also comes with either neighbour and with both.
+    """
+
+    def with_runs(cued: Column) -> Column:
+        whole = spans.span(F.array_min(cued["start"]), F.array_max(cued["end"]))
+        return spans.or_none(
+            F.when(F.size(cued) > 0, F.concat(cued, spans.merged(cued), F.array(whole)))
+        )
+
+    def with_neighbours(run: Column) -> Column:
+        starts = run["start"], F.greatest(run["start"] - 1, F.lit(0))
+        ends = run["end"], run["end"] + 1
+        taken = (F.slice(pieces, start + 1, end - start) for start in starts for end in ends)
+        return F.array(*(F.array_join(passage, "\n") for passage in taken))
+
+    cued = F.transform(pieces, lambda piece, i: F.when(piece.rlike(_CUE), spans.span(i, i + 1)))
+    return F.flatten(F.transform(let(F.filter(cued, F.isnotnull), with_runs), with_neighbours))
+
+
 def _own_licenses(
     work: Workspace, scanned: DataFrame, templates: DataFrame, min_cosine: float
 ) -> DataFrame:
@@ -94,11 +132,12 @@ def _own_licenses(
         F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
         F.col("path").alias("license_path"),
     )
+    rank = F.struct(found["license"] != RESERVED, found)
     return (
         uses.join(matches, "id", "left")
         .where(F.col("governs") | F.col("license").isNotNull())
         .groupBy("row", "folder", "governs")
-        .agg(F.max(found).alias("own"))
+        .agg(F.max_by(found, rank).alias("own"))
     )
 
 

@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -41,6 +42,23 @@ def test_own_notices_win_and_others_inherit_from_the_nearest_folder(spark, rng):
     )
 
 
+def test_wrapped_headers_need_no_comment_marks_on_their_lines(spark, rng):
+    # The holder and the code around the headers are made up for the test.
+    holder = "Copyright 2020 A. Name\nAll rights reserved.\n"
+    code = textwrap.fill(prose(rng, 600), 72)
+    layouts = '"""{}"""', "<!--\n{}\n-->", "/* {} */", "\n{}\n", "{}"
+    cases = [("LICENSE", TEXTS["MIT"], "MIT", "own")]
+    for name, wording in TEMPLATES[:12]:
+        sentences = re.split(r"(?<=[a-zA-Z][.:])\s", wording)
+        for paragraphs in [wording], sentences:
+            header = holder + "\n\n".join(textwrap.fill(text, 72) for text in paragraphs)
+            cases += [("a", f"{code}\n{at.format(header)}\n{code}", name, "own") for at in layouts]
+    cases.append(("b", f"{code}\n\nCheck the driving license.\n\n{code}", "MIT", "inherited"))
+    files = table(spark, [(i, "r", *case[:2]) for i, case in enumerate(cases)], FILES)
+    found = by_id(scan_licenses(files), "license", "origin")
+    assert found == {i: case[2:] for i, case in enumerate(cases)}
+
+
 def test_cosines_equal_dense_vectors(spark, tmp_path, rng):
     shared = prose(rng, 30)
     templates = {name: f"{shared} {prose(rng, 40, 'abc')}" for name in ("A", "B", "C")}
