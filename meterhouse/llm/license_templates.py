@@ -1,5 +1,7 @@
 """Standard wordings of common licences, by SPDX identifier."""
 
+from importlib import resources
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names that a one-line notice may give each licence.
@@ -110,3 +112,27 @@ TEMPLATES = (
     *((spdx, f"Licensed under {name}.") for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
 )
+
+# Long licences have close relatives with other terms, as the GPL has the Affero GPL. A text is
+# taken for one of these full texts only if it also bears the title.
+TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International",
+}
+
+
+def full_texts() -> dict[str, str]:
+    """The whole text of each licence that is shipped in full."""
+    short = {
+        "MIT": _MIT,
+        "BSD-2-Clause": _BSD.format(clause=""),
+        "BSD-3-Clause": _BSD.format(clause=_BSD_THIRD_CLAUSE),
+    }
+    files = sorted((resources.files(__package__) / "license_texts").iterdir(), key=str)
+    return short | {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}

@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm import spans
-from meterhouse.llm.frames import Workspace, broadcast_if_small, let, literal_table, spread
-from meterhouse.llm.license_templates import RESERVED, TEMPLATES
+from meterhouse.llm.frames import (
+    Workspace,
+    broadcast_if_small,
+    let,
+    literal_table,
+    shuffle_partitions,
+    spread,
+)
+from meterhouse.llm.license_templates import RESERVED, TEMPLATES, TITLES, full_texts
 from meterhouse.sources.storage import literal_path, materialize
 
 UNKNOWN = "NOASSERTION"
@@ -22,8 +29,9 @@ _PARAGRAPH_BREAK = rf"\n\s*\n|{_DELIMITER}"
 
 
 def builtin_templates(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the notices, headers and short texts of common licences."""
-    return literal_table(spark, TEMPLATES, "license: string, text: string")
+    """``license`` and ``text`` of the notices, headers and full texts of common licences."""
+    rows = dict.fromkeys((*TEMPLATES, *full_texts().items()))
+    return literal_table(spark, rows, "license: string, text: string")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +134,7 @@ def _own_licenses(
     """Each distinct passage is matched once, however many files carry it."""
     uses = scanned.withColumn("text", F.explode("passages")).withColumn("id", F.md5("text"))
     passages = work.store(uses.select("id", "text").dropDuplicates(["id"]))
-    matches = work.store(_best_matches(work, passages, templates).where(f"cosine >= {min_cosine}"))
+    matches = work.store(_best_matches(work, passages, templates, min_cosine))
     found = F.struct(
         F.coalesce("cosine", F.lit(0.0)).alias("cosine"),
         F.coalesce("license", F.lit(UNKNOWN)).alias("license"),
@@ -141,6 +149,11 @@ def _own_licenses(
     )
 
 
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++"), 0)
+
+
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """The damped count ``tf`` of each word and pair of adjacent words."""
 
@@ -148,8 +161,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++"), 0)
+    words = _words(F.col("text"))
     return (
         texts.select(*keys, F.explode(let(words, with_pairs)).alias("term"))
         .groupBy(*keys, "term")
@@ -157,14 +169,16 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _best_matches(work: Workspace, passages: DataFrame, templates: DataFrame) -> DataFrame:
+def _best_matches(
+    work: Workspace, passages: DataFrame, templates: DataFrame, min_cosine: float
+) -> DataFrame:
     """``id``, ``license`` and ``cosine`` of each passage's closest template, by a join on terms.
 
     A term weighs more the fewer licences use it, so a verdict does not depend on what else is
     scanned. A term that no template has weighs 1, the least, and only lowers the cosine.
     """
     templates = templates.select("license", "text").dropna().distinct()
-    templates = templates.withColumn("template", F.md5("text"))
+    templates = work.store(templates.withColumn("template", F.xxhash64("license", "text")))
     vectors = work.store(_term_frequencies(templates, "license", "template"))
     n_licenses = vectors.select("license").distinct().count()
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
@@ -174,26 +188,49 @@ def _best_matches(work: Workspace, passages: DataFrame, templates: DataFrame) ->
         vectors.withColumn("idf", 1 + F.log(n_licenses / users))
         .withColumn("weight", weight / length)
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("license", "template", "weight")).alias("postings"))
+        .agg(F.collect_list(F.struct("template", "weight")).alias("postings"))
     )
     index = broadcast_if_small(index, 128 * F.size("postings") + F.length("term"))
-    terms = work.store(
-        _term_frequencies(passages, "id")
+
+    # Every term also scores against the passage itself, the null template, which gives its length.
+    # Dealing the passages by id spares shuffling their terms.
+    own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    itself = F.array(F.struct(F.lit(None).cast("long").alias("template"), own.alias("weight")))
+    postings = F.coalesce(F.concat("postings", itself), itself)
+    squares = F.max(F.when(F.isnull("template"), F.col("product"))).over(Window.partitionBy("id"))
+    close = work.store(
+        _term_frequencies(passages.repartition(shuffle_partitions(passages), "id"), "id")
         .join(index, "term", "left")
-        .select("id", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own"), "postings")
-    )
-    lengths = terms.groupBy("id").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
-    cosine = F.round(F.col("product") / F.col("length"), 9).alias("cosine")
-    return (
-        terms.select("id", "own", F.inline("postings"))
-        .groupBy("id", "license", "template")
+        .select("id", own.alias("own"), F.inline(postings))
+        .groupBy("id", "template")
         .agg(F.sum(F.col("own") * F.col("weight")).alias("product"))
-        .join(lengths, "id")
+        .select("id", "template", F.round(F.col("product") / F.sqrt(squares), 9).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine)
+        .join(_titles(templates), "template")
         .groupBy("id")
-        .agg(F.max(F.struct(cosine, "license")).alias("best"))
-        .select("id", "best.*")
+        .agg(F.collect_list(F.struct("cosine", "license", "title")).alias("matches"))
     )
 
+    def best(text: Column) -> Column:
+        return F.array_max(F.filter("matches", lambda match: text.contains(match["title"])))
+
+    chosen = F.array_compact(F.array(let(_phrase(F.col("text")), best)))
+    return passages.join(close, "id").select("id", F.inline(chosen)).drop("title")
+
+
+def _phrase(text: Column) -> Column:
+    """The words of a text, each between single spaces."""
+    return F.concat(F.lit(" "), F.array_join(_words(text), " "), F.lit(" "))
+
+
+def _titles(templates: DataFrame) -> DataFrame:
+    """Each template's ``license``, and the ``title`` that a match must bear, which may be empty."""
+    texts = full_texts()
+    rows = [(texts[name], title) for name, title in TITLES.items()]
+    titles = literal_table(templates.sparkSession, rows, "text: string, title: string")
+    title = F.coalesce(_phrase(F.col("title")), F.lit("")).alias("title")
+    return templates.join(titles, "text", "left").select("template", "license", title)
+
 
 def _folder_licenses(work: Workspace, scanned: DataFrame, own: DataFrame) -> DataFrame:
     """Per distinct folder, what it has ``inherited`` from its nearest licensed ancestor."""

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from meterhouse.llm.license_templates import TEMPLATES
+from meterhouse.llm.license_templates import TEMPLATES, full_texts
 from meterhouse.llm.licenses import UNKNOWN, read_templates, scan_licenses
 from tests.llm.corpus import by_id, edited, prose, table, with_clashes
 from tests.support import bag
@@ -59,6 +59,17 @@ def test_wrapped_headers_need_no_comment_marks_on_their_lines(spark, rng):
     assert found == {i: case[2:] for i, case in enumerate(cases)}
 
 
+def test_full_texts_govern_their_folders_but_their_relatives_stay_unknown(spark):
+    texts = full_texts()
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} < set(texts)
+    # The retitled licence and the holder are made up for the test.
+    texts[UNKNOWN] = texts["GPL-3.0"].replace("GNU GENERAL", "GNU NETWORK GENERAL")
+    rows = [(None, name, "COPYING", f"(c) 2020 A. Name\n\n{text}") for name, text in texts.items()]
+    rows += [(i, name, "src/a.c", "int a;") for i, name in enumerate(texts)]
+    result = scan_licenses(table(spark, rows, FILES)).where("doc_id is not null")
+    assert by_id(result, "license") == dict(enumerate(texts))
+
+
 def test_cosines_equal_dense_vectors(spark, tmp_path, rng):
     shared = prose(rng, 30)
     templates = {name: f"{shared} {prose(rng, 40, 'abc')}" for name in ("A", "B", "C")}
