@@ -30,11 +30,13 @@ from meterhouse.llm.frames import (
 )
 from meterhouse.llm.shingles import minimizers
 from meterhouse.llm.shipping import ship_package
-from meterhouse.llm.suffix_array import maximal_repeats
+from meterhouse.llm.suffix_array import common_prefix, maximal_repeats
 from meterhouse.sources.storage import materialize
 
 SEGMENTS_PER_ANCHOR = 16_384
 
+_REACH_GROWTH = 4
+
 _SEGMENT = ["anchor", "digest"]
 _SEGMENTS = "doc_id long, copies int, start int, length int, offset int, anchor long, digest long"
 _REPEAT_LISTS = "anchor long, digest long, repeats array<struct<start: long, end: long, id: long>>"
@@ -46,8 +48,8 @@ def repeat_groups(
     """Every occurrence of each maximal repeat: ``repeat_id``, ``doc_id``, ``start`` and ``end``.
 
     Each repeated string of ``min_bytes`` is extended to both sides for as long as all of its
-    occurrences agree. Only where a repeat runs through a long passage that has further occurrences
-    does it end early, and that passage is a group of its own. Offsets count bytes. See
+    occurrences agree. A passage within it that has further occurrences is also a group of its own.
+    The groups do not depend on ``segments_per_anchor``. Offsets count bytes. See
     :func:`remove_repeats` for odd rows.
     """
     texts = identified_texts(one_row_per_id(documents.select("doc_id", "text")))
@@ -56,7 +58,8 @@ def repeat_groups(
         occurrences = places.join(found, _SEGMENT).withColumn("repeat", F.explode("repeats"))
         in_text = [(F.col("start") + F.col("repeat")[c]).alias(c) for c in ("start", "end")]
         pieces = work.store(occurrences.select("repeat.id", "doc_id", *in_text))
-        return materialize(_chained(work, pieces), "repeat-groups")
+        chains = work.store(_chained(work, pieces))
+        return materialize(_maximal(work, texts, chains, min_bytes), "repeat-groups")
 
 
 def remove_repeats(
@@ -116,6 +119,81 @@ def _chained(work: Workspace, pieces: DataFrame) -> DataFrame:
     )
 
 
+def _maximal(work: Workspace, texts: DataFrame, groups: DataFrame, reach: int) -> DataFrame:
+    """Extend each group while all its occurrences agree, and fold those that become equal.
+
+    A pass looks ``reach`` bytes to either side. Groups that agree that far go on to a wider one.
+    """
+    finished = groups.limit(0)
+    while not groups.isEmpty():
+        extended = work.store(
+            groups.join(work.store(_agreement(work, texts, groups, reach)), "repeat_id").select(
+                "repeat_id",
+                "doc_id",
+                (F.col("start") - F.col("before")).alias("start"),
+                (F.col("end") + F.col("after")).alias("end"),
+                (F.greatest("before", "after") == reach).alias("open"),
+            )
+        )
+        finished = finished.union(extended.where("not open").drop("open"))
+        groups = work.store(_folded(work, extended.where("open").drop("open")))
+        reach *= _REACH_GROWTH
+    return _folded(work, finished)
+
+
+def _folded(work: Workspace, groups: DataFrame) -> DataFrame:
+    """One of the groups that list the same string, named after its first occurrence."""
+    names = (
+        groups.groupBy("repeat_id")
+        .agg(F.min(F.struct("doc_id", "start", "end")).alias("first"))
+        .groupBy("first")
+        .agg(F.min("repeat_id").alias("repeat_id"))
+    )
+    return groups.join(work.store(names), "repeat_id").select(
+        F.xxhash64("first").alias("repeat_id"), "doc_id", "start", "end"
+    )
+
+
+def _agreement(work: Workspace, texts: DataFrame, groups: DataFrame, reach: int) -> DataFrame:
+    """In how many of the ``reach`` bytes ``before`` and ``after`` a group's occurrences agree."""
+    wanted = work.store(groups.select("doc_id").distinct())
+    places = groups.groupBy("doc_id").agg(
+        F.collect_list(F.struct("repeat_id", "start", "end")).alias("places")
+    )
+    extremes = (pick(side) for side in ("before", "after") for pick in (F.min, F.max))
+    return (
+        texts.join(broadcast_if_small(wanted), "doc_id", "semi")
+        .join(places, "doc_id")
+        .mapInArrow(partial(_contexts, reach), "repeat_id long, before binary, after binary")
+        .groupBy("repeat_id")
+        .agg(F.array(*extremes).alias("extremes"))
+        .mapInArrow(_shared_lengths, "repeat_id long, before long, after long")
+    )
+
+
+def _contexts(reach: int, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes on both sides of each place, read away from it."""
+    step = batches.SLICE_BYTES // reach + 1
+    for batch in batches.slices(texts):
+        values = zip(batches.as_bytes(batch["text"]), batch["places"].to_pylist())
+        places = [(data, *place.values()) for data, listed in values for place in listed]
+        for first in range(0, len(places), step):
+            rows = [
+                (name, data[max(start - reach, 0) : start][::-1], data[end : end + reach])
+                for data, name, start, end in places[first : first + step]
+            ]
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["repeat_id", "before", "after"])
+
+
+def _shared_lengths(groups: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the least and the greatest context of a side share, all its contexts share."""
+    for batch in groups:
+        extremes = batch["extremes"].to_pylist()
+        before = np.array([common_prefix(*row[:2]) for row in extremes], np.int64)
+        after = np.array([common_prefix(*row[2:]) for row in extremes], np.int64)
+        yield pa.record_batch({"repeat_id": batch["repeat_id"], "before": before, "after": after})
+
+
 def _find(
     work: Workspace, texts: DataFrame, min_bytes: int, segments_per_anchor: int
 ) -> tuple[DataFrame, DataFrame]:

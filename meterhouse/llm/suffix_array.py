@@ -56,22 +56,41 @@ def maximal_repeats(
     backwards = [segments[i][: anchors[i]][::-1] for i in order]
     lcp = [common_prefix(a, b) for a, b in pairwise(suffixes)]
 
-    for depth, first, end in lcp_intervals(lcp):
-        if depth < anchor_length:
-            continue
+    seen = set()
+    for parent, depth, first, end in _with_parents(lcp):
+        # The windows of this node reach beyond its parent, and take the rest from the left.
         missing = max(min_length - depth, 0)
+        widest = min_length - max(parent + 1, anchor_length)
+        if missing > widest:
+            continue
         by_left_context = defaultdict(list)
         for rank in range(first, end):
             by_left_context[backwards[rank][:missing]].append(rank)
         for context, ranks in by_left_context.items():
             if len(context) < missing or len(ranks) < 2:
                 continue
-            if common_prefix(suffixes[ranks[0]], suffixes[ranks[-1]]) > depth:
-                continue
-            left = _until_diverse([backwards[rank] for rank in ranks])
-            yield Repeat(left, depth, [order[rank] for rank in ranks])
+            for left, members in _left_groups(backwards, ranks, widest):
+                least = min(members)
+                right = common_prefix(suffixes[least], suffixes[max(members)])
+                if (least, left, right) not in seen:
+                    seen.add((least, left, right))
+                    yield Repeat(left, right, [order[rank] for rank in members])
 
 
-def _until_diverse(contexts: list[bytes]) -> int:
-    """After how many bytes the left extensions of a repeat's occurrences become diverse."""
-    return common_prefix(min(contexts), max(contexts))
+def _with_parents(lcp: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
+    """The :func:`lcp_intervals`, each preceded by the depth of its parent."""
+    padded = [0, *lcp, 0]
+    for depth, first, end in lcp_intervals(lcp):
+        yield max(padded[first], padded[end]), depth, first, end
+
+
+def _left_groups(
+    contexts: list[bytes], ranks: list[int], widest: int
+) -> Iterator[tuple[int, list[int]]]:
+    """The shared length and the ranks of each set that ``widest`` bytes or fewer tell apart."""
+    ranks = sorted(ranks, key=contexts.__getitem__)
+    # Counting one byte more makes the root a node too.
+    lcp = [common_prefix(contexts[a], contexts[b]) + 1 for a, b in pairwise(ranks)]
+    for parent, depth, first, end in _with_parents(lcp):
+        if parent <= widest:
+            yield depth - 1, ranks[first:end]

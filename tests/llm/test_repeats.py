@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from meterhouse.llm import queries
-from meterhouse.llm.repeats import remove_repeats, repeat_groups
-from meterhouse.llm.suffix_array import lcp_intervals
+from meterhouse.llm.repeats import SEGMENTS_PER_ANCHOR, remove_repeats, repeat_groups
+from meterhouse.llm.suffix_array import lcp_intervals, maximal_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashes
 
 
@@ -26,6 +26,28 @@ def by_every_window(texts, length):
         yield [(run[0], run[-1] + 1) for run in runs], bytes(b for b, g in zip(d, gone) if not g)
 
 
+def groups_by_every_window(texts, length):
+    """The occurrences of each repeated window, extended for as long as they all agree."""
+    data, windows, groups = [text.encode() for text in texts], defaultdict(list), set()
+    for i, d in enumerate(data):
+        for at in range(len(d) - length + 1):
+            windows[d[at : at + length]].append((i, at))
+
+    def agree(places, shift):
+        inside = all(0 <= at + shift < len(data[i]) for i, at in places)
+        return inside and len({data[i][at + shift] for i, at in places}) == 1
+
+    for places in windows.values():
+        if len(places) > 1:
+            start, end = 0, length
+            while agree(places, start - 1):
+                start -= 1
+            while agree(places, end):
+                end += 1
+            groups.add(tuple((i, at + start, at + end) for i, at in places))
+    return sorted(map(list, groups))
+
+
 def repetitive_texts(rng):
     passage, exact, family = prose(rng, 70), "x" + prose(rng, 60)[:198] + "x", prose(rng, 200)
     return [
@@ -92,6 +114,18 @@ def test_a_long_repeat_is_one_group_that_cannot_be_extended(spark, rng):
     assert sorted(row[1:] for row in found) == wanted
 
 
+@pytest.mark.parametrize("segments_per_anchor", [SEGMENTS_PER_ANCHOR, 2])
+def test_repeats_that_run_through_boilerplate_are_maximal(spark, rng, segments_per_anchor):
+    boilerplate = prose(rng, 120, "abcdéfgh")
+    passage = f"{prose(rng, 50)} {boilerplate} {prose(rng, 50)}"
+    texts = [passage, f"1{passage}2", "abc " * 70, *(edited(rng, passage, 2) for _ in range(4))]
+    texts += [f"{prose(rng, 30)} {boilerplate} {prose(rng, 30)}" for _ in range(5)]
+    groups = defaultdict(list)
+    for name, *place in repeat_groups(documents(spark, texts), 200, segments_per_anchor).collect():
+        groups[name].append(tuple(place))
+    assert sorted(map(sorted, groups.values())) == groups_by_every_window(texts, 200)
+
+
 def test_query_equals_a_count_of_every_window(spark, small_dir):
     texts = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
     wanted = [
@@ -116,3 +150,9 @@ def test_the_stack_scan_finds_exactly_the_intervals(lcp):
         if (depth := min(padded[first + 1 : end])) > max(padded[first], padded[end])
     ]
     assert sorted(lcp_intervals(lcp)) == sorted(wanted)
+
+
+def test_segments_that_share_more_to_the_left_are_a_repeat_of_their_own():
+    found = maximal_repeats([b"1xyABcd", b"2xyABcd", b"3zyABcd"], [3, 3, 3], 2, 4)
+    wanted = [(1, 4, [0, 1, 2]), (2, 4, [0, 1])]
+    assert sorted((left, right, sorted(members)) for left, right, members in found) == wanted
