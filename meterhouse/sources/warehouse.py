@@ -22,6 +22,7 @@ from meterhouse.operators.cleaning import staging_sql
 from meterhouse.operators.reports import REPORTS, report_sql
 from meterhouse.schema import MART_SCHEMA, RAW_SCHEMA, RUN_HISTORY_SCHEMA, ZONE_SCHEMA, struct_of
 from meterhouse.sources import storage
+from meterhouse.sources.partitioned import write_partitioned
 from meterhouse.sources.versioned import ManifestLog
 
 NAMESPACES = ("raw", "transformed", "dashboard", "staging", "marts", "ml")
@@ -216,7 +217,7 @@ class Warehouse:
             rows = rows.replace("", _EMPTY_NAME, "source_file")
         if table.partition_by == _SOLE_PART:
             rows = rows.withColumn(_SOLE_PART, F.lit(1))
-        rows.write.partitionBy(table.partition_by).parquet(path)
+        write_partitioned(rows, table.partition_by, path)
         return {
             _partition_value(entry.name): f"{folder}/{entry.name}"
             for entry in storage.list_folder(self.spark, path)
