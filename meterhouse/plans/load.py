@@ -18,6 +18,7 @@ from meterhouse.operators.inventory import from_files
 from meterhouse.sources import landing
 from meterhouse.sources.datasets import small_frame
 from meterhouse.sources.landing import LandedFile
+from meterhouse.sources.partitioned import gathered
 from meterhouse.sources.storage import Entry, materialize
 from meterhouse.sources.warehouse import RAW_TRIPS, Warehouse
 
@@ -61,7 +62,7 @@ def import_history(warehouse: Warehouse, history: DataFrame) -> None:
     warehouse.setup()
     absent = history.where(~from_files(warehouse.partitions(RAW_TRIPS)))
     if not absent.isEmpty():
-        warehouse.write_partitions(RAW_TRIPS, absent)
+        warehouse.write_partitions(RAW_TRIPS, gathered(absent, "source_file"))
 
 
 def load_new_files(warehouse: Warehouse, landing_folder: str) -> LoadReport:

@@ -9,6 +9,7 @@ import uuid
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # A task that meets this many values sorts the rest of its rows. With Spark's default split sizes,
 # a scan gives no task more files than this.
@@ -32,6 +33,17 @@ def write_partitioned(rows: DataFrame, column: str, path: str, **options: str |
         spark.catalog.dropGlobalTempView(view)
 
 
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Rows in any order, laid out so that :func:`write_partitioned` has little or nothing to sort.
+
+    One scan of ``column`` tells whether any task would run out of open files. Only then are the
+    rows shuffled, into tasks of Spark's advisory size.
+    """
+    met = rows.select(F.spark_partition_id().alias("_task"), column).distinct()
+    crowded = met.groupBy("_task").count().where(F.col("count") >= MAX_OPEN_FILES)
+    return rows if crowded.isEmpty() else rows.hint("rebalance", column)
+
+
 @lru_cache(maxsize=8)
 def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     """A session beside ``spark``. It is reused, as executors compile their code anew for each."""

@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterhouse.queries.sql import duckdb_sql
@@ -113,6 +114,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def watch_writes(monkeypatch) -> list[tuple[str, bool]]:
+    """Lists each later partitioned write: its column, and whether any task has to sort its rows."""
+    writes, partition_by = [], DataFrameWriter.partitionBy
+
+    def watched(writer: DataFrameWriter, column: str) -> DataFrameWriter:
+        written = writer._df.withColumn("task", F.spark_partition_id())
+        files = Counter(task for task, _ in set(rows(written, "task", column)))
+        open_files = written.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+        writes.append((column, max(files.values(), default=0) >= int(open_files)))
+        return partition_by(writer, column)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", watched)
+    return writes
+
+
 def stated_rows(query: str, data_dir: str) -> pd.DataFrame:
     """A query's rows as DuckDB computes them, as the starting point for a check by brute force."""
     with duckdb_over(data_dir) as connection:

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from meterhouse.sources.warehouse import (
 )
 from meterhouse.sources.zone_files import read_zone_lookup
 from tests.awkward import FILES, ODD_FILES
-from tests.support import bag, frame, rows, settings, trip
+from tests.support import arrow_trips, bag, frame, rows, settings, trip, watch_writes
 
 
 def failing(trips):
@@ -51,6 +52,22 @@ def test_setup_twice_harms_nothing_and_finishes_a_partial_import(spark, warehous
     assert warehouse.partitions(RAW_TRIPS) == {*FILES, *ODD_FILES}
 
 
+def test_a_history_in_any_order_is_imported_without_a_sort(spark, warehouse, tmp_path, monkeypatch):
+    names = [None, "", *map(str, range(60))]
+    (tmp_path / "trips.parquet").mkdir()
+    for part in range(3):
+        mixed = arrow_trips(trip(total=total, file=name) for total in (5, 6) for name in names)
+        pq.write_table(mixed, tmp_path / f"trips.parquet/{part}.parquet")
+    history, writes = read_trips(spark, tmp_path), watch_writes(monkeypatch)
+
+    # At this size Spark would merge all shuffle partitions into one task.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        import_history(warehouse, history)
+    assert writes == [("source_file", False)]
+    assert len(warehouse.read(RAW_TRIPS).inputFiles()) == len(names)
+    assert bag(warehouse.read(RAW_TRIPS)) == bag(history)
+
+
 def test_replacing_a_table_leaves_no_earlier_partition_behind(spark, warehouse):
     warehouse.replace(CLEANED_TRIPS, frame(spark, [trip(file=name) for name in FILES + ODD_FILES]))
     remaining = frame(spark, [trip(total=5, file=FILES[0])])
