@@ -6,6 +6,8 @@ shuffle.
 """
 
 from bisect import bisect_right
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -48,6 +50,21 @@ def _beside_stored(batch: DataFrame, table: VersionedTable) -> DataFrame:
     )
 
 
+@contextmanager
+def _read_once(batch: DataFrame, table: VersionedTable) -> Iterator[DataFrame]:
+    """The batch in a form that :func:`_beside_stored` can use without reading its source again.
+
+    Finding the stored matches takes several passes, for which the distinct rows are cached. They
+    lie spread over all shuffle partitions, so no task holds a whole decoded split of the source.
+    An empty table has no matches to find, and nothing is cached for the single pass.
+    """
+    if not table.months:
+        yield batch
+        return
+    with cached(batch.select(pickup_first(tuple(batch.columns))).distinct()) as arrived:
+        yield arrived
+
+
 class DistinctTrips(TableJob):
     """Append each clean trip when it is first seen, however much later it is sent again."""
 
@@ -60,8 +77,8 @@ class DistinctTrips(TableJob):
         table = self.table("trips")
         if not lacks(table, batch_id):
             return
-        with cached(batch):
-            seen = _beside_stored(batch, table).groupBy(*pickup_first(TRIP_COLUMNS))
+        with _read_once(batch, table) as arrived:
+            seen = _beside_stored(arrived, table).groupBy(*pickup_first(TRIP_COLUMNS))
             table.commit(seen.agg(F.max("is_stored").alias("known")).where("NOT known"), batch_id)
 
     def read(self) -> DataFrame:
@@ -87,7 +104,10 @@ class RefundAlerts(TableJob):
         ledger, alerts = self.table("ledger"), self.table("alerts")
         if not lacks(ledger, batch_id):
             return
-        with cached(batch), cached(_new_sides(_beside_stored(batch, ledger))) as news:
+        with (
+            _read_once(batch, ledger) as arrived,
+            cached(_new_sides(_beside_stored(arrived, ledger))) as news,
+        ):
             if lacks(alerts, batch_id):
                 alerts.commit(news.where("charged AND refunded"), batch_id)
             ledger.commit(news, batch_id)

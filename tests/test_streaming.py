@@ -1,12 +1,15 @@
 """Streams end with the batch result, whatever the order, the batching and the restarts."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from meterhouse.plans.merge import cached
 from meterhouse.queries import streams
 from meterhouse.queries.sql import duckdb_sql
 from meterhouse.sources.datasets import read_zones, stream_parquet
@@ -130,6 +133,28 @@ def test_a_batch_is_read_once_and_late_rows_shuffle_no_whole_month(spark, tmp_pa
     assert (seen.value, job.read().count()) == (52, 550)
 
 
+@pytest.mark.parametrize("job_type", [DistinctTrips, RefundAlerts])
+def test_no_task_caches_a_whole_file_of_a_batch(spark, tmp_path, monkeypatch, job_type):
+    job, rows_per_task = job_type(spark, tmp_path / "job"), []
+
+    @contextmanager
+    def measured(kept):
+        with cached(kept):
+            per_task = kept.groupBy(F.spark_partition_id()).count()
+            rows_per_task.extend(count for (count,) in rows(per_task, "count"))
+            yield kept
+
+    monkeypatch.setattr(matching, "cached", measured)
+    for batch_id, rides in enumerate((400, 800)):
+        pickups = [at("2025-01-01") + timedelta(minutes=step) for step in range(rides)]
+        trips = [trip(pickup, total=total) for pickup in pickups for total in (12, 12, -12)]
+        path = f"{tmp_path}/{batch_id}.parquet"
+        pq.write_table(arrow_trips(trips), path)
+        job.apply_batch(job.prepare(spark.read.parquet(path)), batch_id)
+        assert job.read().count() == rides
+    assert 0 < max(rows_per_task) < 400
+
+
 def test_spells_of_distant_months_are_not_read(spark, tmp_path):
     feed = Feed(spark, tmp_path, BusySpells)
     (distant,) = feed.deliver([trip("2024-06-15")]).inputFiles()
