@@ -14,7 +14,7 @@ from meterhouse.plans.refresh import RELATIONS, RefreshFailed, refresh
 from meterhouse.sources.datasets import read_trips, small_frame
 from meterhouse.sources.warehouse import RAW_TRIPS, RUN_HISTORY, TRAINING_TRIPS, ZONES
 from tests.awkward import awkward_trips
-from tests.support import arrow_trips, bag, frame, rows, trip, write_trip_file
+from tests.support import arrow_trips, bag, frame, rows, trip, watch_writes, write_trip_file
 
 AS_OF = date(2025, 6, 15)
 JANUARY = [trip(), trip("2025-01-07 09:00", payment=2, origin=99), trip(payment=3), trip(miles=0)]
@@ -72,6 +72,14 @@ def test_failed_checks_keep_the_last_good_training_table(spark, warehouse, landi
     }
 
 
+def test_a_run_stopped_by_the_gate_sorts_no_trips(warehouse, landing, zones, monkeypatch):
+    write_trip_file(landing / "january.parquet", JANUARY)
+    writes = watch_writes(monkeypatch)
+    with pytest.raises(RefreshFailed, match="duplicate_zone_id"):
+        refresh(warehouse, landing, zones.union(zones), AS_OF)
+    assert [sorts for column, sorts in writes if column == "source_file"] == [False] * 2
+
+
 def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     warehouse, landing, zones, monkeypatch
 ):
