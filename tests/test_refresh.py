@@ -80,6 +80,14 @@ def test_a_run_stopped_by_the_gate_sorts_no_trips(warehouse, landing, zones, mon
     assert [sorts for column, sorts in writes if column == "source_file"] == [False] * 2
 
 
+def test_a_whole_run_writes_every_table_without_a_sort(warehouse, landing, zones, monkeypatch):
+    write_trip_file(landing / "january.parquet", JANUARY)
+    writes = watch_writes(monkeypatch)
+    assert refresh(warehouse, landing, zones, AS_OF).row_counts["trips_ml_data"] == 2
+    columns = ["_part", "run_no", *["source_file"] * 3, "year"]
+    assert sorted(writes) == [(column, False) for column in columns]
+
+
 def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     warehouse, landing, zones, monkeypatch
 ):
