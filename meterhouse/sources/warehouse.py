@@ -255,6 +255,7 @@ class Warehouse:
         clauses = f"PARTITIONED BY ({table.partition_ddl}) {_version_clause(state)}"
         self._create_table(draft, table, base, clauses)
         self._add_partitions(draft, table, state.partitions.items())
+        self._record_size(draft, table)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
@@ -270,9 +271,19 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {_partition(table, value)}")
         added = state.partitions.keys() - served.partitions.keys()
         self._add_partitions(name, table, ((value, state.partitions[value]) for value in added))
+        self._record_size(name, table)
         self.spark.sql(f"ALTER TABLE {name} SET {_version_clause(state)}")
         self.spark.catalog.refreshTable(name)
 
+    def _record_size(self, name: str, table: Table) -> None:
+        """Tell the catalog the size of a table in one part, from a listing of its one folder.
+
+        Spark takes a partitioned table of unknown size for huge, and would shuffle every trip by
+        zone to join even the smallest lookup.
+        """
+        if table.partition_by == _SOLE_PART:
+            self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
+
     def _add_partitions(self, name: str, table: Table, partitions: Iterable[tuple]) -> None:
         specs = [f"{_partition(table, v)} {self._location(table, f)}" for v, f in partitions]
         for first in range(0, len(specs), _PARTITIONS_PER_STATEMENT):

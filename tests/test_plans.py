@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from meterhouse.cli import QUERIES
 from meterhouse.operators import audits, ranks
 from meterhouse.operators.inventory import from_files
+from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS
 from meterhouse.plans.load import import_history
-from meterhouse.sources.datasets import read_trips
-from meterhouse.sources.warehouse import RAW_TRIPS
+from meterhouse.sources.datasets import read_trips, small_frame
+from meterhouse.sources.warehouse import RAW_TRIPS, STAGED_TRIPS, ZONES
 from tests.support import bag, frame, settings, trip
 
 
@@ -92,3 +93,12 @@ def test_choosing_files_prunes_partitions(spark, warehouse, plan_of):
         plan = plan_of(warehouse.read(RAW_TRIPS).where(~from_files(names)))
         assert re.search(r"PartitionFilters: \[[^]]*a\.parquet", plan)
         assert "DataFilters: []" in plan
+
+
+def test_the_mart_shuffles_no_trips_to_meet_the_stored_lookup(spark, warehouse, plan_of):
+    warehouse.replace(RAW_TRIPS, frame(spark, [trip()]))
+    warehouse.replace(ZONES, small_frame(spark, [(1, "North")], "locationid long, borough string"))
+    for opened in (warehouse, warehouse.reopened()):
+        plan = plan_of(trips_summary(opened.read(STAGED_TRIPS), opened.read(ZONES)))
+        assert re.findall(r"\w*Join", plan) == ["BroadcastHashJoin"] * 2
+        assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["trip_date"]
