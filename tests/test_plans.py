@@ -10,9 +10,10 @@ from meterhouse.operators import audits, ranks
 from meterhouse.operators.inventory import from_files
 from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS
+from meterhouse.operators.zones import with_pickup_borough
 from meterhouse.plans.load import import_history
 from meterhouse.sources.datasets import read_trips, small_frame
-from meterhouse.sources.warehouse import RAW_TRIPS, STAGED_TRIPS, ZONES
+from meterhouse.sources.warehouse import RAW_TRIPS, STAGED_TRIPS, ZONES, Warehouse
 from tests.support import bag, frame, settings, trip
 
 
@@ -102,3 +103,16 @@ def test_the_mart_shuffles_no_trips_to_meet_the_stored_lookup(spark, warehouse,
         plan = plan_of(trips_summary(opened.read(STAGED_TRIPS), opened.read(ZONES)))
         assert re.findall(r"\w*Join", plan) == ["BroadcastHashJoin"] * 2
         assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["trip_date"]
+
+
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.write_partitions])
+def test_a_rewritten_lookup_is_broadcast_by_its_new_size(spark, warehouse, plan_of, write):
+    warehouse.replace(RAW_TRIPS, frame(spark, [trip()]))
+    joins = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        for count in (2, 5000, 2):
+            ids = spark.range(count, numPartitions=1)
+            write(warehouse, ZONES, ids.selectExpr("id AS locationid", "md5(string(id)) borough"))
+            joined = with_pickup_borough(warehouse.read(RAW_TRIPS), warehouse.read(ZONES))
+            joins += re.findall(r"\w*Join", plan_of(joined))
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin", "BroadcastHashJoin"]
