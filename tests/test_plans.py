@@ -12,9 +12,10 @@ from meterhouse.operators.mart import trips_summary
 from meterhouse.operators.reports import REPORTS
 from meterhouse.operators.zones import with_pickup_borough
 from meterhouse.plans.load import import_history
+from meterhouse.plans.refresh import refresh
 from meterhouse.sources.datasets import read_trips, small_frame
-from meterhouse.sources.warehouse import RAW_TRIPS, STAGED_TRIPS, ZONES, Warehouse
-from tests.support import bag, frame, settings, trip
+from meterhouse.sources.warehouse import RAW_TRIPS, REPORT_VIEWS, STAGED_TRIPS, ZONES, Warehouse
+from tests.support import bag, frame, settings, trip, write_trip_file
 
 
 @pytest.fixture
@@ -116,3 +117,12 @@ def test_a_rewritten_lookup_is_broadcast_by_its_new_size(spark, warehouse, plan_
             joined = with_pickup_borough(warehouse.read(RAW_TRIPS), warehouse.read(ZONES))
             joins += re.findall(r"\w*Join", plan_of(joined))
     assert joins == ["BroadcastHashJoin", "SortMergeJoin", "BroadcastHashJoin"]
+
+
+def test_the_reports_of_a_refresh_shuffle_only_their_totals(spark, warehouse, landing, plan_of):
+    write_trip_file(landing / "january.parquet", [trip()])
+    zones = small_frame(spark, [(1, "North")], "locationid long, borough string")
+    refresh(warehouse, landing, zones)
+    for view in REPORT_VIEWS:
+        plan = plan_of(warehouse.read(view))
+        assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
