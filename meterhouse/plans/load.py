@@ -139,7 +139,7 @@ def load_files(
 
 def report_load(warehouse: Warehouse, outcomes: list[FileOutcome]) -> LoadReport:
     """Count the raw table after a load, and log the result."""
-    report = LoadReport(outcomes, warehouse.read(RAW_TRIPS).count())
+    report = LoadReport(outcomes, warehouse.count(RAW_TRIPS))
     added = sum(outcome.rows_added for outcome in outcomes)
     log.info("Loaded %d rows; the raw table now holds %d", added, report.table_rows)
     return report

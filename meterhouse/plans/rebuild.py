@@ -65,8 +65,8 @@ class Retention:
 
 def rebuild_cleaned(warehouse: Warehouse) -> Retention:
     """Replace the cleaned table. It keeps the raw layout by file, so nothing is shuffled."""
-    raw = warehouse.read(RAW_TRIPS)
-    return _replace_filtered(warehouse, CLEANED_TRIPS, raw, cleaning.clean(raw))
+    kept = cleaning.clean(warehouse.read(RAW_TRIPS))
+    return _replace_filtered(warehouse, CLEANED_TRIPS, RAW_TRIPS, kept)
 
 
 def update_cleaned(warehouse: Warehouse) -> set[str | None]:
@@ -81,7 +81,7 @@ def update_cleaned_with_actions(warehouse: Warehouse, known_files: Partitions) -
     ``kept``.
     """
     changed = update_cleaned(warehouse)
-    _report_retention(warehouse, CLEANED_TRIPS, warehouse.read(RAW_TRIPS))
+    _report_retention(warehouse, CLEANED_TRIPS, RAW_TRIPS)
     action = F.when(~from_files(changed), "kept").when(from_files(known_files), "replaced")
     return warehouse.read(CLEANED_TRIPS).withColumn("file_action", action.otherwise("added"))
 
@@ -99,12 +99,11 @@ def rebuild_quarantine(warehouse: Warehouse) -> None:
 
 def rebuild_training(warehouse: Warehouse, as_of: date | None = None) -> Retention:
     """Replace the training table from the cleaned table. ``as_of`` defaults to today."""
-    cleaned = warehouse.read(CLEANED_TRIPS)
-    kept = cleaning.training_slice(cleaned, as_of)
+    kept = cleaning.training_slice(warehouse.read(CLEANED_TRIPS), as_of)
     # Spark skips no Parquet row groups by a wall-clock time, and any file may hold any month. A
     # scan of two columns finds the files that have recent trips; only those are then read in full.
     kept = kept.where(from_files(file_names(kept)))
-    return _replace_filtered(warehouse, TRAINING_TRIPS, cleaned, kept)
+    return _replace_filtered(warehouse, TRAINING_TRIPS, CLEANED_TRIPS, kept)
 
 
 def update_training(warehouse: Warehouse, as_of: date | None = None) -> set[str | None]:
@@ -166,14 +165,14 @@ def _replace_mart(warehouse: Warehouse, mart: DataFrame) -> None:
 
 
 def _replace_filtered(
-    warehouse: Warehouse, table: Table, source: DataFrame, kept: DataFrame
+    warehouse: Warehouse, table: Table, source: Table, kept: DataFrame
 ) -> Retention:
     warehouse.replace(table, kept)
     return _report_retention(warehouse, table, source)
 
 
-def _report_retention(warehouse: Warehouse, table: Table, source: DataFrame) -> Retention:
-    retention = Retention(source.count(), warehouse.read(table).count())
+def _report_retention(warehouse: Warehouse, table: Table, source: Table) -> Retention:
+    retention = Retention(warehouse.count(source), warehouse.count(table))
     log.info("%s: %s", table.name, retention)
     return retention
 

@@ -104,9 +104,12 @@ def refresh(
         refreshed.append(TRAINING_TRIPS)
 
     def count() -> None:
-        if refreshed:
-            relations = {relation.name: warehouse.read(relation) for relation in refreshed}
-            report.row_counts.update(row_counts(relations).collect())
+        views = {view.name: warehouse.read(view) for view in refreshed if isinstance(view, View)}
+        if views:
+            report.row_counts.update(row_counts(views).collect())
+        for table in refreshed:
+            if isinstance(table, Table):
+                report.row_counts[table.name] = warehouse.count(table)
         log.info("Row counts after the refresh: %s", report.row_counts)
 
     def record() -> None:

@@ -110,6 +110,7 @@ class Warehouse:
         self.prefix = prefix
         self._known_namespaces: set[str] = set()
         self._served: dict[str, _State] = {}
+        self._counted: dict[tuple[str, int], int] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
@@ -165,6 +166,17 @@ class Warehouse:
             return rows.replace(_EMPTY_NAME, "", relation.partition_by)
         return rows
 
+    def count(self, table: Table) -> int:
+        """How many rows the table holds. A committed version never changes, so it is read once."""
+        version = self._committed(table).version
+        if not version:
+            # No manifest tells when a mounted table changes.
+            return self.read(table).count()
+        key = (self.name(table), version)
+        if key not in self._counted:
+            self._counted[key] = self.read(table).count()
+        return self._counted[key]
+
     def publish(self, view: View) -> None:
         """Create the view, or replace an earlier one."""
         query = view.query(*map(self.attach, view.tables))

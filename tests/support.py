@@ -1,6 +1,7 @@
 """Builders for small made-up trips, and comparisons of results."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -114,6 +115,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def watch_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Lists, once the block has ended, the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def watch_writes(monkeypatch) -> list[tuple[str, bool]]:
     """Lists each later partitioned write: its column, and whether any task has to sort its rows."""
     writes, partition_by = [], DataFrameWriter.partitionBy

@@ -1,5 +1,6 @@
 """The weekly run and the command line, on a few made-up files."""
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -88,6 +89,26 @@ def test_a_whole_run_writes_every_table_without_a_sort(warehouse, landing, zones
     assert sorted(writes) == [(column, False) for column in columns]
 
 
+def test_a_run_counts_no_table_twice(spark, warehouse, landing, zones, monkeypatch, capsys):
+    def explaining(action):
+        return lambda result: result.explain() or action(result)
+
+    write_trip_file(landing / "january.parquet", JANUARY)
+    frame_type = type(zones)
+    monkeypatch.setattr(frame_type, "collect", explaining(frame_type.collect))
+    monkeypatch.setattr(frame_type, "count", lambda df: df.groupBy().count().collect()[0][0])
+    refresh(warehouse, landing, zones, AS_OF)
+
+    plans = capsys.readouterr().out
+    counted = re.findall(r"FileScan parquet \S+\.(\w+)\[.*PartitionFilters: \[].*struct<>", plans)
+    assert sorted(counted) == [
+        "cleaned_and_filtered",
+        "mart_trips_summary",
+        "trips",
+        "trips_ml_data",
+    ]
+
+
 def test_a_run_that_breaks_reports_its_progress_and_the_next_finishes(
     warehouse, landing, zones, monkeypatch
 ):

@@ -32,7 +32,7 @@ from meterhouse.sources.warehouse import (
 )
 from meterhouse.sources.zone_files import read_zone_lookup
 from tests.awkward import FILES, ODD_FILES
-from tests.support import arrow_trips, bag, frame, rows, settings, trip, watch_writes
+from tests.support import arrow_trips, bag, frame, rows, settings, trip, watch_jobs, watch_writes
 
 
 def failing(trips):
@@ -165,6 +165,31 @@ def test_rebuilds_report_what_they_kept(spark, warehouse):
     assert rebuild.Retention(0, 0).kept_pct == 0
 
 
+def test_a_count_follows_every_write_and_reads_an_unchanged_table_once(spark, warehouse):
+    assert warehouse.count(RAW_TRIPS) == 0
+    names = FILES + ODD_FILES
+    warehouse.replace(RAW_TRIPS, frame(spark, [trip(None, file=name) for name in names] * 2))
+    assert warehouse.count(RAW_TRIPS) == 2 * len(names)
+    with watch_jobs(spark) as jobs:
+        assert warehouse.count(RAW_TRIPS) == 2 * len(names)
+    assert jobs == []
+
+    warehouse.reopened().write_partitions(RAW_TRIPS, frame(spark, [trip(file=None)]))
+    assert warehouse.count(RAW_TRIPS) == 2 * len(names) - 1
+    warehouse.replace(RAW_TRIPS, frame(spark, []), only=[FILES[0]])
+    assert warehouse.count(RAW_TRIPS) == 2 * len(names) - 3
+    warehouse.replace(RAW_TRIPS, frame(spark, []))
+    assert warehouse.count(RAW_TRIPS) == 0
+
+
+def test_a_mounted_table_is_counted_anew_each_time(spark, warehouse, landing):
+    warehouse.mount(RAW_TRIPS, str(landing))
+    for files in (1, 2):
+        pq.write_table(arrow_trips([trip()]), landing / f"{files}.parquet")
+        spark.catalog.refreshTable(warehouse.name(RAW_TRIPS))
+        assert warehouse.count(RAW_TRIPS) == files
+
+
 def test_a_zone_delivery_is_stored_with_its_rejects(spark, warehouse, awkward_dir):
     verdicts = zone_lookup.load_delivery(warehouse, read_table(spark, awkward_dir, "zone_csv"))
     accepted = verdicts.where("reject_reason IS NULL")
