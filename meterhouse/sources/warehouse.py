@@ -110,7 +110,7 @@ class Warehouse:
         self.prefix = prefix
         self._known_namespaces: set[str] = set()
         self._served: dict[str, _State] = {}
-        self._counted: dict[tuple[str, int], int] = {}
+        self._counted: dict[tuple[str, frozenset[str]], int] = {}
         self._catalog_lock = threading.Lock()
 
     @classmethod
@@ -167,12 +167,12 @@ class Warehouse:
         return rows
 
     def count(self, table: Table) -> int:
-        """How many rows the table holds. A committed version never changes, so it is read once."""
-        version = self._committed(table).version
-        if not version:
+        """How many rows the table holds. It is read again only once a partition has changed."""
+        editions = frozenset(self.editions(table).values())
+        if not editions:
             # No manifest tells when a mounted table changes.
             return self.read(table).count()
-        key = (self.name(table), version)
+        key = (self.name(table), editions)
         if key not in self._counted:
             self._counted[key] = self.read(table).count()
         return self._counted[key]

@@ -11,6 +11,7 @@ from meterhouse.sources.landing import scan_folder, schema_drift
 from meterhouse.sources.versioned import ManifestLog
 from meterhouse.sources.warehouse import RAW_TRIPS, Warehouse
 from meterhouse.streaming.file_load import load_arrivals
+from tests.awkward import ODD_FILES
 from tests.support import (
     NAN,
     arrow_trips,
@@ -196,6 +197,21 @@ def test_a_reload_replaces_only_the_named_readable_files(spark, warehouse, landi
         load.reload_files(warehouse, landing, ["absent.parquet"])
 
 
+def test_a_load_that_adds_nothing_does_not_recount_the_history(spark, warehouse, landing, tmp_path):
+    names = ["old", *ODD_FILES]
+    load.import_history(warehouse, frame(spark, [trip(None, file=name) for name in names] * 2))
+    write_trip_file(landing / "empty.parquet", [])
+    write_trip_file(landing / "new.parquet", [trip()] * 3)
+    assert load.load_new_files(warehouse, landing).table_rows == 2 * len(names) + 3
+
+    # The damage is made up, so that any further read of this file would fail.
+    old, *_ = tmp_path.glob("*/raw/trips/data/*/source_file=old/part-*.parquet")
+    old.write_bytes(bytes(old.stat().st_size))
+    report = load.load_new_files(warehouse, landing)
+    assert report.table_rows == 2 * len(names) + 3
+    assert statuses(report) == {"empty.parquet": ("empty", 0, 0), "new.parquet": ("skipped", 0, 3)}
+
+
 def test_a_missing_landing_folder_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         load.load_new_files(warehouse, tmp_path / "mistyped")
