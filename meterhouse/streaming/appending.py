@@ -8,6 +8,7 @@ from meterhouse.functions.money import exact_sum, rounded
 from meterhouse.operators.cleaning import clean
 from meterhouse.schema import PICKUP, RAW_SCHEMA
 from meterhouse.sources.datasets import small_frame
+from meterhouse.sources.partitioned import MAX_OPEN_FILES
 from meterhouse.sources.versioned import FILE_BYTES
 from meterhouse.streaming.job import TableJob, lacks
 
@@ -23,6 +24,9 @@ class AppendedTrips(TableJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         table = self.table("trips")
         if lacks(table, batch_id):
+            # With a file open per month, a task need not sort its trips before it writes them.
+            # A stream runs in a session of its own, so the setting reaches no other job.
+            batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
             table.commit(batch, batch_id)
 
     def read(self) -> DataFrame:

@@ -22,7 +22,7 @@ from meterhouse.streaming.spells import BusySpells
 from meterhouse.streaming.surges import SurgeAlerts
 from meterhouse.streaming.totals import DailyRevenue, MartUpsert, ZoneDemandWindows
 from tests.feed import Feed
-from tests.support import arrow_trips, assert_matches_sql, at, frame, rows, trip
+from tests.support import arrow_trips, assert_matches_sql, at, bag, frame, rows, trip, watch_writes
 
 
 @pytest.mark.parametrize(
@@ -182,6 +182,17 @@ def test_a_stream_resumes_after_compaction_and_after_a_stopped_one(spark, tmp_pa
     assert feed.deliver([trip()]).count() == 4
 
 
+def test_trips_are_appended_without_a_sort(spark, tmp_path, monkeypatch):
+    feed, before = Feed(spark, tmp_path, AppendedTrips), spark.conf.getAll
+    writes = watch_writes(monkeypatch)
+    trips = [trip(), trip(None), trip("2025-02-01", file=None)] * 2
+    assert feed.deliver([trip(total=0)]).isEmpty()
+    assert bag(feed.deliver(trips)) == bag(frame(spark, trips))
+    assert writes == [("month_number", False)] * 2
+    assert list(feed.job().table("trips").files_per_month().values()) == [1] * 3
+    assert spark.conf.getAll == before
+
+
 def test_large_batches_are_matched_without_a_broadcast(spark, tmp_path, awkward_dir, monkeypatch):
     monkeypatch.setattr("meterhouse.streaming.matching.MAX_BROADCAST_ROWS", 0)
     feed = Feed(spark, tmp_path, DistinctTrips)

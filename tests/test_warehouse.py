@@ -252,6 +252,23 @@ def test_compaction_keeps_rows_and_progress(spark, tmp_path):
     assert table.compact() == set()
 
 
+def test_compaction_gives_each_file_its_own_task_and_sorts_nothing(spark, tmp_path, monkeypatch):
+    busy = [trip(minutes=n, total=n / 7, tip=n / 11) for n in range(6000)]
+    quiet = [trip(f"2024-{month:02d}-01", file=None) for month in range(1, 7)]
+    trips = frame(spark, [*busy, *quiet, trip(None)])
+    table = VersionedTable(spark, tmp_path, RAW_SCHEMA, time=PICKUP)
+    for batch in range(4):
+        table.commit(trips, batch)
+    before, writes = bag(table.read()), watch_writes(monkeypatch)
+
+    busy_file = max(file.stat().st_size for file in tmp_path.rglob("part-*.parquet"))
+    assert table.compact(file_bytes=busy_file * 3 // 2) == table.months
+    assert writes == [("month_number", False)]
+    assert sorted(table.files_per_month().values()) == [1] * 7 + [3]
+    assert len({Path(file).name.split("-")[1] for file in table.read().inputFiles()}) == 10
+    assert bag(table.read()) == before
+
+
 def test_compaction_deletes_nothing_that_an_earlier_process_wrote(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, tmp_path, RAW_SCHEMA, time=PICKUP)
     table.commit(frame(spark, [trip()]), 0)
